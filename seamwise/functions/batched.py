@@ -1,0 +1,22 @@
+"""A bridge for the few numeric steps that built-in expressions can't state."""
+
+import sys
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def batched(function: Callable, return_type: str) -> Callable[..., Column]:
+    """`function` as a column function that is fed in Arrow batches.
+
+    Its code travels with the tasks, so executors need NumPy and pandas but not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+
+    def apply(*columns: pd.Series) -> pd.Series:
+        return pd.Series([function(*row) for row in zip(*columns)], dtype=object)
+
+    return F.pandas_udf(apply, return_type)
