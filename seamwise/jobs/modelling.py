@@ -15,7 +15,7 @@ from seamwise.operators.shape_clusters import N_CLUSTERS, cluster_shapes, cluste
 from seamwise.operators.stitching import stitch
 from seamwise.operators.targets import current_targets
 from seamwise.scratch import materialize
-from seamwise.sinks.tables import in_order, run_together, write_table, write_tables
+from seamwise.sinks.tables import in_one_piece, run_together, write_table, write_tables
 
 _MODEL = "seam_model"
 
@@ -33,7 +33,7 @@ def write_covariates(
     table = covariate_table(current_targets(target_rows), datasets, calibrated)
     return write_tables(
         folder,
-        covariates=in_order(table, DATASET, "obs_date"),
+        covariates=in_one_piece(table, "dataset_id", "obs_date"),
         covariate_legend=covariate_legend(datasets.join(wanted, DATASET, "left_semi")),
     )["covariates"]
 

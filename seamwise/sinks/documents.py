@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from seamwise.filesystem import subfolder
+from seamwise.sinks.tables import in_one_piece
 
 
 def write_documents(documents: DataFrame, folder: str, name: str, packed: bool = False) -> None:
@@ -26,7 +27,7 @@ def write_documents(documents: DataFrame, folder: str, name: str, packed: bool =
     one_file_each(documents.select(key, text), key).text(path)
 
 
-def one_file_each(lines: DataFrame, key: str, order: str | None = None) -> DataFrameWriter:
+def one_file_each(lines: DataFrame, key: str, *order: str) -> DataFrameWriter:
     """A writer that replaces its folder with one file per `key`, its lines sorted by `order`.
 
     Lines stream to their file, so no document is held in memory. Creating files costs more than their
@@ -34,7 +35,5 @@ def one_file_each(lines: DataFrame, key: str, order: str | None = None) -> DataF
     """
     spark = lines.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    placed = lines.repartition(n_tasks, key)
-    if order:
-        placed = placed.sortWithinPartitions(key, order).drop(order)
+    placed = in_one_piece(lines, key, *order, n_tasks=n_tasks).drop(*order)
     return placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key)
