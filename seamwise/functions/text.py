@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seamwise.options import BELOW_ONE_TEXT, BELOW_ONE_VALUE, PEAK_INDEX
+from seamwise.options import BELOW_ONE_TEXT, BELOW_ONE_VALUE
 
 _PLAIN_NUMBER = r"(?U)\A\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\z"
 
@@ -36,15 +36,15 @@ def decode_value(text: Column) -> Column:
     """An exported cell as a number: `<1` is 0.5, and anything but a plain decimal is null.
 
     A bare cast would also accept `NaN`, `inf` and `1d`. Well-formed cells, which are nearly all of
-    them, are recognised by a set lookup and never reach the regular expression.
+    them, never reach the regular expression.
     """
-    whole_numbers = [str(number) for number in range(int(PEAK_INDEX) + 1)]
+    whole = text.try_cast("int")
     spelled_out = F.replace(text, F.lit(BELOW_ONE_TEXT), F.lit(str(BELOW_ONE_VALUE)))
     # Adding zero turns -0.0 into 0.0, so that the two count as one value.
     parsed = F.regexp_extract(spelled_out, _PLAIN_NUMBER, 1).try_cast("double") + 0.0
     return (
-        F.when(text.isin(whole_numbers), text.cast("int").cast("double"))
-        .when(text == BELOW_ONE_TEXT, BELOW_ONE_VALUE)
+        F.when(text == BELOW_ONE_TEXT, BELOW_ONE_VALUE)
+        .when(whole.cast("string") == text, whole.cast("double"))
         .otherwise(parsed)
     )
 

@@ -27,7 +27,7 @@ from seamwise.operators.bundles import (
 from seamwise.operators.file_checks import current_exports
 from seamwise.operators.provenance import bundle_provenance, file_provenance
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
-from seamwise.scratch import cached
+from seamwise.scratch import cached, materialize
 from seamwise.sinks.documents import write_documents
 from seamwise.sinks.markdown import bundle_documents, file_documents
 from seamwise.sinks.quality_json import write_quality_json
@@ -58,10 +58,11 @@ class BundleRun(StitchRun):
 @contextmanager
 def bundle_run(bundles: DataFrame, files: DataFrame, options: StitchOptions = DEFAULT_OPTIONS) -> Iterator[BundleRun]:
     """Parse each needed file once, judge every bundle, and stitch and calibrate the sound ones."""
-    with cached(bundle_exports(bundles, files)) as exports, cached(bundle_outcomes(exports)) as outcomes:
-        sound = sound_exports(exports, outcomes)
-        with stitch_run(bundle_chunks(sound), bundle_reference(sound), options) as run:
-            yield BundleRun(run.scaled, run.calibration, sound, outcomes)
+    exports = materialize(bundle_exports(bundles, files))
+    outcomes = materialize(bundle_outcomes(exports))
+    sound = sound_exports(exports, outcomes)
+    with stitch_run(bundle_chunks(sound), bundle_reference(sound), options) as run:
+        yield BundleRun(run.scaled, run.compared, sound, outcomes)
 
 
 def validate_bundles(bundles: DataFrame, files: DataFrame, folder: str, strict: bool = False) -> DataFrame:

@@ -3,6 +3,8 @@
 Each replaces its own outputs whole, so running it again after a stop leaves nothing partial or doubled.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def publish_strict(
         with cached(_all_findings(run, datasets).unionByName(noise_findings(run.stitching))) as findings:
             withheld = write_table(findings.join(withheld_datasets(findings), DATASET), folder, "withheld")
         outcomes = withheld.select(*DATASET, "outcome").distinct()
-        passed = StitchRun(run.scaled.join(outcomes, DATASET, "left_anti").repartition(*SERIES), run.calibration)
+        passed = replace(run, compared=run.compared.join(outcomes, DATASET, "left_anti"))
         published = write_table(_in_date_order(passed.series), folder, "published")
     contents = published.groupBy(*DATASET, F.lit("published").alias("outcome")).agg(
         F.count_distinct("term").alias("n_terms"),

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 
 from seamwise.filesystem import subfolder
 from seamwise.keys import CHUNK, DATASET, SERIES
-from seamwise.operators.calibration import calibrate
+from seamwise.operators.calibration import stitch_and_calibrate
 from seamwise.operators.covariates import covariate_legend, covariate_table
 from seamwise.operators.readings import current_chunks, current_reference
 from seamwise.operators.seam_faults import fit_fault_model, held_out_quality, label_seams, score_seams, seam_features
 from seamwise.operators.shape_clusters import N_CLUSTERS, cluster_shapes, cluster_sizes, weekday_shapes
-from seamwise.operators.stitching import stitch
 from seamwise.operators.targets import current_targets
 from seamwise.scratch import materialize
 from seamwise.sinks.tables import in_one_piece, run_together, write_table, write_tables
@@ -29,7 +28,7 @@ def write_covariates(
     covariate_legend   the term in each dataset's value columns, and the formula of its share
     """
     wanted = materialize(target_rows.select(*DATASET).distinct())
-    calibrated = calibrate(stitch(current_chunks(chunk_rows, wanted)), current_reference(weekly_rows, wanted))
+    calibrated = stitch_and_calibrate(current_chunks(chunk_rows, wanted), current_reference(weekly_rows, wanted))
     table = covariate_table(current_targets(target_rows), datasets, calibrated)
     return write_tables(
         folder,

@@ -7,9 +7,8 @@ from seamwise.filesystem import subfolder
 from seamwise.functions.stats import nearly_equal
 from seamwise.functions.text import first_label
 from seamwise.keys import DATASET, SERIES
-from seamwise.operators.calibration import calibrate
+from seamwise.operators.calibration import stitch_and_calibrate
 from seamwise.operators.readings import current_chunks, current_reference
-from seamwise.operators.stitching import stitch
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
 from seamwise.scratch import materialize
 from seamwise.sinks.keyed_table import KeyedTable
@@ -47,7 +46,7 @@ def refresh_series(
     if mark:
         chunks = current_chunks(chunk_rows.where(_is_loaded_before(mark)), touched)
         reference = current_reference(weekly_rows.where(_is_loaded_before(mark)), touched)
-        series = calibrate(stitch(chunks, options), reference, options.week_label)
+        series = stitch_and_calibrate(chunks, reference, options)
         table.replace(touched, series, progress={"loaded_before": mark})
     return table.read()
 

@@ -6,28 +6,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from seamwise.operators.calibration import apply_calibration, calibration_quality
+from seamwise.operators.calibration import apply_calibration, calibration_quality, compare_weeks
 from seamwise.operators.diagnostics import stitch_findings
-from seamwise.operators.stitching import merge_mean, scale_chunks, stitch_quality
+from seamwise.operators.stitching import scale_chunks, scaled_readings, stitch_quality
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
 from seamwise.scratch import cached
 
 
 @dataclass(frozen=True)
 class StitchRun:
-    """The scaled chunks and their calibration figures, both cached and partitioned by series."""
+    """The scaled chunks and their weeks beside the reference, both cached and partitioned by series."""
 
     scaled: DataFrame
-    calibration: DataFrame
+    compared: DataFrame
 
     @property
     def series(self) -> DataFrame:
-        return apply_calibration(merge_mean(self.scaled), self.calibration).drop("scalar")
+        return apply_calibration(self.compared).drop("scalar")
 
     @property
     def stitching(self) -> DataFrame:
         return stitch_quality(self.scaled)
 
+    @property
+    def calibration(self) -> DataFrame:
+        return calibration_quality(self.compared)
+
     @property
     def findings(self) -> DataFrame:
         return stitch_findings(self.scaled, self.calibration)
@@ -38,6 +42,6 @@ def stitch_run(chunks: DataFrame, reference: DataFrame, options: StitchOptions =
     """Read and shuffle the inputs once. What is cached is packed; daily rows are made only when written."""
     with (
         cached(scale_chunks(chunks, options).drop("pair_ratios")) as scaled,
-        cached(calibration_quality(merge_mean(scaled), reference, options.week_label)) as calibration,
+        cached(compare_weeks(scaled_readings(scaled), reference, options.week_label)) as compared,
     ):
-        yield StitchRun(scaled, calibration)
+        yield StitchRun(scaled, compared)

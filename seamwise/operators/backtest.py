@@ -16,7 +16,7 @@ from seamwise.operators.calibration import calibrate
 from seamwise.operators.hot_groups import exact_median
 from seamwise.operators.indexes import peak_index
 from seamwise.operators.readings import collect_readings, order_chunks
-from seamwise.operators.stitching import merge_latest, stitch
+from seamwise.operators.stitching import merge_latest, scale_chunks, scaled_readings
 from seamwise.operators.targets import TARGET_DAY, coarsen, slice_into_windows, weekly_peak_index
 from seamwise.options import DEFAULT_CHUNK_DAYS, DEFAULT_OVERLAP_DAYS
 from seamwise.scratch import materialize
@@ -53,7 +53,7 @@ def recovery_errors(
     return (
         chunks.groupBy(*SERIES)
         .agg(F.count("*").alias("n_chunks"))
-        .join(errors(stitch(chunks), "stitched_error"), SERIES)
+        .join(errors(scaled_readings(scale_chunks(chunks)), "stitched_error"), SERIES)
         .join(errors(merge_latest(chunks), "naive_error").drop("n_days"), SERIES, "left")
         .withColumnRenamed("term", "overlap_days")
     )

@@ -1,103 +1,116 @@
 """Putting stitched series on the scale of their full-range weekly reference.
 
-Both sides are averaged by week, and each series is multiplied by the median of reference / own mean.
-`series` and `reference` are (dataset_id, term, obs_date, index_value) tables. Every join here is on the
-series key alone, so a series that is already partitioned by it is not shuffled again.
+Both sides are averaged by week, and each series is multiplied by the median of reference / own mean over
+its valid weeks, those in which both are above 0. `series` and `reference` are (dataset_id, term, obs_date,
+index_value) tables. `compare_weeks` sets them side by side, and the other operators work on its result.
+
+The only join is on the series key, so sides that are partitioned by it are not shuffled again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamwise.functions.dates import week_end
 from seamwise.functions.stats import count_pairs, pearson, positive_ratio
 from seamwise.keys import SERIES
-from seamwise.options import WeekLabel
+from seamwise.operators.stitching import scale_chunks, scaled_readings
+from seamwise.operators.weeks import pack_weeks, slot_date, unpack_days
+from seamwise.options import DEFAULT_OPTIONS, StitchOptions, WeekLabel
+
+
+def stitch_and_calibrate(
+    chunks: DataFrame, reference: DataFrame, options: StitchOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The whole method, from packed chunks to calibrated series."""
+    return calibrate(scaled_readings(scale_chunks(chunks, options)), reference, options.week_label)
 
 
 def calibrate(series: DataFrame, reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
     """The series in the reference's units, with `scalar` and `is_calibrated`."""
-    return apply_calibration(series, calibration_quality(series, reference, week_label))
+    return apply_calibration(compare_weeks(series, reference, week_label))
 
 
-def calibration_quality(series: DataFrame, reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
-    """For each series that the reference has: its valid weeks, its scalar and their correlation.
+def compare_weeks(series: DataFrame, reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
+    """The packed weeks of every series, with `ref_value` and, for a valid week, `week_ratio`.
 
-    A week is valid if both means are above 0. Without such a week the scalar is 1.
+    `is_shared_term` and `is_shared_week` say whether the reference has the series and the week at all.
+    A series' reference travels as one map, of about 52 entries a year.
     """
-    valid_mean = F.when(F.col("week_ratio").isNotNull(), F.col("stitched_mean"))
+    by_week = F.map_from_entries(F.collect_list(F.struct("week_end", "ref_value")))
+    packed = reference_weeks(reference, week_label).groupBy(*SERIES).agg(by_week.alias("by_week"))
+    ref_value = F.col("by_week")[F.col("week_end")]
+    comparison = {
+        "is_shared_term": F.col("by_week").isNotNull(),
+        "is_shared_week": F.array_contains(F.map_keys("by_week"), F.col("week_end")),
+        "ref_value": ref_value,
+        "week_ratio": positive_ratio(ref_value, F.col("mean_value")),
+    }
+    return join_per_series(pack_weeks(series, week_label), packed, "left").withColumns(comparison).drop("by_week")
+
+
+def apply_calibration(compared: DataFrame) -> DataFrame:
+    """The daily rows, each series multiplied by its scalar. One without a valid week passes unchanged."""
+    measured = compared.withColumn("measured", F.median("week_ratio").over(Window.partitionBy(*SERIES)))
+    scalar = F.coalesce("measured", F.lit(1.0))
+    return unpack_days(measured).select(
+        *SERIES,
+        "obs_date",
+        (F.col("index_value") * scalar).alias("index_value"),
+        scalar.alias("scalar"),
+        F.col("measured").isNotNull().alias("is_calibrated"),
+    )
+
+
+def calibration_quality(compared: DataFrame) -> DataFrame:
+    """For each series that the reference has: its valid weeks, its scalar and their correlation."""
     return (
-        _compared_weeks(series, reference, week_label)
+        compared.where("is_shared_term")
         .groupBy(*SERIES)
         .agg(
             F.count("week_ratio").alias("n_weeks"),
             F.coalesce(F.median("week_ratio"), F.lit(1.0)).alias("scalar"),
-            pearson(valid_mean, F.col("ref_value")).alias("daily_weekly_corr"),
+            _weekly_correlation(F.lit(True)),
         )
     )
 
 
-def apply_calibration(series: DataFrame, quality: DataFrame) -> DataFrame:
-    """Multiply each series by its scalar in `quality`. One without a valid week passes unchanged."""
-    scalars = quality.select(*SERIES, F.when(F.col("n_weeks") > 0, F.col("scalar")).alias("measured"))
-    scalar = F.coalesce("measured", F.lit(1.0))
-    return join_per_series(series, scalars, "left").select(
-        *SERIES,
-        "obs_date",
-        (F.col("index_value") * scalar).alias("index_value"),
-        scalar.alias("scalar"),
-        F.col("measured").isNotNull().alias("is_calibrated"),
-    )
-
+def reference_correlations(compared: DataFrame) -> DataFrame:
+    """How closely each series follows its reference: by weekly means, and by `n_days` daily values.
 
-def join_per_series(rows: DataFrame, one_per_series: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a row per series to many, partition by partition: no sort, and no broadcast that grows."""
-    return rows.join(one_per_series.hint("shuffle_hash"), SERIES, how)
+    The weekly figure is near 1 for a sound stitch. If `daily_corr` is too, the days add no information.
+    """
+    daily, weekly = F.col("index_value"), F.col("ref_value")
+    return (
+        compared.where("is_shared_term")
+        .select("*", F.posexplode_outer("values").alias("slot", "index_value"))
+        .groupBy(*SERIES)
+        .agg(
+            _weekly_correlation(F.col("slot") == 0),
+            count_pairs(daily, weekly).alias("n_days"),
+            pearson(daily, weekly).alias("daily_corr"),
+        )
+    )
 
 
-def resample_weekly(series: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
-    """`n_days` and `mean_value` per series and `week_end`. Partial weeks count like full ones."""
-    return series.groupBy(*SERIES, week_end(F.col("obs_date"), week_label).alias("week_end")).agg(
-        F.count("index_value").alias("n_days"), F.avg("index_value").alias("mean_value")
+def align_weeks(compared: DataFrame) -> DataFrame:
+    """The weeks that both sides have, with both means and their ratio."""
+    return compared.where("is_shared_week").select(
+        *SERIES, "week_end", "n_days", F.col("mean_value").alias("stitched_mean"), "ref_value", "week_ratio"
     )
 
 
 def reference_weeks(reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
     """One `ref_value` per series and `week_end`, whichever day the export used as its label."""
-    weeks = resample_weekly(reference, week_label)
-    return weeks.select(*SERIES, "week_end", F.col("mean_value").alias("ref_value"))
+    week = week_end(F.col("obs_date"), week_label).alias("week_end")
+    return reference.groupBy(*SERIES, week).agg(F.avg("index_value").alias("ref_value"))
 
 
 def upsample_daily(weeks: DataFrame) -> DataFrame:
     """Repeat each of the `reference_weeks` on its seven days. The result is not real daily data."""
-    days = F.explode(F.sequence(F.date_sub("week_end", 6), F.col("week_end")))
+    days = F.explode(F.sequence(slot_date(F.lit(0)), F.col("week_end")))
     return weeks.select(*SERIES, days.alias("obs_date"), "week_end", "ref_value")
 
 
-def align_weeks(series: DataFrame, reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
-    """The weeks that both sides have, with `week_ratio` where both means are above 0."""
-    return (
-        _compared_weeks(series, reference, week_label)
-        .where("in_reference")
-        .select(*SERIES, "week_end", "n_days", "stitched_mean", "ref_value", "week_ratio")
-    )
-
-
-def align_days(series: DataFrame, reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
-    """Every day of each series that the reference has, beside its week's `ref_value`."""
-    days = series.withColumn("week_end", week_end(F.col("obs_date"), week_label))
-    return _with_reference(days, reference, week_label)
-
-
-def daily_correlation(series: DataFrame, reference: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
-    """How closely daily values follow their week's reference. Near 1, the days add no information."""
-    daily, weekly = F.col("index_value"), F.col("ref_value")
-    return (
-        align_days(series, reference, week_label)
-        .groupBy(*SERIES)
-        .agg(count_pairs(daily, weekly).alias("n_days"), pearson(daily, weekly).alias("daily_corr"))
-    )
-
-
 def match_terms(chunks: DataFrame, reference: DataFrame) -> DataFrame:
     """Every series of either side with `in_chunks` and `in_reference`. Calibration needs both."""
     sides = chunks.select(*SERIES, F.lit(True).alias("is_chunk")).unionByName(
@@ -108,20 +121,11 @@ def match_terms(chunks: DataFrame, reference: DataFrame) -> DataFrame:
     )
 
 
-def _compared_weeks(series: DataFrame, reference: DataFrame, week_label: WeekLabel) -> DataFrame:
-    weeks = resample_weekly(series, week_label).withColumnRenamed("mean_value", "stitched_mean")
-    week_ratio = positive_ratio(F.col("ref_value"), F.col("stitched_mean"))
-    return _with_reference(weeks, reference, week_label).withColumn("week_ratio", week_ratio)
+def join_per_series(rows: DataFrame, one_per_series: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a row per series to many, partition by partition: no sort, and no broadcast that grows."""
+    return rows.join(one_per_series.hint("shuffle_hash"), SERIES, how)
 
 
-def _with_reference(rows: DataFrame, reference: DataFrame, week_label: WeekLabel) -> DataFrame:
-    """Look up each row's `week_end` in a map of its series' reference weeks, about 52 entries a year."""
-    by_week = F.map_from_entries(F.collect_list(F.struct("week_end", "ref_value")))
-    packed = reference_weeks(reference, week_label).groupBy(*SERIES).agg(by_week.alias("by_week"))
-    week = F.col("week_end")
-    return (
-        join_per_series(rows, packed)
-        .withColumn("in_reference", F.array_contains(F.map_keys("by_week"), week))
-        .withColumn("ref_value", F.col("by_week")[week])
-        .drop("by_week")
-    )
+def _weekly_correlation(once_per_week: Column) -> Column:
+    valid_mean = F.when(once_per_week & F.col("week_ratio").isNotNull(), F.col("mean_value"))
+    return pearson(valid_mean, F.col("ref_value")).alias("daily_weekly_corr")

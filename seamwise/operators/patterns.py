@@ -3,32 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamwise.functions.arrays import array_median
-from seamwise.functions.dates import iso_weekday, week_end
-from seamwise.functions.stats import rounded
+from seamwise.functions.arrays import array_median, let, struct_fields
+from seamwise.functions.stats import nearly_equal, rounded, share_of
 from seamwise.keys import DATASET, SERIES
 from seamwise.operators.periods import touching_periods
+from seamwise.operators.weeks import DAYS_PER_WEEK, pack_weeks, slot_date
 from seamwise.scratch import materialize
 
-WEEKDAYS = range(1, 8)
-
 # A spike is at least SPIKE_RATIO times the median of the days within BASELINE_DAYS on either side.
 SPIKE_RATIO = 2
-BASELINE_DAYS = 14
+BASELINE_DAYS = 2 * DAYS_PER_WEEK
 MIN_BASELINE_VALUES = 14
 
 
 def weekday_profile(series: DataFrame) -> DataFrame:
     """Mean and spread of each weekday relative to its week's mean, over a series' complete weeks."""
-    day, value = F.col("obs_date"), F.col("index_value")
-    by_weekday = F.array(*[F.max(F.when(iso_weekday(day) == weekday, value)) for weekday in WEEKDAYS])
-    relative = F.col("value") / F.col("week_mean")
+    relative = F.col("value") / F.col("mean_value")
     return (
-        series.groupBy(*SERIES, week_end(day))
-        .agg(by_weekday.alias("values"), F.count(value).alias("n_days"), F.avg(value).alias("week_mean"))
-        .where((F.col("n_days") == len(WEEKDAYS)) & (F.col("week_mean") > 0))
-        .select(*SERIES, "week_mean", F.posexplode("values").alias("offset", "value"))
-        .groupBy(*SERIES, (F.col("offset") + 1).alias("iso_weekday"))
+        pack_weeks(series)
+        .where((F.col("n_days") == DAYS_PER_WEEK) & (F.col("mean_value") > 0))
+        .select(*SERIES, "mean_value", F.posexplode_outer("values").alias("slot", "value"))
+        .groupBy(*SERIES, (F.col("slot") + 1).alias("iso_weekday"))
         .agg(
             F.count("*").alias("n_weeks"),
             F.avg(relative).alias("mean_relative"),
@@ -38,19 +33,29 @@ def weekday_profile(series: DataFrame) -> DataFrame:
 
 
 def spike_days(series: DataFrame) -> DataFrame:
-    """The days that stand far above their `baseline`, the median of the days around them."""
-    in_order = Window.partitionBy(*SERIES).orderBy(F.unix_date("obs_date"))
-    around = F.concat(
-        F.collect_list("index_value").over(in_order.rangeBetween(-BASELINE_DAYS, -1)),
-        F.collect_list("index_value").over(in_order.rangeBetween(1, BASELINE_DAYS)),
+    """The days that stand far above their `baseline`, the median of the days around them.
+
+    The surroundings are gathered once per week. No median of enough values can lie below `floor`, so it is
+    only taken for the few days that could reach the ratio.
+    """
+    days = F.transform(
+        "values",
+        lambda value, slot: F.when(value.isNotNull(), F.struct(slot_date(slot).alias("obs_date"), value.alias("index_value"))),
     )
+    nearby_weeks = Window.partitionBy(*SERIES).orderBy(F.unix_date("week_end")).rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
+    around = F.filter("nearby", lambda other: F.abs(F.datediff(other["obs_date"], "obs_date")).between(1, BASELINE_DAYS))
+    baseline = let(around["index_value"], lambda values: F.when(F.size(values) >= MIN_BASELINE_VALUES, array_median(values)))
+    value, least_spike = F.col("index_value"), SPIKE_RATIO * F.col("floor")
     return (
-        series.where("index_value IS NOT NULL")
-        .withColumn("around", around)
-        .where(F.size("around") >= MIN_BASELINE_VALUES)
-        .select(*SERIES, "obs_date", "index_value", array_median(F.col("around")).alias("baseline"))
-        .withColumn("spike_ratio", rounded(F.try_divide("index_value", "baseline")))
-        .where((F.col("baseline") > 0) & (F.col("spike_ratio") >= SPIKE_RATIO))
+        pack_weeks(series)
+        .withColumn("days", F.array_compact(days))
+        .withColumn("nearby", F.flatten(F.collect_list("days").over(nearby_weeks)))
+        .withColumn("floor", F.get(F.sort_array("nearby.index_value"), MIN_BASELINE_VALUES // 2 - 1))
+        .select(*SERIES, "nearby", "floor", F.inline("days"))
+        .where((value > 0) & ((value >= least_spike) | nearly_equal(value, least_spike)))
+        .select(*SERIES, "obs_date", value, struct_fields(F.struct(baseline.alias("baseline"))))
+        .withColumn("spike_ratio", rounded(share_of(value, F.col("baseline"))))
+        .where(F.col("spike_ratio") >= SPIKE_RATIO)
     )
 
 

@@ -7,10 +7,11 @@ from seamwise.functions.dates import days_in_range, iso_weekday
 from seamwise.functions.stats import count_pairs, nearly_equal, pearson, rounded
 from seamwise.functions.text import first_label
 from seamwise.keys import DATASET, SERIES
-from seamwise.operators.calibration import calibration_quality, daily_correlation, join_per_series
+from seamwise.operators.calibration import calibration_quality, compare_weeks, join_per_series, reference_correlations
 from seamwise.operators.hot_groups import exact_median
 from seamwise.operators.places import with_country
-from seamwise.operators.stitching import merge_mean, stitch_quality
+from seamwise.operators.stitching import scaled_readings, stitch_quality
+from seamwise.options import WeekLabel
 from seamwise.scratch import materialize
 
 # Limits for the standard deviation of a series' seam ratios.
@@ -31,9 +32,8 @@ ALL = "ALL"
 
 def quality_gates(scaled: DataFrame, reference: DataFrame) -> DataFrame:
     """Grade each series' ratio spread, and its weekly and daily correlation with the reference."""
-    series = merge_mean(scaled)
-    figures = join_per_series(stitch_quality(scaled), calibration_quality(series, reference), "left")
-    figures = join_per_series(figures, daily_correlation(series, reference), "left")
+    correlations = reference_correlations(compare_weeks(scaled_readings(scaled), reference))
+    figures = join_per_series(stitch_quality(scaled), correlations, "left")
     spread = F.col("std_ratio")
     return figures.select(
         *SERIES,
@@ -127,16 +127,17 @@ def series_gaps(datasets: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def detect_week_label(series: DataFrame, reference: DataFrame) -> DataFrame:
     """Whether each series follows its reference better if the dates close their weeks or open them."""
-    closing, opening = (
-        calibration_quality(series, reference, label).select(*SERIES, F.col("daily_weekly_corr").alias(f"{label}_corr"))
-        for label in ("end", "start")
-    )
+
+    def correlation(label: WeekLabel) -> DataFrame:
+        quality = calibration_quality(compare_weeks(series, reference, label))
+        return quality.select(*SERIES, F.col("daily_weekly_corr").alias(f"{label}_corr"))
+
     lead = rounded(F.col("start_corr") - F.col("end_corr"))
     label = first_label({"start": lead > LABEL_MARGIN, "end": lead < -LABEL_MARGIN}, "unknown")
-    return join_per_series(closing, opening).withColumn("week_label", label)
+    return join_per_series(correlation("end"), correlation("start")).withColumn("week_label", label)
 
 
-def calibration_drift(aligned_weeks: DataFrame) -> DataFrame:
+def calibration_drift(compared: DataFrame) -> DataFrame:
     """How each series moves against its reference over time, which no single scalar can repair.
 
     A week's residual is ln(week_ratio / scalar). Dividing by the scalar shifts all residuals alike, so the
@@ -146,7 +147,7 @@ def calibration_drift(aligned_weeks: DataFrame) -> DataFrame:
     scalar = F.median(ratio)
     slope = F.regr_slope(F.ln(ratio), F.unix_date("week_end"))
     return (
-        aligned_weeks.where(ratio.isNotNull())
+        compared.where(ratio.isNotNull())
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_weeks"),

@@ -14,8 +14,9 @@ from seamwise.functions.arrays import array_sum, let
 from seamwise.keys import SERIES
 from seamwise.operators.calibration import join_per_series
 from seamwise.operators.delivery_checks import sparse_terms
-from seamwise.operators.patterns import WEEKDAYS, weekday_profile
-from seamwise.operators.stitching import stitch
+from seamwise.operators.patterns import weekday_profile
+from seamwise.operators.stitching import scale_chunks, scaled_readings
+from seamwise.operators.weeks import DAYS_PER_WEEK
 from seamwise.scratch import materialize
 
 N_CLUSTERS = 4
@@ -33,7 +34,8 @@ _DECIMALS = 11
 def weekday_shapes(chunks: DataFrame) -> DataFrame:
     """The seven relative weekday means, as `shape`, of every series that isn't sparse."""
     by_weekday = F.sort_array(F.collect_list(F.struct("iso_weekday", F.round("mean_relative", _DECIMALS).alias("mean"))))
-    shapes = weekday_profile(stitch(chunks)).groupBy(*SERIES).agg(by_weekday["mean"].alias("shape"))
+    profiles = weekday_profile(scaled_readings(scale_chunks(chunks)))
+    shapes = profiles.groupBy(*SERIES).agg(by_weekday["mean"].alias("shape"))
     return join_per_series(shapes, sparse_terms(chunks).where("NOT is_sparse").select(*SERIES))
 
 
@@ -63,7 +65,7 @@ def _summary(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     A shape's chance grows with its distance from the mean, so a small group of outliers isn't missed.
     """
-    variance = sum(F.var_pop(F.col("shape")[day - 1]) for day in WEEKDAYS)
+    variance = sum(F.var_pop(F.col("shape")[slot]) for slot in range(DAYS_PER_WEEK))
     mean, spread = shapes.agg(_mean_shape(), F.round(variance, _DECIMALS)).first()
     remoteness = _squared_distance(_literal([mean])[0]) / spread if spread else F.lit(0.0)
     uniform = (F.pmod(F.xxhash64("shape"), F.lit(2**52)) + 1) / 2**52
@@ -138,7 +140,7 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _mean_shape() -> Column:
-    return F.array(*[F.round(F.avg(F.col("shape")[day - 1]), _DECIMALS) for day in WEEKDAYS])
+    return F.array(*[F.round(F.avg(F.col("shape")[slot]), _DECIMALS) for slot in range(DAYS_PER_WEEK)])
 
 
 def _literal(centres: list[list[float]]) -> Column:

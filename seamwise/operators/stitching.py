@@ -15,6 +15,7 @@ from seamwise.functions.arrays import array_median, positive_ratios
 from seamwise.functions.stats import positive_ratio, rounded
 from seamwise.keys import SERIES
 from seamwise.operators.readings import each_reading
+from seamwise.operators.weeks import pack_weeks, unpack_days
 from seamwise.options import BELOW_ONE_VALUE, DEFAULT_OPTIONS, StitchOptions, ZeroPolicy
 
 # Compound scales square at every seam. Beyond these limits a series has run away.
@@ -102,13 +103,15 @@ def rescale_chunks(scaled: DataFrame) -> DataFrame:
     )
 
 
+def scaled_readings(scaled: DataFrame) -> DataFrame:
+    """The scaled values as a series that still has a row per chunk on each date."""
+    return rescale_chunks(scaled).select(*SERIES, "obs_date", F.col("scaled_value").alias("index_value"))
+
+
 def merge_mean(scaled: DataFrame) -> DataFrame:
     """Average the scaled values of all chunks on each date. Zeros count, nulls don't, gaps stay."""
-    return (
-        rescale_chunks(scaled)
-        .groupBy(*SERIES, "obs_date")
-        .agg(F.avg("scaled_value").alias("index_value"), F.count("scaled_value").alias("n_chunks"))
-    )
+    days = unpack_days(pack_weeks(scaled_readings(scaled)))
+    return days.select(*SERIES, "obs_date", "index_value", F.col("n_values").alias("n_chunks"))
 
 
 def merge_latest(chunks: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamwise.operators.calibration import calibrate
+from seamwise.operators.calibration import compare_weeks, stitch_and_calibrate
 from seamwise.operators.readings import current_chunks, current_reference
-from seamwise.operators.stitching import stitch
+from seamwise.operators.stitching import scale_chunks, scaled_readings, stitch
+from seamwise.options import DEFAULT_OPTIONS, StitchOptions
 from seamwise.sources.tables import read_table
 
 
@@ -20,5 +21,14 @@ def read_stitched(spark: SparkSession, data_dir: str, wanted: DataFrame | None =
     return stitch(read_chunks(spark, data_dir, wanted))
 
 
-def read_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calibrate(read_stitched(spark, data_dir), read_reference(spark, data_dir))
+def read_scaled(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    return scale_chunks(read_chunks(spark, data_dir, wanted))
+
+
+def read_compared(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    series = scaled_readings(read_scaled(spark, data_dir, wanted))
+    return compare_weeks(series, read_reference(spark, data_dir, wanted))
+
+
+def read_calibrated(spark: SparkSession, data_dir: str, options: StitchOptions = DEFAULT_OPTIONS) -> DataFrame:
+    return stitch_and_calibrate(read_chunks(spark, data_dir), read_reference(spark, data_dir), options)

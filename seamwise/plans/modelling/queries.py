@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seamwise.jobs.modelling import cluster_weekday_shapes, write_covariates
 from seamwise.operators import backtest, covariates, patterns, targets
-from seamwise.plans.inputs import read_reference, read_stitched
+from seamwise.operators.stitching import scaled_readings
+from seamwise.plans.inputs import read_compared, read_scaled, read_stitched
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
 
@@ -38,19 +39,20 @@ def covariate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each term goes with the target, on the same day and up to a week ahead."""
     target_rows = read_table(spark, data_dir, "daily_targets")
-    return covariates.lag_correlation(targets.current_targets(target_rows), read_stitched(spark, data_dir, target_rows))
+    series = read_stitched(spark, data_dir, wanted=target_rows)
+    return covariates.lag_correlation(targets.current_targets(target_rows), series)
 
 
 def daily_covariate_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stitching pays: held-out errors with no covariate, the weekly one and the daily one."""
     target_rows = read_table(spark, data_dir, "daily_targets")
-    series, reference = read_stitched(spark, data_dir, target_rows), read_reference(spark, data_dir, target_rows)
-    return covariates.covariate_uplift(targets.current_targets(target_rows), series, reference)
+    compared = read_compared(spark, data_dir, wanted=target_rows)
+    return covariates.covariate_uplift(targets.current_targets(target_rows), compared)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' variation within the week, which weekly data lacks."""
-    return patterns.weekday_profile(read_stitched(spark, data_dir))
+    return patterns.weekday_profile(scaled_readings(read_scaled(spark, data_dir)))
 
 
 def weekday_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def weekday_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a series is at least twice its surroundings, and the known period that explains them."""
-    spikes = patterns.spike_days(read_stitched(spark, data_dir))
+    spikes = patterns.spike_days(scaled_readings(read_scaled(spark, data_dir)))
     return patterns.explain_spikes(spikes, *read_tables(spark, data_dir, "datasets", "geos", "volatile_periods"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.jobs.datasets import diagnose_datasets
 from seamwise.jobs.modelling import train_seam_model
 from seamwise.operators import calibration, seam_checks, series_checks, stitching, uncertainty
-from seamwise.plans.inputs import read_chunks, read_reference, read_stitched
+from seamwise.plans.inputs import read_chunks, read_compared, read_reference, read_scaled, read_stitched
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
 
@@ -15,22 +15,22 @@ HELD_OUT_FROM = "2026-05-01 00:00:00"
 
 def stitch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable each series' ratios are across its seams."""
-    return stitching.stitch_quality(_scaled(spark, data_dir))
+    return stitching.stitch_quality(read_scaled(spark, data_dir))
 
 
 def calibration_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' calibration scalar, and how well its weekly means follow the reference."""
-    return calibration.calibration_quality(read_stitched(spark, data_dir), read_reference(spark, data_dir))
+    return calibration.calibration_quality(read_compared(spark, data_dir))
 
 
 def daily_reference_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely daily values follow their week's reference, and so whether they add information."""
-    return calibration.daily_correlation(read_stitched(spark, data_dir), read_reference(spark, data_dir))
+    return calibration.reference_correlations(read_compared(spark, data_dir)).drop("daily_weekly_corr")
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' ratio spread and correlations, graded against the usual limits."""
-    return series_checks.quality_gates(_scaled(spark, data_dir), read_reference(spark, data_dir))
+    return series_checks.quality_gates(read_scaled(spark, data_dir), read_reference(spark, data_dir))
 
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seam_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stair-step at every seam, after stitching and in the naive paste."""
-    return seam_checks.seam_jumps(_scaled(spark, data_dir))
+    return seam_checks.seam_jumps(read_scaled(spark, data_dir))
 
 
 def misaligned_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def misaligned_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seam_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of seam ratios under each window design."""
-    seams = stitching.seam_ratios(_scaled(spark, data_dir))
+    seams = stitching.seam_ratios(read_scaled(spark, data_dir))
     return seam_checks.ratio_quantiles(read_table(spark, data_dir, "datasets"), seams)
 
 
 def scale_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% bootstrap band around each series' final scale."""
-    return uncertainty.scale_confidence_bands(_scaled(spark, data_dir))
+    return uncertainty.scale_confidence_bands(read_scaled(spark, data_dir))
 
 
 def seam_fault_classifier(spark: SparkSession, data_dir: str, test_from: str = HELD_OUT_FROM) -> DataFrame:
@@ -88,14 +88,10 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' reference dates close or open their weeks."""
-    return series_checks.detect_week_label(read_stitched(spark, data_dir), read_reference(spark, data_dir))
+    series = stitching.scaled_readings(read_scaled(spark, data_dir))
+    return series_checks.detect_week_label(series, read_reference(spark, data_dir))
 
 
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far chained errors carry each series away from its reference over time."""
-    weeks = calibration.align_weeks(read_stitched(spark, data_dir), read_reference(spark, data_dir))
-    return series_checks.calibration_drift(weeks)
-
-
-def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stitching.scale_chunks(read_chunks(spark, data_dir))
+    return series_checks.calibration_drift(read_compared(spark, data_dir))

@@ -8,7 +8,7 @@ from seamwise.jobs.refresh import refresh_series, series_changes
 from seamwise.keys import SERIES
 from seamwise.operators import calibration, indexes, joint_scales, stitching
 from seamwise.options import StitchOptions
-from seamwise.plans.inputs import read_calibrated, read_chunks, read_reference, read_stitched
+from seamwise.plans.inputs import read_calibrated, read_chunks, read_compared, read_reference, read_scaled, read_stitched
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
 
@@ -23,12 +23,12 @@ def overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seam_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median ratio between neighbouring chunks, and the running scale that the ratios multiply to."""
-    return stitching.seam_ratios(stitching.scale_chunks(read_chunks(spark, data_dir))).drop("has_term")
+    return stitching.seam_ratios(read_scaled(spark, data_dir)).drop("has_term")
 
 
 def rescale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its chunk's scale and its value in the first chunk's units."""
-    return stitching.rescale_chunks(stitching.scale_chunks(read_chunks(spark, data_dir)))
+    return stitching.rescale_chunks(read_scaled(spark, data_dir))
 
 
 def stitch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def shared_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stitched series' weekly means beside its reference, week by week."""
-    return calibration.align_weeks(read_stitched(spark, data_dir), read_reference(spark, data_dir))
+    return calibration.align_weeks(read_compared(spark, data_dir))
 
 
 def upsample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,7 @@ def calibrate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for references that date each week by the Sunday that opens it."""
-    series, reference = read_stitched(spark, data_dir), read_reference(spark, data_dir)
-    return calibration.calibrate(series, reference, week_label="start").drop("is_calibrated")
+    return read_calibrated(spark, data_dir, StitchOptions(week_label="start")).drop("is_calibrated")
 
 
 def term_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,12 @@ def write_wide_csv(series: DataFrame, terms: DataFrame, folder: str) -> None:
 
 def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of those files: bundle_id, row_no from 1, header_line, obs_date and an array `values`."""
-    documents = spark.read.schema("value STRING, bundle_id BIGINT").text(subfolder(folder, SUBFOLDER), wholetext=True)
+    documents = spark.read.text(subfolder(folder, SUBFOLDER), wholetext=True, recursiveFileLookup=True)
+    bundle_id = F.regexp_extract("_metadata.file_path", r"=(-?[0-9]+)/[^/]+\z", 1).cast("bigint")
     cells = F.split("line", ",")
     values = F.transform(F.slice(cells, 2, F.size(cells)), lambda cell: F.when(cell != "", cell.cast("double")))
     return (
-        documents.withColumn("header_line", F.substring_index("value", "\n", 1))
+        documents.withColumns({"bundle_id": bundle_id, "header_line": F.substring_index("value", "\n", 1)})
         .select("bundle_id", "header_line", F.posexplode(F.split("value", "\n")).alias("row_no", "line"))
         .where("row_no > 0 AND line != ''")
         .select("bundle_id", "row_no", "header_line", cells[0].cast("date").alias("obs_date"), values.alias("values"))

@@ -14,10 +14,10 @@ from seamwise.filesystem import subfolder
 from seamwise.jobs.refresh import series_table
 from seamwise.jobs.store import chunk_store, reference_store
 from seamwise.keys import DATASET
-from seamwise.operators.calibration import calibrate
+from seamwise.operators.calibration import stitch_and_calibrate
 from seamwise.operators.readings import as_readings, chunks_of, reference_of
 from seamwise.operators.seam_checks import seam_alerts
-from seamwise.operators.stitching import scale_chunks, seam_ratios, stitch
+from seamwise.operators.stitching import scale_chunks, seam_ratios
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
 from seamwise.scratch import cached
 from seamwise.sinks.keyed_table import KeyedTable
@@ -58,8 +58,7 @@ def series_batch(rows: DataFrame, folder: str, options: StitchOptions = DEFAULT_
         partial(references.apply, rows.where("chunk_idx IS NULL"), report_damage=False),
     )
     with cached(rows.select(*DATASET).distinct()) as touched:
-        stitched = stitch(chunks_of(chunks.read(touched)), options)
-        series = calibrate(stitched, reference_of(references.read(touched)), options.week_label)
+        series = stitch_and_calibrate(chunks_of(chunks.read(touched)), reference_of(references.read(touched)), options)
         series_table(spark, folder).replace(touched, series)
 
 
