@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and the cell after it. The quantifiers never backtrack, so long cells stay cheap.
-_CELL = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
+# The quoted opening of a cell. The quantifiers never backtrack, so long cells stay cheap.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?'
+_CELL_AFTER_COMMA = rf",((?:{_QUOTED})?[^,]*+)"
 
 
 def split_cells(line: Column) -> Column:
     """The cells of one line, with optional double quoting removed."""
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, ","))
 
 
@@ -20,4 +21,5 @@ def quote_cell(text: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    inside, after = (F.regexp_extract(cell, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)

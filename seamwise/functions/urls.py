@@ -30,12 +30,14 @@ def raw_parameter(url: Column, name: str) -> Column:
     return F.get(F.regexp_extract_all(query, F.lit(rf"(?:\A|&){name}=([^&]*)"), 1), 0)
 
 
-def comparison_parameters(geo: Column, terms: Column, locale: Column) -> Column:
+def comparison_parameters(geo: Column, terms: Column, locale: Column, keep_empty_geo: bool = False) -> Column:
     """The part of an address that all downloads of a request share.
 
-    Worldwide is asked for by leaving `geo` out, since an empty value can break the page.
+    Worldwide is asked for by leaving `geo` out, since an empty value can break the page. `keep_empty_geo`
+    writes it all the same, to match addresses that were recorded that way.
     """
-    place = F.when(is_null_or_empty(geo), "").otherwise(F.concat(F.lit("&geo="), percent_encode(geo)))
+    worldwide = "&geo=" if keep_empty_geo else ""
+    place = F.when(is_null_or_empty(geo), worldwide).otherwise(F.concat(F.lit("&geo="), percent_encode(geo)))
     return F.concat(place, F.lit("&q="), percent_encode(terms), F.lit("&hl="), percent_encode(locale))
 
 

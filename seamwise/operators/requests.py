@@ -21,7 +21,7 @@ from seamwise.options import (
 )
 
 
-def validate_requests(typed: DataFrame) -> DataFrame:
+def validate_requests(typed: DataFrame, keep_empty_geo: bool = False) -> DataFrame:
     """Each `plan_requests` row with the settings in effect and a `status`: ok, or its first fault.
 
     The other operators in this module take this table, and use only its accepted rows.
@@ -47,7 +47,7 @@ def validate_requests(typed: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    parameters = comparison_parameters(F.col("geo"), F.array_join("terms", ","), F.col("hl"))
+    parameters = comparison_parameters(F.col("geo"), F.array_join("terms", ","), F.col("hl"), keep_empty_geo)
     cleaned = typed.select("request_id", "submitted_at", "geo", struct_fields(settings))
     return cleaned.withColumns({"status": status, "url_parameters": parameters})
 

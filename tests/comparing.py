@@ -1,10 +1,12 @@
 """Comparing results whatever their row order, with doubles equal up to rounding noise."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from seamwise.plans.sql import reference_sql
@@ -58,5 +60,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
-    chosen = frame.select(*(columns or frame.columns))
-    return sorted((tuple(row) for row in chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+    return _sorted(frame.select(*(columns or frame.columns)).collect())
+
+
+def stored(folder: Path, *columns: str) -> list[tuple]:
+    """The same for a Parquet table on disk, read without Spark."""
+    return _sorted(row.values() for row in pq.read_table(folder, columns=list(columns) or None).to_pylist())
+
+
+def written_in_order(folder: Path, key: str, order: str) -> bool:
+    """Whether each key lies in one file, with its rows in order."""
+    files = [pq.read_table(path, columns=[key, order]) for path in folder.glob("*.parquet")]
+    keys = [value for file in files for value in file[key].unique().to_pylist()]
+    is_sorted = all(file.equals(file.sort_by([(key, "ascending"), (order, "ascending")])) for file in files)
+    return is_sorted and 0 < len(keys) == len(set(keys))
+
+
+def _sorted(records: Iterable[Iterable]) -> list[tuple]:
+    return sorted(map(tuple, records), key=lambda row: [(value is not None, value) for value in row])

@@ -1,0 +1,42 @@
+"""The keyed table against a dictionary that is given the same changes."""
+
+from random import Random
+
+import pytest
+
+from seamwise.filesystem import SharedPath
+from seamwise.sinks import keyed_table
+from seamwise.sinks.keyed_table import KeyedTable
+from tests.builders import table
+from tests.comparing import rows
+
+KEYS = "owner BIGINT, name STRING"
+SCHEMA = f"{KEYS}, amount INT"
+
+
+def test_random_changes_match_a_dictionary_across_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
+    stored = KeyedTable(spark, str(tmp_path), ["owner", "name"], SCHEMA)
+    random, expected = Random(5), {}
+    assert rows(stored.read()) == []
+
+    # A large first change is kept while small ones fold, until a second large one outweighs it.
+    for number, size in enumerate([3000, 2, 2, 2, 2, 9000, 2, 2]):
+        keys = random.sample([(owner, name) for owner in range(3) for name in "ab"], 3)
+        change = {key: random.sample(range(10**9), size) for key in keys[1:]} | {keys[0]: []}
+        records = [(*key, amount) for key in change for amount in change[key]]
+        stored.replace(table(spark, KEYS, keys), table(spark, SCHEMA, records), progress=number)
+        expected |= change
+        assert rows(stored.read()) == sorted((*key, amount) for key in expected for amount in expected[key])
+        assert stored.progress == number
+
+    assert rows(stored.read(table(spark, "owner INT", [(1,), (7,)]))) == rows(stored.read().where("owner = 1"))
+    assert len(stored.unused_parts()) >= 8 - 3
+
+
+def test_a_commit_file_is_never_overwritten(spark, tmp_path):
+    path = SharedPath(spark, str(tmp_path / "1.json"))
+    path.create_text("first é")
+    with pytest.raises(FileExistsError):
+        path.create_text("second")
+    assert path.read_text() == "first é"
