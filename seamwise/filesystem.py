@@ -1,7 +1,5 @@
 """Paths on any file system that Spark can reach, for the few small files that jobs keep themselves."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,9 +24,12 @@ class SharedPath:
         """The absolute form with its scheme, as file scans report it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def child_names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it doesn't exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -51,12 +52,19 @@ class SharedPath:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.qualified()} was written by another run")
 
+    def move_to(self, location: str) -> None:
+        """Rename this path to `location`, which must be free."""
+        target = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not move {self.qualified()} to {location}")
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
+        if self.exists():
             raise FileExistsError(f"{self.qualified()} already exists")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -29,6 +29,11 @@ def array_mean(numbers: Column) -> Column:
     return let(F.array_compact(numbers), lambda present: F.try_divide(array_sum(present), F.size(present)))
 
 
+def array_stddev(numbers: Column) -> Column:
+    """The population standard deviation of an array without nulls, null if it is empty."""
+    return let(array_mean(numbers), lambda mean: F.sqrt(array_mean(F.transform(numbers, lambda x: (x - mean) ** 2))))
+
+
 def array_median(numbers: Column) -> Column:
     """The exact median of an array without nulls, null if it is empty."""
 

@@ -1,5 +1,7 @@
 """Cleaning of typed and exported text: white space, term lists, headers and index values."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,14 +40,14 @@ def decode_value(text: Column) -> Column:
     A bare cast would also accept `NaN`, `inf` and `1d`. Well-formed cells, which are nearly all of
     them, never reach the regular expression.
     """
-    whole = text.try_cast("int")
+    is_whole = F.octet_length(text).between(1, 3) & (F.ltrim(text, F.lit(string.digits)) == "")
     spelled_out = F.replace(text, F.lit(BELOW_ONE_TEXT), F.lit(str(BELOW_ONE_VALUE)))
     # Adding zero turns -0.0 into 0.0, so that the two count as one value.
     parsed = F.regexp_extract(spelled_out, _PLAIN_NUMBER, 1).try_cast("double") + 0.0
     return (
         F.when(text == BELOW_ONE_TEXT, BELOW_ONE_VALUE)
-        .when(whole.cast("string") == text, whole.cast("double"))
-        .otherwise(parsed)
+        .when(is_whole, text.try_cast("int").cast("double"))
+        .when(spelled_out.rlike(_PLAIN_NUMBER), parsed)
     )
 
 

@@ -137,6 +137,7 @@ def record_bundle_provenance(
 ) -> DataFrame:
     """Write and return table `bundle_provenance`, with a Markdown document per record in `bundle_documents`."""
     with bundle_run(bundles, files, options) as run:
-        records = write_table(bundle_provenance(bundles, run.sound, run.reports, geos, options), folder, "bundle_provenance")
+        lineage = bundle_provenance(bundles, run.sound, run.reports, geos, options)
+        records = write_table(lineage, folder, "bundle_provenance")
     write_documents(bundle_documents(records), folder, "bundle_documents", packed)
     return records

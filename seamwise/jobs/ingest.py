@@ -24,7 +24,7 @@ def ingest_exports(files: DataFrame, folder: str) -> DataFrame:
     `files` is written last and says what is done. One task writes all values of a file, so a stop can't
     leave part of one, and the next run completes the tables without loading anything twice.
     """
-    with cached(parse_exports(distinct_files(not_yet_stored(files, folder, "files", _FILE)))) as exports:
+    with cached(parse_exports(not_yet_stored(distinct_files(files), folder, "files", _FILE))) as exports:
         values = export_values(exports, "file_id", "bundle_id").select(
             "file_id", "line_no", "term_pos", "bundle_id", "term", "obs_date", "index_value"
         )
@@ -51,4 +51,5 @@ def ingest_manifests(bundles: DataFrame, folder: str) -> DataFrame:
     entries             a row per chunk, in chain order
     invalid_manifests   the manifests that can't be used, with their reason
     """
-    return write_tables(folder, entries=manifest_entries(bundles), invalid_manifests=invalid_manifests(bundles))["entries"]
+    written = write_tables(folder, entries=manifest_entries(bundles), invalid_manifests=invalid_manifests(bundles))
+    return written["entries"]

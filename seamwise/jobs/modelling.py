@@ -12,9 +12,9 @@ from seamwise.operators.covariates import covariate_legend, covariate_table
 from seamwise.operators.readings import current_chunks, current_reference
 from seamwise.operators.seam_faults import fit_fault_model, held_out_quality, label_seams, score_seams, seam_features
 from seamwise.operators.shape_clusters import N_CLUSTERS, cluster_shapes, cluster_sizes, weekday_shapes
-from seamwise.operators.targets import current_targets
+from seamwise.operators.targets import current_targets, target_datasets
 from seamwise.scratch import materialize
-from seamwise.sinks.tables import in_one_piece, run_together, write_table, write_tables
+from seamwise.sinks.tables import in_one_piece, replacing, run_together, write_table, write_tables
 
 _MODEL = "seam_model"
 
@@ -27,7 +27,7 @@ def write_covariates(
     covariates         a row per dataset and target date, each dataset in date order
     covariate_legend   the term in each dataset's value columns, and the formula of its share
     """
-    wanted = materialize(target_rows.select(*DATASET).distinct())
+    wanted = target_datasets(target_rows)
     calibrated = stitch_and_calibrate(current_chunks(chunk_rows, wanted), current_reference(weekly_rows, wanted))
     table = covariate_table(current_targets(target_rows), datasets, calibrated)
     return write_tables(
@@ -47,13 +47,17 @@ def train_seam_model(chunk_rows: DataFrame, reviews: DataFrame, folder: str, tes
     labelled = materialize(label_seams(seam_features(current_chunks(chunk_rows)), reviews, test_from))
     model = fit_fault_model(labelled)
     scored = score_seams(labelled, model).select(*CHUNK, "split_name", "verdict", "fault_score")
-    steps = [
-        partial(write_table, scored, folder, "seam_scores"),
-        lambda: write_table(held_out_quality(scored), folder, "seam_model_quality"),
-    ]
-    if model:
-        steps.append(partial(model.write().overwrite().save, subfolder(folder, _MODEL)))
-    return run_together(chunk_rows.sparkSession, *steps)[0]
+
+    def save_model() -> None:
+        if model:
+            with replacing(chunk_rows.sparkSession, folder, _MODEL) as path:
+                model.save(path)
+
+    def report_quality() -> None:
+        write_table(held_out_quality(scored), folder, "seam_model_quality")
+
+    write_scores = partial(write_table, scored, folder, "seam_scores")
+    return run_together(chunk_rows.sparkSession, write_scores, save_model, report_quality)[0]
 
 
 def score_new_seams(chunk_rows: DataFrame, model_folder: str, folder: str) -> DataFrame:

@@ -38,7 +38,9 @@ class StitchRun:
 
 
 @contextmanager
-def stitch_run(chunks: DataFrame, reference: DataFrame, options: StitchOptions = DEFAULT_OPTIONS) -> Iterator[StitchRun]:
+def stitch_run(
+    chunks: DataFrame, reference: DataFrame, options: StitchOptions = DEFAULT_OPTIONS
+) -> Iterator[StitchRun]:
     """Read and shuffle the inputs once. What is cached is packed; daily rows are made only when written."""
     with (
         cached(scale_chunks(chunks, options).drop("pair_ratios")) as scaled,

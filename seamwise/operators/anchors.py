@@ -5,8 +5,6 @@ the term found in most of its datasets. One place and one anchor tend to dominat
 partial aggregates and never used to partition the readings.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +36,9 @@ def merge_by_anchor(calibrated: DataFrame, datasets: DataFrame) -> DataFrame:
         F.min_by("dataset_id", F.struct(-F.col("n_positive"), "dataset_id")).alias("base_id"),
     )
     anchor_values = values.where("index_value > 0").join(materialize(_anchors(per_term)), PLACED_TERM)
-    base = anchor_values.where("dataset_id = base_id").select("geo", "obs_date", F.col("index_value").alias("base_value"))
+    base = anchor_values.where("dataset_id = base_id").withColumnRenamed("index_value", "base_value")
     factors = (
-        anchor_values.join(base, ["geo", "obs_date"])
+        anchor_values.join(base.select("geo", "obs_date", "base_value"), ["geo", "obs_date"])
         .groupBy(*DATASET, F.col("term").alias("anchor_term"))
         .agg(F.median(F.col("base_value") / F.col("index_value")).alias("factor"))
     )
@@ -53,11 +51,12 @@ def merge_by_anchor(calibrated: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def leading_terms(merged: DataFrame, top: int = LEADING_TERMS) -> DataFrame:
     """The `top` terms of each place and month in `merge_by_anchor`. Each task passes on only its own top."""
-    by_interest = Window.partitionBy("geo", "month_start").orderBy(to_significant_digits(F.col("mean_value")).desc(), "term")
+    interest = to_significant_digits(F.col("mean_value"))
+    rank = F.row_number().over(Window.partitionBy("geo", "month_start").orderBy(interest.desc(), "term"))
     return (
         merged.groupBy(*PLACED_TERM, F.trunc("obs_date", "month").alias("month_start"))
         .agg(F.count("*").alias("n_days"), F.avg("index_value").alias("mean_value"))
-        .select("geo", "month_start", F.row_number().over(by_interest).alias("term_rank"), "term", "n_days", "mean_value")
+        .select("geo", "month_start", rank.alias("term_rank"), "term", "n_days", "mean_value")
         .where(F.col("term_rank") <= top)
     )
 
@@ -130,25 +129,28 @@ def _spanning_tree(columns: DataFrame) -> DataFrame:
     """
     dated = columns.select(*CHUNK, *PLACED_TERM, F.map_keys("readings").alias("dates"))
     anchors = _anchors(columns.groupBy(*PLACED_TERM).agg(F.count_distinct("dataset_id").alias("n_datasets")))
-    hops = [materialize(anchors.select(*PLACED_TERM, F.lit(None).cast("string").alias("via_term"), F.array("term").alias("way")))]
-    while not hops[-1].isEmpty():
-        reached = reduce(DataFrame.unionByName, hops).select(*PLACED_TERM)
-        frontier = dated.join(hops[-1].drop("via_term"), PLACED_TERM).select(
-            *CHUNK, F.col("term").alias("via_term"), F.col("dates").alias("via_dates"), "way"
-        )
-        best = F.min(F.struct(-F.col("n_chunks"), "via_term", "way"))
-        hops.append(
-            materialize(
-                dated.join(reached, PLACED_TERM, "left_anti")
-                .join(frontier, CHUNK)
-                .where(F.arrays_overlap("dates", "via_dates"))
-                .groupBy(*PLACED_TERM, "via_term", "way")
-                .agg(F.count("*").alias("n_chunks"))
-                .groupBy(*PLACED_TERM)
-                .agg(best["via_term"].alias("via_term"), F.array_append(best["way"], F.col("term")).alias("way"))
-            )
-        )
-    return reduce(DataFrame.unionByName, hops)
+    no_via_term = F.lit(None).cast("string").alias("via_term")
+    reached = latest = materialize(anchors.select(*PLACED_TERM, no_via_term, F.array("term").alias("way")))
+    while not (latest := materialize(_next_hop(dated, reached, latest))).isEmpty():
+        reached = reached.unionByName(latest)
+    return reached
+
+
+def _next_hop(dated: DataFrame, reached: DataFrame, latest: DataFrame) -> DataFrame:
+    """The terms one link beyond the `latest`, each by way of the one that most chunks support it with."""
+    frontier = dated.join(latest.drop("via_term"), PLACED_TERM).select(
+        *CHUNK, F.col("term").alias("via_term"), F.col("dates").alias("via_dates"), "way"
+    )
+    best = F.min(F.struct(-F.col("n_chunks"), "via_term", "way"))
+    return (
+        dated.join(reached.select(*PLACED_TERM), PLACED_TERM, "left_anti")
+        .join(frontier, CHUNK)
+        .where(F.arrays_overlap("dates", "via_dates"))
+        .groupBy(*PLACED_TERM, "via_term", "way")
+        .agg(F.count("*").alias("n_chunks"))
+        .groupBy(*PLACED_TERM)
+        .agg(best["via_term"].alias("via_term"), F.array_append(best["way"], F.col("term")).alias("way"))
+    )
 
 
 def _anchors(per_term: DataFrame) -> DataFrame:

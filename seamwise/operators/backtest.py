@@ -36,9 +36,8 @@ def recovery_errors(
     )
     chunks = materialize(order_chunks(columns, SERIES))
     weeks = materialize(weekly_peak_index(targets).where("peak > 0"))
-    reference = weeks.select(
-        *DATASET, F.explode(F.lit(sorted(set(overlaps)))).alias("term"), F.col("week_end").alias("obs_date"), "index_value"
-    )
+    each_width = F.explode(F.lit(sorted(set(overlaps)))).alias("term")
+    reference = weeks.select(*DATASET, each_width, F.col("week_end").alias("obs_date"), "index_value")
     truth = (
         targets.where("units > 0")
         .join(weeks.select(*DATASET, "peak").distinct(), DATASET)

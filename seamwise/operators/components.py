@@ -2,7 +2,7 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It needs a
 few passes even on long chains, and the edge list never grows. A node's least neighbour comes from a
-partial aggregate rather than an adjacency list, so a hub is never gathered in one task.
+salted aggregate rather than an adjacency list, so a hub is never gathered in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -49,4 +49,5 @@ def _downhill(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge going down has no other edge at all."""
     ends = edges.select(F.posexplode(F.array("node", "other")).alias("side", "node"))
-    return ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("n")).where("side = 0 AND n > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("side") == 0).alias("goes_down"), F.count("*").alias("degree"))
+    return nodes.where("goes_down AND degree > 1").isEmpty()

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamwise.functions.stats import share_of
-from seamwise.keys import DATASET
+from seamwise.keys import DATASET, SERIES
+from seamwise.operators.calibration import join_per_series
 from seamwise.options import PEAK_INDEX
 
 
@@ -16,9 +17,10 @@ def peak_index(value: Column, peak: Column) -> Column:
 def peak_normalize(calibrated: DataFrame) -> DataFrame:
     """Calibrated series on the scale of an export: one `peak` of 100, shared by a dataset's terms."""
     values = calibrated.where("is_calibrated")
-    peaks = values.groupBy(*DATASET).agg(F.max("index_value").alias("peak"))
+    series_peaks = values.groupBy(*SERIES).agg(F.max("index_value").alias("own_peak"))
+    peaks = series_peaks.withColumn("peak", F.max("own_peak").over(Window.partitionBy(*DATASET)))
     index_value = peak_index(F.col("index_value"), F.col("peak"))
-    return values.join(peaks, DATASET).select(*DATASET, "term", "obs_date", "peak", index_value.alias("index_value"))
+    return join_per_series(values, peaks).select(*SERIES, "obs_date", "peak", index_value.alias("index_value"))
 
 
 def term_share(calibrated: DataFrame) -> DataFrame:
@@ -26,8 +28,7 @@ def term_share(calibrated: DataFrame) -> DataFrame:
     same_day = Window.partitionBy(*DATASET, "obs_date")
     day_total = F.sum("index_value").over(same_day)
     return calibrated.where("is_calibrated").select(
-        *DATASET,
-        "term",
+        *SERIES,
         "obs_date",
         day_total.alias("day_total"),
         F.count("index_value").over(same_day).alias("n_terms"),

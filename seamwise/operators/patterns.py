@@ -1,6 +1,6 @@
 """What daily series show that weekly ones can't: the shape of the week, and single-day spikes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamwise.functions.arrays import array_median, let, struct_fields
@@ -38,22 +38,17 @@ def spike_days(series: DataFrame) -> DataFrame:
     The surroundings are gathered once per week. No median of enough values can lie below `floor`, so it is
     only taken for the few days that could reach the ratio.
     """
-    days = F.transform(
-        "values",
-        lambda value, slot: F.when(value.isNotNull(), F.struct(slot_date(slot).alias("obs_date"), value.alias("index_value"))),
-    )
-    nearby_weeks = Window.partitionBy(*SERIES).orderBy(F.unix_date("week_end")).rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
-    around = F.filter("nearby", lambda other: F.abs(F.datediff(other["obs_date"], "obs_date")).between(1, BASELINE_DAYS))
-    baseline = let(around["index_value"], lambda values: F.when(F.size(values) >= MIN_BASELINE_VALUES, array_median(values)))
+    in_order = Window.partitionBy(*SERIES).orderBy(F.unix_date("week_end"))
+    nearby_weeks = in_order.rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
     value, least_spike = F.col("index_value"), SPIKE_RATIO * F.col("floor")
     return (
         pack_weeks(series)
-        .withColumn("days", F.array_compact(days))
+        .withColumn("days", F.array_compact(F.transform("values", _dated_value)))
         .withColumn("nearby", F.flatten(F.collect_list("days").over(nearby_weeks)))
         .withColumn("floor", F.get(F.sort_array("nearby.index_value"), MIN_BASELINE_VALUES // 2 - 1))
         .select(*SERIES, "nearby", "floor", F.inline("days"))
         .where((value > 0) & ((value >= least_spike) | nearly_equal(value, least_spike)))
-        .select(*SERIES, "obs_date", value, struct_fields(F.struct(baseline.alias("baseline"))))
+        .select(*SERIES, "obs_date", value, struct_fields(F.struct(_baseline().alias("baseline"))))
         .withColumn("spike_ratio", rounded(share_of(value, F.col("baseline"))))
         .where(F.col("spike_ratio") >= SPIKE_RATIO)
     )
@@ -63,5 +58,15 @@ def explain_spikes(spikes: DataFrame, datasets: DataFrame, geos: DataFrame, peri
     """Add `period_id`: the first volatile period that covers the day in the dataset's place, if any."""
     spike, day = [*SERIES, "obs_date"], F.col("obs_date")
     placed = materialize(spikes.join(datasets.select(*DATASET, "geo"), DATASET, "left"))
-    causes = touching_periods(placed, day, day, geos, periods).groupBy(*spike).agg(F.min("period_id").alias("period_id"))
+    covered = touching_periods(placed, day, day, geos, periods)
+    causes = covered.groupBy(*spike).agg(F.min("period_id").alias("period_id"))
     return placed.join(causes, spike, "left").select(*spikes.columns, "period_id")
+
+
+def _dated_value(value: Column, slot: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(slot_date(slot).alias("obs_date"), value.alias("index_value")))
+
+
+def _baseline() -> Column:
+    around = F.filter("nearby", lambda day: F.abs(F.datediff(day["obs_date"], "obs_date")).between(1, BASELINE_DAYS))
+    return let(around["index_value"], lambda found: F.when(F.size(found) >= MIN_BASELINE_VALUES, array_median(found)))

@@ -82,13 +82,13 @@ def replan_windows(
     ranges = accepted(requests).withColumn("n_days", days_in_range(start, end)).where("n_days > 0")
     first_blocked = F.greatest(F.datediff("first_date", start) - F.col("overlap_days") + 1, F.lit(0))
     last_blocked = F.datediff(F.least("last_date", end), start)
-    # The days of its range on which no window of a request should start; at most one entry per day.
+    # The days of its range on which no window of a request should start.
+    spans = F.collect_set(F.array(first_blocked, last_blocked))
     blocked = (
         touching_periods(ranges, start, end, geos, periods)
         .where(first_blocked <= last_blocked)
-        .select("request_id", F.explode(F.sequence(first_blocked, last_blocked)).alias("offset"))
         .groupBy("request_id")
-        .agg(F.collect_set("offset").alias("blocked"))
+        .agg(F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1]))).alias("blocked"))
     )
     choose_starts = batched(window_starts, "array<int>")
     next_start = F.get("starts", F.col("chunk_idx") + 1)

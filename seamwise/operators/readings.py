@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from seamwise.functions.arrays import mean_by_date
 from seamwise.functions.text import decode_value
 from seamwise.keys import CHUNK, DATASET, SERIES, has_key
+from seamwise.operators.hot_groups import join_splitting_hot_keys
 
 
 def as_readings(weekly_rows: DataFrame) -> DataFrame:
@@ -84,7 +85,10 @@ def collect_readings() -> Column:
 
 
 def order_chunks(one_per_chunk: DataFrame, owner: list[str] = DATASET) -> DataFrame:
-    """Add `prev_chunk_idx` and `chain` to a table with one row per chunk. Numbers may be skipped."""
+    """Add `prev_chunk_idx` and `chain` to a table with one row per chunk. Numbers may be skipped.
+
+    Windows advance by at least a day, so the calendar bounds the chunks of a dataset: 7,300 in 20 years.
+    """
     in_order = Window.partitionBy(*owner).orderBy("chunk_idx")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous = F.lag("chunk_idx").over(in_order)
@@ -150,4 +154,4 @@ def chunk_dates(chunks: DataFrame, dates_of_term: Column) -> DataFrame:
 def _of_datasets(downloads: DataFrame, wanted: DataFrame | None) -> DataFrame:
     if wanted is None:
         return downloads
-    return downloads.join(wanted.select(*DATASET).distinct(), DATASET, "left_semi")
+    return join_splitting_hot_keys(downloads, wanted.select(*DATASET), DATASET, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamwise.functions.arrays import array_mean, array_median, let
+from seamwise.functions.arrays import array_mean, array_median, array_stddev
 from seamwise.functions.stats import rounded
 from seamwise.functions.text import first_label
 from seamwise.keys import CHUNK, SERIES
@@ -18,7 +18,17 @@ SMOOTH, STEPPED = "smooth", "stepped"
 # Stepped seams are few, so the weights are held back.
 REGULARIZATION = 0.05
 
-FEATURES = ("is_unmeasured", "unmeasured_share", "thinness", "least_spread", "worst_error", "disagreement", "rescaling", "blind_step", "rarity")
+FEATURES = (
+    "is_unmeasured",
+    "unmeasured_share",
+    "thinness",
+    "least_spread",
+    "worst_error",
+    "disagreement",
+    "rescaling",
+    "blind_step",
+    "rarity",
+)
 
 
 def seam_features(chunks: DataFrame) -> DataFrame:
@@ -33,15 +43,13 @@ def seam_features(chunks: DataFrame) -> DataFrame:
     blind_step                        the change in level where no ratio corrects it
     rarity                            the rarest term's values are low, and therefore coarse
     """
-    logs = F.col("log_ratios")
-    spread = let(array_mean(logs), lambda mean: F.sqrt(array_mean(F.transform(logs, lambda x: (x - mean) * (x - mean)))))
     level = F.greatest(array_mean(F.map_values("readings")), F.lit(0.0)) + BELOW_ONE_VALUE
     per_term = (
         measure_seams(chunks)
-        .select(*SERIES, "chunk_idx", "prev_chunk_idx", "n_valid", level.alias("level"), F.transform("pair_ratios", F.ln).alias("log_ratios"))
+        .withColumns({"level": level, "log_ratios": F.transform("pair_ratios", F.ln)})
         .withColumn("prev_level", F.lag("level").over(Window.partitionBy(*SERIES).orderBy("chunk_idx")))
         .where("prev_chunk_idx IS NOT NULL")
-        .withColumns({"log_ratio": array_median(logs), "spread": spread})
+        .withColumns({"log_ratio": array_median(F.col("log_ratios")), "spread": array_stddev(F.col("log_ratios"))})
     )
     is_unmeasured = F.col("n_valid") == 0
     return per_term.groupBy(*CHUNK).agg(
@@ -58,7 +66,10 @@ def seam_features(chunks: DataFrame) -> DataFrame:
 
 
 def label_seams(seams: DataFrame, reviews: DataFrame, test_from: str) -> DataFrame:
-    """Add each seam's latest decided `verdict`, and its `split_name`: train, test from `test_from` on, or unlabelled."""
+    """Add each seam's latest decided `verdict`, and its `split_name`.
+
+    That is train for a verdict given before `test_from`, test for a later one, and unlabelled without any.
+    """
     latest = F.max(F.struct("reviewed_at", "review_id", "verdict"))
     verdicts = (
         reviews.where(F.col("verdict").isin(SMOOTH, STEPPED))
@@ -90,7 +101,8 @@ def score_seams(seams: DataFrame, model: LogisticRegressionModel | None) -> Data
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row: the test seams of each verdict, and the area under the ROC curve if there are both."""
     held_out = scored.where("split_name = 'test'")
-    counts = held_out.agg(*[F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in (SMOOTH, STEPPED)])
+    per_verdict = [F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in (SMOOTH, STEPPED)]
+    counts = held_out.agg(*per_verdict)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="fault_score", numBins=0)
     area = evaluator.evaluate(held_out.select("fault_score", _label())) if all(counts.first()) else None
     return counts.withColumn("area_under_roc", F.lit(area).cast("double"))

@@ -33,7 +33,8 @@ _DECIMALS = 11
 
 def weekday_shapes(chunks: DataFrame) -> DataFrame:
     """The seven relative weekday means, as `shape`, of every series that isn't sparse."""
-    by_weekday = F.sort_array(F.collect_list(F.struct("iso_weekday", F.round("mean_relative", _DECIMALS).alias("mean"))))
+    mean = F.round("mean_relative", _DECIMALS).alias("mean")
+    by_weekday = F.sort_array(F.collect_list(F.struct("iso_weekday", mean)))
     profiles = weekday_profile(scaled_readings(scale_chunks(chunks)))
     shapes = profiles.groupBy(*SERIES).agg(by_weekday["mean"].alias("shape"))
     return join_per_series(shapes, sparse_terms(chunks).where("NOT is_sparse").select(*SERIES))
@@ -87,29 +88,32 @@ def _best_start(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> lis
     if len(points) <= n_clusters:
         return points.tolist()
     random = np.random.default_rng(0)
+    runs = (_weighted_k_means(points, weights, n_clusters, random) for _ in range(RESTARTS))
+    return min(runs, key=lambda centres: weights @ _to_centres(points, centres).min(axis=1)).tolist()
+
+
+def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """One run's centres. Each is the nearest for at least one point."""
+    chosen, chances = [], weights
+    while len(chosen) < k:
+        chosen.append(random.choice(len(points), p=chances / chances.sum()))
+        chances = weights * _to_centres(points, points[chosen]).min(axis=1)
+    centres = points[chosen]
+    labels = _to_centres(points, centres).argmin(axis=1)
+    for _ in range(MAX_PASSES):
+        membership = np.eye(k)[labels].T * weights
+        means = membership @ points / membership.sum(axis=1, keepdims=True)
+        previous_labels, labels = labels, _to_centres(points, means).argmin(axis=1)
+        if len(np.unique(labels)) < k:
+            break
+        centres = means
+        if (labels == previous_labels).all():
+            break
+    return centres
+
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        chosen, chances = [], weights
-        while len(chosen) < n_clusters:
-            chosen.append(random.choice(len(points), p=chances / chances.sum()))
-            chances = weights * distances(points[chosen]).min(axis=1)
-        centres = points[chosen]
-        labels = distances(centres).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            membership = np.eye(n_clusters)[labels].T * weights
-            means = membership @ points / membership.sum(axis=1, keepdims=True)
-            previous_labels, labels = labels, distances(means).argmin(axis=1)
-            if len(np.unique(labels)) < n_clusters:
-                break
-            centres = means
-            if (labels == previous_labels).all():
-                break
-        return centres
-
-    return min((run() for _ in range(RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1)).tolist()
+def _to_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
 def _lloyd_pass(

@@ -1,8 +1,10 @@
 -- uses: stitched_bundles
 WITH own AS (
-    SELECT bundle_id, term, date_trunc('week', obs_date) AS week, avg(index_value) AS a FROM stitched_bundles GROUP BY ALL
+    SELECT bundle_id, term, date_trunc('week', obs_date) AS week, avg(index_value) AS a
+    FROM stitched_bundles GROUP BY ALL
 ), wanted AS (
-    SELECT bundle_id, term, date_trunc('week', obs_date) AS week, avg(index_value) AS b FROM reference_values GROUP BY ALL
+    SELECT bundle_id, term, date_trunc('week', obs_date) AS week, avg(index_value) AS b
+    FROM reference_values GROUP BY ALL
 ), fitted AS (
     SELECT bundle_id, term, median(b / a) AS fitted_scalar,
         CASE WHEN max(a) - min(a) > 1e-9 * max(a) AND max(b) - min(b) > 1e-9 * max(b) THEN round(corr(a, b), 9) END

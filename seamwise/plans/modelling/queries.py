@@ -39,14 +39,14 @@ def covariate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each term goes with the target, on the same day and up to a week ahead."""
     target_rows = read_table(spark, data_dir, "daily_targets")
-    series = read_stitched(spark, data_dir, wanted=target_rows)
+    series = read_stitched(spark, data_dir, wanted=targets.target_datasets(target_rows))
     return covariates.lag_correlation(targets.current_targets(target_rows), series)
 
 
 def daily_covariate_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stitching pays: held-out errors with no covariate, the weekly one and the daily one."""
     target_rows = read_table(spark, data_dir, "daily_targets")
-    compared = read_compared(spark, data_dir, wanted=target_rows)
+    compared = read_compared(spark, data_dir, wanted=targets.target_datasets(target_rows))
     return covariates.covariate_uplift(targets.current_targets(target_rows), compared)
 
 

@@ -2,7 +2,8 @@
 SELECT * EXCLUDE (grades), grades[1] AS weekly_grade, grades[2] AS daily_grade
 FROM (
     SELECT dataset_id, term, std_ratio, daily_weekly_corr, daily_corr,
-        CASE WHEN std_ratio < 0.10 THEN 'typical' WHEN std_ratio > 0.15 THEN 'noisy' ELSE 'borderline' END AS ratio_grade,
+        CASE WHEN std_ratio < 0.10 THEN 'typical' WHEN std_ratio > 0.15 THEN 'noisy' ELSE 'borderline' END
+            AS ratio_grade,
         [
             CASE
                 WHEN r IS NULL THEN 'unknown'

@@ -1,7 +1,8 @@
 -- uses: quality_gates
 WITH described AS (
     SELECT q.*, chunk_days || '/' || overlap_days AS own_design,
-        CASE WHEN coalesce(d.geo, '') = '' THEN 'worldwide' ELSE coalesce(parent_geo, g.geo, 'unknown') END AS own_country
+        CASE WHEN coalesce(d.geo, '') = '' THEN 'worldwide' ELSE coalesce(parent_geo, g.geo, 'unknown') END
+            AS own_country
     FROM quality_gates q JOIN datasets d USING (dataset_id) LEFT JOIN geos g ON g.geo = d.geo
 )
 SELECT coalesce(own_design, 'ALL') AS design, coalesce(own_country, 'ALL') AS country, count(*) AS n_series,

@@ -35,7 +35,8 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noisy and suspect series by window design and country, as a guide to choosing a design."""
-    return series_checks.quality_rollup(quality_gates(spark, data_dir), *read_tables(spark, data_dir, "datasets", "geos"))
+    datasets, geos = read_tables(spark, data_dir, "datasets", "geos")
+    return series_checks.quality_rollup(quality_gates(spark, data_dir), datasets, geos)
 
 
 def stitch_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

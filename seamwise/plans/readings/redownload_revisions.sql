@@ -1,7 +1,8 @@
 -- uses: downloaded_cells
 WITH numbered AS (
     SELECT * FROM downloaded_cells NATURAL JOIN (
-        SELECT *, CAST(row_number() OVER (PARTITION BY dataset_id, chunk_idx ORDER BY fetched_at) AS INTEGER) AS download_no
+        SELECT *,
+            CAST(row_number() OVER (PARTITION BY dataset_id, chunk_idx ORDER BY fetched_at) AS INTEGER) AS download_no
         FROM (SELECT DISTINCT dataset_id, chunk_idx, fetched_at FROM chunk_readings)
     )
 ), newer AS (

@@ -53,12 +53,14 @@ def shared_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatile_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned seams that fall in a known volatile period."""
-    return periods.volatile_overlaps(_requests(spark, data_dir), *read_tables(spark, data_dir, "geos", "volatile_periods"))
+    geos, known_periods = read_tables(spark, data_dir, "geos", "volatile_periods")
+    return periods.volatile_overlaps(_requests(spark, data_dir), geos, known_periods)
 
 
 def replan_around_volatile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's windows, moved so that as few seams as possible touch a volatile period."""
-    return periods.replan_windows(_requests(spark, data_dir), *read_tables(spark, data_dir, "geos", "volatile_periods"))
+    geos, known_periods = read_tables(spark, data_dir, "geos", "volatile_periods")
+    return periods.replan_windows(_requests(spark, data_dir), geos, known_periods)
 
 
 def expand_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ from seamwise.jobs.refresh import refresh_series, series_changes
 from seamwise.keys import SERIES
 from seamwise.operators import calibration, indexes, joint_scales, stitching
 from seamwise.options import StitchOptions
-from seamwise.plans.inputs import read_calibrated, read_chunks, read_compared, read_reference, read_scaled, read_stitched
+from seamwise.plans.inputs import (
+    read_calibrated,
+    read_chunks,
+    read_compared,
+    read_reference,
+    read_scaled,
+    read_stitched,
+)
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
 

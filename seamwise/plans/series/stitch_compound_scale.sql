@@ -5,7 +5,8 @@ WITH RECURSIVE scales AS (
     WHERE prev_chunk_idx IS NULL
     UNION ALL
     SELECT s.dataset_id, s.term, r.chunk_idx, if(n_valid = 0, s.scale, s.scale * s.scale * ratio)
-    FROM scales s JOIN seam_ratios r ON r.dataset_id = s.dataset_id AND r.term = s.term AND r.prev_chunk_idx = s.chunk_idx
+    FROM scales s
+    JOIN seam_ratios r ON r.dataset_id = s.dataset_id AND r.term = s.term AND r.prev_chunk_idx = s.chunk_idx
     WHERE s.scale BETWEEN 1e-100 AND 1e100
 )
 SELECT dataset_id, term, obs_date, avg(index_value * coalesce(scale, 1)) AS index_value

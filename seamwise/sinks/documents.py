@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from seamwise.filesystem import subfolder
-from seamwise.sinks.tables import in_one_piece
+from seamwise.sinks.tables import in_one_piece, replacing
 
 
 def write_documents(documents: DataFrame, folder: str, name: str, packed: bool = False) -> None:
@@ -19,16 +18,16 @@ def write_documents(documents: DataFrame, folder: str, name: str, packed: bool =
     if `packed`, to one line that holds its key and itself.
     """
     key, body = documents.columns
-    path = subfolder(folder, name)
-    if packed:
-        documents.write.mode("overwrite").json(path)
-        return
     text = F.col(body) if isinstance(documents.schema[body].dataType, StringType) else F.to_json(body)
-    one_file_each(documents.select(key, text), key).text(path)
+    with replacing(documents.sparkSession, folder, name) as path:
+        if packed:
+            documents.write.json(path)
+        else:
+            one_file_each(documents.select(key, text), key).text(path)
 
 
 def one_file_each(lines: DataFrame, key: str, *order: str) -> DataFrameWriter:
-    """A writer that replaces its folder with one file per `key`, its lines sorted by `order`.
+    """A writer that makes one file per `key`, its lines sorted by `order`.
 
     Lines stream to their file, so no document is held in memory. Creating files costs more than their
     bytes suggest, which is why the tasks are not left to be coalesced by size.
@@ -36,4 +35,4 @@ def one_file_each(lines: DataFrame, key: str, *order: str) -> DataFrameWriter:
     spark = lines.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = in_one_piece(lines, key, *order, n_tasks=n_tasks).drop(*order)
-    return placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key)
+    return placed.write.partitionBy(key)

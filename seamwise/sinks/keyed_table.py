@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamwise.filesystem import SharedPath, subfolder
+from seamwise.operators.hot_groups import join_splitting_hot_keys
 from seamwise.sinks.tables import write_tables
 
 # Files are clustered by a hash of the leading key column, so that a lookup skips most row groups.
@@ -49,7 +50,7 @@ class KeyedTable:
         """The current rows, or those matching `keys`: the key columns, or just the leading ones."""
         rows = self._merge(self._last_commit()["parts"])
         if keys is not None and not self.is_new():
-            rows = rows.where(self._in_buckets_of(keys)).join(keys, keys.columns, "left_semi")
+            rows = join_splitting_hot_keys(rows.where(self._in_buckets_of(keys)), keys, keys.columns, "left_semi")
         return rows.select(*self._empty.columns).drop("key_bucket")
 
     def replace(self, keys: DataFrame, rows: DataFrame, progress: Any = None) -> None:
@@ -60,7 +61,7 @@ class KeyedTable:
         keys = keys.select(*self._key)
         rows = rows.withColumn("key_bucket", self._bucket()).to(self._empty.schema)
         if folded:
-            rows = rows.unionByName(self._merge(folded).join(keys, self._key, "left_anti"))
+            rows = rows.unionByName(join_splitting_hot_keys(self._merge(folded), keys, self._key, "left_anti"))
         tables = {"rows": rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", *self._key)}
         if kept:
             all_keys = reduce(DataFrame.unionByName, [self._keys_of(part) for part in folded], keys)
@@ -87,8 +88,7 @@ class KeyedTable:
         keys = [self._keys_of(part).withColumn("part_no", F.lit(i)) for i, part in enumerate(parts) if i]
         latest = reduce(DataFrame.unionByName, keys).groupBy(*self._key).agg(F.max("part_no").alias("latest_no"))
         return (
-            reduce(DataFrame.unionByName, rows)
-            .join(latest, self._key, "left")
+            join_splitting_hot_keys(reduce(DataFrame.unionByName, rows), latest, self._key, "left")
             .where("latest_no IS NULL OR part_no = latest_no")
             .drop("part_no", "latest_no")
         )

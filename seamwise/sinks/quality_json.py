@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seamwise.filesystem import subfolder
 from seamwise.sinks.documents import one_file_each
+from seamwise.sinks.tables import replacing
 
 SUBFOLDER = "quality"
 
@@ -16,7 +17,8 @@ _SCHEMA = """
 
 def write_quality_json(reports: DataFrame, folder: str) -> None:
     """Write `folder/quality/bundle_id=N/*.json`. An undefined correlation becomes JSON null."""
-    one_file_each(reports, "bundle_id").json(subfolder(folder, SUBFOLDER), ignoreNullFields=False)
+    with replacing(reports.sparkSession, folder, SUBFOLDER) as path:
+        one_file_each(reports, "bundle_id").json(path, ignoreNullFields=False)
 
 
 def read_quality_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Plain Parquet tables inside a job's output folder.
+"""Outputs in a job's folder: replaced whole, or added to.
 
-A job only ever writes to subfolders that it names itself, so other contents of the folder are safe.
+Each output is a subfolder that the job names. Nothing is ever deleted from the folder.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -13,12 +16,30 @@ from pyspark.sql import functions as F
 
 from seamwise.filesystem import SharedPath, subfolder
 
+REPLACED_FOLDER = "_replaced"
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A path to write to, which becomes output `name` once the block has ended without an error.
+
+    Readers therefore never see a partial output, and a failed run leaves the earlier one in place. An
+    output that is replaced is kept in `folder/_replaced`, for rolling back.
+    """
+    attempt = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, output = subfolder(folder, f"_draft-{attempt}"), subfolder(folder, name)
+    yield draft
+    earlier = SharedPath(spark, output)
+    if earlier.exists():
+        earlier.move_to(subfolder(folder, REPLACED_FOLDER, attempt))
+    SharedPath(spark, draft).move_to(output)
+
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` as table `name`, in place of any earlier or interrupted attempt, and read it back."""
-    path = subfolder(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store `rows` as Parquet table `name`, in place of any earlier one, and read it back."""
+    with replacing(rows.sparkSession, folder, name) as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(subfolder(folder, name))
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

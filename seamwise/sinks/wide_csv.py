@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seamwise.filesystem import subfolder
 from seamwise.functions.csv import quote_cell
 from seamwise.sinks.documents import one_file_each
+from seamwise.sinks.tables import replacing
 
 SUBFOLDER = "csv"
 
@@ -37,7 +38,8 @@ def write_wide_csv(series: DataFrame, terms: DataFrame, folder: str) -> None:
     )
     # The header has no date, and nulls sort first.
     lines = data_lines.unionByName(headers.select("bundle_id", header_line.alias("line")), allowMissingColumns=True)
-    one_file_each(lines, "bundle_id", "obs_date").options(**_VERBATIM).csv(subfolder(folder, SUBFOLDER))
+    with replacing(series.sparkSession, folder, SUBFOLDER) as path:
+        one_file_each(lines, "bundle_id", "obs_date").options(**_VERBATIM).csv(path)
 
 
 def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:

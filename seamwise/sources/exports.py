@@ -19,7 +19,7 @@ DATE_HEADERS = ("day", "week", "date")
 MAX_PREAMBLE_LINES = 3
 
 _LINE_BREAK = r"\r?\n"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BOM}"
 # The only lines that can be the header: those of the longest preamble, and the next that isn't blank.
 _HEADER_CANDIDATES = rf"(?U)\A(?:[^\n]*+\n){{0,{MAX_PREAMBLE_LINES}}}\s*+[^\n]*+\n?"
 

@@ -1,5 +1,7 @@
 """A stream of `chunk_readings` rows: volume, lateness and damage per download day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ def intake_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start_intake_monitor(chunk_rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `intake_table` current, however late a day's rows come."""
-    return start_stream(chunk_rows, lambda batch, batch_id: intake_batch(batch, batch_id, folder), folder, "intake", every)
+    return start_stream(chunk_rows, partial(intake_batch, folder=folder), folder, "intake", every)
 
 
 def intake_batch(chunk_rows: DataFrame, batch_id: int, folder: str) -> None:
@@ -33,16 +35,19 @@ def intake_batch(chunk_rows: DataFrame, batch_id: int, folder: str) -> None:
     marked as seen only afterwards, so that a stop in between can't hide them from the count.
     """
     spark = chunk_rows.sparkSession
-    counts = intake_table(spark, folder)
-    seen = KeyedTable(
-        spark, subfolder(folder, "seen_downloads"), _DOWNLOAD, "dataset_id BIGINT, chunk_idx INT, fetched_at TIMESTAMP_NTZ"
-    )
-    with cached(intake_by_download(chunk_rows).withColumn("fetch_date", F.col("fetched_at").cast("date"))) as downloads:
-        keys = downloads.select(*_DOWNLOAD)
+    counts, seen = intake_table(spark, folder), _seen_downloads(spark, folder)
+    dated = intake_by_download(chunk_rows).withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    with cached(dated) as downloads:
+        keys, days = downloads.select(*_DOWNLOAD), downloads.select("fetch_date").distinct()
         if counts.progress != {"batch_id": batch_id}:
             known = seen.read(keys).withColumn("n_downloads", F.lit(0))
             added = downloads.join(known, _DOWNLOAD, "left").fillna(1, "n_downloads").select("fetch_date", *_COUNTS)
-            days = downloads.select("fetch_date").distinct()
-            totals = counts.read(days).unionByName(added).groupBy("fetch_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            sums = [F.sum(name).alias(name) for name in _COUNTS]
+            totals = counts.read(days).unionByName(added).groupBy("fetch_date").agg(*sums)
             counts.replace(days, totals, progress={"batch_id": batch_id})
         seen.replace(keys, keys)
+
+
+def _seen_downloads(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "dataset_id BIGINT, chunk_idx INT, fetched_at TIMESTAMP_NTZ"
+    return KeyedTable(spark, subfolder(folder, "seen_downloads"), _DOWNLOAD, schema)

@@ -11,9 +11,14 @@ from random import Random
 
 from tests.builders import bundle, chunk, dataset, day, export_file, moment, request, weekly
 
-TERMS = ["tea", "Tea", "green tea", 'the "best" tea', "café", "café", "お茶", "🍵", "50% off", "a\\b", "x|y", ""]
+ACCENTED = ["café", "cafe\N{COMBINING ACUTE ACCENT}"]
+TERMS = ["tea", "Tea", "green tea", 'the "best" tea', *ACCENTED, "お茶", "🍵", "50% off", "a\\b", "x|y", ""]
 GEOS = ["XA", "XA", "XA", "XA-R1", "XB", "ZZ", "", None]
-JUNK = [None, "", "NaN", "inf", "1d", "1e2", ".5", "5.", " 42 ", "\t7", "+8", "-3", "-0", "37.50", "<1", "<15", "< 1", "250"]
+ODD_NUMBERS = [" 42 ", "\t7", "+8", "-3", "-0", "37.50", "<1", "<15"]
+JUNK = [None, "", "NaN", "inf", "1d", "1e2", ".5", "5.", *ODD_NUMBERS, "< 1", "250"]
+ODD_DATES = ["", "2024-2-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01", "24-01-05", "２０２４-01-05"]
+TERM_LISTS = [None, " ,", "tea, Tea", "Tea,\ttea\N{NO-BREAK SPACE},tea", "a*b~c+d/e&f"]
+ASKED_RANGES = ["2024-01-01%202024-03-01", "2024-01-01+2024-03-01", "2024-02-30 2024-03-01", "all", "today%205-y", ""]
 DESIGNS = [(20, 8), (20, 8), (30, 12), (12, 9), (25, 2), (25, 0), (20, -3)]
 
 # Hours after the first download: rows arrive over four months.
@@ -25,13 +30,14 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     datasets = [_dataset(random, dataset_id) for dataset_id in range(-1, 45)]
     bundles, files = _bundles(random)
     chunk_rows = _damage(random, [row for planned in datasets[2:] for row in _chunks(random, planned)], "obs_date")
+    weekly_rows = _damage(random, [row for planned in datasets for row in _weeks(random, planned)], "ref_date")
     return {
         "plan_requests": [_request(random, request_id) for request_id in range(300)],
         "bundles": bundles,
         "export_files": files + random.sample(files, 10),
         "datasets": datasets[:-2] + _odd_datasets(),
         "chunk_readings": chunk_rows,
-        "weekly_readings": _damage(random, [row for planned in datasets for row in _weeks(random, planned)], "ref_date"),
+        "weekly_readings": weekly_rows,
         "daily_targets": [row for dataset_id in range(0, 52, 2) for row in _targets(random, dataset_id)],
         "seam_reviews": [_review(random, review_id) for review_id in range(250)],
         "geos": [
@@ -81,8 +87,9 @@ def _odd_datasets() -> list[dict]:
 
 def _windows(planned: dict) -> list[range]:
     first, last = ((planned[end] - day(0)).days for end in ("start_date", "end_date"))
-    starts = range(first, max(first, last - planned["overlap_days"]) + 1, planned["chunk_days"] - planned["overlap_days"])
-    return [range(start, min(start + planned["chunk_days"], last + 1)) for start in starts]
+    length, overlap = planned["chunk_days"], planned["overlap_days"]
+    starts = range(first, max(first, last - overlap) + 1, length - overlap)
+    return [range(start, min(start + length, last + 1)) for start in starts]
 
 
 def _chunks(random: Random, planned: dict) -> list[dict]:
@@ -108,7 +115,8 @@ def _weeks(random: Random, planned: dict) -> list[dict]:
 def _damage(random: Random, delivered: list[dict], date_column: str) -> list[dict]:
     damaged = []
     for row in delivered + random.sample(delivered, len(delivered) // 10):
-        fault = random.choice([{}] * 50 + [{date_column: None}, {"raw_value": random.choice(JUNK)}] + [{"raw_value": "9"}])
+        faults = [{date_column: None}, {"raw_value": random.choice(JUNK)}, {"raw_value": "9"}]
+        fault = random.choice([{}] * 50 + faults)
         delay = moment(random.choice(DELAYS) if row["dataset_id"] % 3 else 0) - moment()
         damaged.append({**row, **fault, "loaded_at": row["fetched_at"] + delay})
     random.shuffle(damaged)
@@ -119,11 +127,12 @@ def _targets(random: Random, dataset_id: int) -> list[dict]:
     size = random.choice([0, -5, 3, 100, 100, 100, 10**6])
     closed = random.choice([range(0), range(0), range(50, 200)])
     offsets = [offset for offset in range(random.choice([1, 75, 76, 135, 260, 260, 260])) if offset not in closed]
+    units = {offset: round(size * _interest("tea", offset) * random.uniform(0.8, 1.2)) for offset in offsets}
     return [
         {
             "dataset_id": dataset_id,
             "obs_date": day(offset),
-            "units": random.choice([round(size * _interest("tea", offset) * random.uniform(0.8, 1.2))] * 30 + [None, 0, -2]),
+            "units": random.choice([units[offset]] * 20 + [2 * units[offset], None, 0, -2]),
             "recorded_at": moment(random.randrange(2)),
         }
         for offset in offsets + random.choices(offsets, k=20)
@@ -149,15 +158,14 @@ def _period(random: Random, period_id: int) -> dict:
 
 def _request(random: Random, request_id: int) -> dict:
     first = random.choice([0, 0, 31, 45])
-    odd_dates = [None, "", "2024-2-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01", "24-01-05", "２０２４-01-05"]
     return request(
         request_id,
-        random.choice([str(day(first))] * 60 + odd_dates),
+        random.choice([str(day(first))] * 60 + [None, *ODD_DATES]),
         str(day(first + random.choice([-1, 0, 6, 7, 74, 75, 88, 89, 134, 135, 400]))),
         chunk_days=random.choice([None] * 8 + [89, 90, 30, 16, 1, 0, -(2**31)]),
         overlap_days=random.choice([None] * 8 + [0, 1, 29, 74, 75, -1, 2**31 - 1]),
         geo=random.choice([*GEOS, " X/é"]),
-        terms_text=random.choice([None, " ,", "tea, Tea", "Tea,\ttea ,tea", "a*b~c+d/e&f", ",".join(random.sample(TERMS, 6))]),
+        terms_text=random.choice([*TERM_LISTS, ",".join(random.sample(TERMS, 6))]),
         hl=random.choice([None, "", "en US"]),
         out_dir=random.choice([None, "", "/", "my files//"]),
         wanted=random.choice([None, "daily", "hourly", " WEEKLY "]),
@@ -175,8 +183,9 @@ def _bundles(random: Random) -> tuple[list[dict], list[dict]]:
         bundles.append(bundle(bundle_id, _manifest(random, windows), notes=notes))
         for path, window in {**windows, "weekly.csv": range(random.choice([6] * 9 + [300]), 330, 7)[:8]}.items():
             for _ in range(random.choice([0] + [1] * 30 + [2, 2])):
-                is_copy = files and random.random() < 0.04
-                text = random.choice(files)["csv_text"] if is_copy else _csv_text(random, _some_terms(random, terms), window)
+                text = _csv_text(random, _some_terms(random, terms), window)
+                if files and random.random() < 0.04:
+                    text = random.choice(files)["csv_text"]
                 saved_as = f"stray {len(files)}.csv" if random.random() < 0.03 else path
                 files.append(export_file(len(files), text, saved_as, bundle_id, **_download_details(random)))
     return bundles, files
@@ -204,17 +213,18 @@ def _csv_text(random: Random, terms: list[str], window: range) -> str | None:
         grid.append([random.choice([day(offset).strftime(date_format)] * 60 + ["", "2024-02-30", "45712"]), *cells])
     if random.random() < 0.15:
         grid = [cells[::-1] for cells in grid]
-    grid += random.choice([[]] * 40 + [[["Last period is incomplete"]], [[], ["  "]], [grid[-1]], [grid[-1] + ["1"]], [grid[0]]])
-    grid = random.choice([[["Section: all"], []]] * 30 + [[], [["a", "b"]] * 3 + [[], []], [[]] * 5, [["a"]] * 4]) + grid
+    preambles = [[["Section: all"], []]] * 30 + [[], [["a", "b"]] * 3 + [[], []], [[]] * 5, [["a"]] * 4]
+    endings = [[]] * 40 + [[["Last period is incomplete"]], [[], ["  "]], [grid[-1]], [grid[-1] + ["1"]], [grid[0]]]
+    grid = random.choice(preambles) + grid + random.choice(endings)
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL] * 5 + [csv.QUOTE_ALL])
     csv.writer(text, quoting=quoting, lineterminator=random.choice(["\n", "\r\n"])).writerows(grid)
     whole = text.getvalue()
-    return random.choice([whole] * 120 + ["﻿" + whole, whole.rstrip()] * 15 + [None, " \n", "<html>", "Day,tea"])
+    return random.choice([whole] * 120 + ["\N{BOM}" + whole, whole.rstrip()] * 15 + [None, " \n", "<html>", "Day,tea"])
 
 
 def _download_details(random: Random) -> dict:
-    asked = random.choice(["2024-01-01%202024-03-01", "2024-01-01+2024-03-01", "2024-02-30 2024-03-01", "all", "today%205-y", ""])
+    asked = random.choice(ASKED_RANGES)
     place = random.choice(["&geo=XA", "&geo=XA%2DR1&geo=XB", "&geo=", "&geo", "&xgeo=XB", "&geo=Z+Z", ""])
     terms = random.choice(["&q=tea", "&q=50%,caf%C3%A9,+,%2B", "&q=a,b,c%2Cd,e,f", "&q=what?", ""])
     url = f"https://index.example/explore?date={asked}{place}{terms}"

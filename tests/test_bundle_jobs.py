@@ -43,7 +43,7 @@ def geos(spark):
 
 @pytest.fixture(scope="module")
 def stitched(inputs, tmp_path_factory):
-    """The output folder after a run that found a user's file and the remains of an interrupted run in it."""
+    """The output folder after a run that found a user's file and earlier outputs in it."""
     folder = tmp_path_factory.mktemp("stitched")
     for path in ("notes.txt", "csv/bundle_id=1/part-0.csv", "csv/bundle_id=2/part-0.csv", "series/part-0.parquet"):
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
@@ -88,9 +88,10 @@ def test_faults_and_warnings_are_recorded(stitched):
     ]
 
 
-def test_a_run_replaces_its_own_outputs_and_nothing_else(stitched):
+def test_a_run_replaces_its_own_outputs_and_deletes_nothing(stitched):
     assert len(stored(stitched / "series")) == 8
     assert (stitched / "notes.txt").exists()
+    assert len(list(stitched.glob("_replaced/**/part-0.*"))) == 3
 
 
 def test_a_run_without_a_sound_bundle_leaves_empty_outputs(spark, inputs, tmp_path):

@@ -89,8 +89,8 @@ def test_anchor_levels_match_a_search_over_all_term_pairs(spark, messy_dir, posi
                     steps[a, b].append(sum(map(columns[b].get, common)) / sum(map(columns[a].get, common)))
         uses = [term for term, _ in grouped(values, "term", "dataset_id")]
         reached = {min(uses, key=lambda term: (-uses.count(term), term)): (0, None, 1.0)}
-        while options := [(reached[a][0], -len(steps[a, b]), a, b) for a, b in steps if a in reached and b not in reached]:
-            hops, _, via, term = min(options)
+        while links := [(a, b) for a, b in steps if a in reached and b not in reached]:
+            hops, _, via, term = min((reached[a][0], -len(steps[a, b]), a, b) for a, b in links)
             reached[term] = hops + 1, via, reached[via][2] * statistics.median(steps[via, term])
         expected += [(geo, term, *details) for term, details in reached.items()]
 

@@ -6,7 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from seamwise.operators.components import connected_components
-from seamwise.operators.hot_groups import exact_median, with_group_totals
+from seamwise.operators.hot_groups import exact_median, join_splitting_hot_keys, with_group_totals
 from tests.builders import table
 from tests.comparing import rows
 
@@ -33,6 +33,17 @@ def test_group_totals_cover_a_group_larger_than_its_salts(spark):
     assert rows(result.groupBy("key", "least", "size").count()) == [("cold", 1, 1, 1), ("hot", 5, 5000, 5000)]
 
 
+def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    records = session.range(0, 50_000, numPartitions=8).selectExpr("id", "IF(id % 50 = 0, id, 1) AS key")
+    joined = join_splitting_hot_keys(records, records.groupBy("key").count(), ["key"], "inner")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     chain = Random(2).sample(range(60), 60)
     hub = [(5000, spoke) for spoke in range(1000, 3000)]

@@ -30,7 +30,7 @@ def test_a_tidy_export_gives_a_row_per_cell(spark):
 def test_each_kind_of_unreadable_file_is_named(spark):
     faults = {
         None: "empty",
-        "﻿ \r\n": "empty",
+        "\N{BOM} \r\n": "empty",
         "Month,tea\n2024-01,5": "no_header",
         "Day;tea\n2024-01-01;5": "no_header",
         "a\nb\nc\nd\n" + BODY: "no_header",
@@ -45,7 +45,7 @@ def test_each_kind_of_unreadable_file_is_named(spark):
 
 
 def test_any_number_of_terms_may_stand_on_either_side_of_the_date(spark):
-    text = '﻿a,"b, ""c"": (x, y)", DATE ,d,e,f,g,week\r\n1,2, 2/1/2024 ,3,4,5,6\r\n1,2\r\n'
+    text = '\N{BOM}a,"b, ""c"": (x, y)", DATE ,d,e,f,g,week\r\n1,2, 2/1/2024 ,3,4,5,6\r\n1,2\r\n'
     assert rows(export_values(parsed(spark, [text])), "term_pos", "term", "obs_date", "index_value") == [
         (term_pos, term, day(1), value)
         for term_pos, (term, value) in enumerate(zip(["a", 'b, "c"', *"defg", "week"], [1, 2, 3, 4, 5, 6, None]))

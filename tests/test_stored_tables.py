@@ -1,12 +1,14 @@
-"""The keyed table against a dictionary that is given the same changes."""
+"""Tables that are replaced whole or key by key, and what a failed write leaves of them."""
 
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from seamwise.filesystem import SharedPath
 from seamwise.sinks import keyed_table
 from seamwise.sinks.keyed_table import KeyedTable
+from seamwise.sinks.tables import write_table
 from tests.builders import table
 from tests.comparing import rows
 
@@ -14,6 +16,14 @@ KEYS = "owner BIGINT, name STRING"
 SCHEMA = f"{KEYS}, amount INT"
 
 
+def test_a_failed_write_leaves_the_earlier_table_whole(spark, tmp_path):
+    earlier = write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(PySparkException, match="stopped"):
+        write_table(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"), str(tmp_path), "numbers")
+    assert rows(earlier) == [(0,), (1,), (2,)]
+    assert rows(write_table(spark.range(1), str(tmp_path), "numbers")) == [(0,)]
+
+
 def test_random_changes_match_a_dictionary_across_folds(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
     stored = KeyedTable(spark, str(tmp_path), ["owner", "name"], SCHEMA)
