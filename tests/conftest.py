@@ -13,7 +13,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny tables never repay the optimising compiler's work.
+        # Tiny tables repay neither large memory pages nor the optimising compiler's work.
+        "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
