@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -34,7 +35,7 @@ OPTIONS = {
     "--week-label": {"choices": get_args(WeekLabel), "default": "end", "help": "which Sunday dates a week"},
     "--base-url": {"default": DEFAULT_BASE_URL, "help": "address of the page that offers the exports"},
     "--packed": {"action": "store_true", "help": "write documents as JSON Lines instead of a file each"},
-    "--strict": {"action": "store_true", "help": "fail unless every bundle is ok"},
+    "--strict": {"action": "store_true", "help": "fail unless every bundle passes the hard checks"},
     "--loaded-before": {"help": "take only rows loaded before this UTC time"},
     "--test-from": {"required": True, "help": "hold out the visual checks from this UTC time on"},
     "--model": {"required": True, "help": "output folder of train-seams"},
@@ -128,11 +129,11 @@ def validate(call: Call) -> None:
     bundles.validate_bundles(*call.tables("bundles", "export_files"), call.args.out, call.args.strict)
 
 
-@command(*FOLDER_JOB, "--quality-out", *METHOD)
+@command(*FOLDER_JOB, "--quality-out", "--strict", *METHOD)
 def stitch_bundles(call: Call) -> None:
     """Turn manifests and exports into calibrated daily CSV files and quality reports."""
     inputs = call.tables("bundles", "export_files")
-    bundles.stitch_bundles(*inputs, call.args.out, call.args.quality_out, call.options)
+    bundles.stitch_bundles(*inputs, call.args.out, call.args.quality_out, call.options, call.args.strict)
 
 
 @command(*FOLDER_JOB)
@@ -287,6 +288,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, run in named_queries().items():
             print(f"{name:32}{inspect.getdoc(run)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     run, _ = COMMANDS[args.command]
     try:
         run(Call(build_session(args.master), args))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seamwise.options import WeekLabel
 
+_YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-(?:0?[1-9]|1[0-2])-[0-9]{1,2}\z"
 SLASH_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # The one locale whose exports write the month before the day.
@@ -15,7 +16,7 @@ _LAST_WEEKDAY = {"end": "SUN", "start": "SAT"}
 
 def parse_ymd(text: Column) -> Column:
     """A real date written yyyy-M-d and nothing more, else null."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
 
 
 def parse_iso(text: Column) -> Column:

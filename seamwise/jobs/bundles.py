@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seamwise.jobs.run import StitchRun, stitch_run
 from seamwise.operators.bundles import (
@@ -24,6 +25,7 @@ from seamwise.operators.bundles import (
     sound_exports,
     term_order,
 )
+from seamwise.operators.diagnostics import WITHHOLDING_CODES, noise_findings
 from seamwise.operators.file_checks import current_exports
 from seamwise.operators.provenance import bundle_provenance, file_provenance
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
@@ -36,7 +38,7 @@ from seamwise.sinks.wide_csv import write_wide_csv
 
 
 class FaultyBundlesError(RuntimeError):
-    """Raised in strict mode if any bundle can't be stitched."""
+    """Raised in strict mode if any bundle fails a hard check."""
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,10 @@ class BundleRun(StitchRun):
     def bundle_series(self) -> DataFrame:
         return by_bundle(self.series).drop("is_calibrated")
 
+    @property
+    def warnings(self) -> DataFrame:
+        return by_bundle(self.findings.unionByName(noise_findings(self.stitching)))
+
     @property
     def reports(self) -> DataFrame:
         return quality_reports(self.stitching, self.calibration)
@@ -69,9 +75,7 @@ def validate_bundles(bundles: DataFrame, files: DataFrame, folder: str, strict:
     """Write and return table `outcomes`. If `strict`, raise afterwards unless every bundle is ok."""
     outcomes = write_table(bundle_outcomes(bundle_exports(bundles, files)), folder, "outcomes")
     if strict:
-        faults = sorted(outcomes.where("outcome != 'ok'").groupBy("outcome").count().collect())
-        if faults:
-            raise FaultyBundlesError(", ".join(f"{count} {outcome}" for outcome, count in faults))
+        _refuse(_failures(outcomes))
     return outcomes
 
 
@@ -81,24 +85,30 @@ def stitch_bundles(
     series_folder: str,
     quality_folder: str | None = None,
     options: StitchOptions = DEFAULT_OPTIONS,
+    strict: bool = False,
 ) -> DataFrame:
     """Make a calibrated daily series of every sound bundle, and return them. Writes, in `series_folder`:
 
     series     a row per bundle, term and date
     csv        the same as one wide CSV file per bundle
     outcomes   every bundle with ok or the fault that kept it out
-    warnings   short overlaps, seams and terms that couldn't be measured, and the like
+    warnings   short overlaps, noisy ratios, seams and terms that couldn't be measured, and the like
 
-    With a `quality_folder`, its subfolder `quality` gets one JSON report per bundle.
+    With a `quality_folder`, its subfolder `quality` gets one JSON report per bundle. If `strict`, a faulty
+    bundle, a short overlap or noisy ratios fail the run once they are recorded, before any series is written.
     """
     with bundle_run(bundles, files, options) as run:
         series = run.bundle_series
+        record_faults = partial(write_tables, series_folder, outcomes=run.outcomes, warnings=run.warnings)
         steps = [
             partial(write_table, series, series_folder, "series"),
             partial(write_wide_csv, series, term_order(run.sound), series_folder),
-            partial(write_table, run.outcomes, series_folder, "outcomes"),
-            partial(write_table, by_bundle(run.findings), series_folder, "warnings"),
         ]
+        if strict:
+            grave = record_faults()["warnings"].where(F.col("code").isin(*WITHHOLDING_CODES))
+            _refuse(_failures(run.outcomes).unionByName(grave.select("code")))
+        else:
+            steps.append(record_faults)
         if quality_folder:
             steps.append(partial(write_quality_json, run.reports, quality_folder))
         return run_together(bundles.sparkSession, *steps)[0]
@@ -141,3 +151,14 @@ def record_bundle_provenance(
         records = write_table(lineage, folder, "bundle_provenance")
     write_documents(bundle_documents(records), folder, "bundle_documents", packed)
     return records
+
+
+def _failures(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("outcome != 'ok'").select(F.col("outcome").alias("code"))
+
+
+def _refuse(faults: DataFrame) -> None:
+    """Raise with a count per code, if there is any fault."""
+    counts = sorted(faults.groupBy("code").count().collect())
+    if counts:
+        raise FaultyBundlesError(", ".join(f"{count} {code}" for code, count in counts))

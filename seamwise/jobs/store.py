@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.filesystem import subfolder
 from seamwise.keys import CHUNK, DATASET
 from seamwise.operators.delivery_checks import conflicting_cells, undated_rows, undecodable_cells
-from seamwise.operators.readings import as_readings, merge_downloads, newest_downloads, pack_downloads
-from seamwise.scratch import cached
+from seamwise.operators.readings import as_readings, join_pieces, newest_downloads, pack_downloads
 from seamwise.sinks.keyed_table import KeyedTable
 from seamwise.sinks.tables import append_new, run_together
 
@@ -25,38 +24,47 @@ class DownloadStore:
         schema = ", ".join([*(f"{name} {_KEY_TYPES[name]}" for name in unit), _DOWNLOAD_COLUMNS])
         self._folder = folder
         self._unit = unit
-        self._table = KeyedTable(spark, subfolder(folder, "downloads"), unit, schema)
+        self._table = KeyedTable(spark, subfolder(folder, "downloads"), unit, schema, clustered=True)
 
     def read(self, datasets: DataFrame | None = None) -> DataFrame:
         """The stored downloads of all datasets, or of those in a table of `dataset_id`s."""
         return self._table.read(datasets)
 
-    def apply(self, delivery: DataFrame, report_damage: bool = True) -> None:
-        """Merge delivered rows in. Applying the same rows again changes nothing.
+    def merge(self, delivery: DataFrame) -> None:
+        """Merge delivered rows in. Merging the same rows again changes nothing.
 
         A newer download replaces its unit whole, another piece of the stored one is added to it, and an
-        older one is ignored. With `report_damage`, these tables in the store's folder are added to:
+        older one is ignored.
+        """
+        touched = self._units_of(delivery)
+        delivered = pack_downloads(as_readings(delivery), self._unit)
+        if not self._table.is_new():
+            delivered = join_pieces(self._table.read(touched), delivered, self._unit)
+        self._table.replace(touched, newest_downloads(delivered, self._unit))
+
+    def apply(self, delivery: DataFrame) -> None:
+        """`merge` a delivery, and add what is wrong with it to these tables in the store's folder:
 
         undated_rows        rows without a date, which can't be stored
         undecodable_cells   rows whose cell gives no number
         conflicting_cells   different numbers for one cell, which are averaged on reading
         """
         rows = as_readings(delivery)
-        with cached(rows.select(*self._unit).distinct()) as touched, cached(self._merged(rows, touched)) as merged:
-            steps = [partial(self._table.replace, touched, merged)]
-            if report_damage:
-                steps += [
-                    partial(append_new, undated_rows(rows), self._folder, "undated_rows"),
-                    partial(append_new, undecodable_cells(rows), self._folder, "undecodable_cells"),
-                    partial(append_new, conflicting_cells(merged, self._unit), self._folder, "conflicting_cells"),
-                ]
-            run_together(delivery.sparkSession, *steps)
-
-    def _merged(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
-        delivered = pack_downloads(rows, self._unit)
-        if self._table.is_new():
-            return newest_downloads(delivered, self._unit)
-        return merge_downloads(self._table.read(touched), delivered, self._unit)
+
+        def merge_and_report_conflicts() -> None:
+            touched = None if self._table.is_new() else self._units_of(rows)
+            self.merge(rows)
+            append_new(conflicting_cells(self._table.read(touched), self._unit), self._folder, "conflicting_cells")
+
+        run_together(
+            delivery.sparkSession,
+            merge_and_report_conflicts,
+            partial(append_new, undated_rows(rows), self._folder, "undated_rows"),
+            partial(append_new, undecodable_cells(rows), self._folder, "undecodable_cells"),
+        )
+
+    def _units_of(self, delivery: DataFrame) -> DataFrame:
+        return delivery.select(*self._unit).distinct()
 
 
 def chunk_store(spark: SparkSession, folder: str) -> DownloadStore:

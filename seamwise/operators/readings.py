@@ -51,9 +51,9 @@ def newest_downloads(downloads: DataFrame, unit: list[str]) -> DataFrame:
     return downloads.join(newest, [*unit, "fetched_at"], "left_semi")
 
 
-def merge_downloads(stored: DataFrame, delivered: DataFrame, unit: list[str]) -> DataFrame:
-    """The newest downloads in two packed tables, with the pieces of one download put together."""
-    merged = (
+def join_pieces(stored: DataFrame, delivered: DataFrame, unit: list[str]) -> DataFrame:
+    """Two tables of packed downloads as one, with the pieces of a download that both hold put together."""
+    return (
         stored.unionByName(delivered)
         .groupBy(*unit, "fetched_at", "term")
         .agg(
@@ -61,7 +61,6 @@ def merge_downloads(stored: DataFrame, delivered: DataFrame, unit: list[str]) ->
             F.bool_or("has_dates").alias("has_dates"),
         )
     )
-    return newest_downloads(merged, unit)
 
 
 def with_readings(downloads: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def validate_requests(typed: DataFrame, keep_empty_geo: bool = False) -> DataFra
         F.coalesce("overlap_days", F.lit(DEFAULT_OVERLAP_DAYS)).alias("overlap_days"),
         split_terms(F.col("terms_text")).alias("terms"),
         F.coalesce("hl", F.lit(DEFAULT_LOCALE)).alias("hl"),
-        F.rtrim(F.coalesce("out_dir", F.lit(DEFAULT_CHUNK_FOLDER)), F.lit("/")).alias("out_dir"),
+        F.regexp_replace(F.coalesce("out_dir", F.lit(DEFAULT_CHUNK_FOLDER)), r"/+\z", "").alias("out_dir"),
         first_label({"weekly": F.col("wanted").rlike(r"(?iU)\A\s*weekly\s*\z")}, "daily").alias("wanted_resolution"),
     )
     status = first_label(

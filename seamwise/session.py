@@ -9,6 +9,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot join key over many tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached tables by their content too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -11,6 +11,7 @@ has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from functools import reduce
 from typing import Any
@@ -22,20 +23,26 @@ from seamwise.filesystem import SharedPath, subfolder
 from seamwise.operators.hot_groups import join_splitting_hot_keys
 from seamwise.sinks.tables import write_tables
 
-# Files are clustered by a hash of the leading key column, so that a lookup skips most row groups.
+# Rows carry a hash of their leading key column, by which a lookup can skip whole row groups.
 BUCKETS = 16384
 
 # With this many parts, the next change takes the newer ones into itself.
 MAX_PARTS = 8
 
+_log = logging.getLogger(__name__)
+
 
 class KeyedTable:
-    """A table whose rows are replaced key by key. A key may have any number of rows."""
+    """A table whose rows are replaced key by key. A key may have any number of rows.
+
+    A `clustered` table pays a shuffle on every change, and is in return much cheaper to read by key.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, key: list[str], schema: str):
+    def __init__(self, spark: SparkSession, folder: str, key: list[str], schema: str, clustered: bool = False):
         self._spark = spark
         self._folder = folder
         self._key = key
+        self._clustered = clustered
         self._empty = spark.createDataFrame([], f"{schema}, key_bucket INT").limit(0)
 
     @property
@@ -62,7 +69,9 @@ class KeyedTable:
         rows = rows.withColumn("key_bucket", self._bucket()).to(self._empty.schema)
         if folded:
             rows = rows.unionByName(join_splitting_hot_keys(self._merge(folded), keys, self._key, "left_anti"))
-        tables = {"rows": rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", *self._key)}
+        if self._clustered:
+            rows = rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", *self._key)
+        tables = {"rows": rows}
         if kept:
             all_keys = reduce(DataFrame.unionByName, [self._keys_of(part) for part in folded], keys)
             tables["keys"] = all_keys.distinct()
@@ -73,6 +82,7 @@ class KeyedTable:
         self._commit_file(f"{number:012d}.json").create_text(
             json.dumps({"number": number, "parts": [*kept, part], "progress": progress})
         )
+        _log.info("Committed change %d of %s (%d bytes)", number, self._folder, part["bytes"])
 
     def unused_parts(self) -> list[str]:
         """The part folders that the table no longer needs: folded ones, and those of interrupted changes."""

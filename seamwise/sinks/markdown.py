@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamwise.functions.text import is_null_or_empty
+
 NOT_RECORDED = "not recorded"
 
 
@@ -99,8 +101,9 @@ def _table(items: Column, columns: dict[str, Callable[[Column], Column]]) -> Col
 
 
 def _one_line(value: Column) -> Column:
-    return F.regexp_replace(_shown(value), r"[\r\n]+", " ")
+    return F.translate(_shown(value), "\n\r", " ")
 
 
 def _shown(value: Column, when_absent: str = NOT_RECORDED) -> Column:
-    return F.regexp_replace(F.coalesce(value.cast("string"), F.lit("")), r"\A\z", when_absent)
+    text = value.cast("string")
+    return F.when(is_null_or_empty(text), when_absent).otherwise(text)

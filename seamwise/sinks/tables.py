@@ -3,6 +3,7 @@
 Each output is a subfolder that the job names. Nothing is ever deleted from the folder.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,8 @@ from seamwise.filesystem import SharedPath, subfolder
 
 REPLACED_FOLDER = "_replaced"
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
@@ -33,6 +36,7 @@ def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     if earlier.exists():
         earlier.move_to(subfolder(folder, REPLACED_FOLDER, attempt))
     SharedPath(spark, draft).move_to(output)
+    _log.info("Wrote %s", output)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -83,4 +87,5 @@ def append_new(rows: DataFrame, folder: str, name: str, key: list[str] | None =
     path = subfolder(folder, name)
     new_rows = not_yet_stored(rows if key else rows.distinct(), folder, name, key or rows.columns)
     new_rows.write.mode("append").parquet(path)
+    _log.info("Added to %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -78,4 +78,4 @@ def _newest_arrivals(exports: DataFrame, stored: KeyedTable) -> DataFrame:
 
 def _arrivals_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     schema = f"{_PATH_COLUMNS}, file_id BIGINT, downloaded_at TIMESTAMP_NTZ, is_usable BOOLEAN"
-    return KeyedTable(spark, subfolder(folder, name), SAVED_PATH, schema)
+    return KeyedTable(spark, subfolder(folder, name), SAVED_PATH, schema, clustered=True)

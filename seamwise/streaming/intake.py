@@ -50,4 +50,4 @@ def intake_batch(chunk_rows: DataFrame, batch_id: int, folder: str) -> None:
 
 def _seen_downloads(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "dataset_id BIGINT, chunk_idx INT, fetched_at TIMESTAMP_NTZ"
-    return KeyedTable(spark, subfolder(folder, "seen_downloads"), _DOWNLOAD, schema)
+    return KeyedTable(spark, subfolder(folder, "seen_downloads"), _DOWNLOAD, schema, clustered=True)

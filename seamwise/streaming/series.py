@@ -54,8 +54,8 @@ def series_batch(rows: DataFrame, folder: str, options: StitchOptions = DEFAULT_
     chunks, references = chunk_store(spark, folder), reference_store(spark, folder)
     run_together(
         spark,
-        partial(chunks.apply, rows.where("chunk_idx IS NOT NULL"), report_damage=False),
-        partial(references.apply, rows.where("chunk_idx IS NULL"), report_damage=False),
+        partial(chunks.merge, rows.where("chunk_idx IS NOT NULL")),
+        partial(references.merge, rows.where("chunk_idx IS NULL")),
     )
     with cached(rows.select(*DATASET).distinct()) as touched:
         series = stitch_and_calibrate(chunks_of(chunks.read(touched)), reference_of(references.read(touched)), options)
@@ -65,7 +65,7 @@ def series_batch(rows: DataFrame, folder: str, options: StitchOptions = DEFAULT_
 def alerts_batch(chunk_rows: DataFrame, folder: str) -> None:
     spark = chunk_rows.sparkSession
     chunks = chunk_store(spark, folder)
-    chunks.apply(chunk_rows, report_damage=False)
+    chunks.merge(chunk_rows)
     with cached(chunk_rows.select(*DATASET).distinct()) as touched:
         seams = seam_ratios(scale_chunks(chunks_of(chunks.read(touched))))
         alerts_table(spark, folder).replace(touched, seam_alerts(seams))

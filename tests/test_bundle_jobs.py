@@ -108,6 +108,12 @@ def test_strict_validation_fails_only_on_a_faulty_bundle(inputs, tmp_path):
     assert len(stored(tmp_path / "outcomes")) == 2
 
 
+def test_strict_stitching_records_the_faults_and_writes_no_series(inputs, tmp_path):
+    with pytest.raises(jobs.FaultyBundlesError, match="1 missing_chunk, 1 short_overlap"):
+        jobs.stitch_bundles(*inputs, str(tmp_path), strict=True)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["outcomes", "warnings"]
+
+
 def test_single_downloads_are_published_with_provenance(inputs, geos, tmp_path):
     series = jobs.publish_single_downloads(*inputs, geos, str(tmp_path))
     assert rows(series) == [(3, "tea", day(6), 3, "weekly", 5), (3, "tea", day(13), 4, "weekly", 5)]
