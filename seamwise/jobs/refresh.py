@@ -1,5 +1,7 @@
 """Keeping a published table of calibrated series up to date as more rows are loaded."""
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +41,17 @@ def refresh_series(
     loads = chunk_rows.select(*DATASET, "loaded_at").unionByName(weekly_rows.select(*DATASET, "loaded_at"))
     if loaded_before:
         loads = loads.where(_is_loaded_before(loaded_before))
-    if table.progress:
-        loads = loads.where(~_is_loaded_before(table.progress["loaded_before"]))
+    if applied := table.progress:
+        if applied["options"] != asdict(options):
+            raise ValueError(f"the table was made with {applied['options']}; other options need another folder")
+        loads = loads.where(~_is_loaded_before(applied["loaded_before"]))
     touched = materialize(loads.groupBy(*DATASET).agg(F.max("loaded_at").alias("last_load")))
     mark = touched.selectExpr("CAST(max(last_load) + INTERVAL 1 MICROSECOND AS STRING)").first()[0]
     if mark:
         chunks = current_chunks(chunk_rows.where(_is_loaded_before(mark)), touched)
         reference = current_reference(weekly_rows.where(_is_loaded_before(mark)), touched)
         series = stitch_and_calibrate(chunks, reference, options)
-        table.replace(touched, series, progress={"loaded_before": mark})
+        table.replace(touched, series, progress={"loaded_before": mark, "options": asdict(options)})
     return table.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seamwise.jobs import planning
 from seamwise.operators import periods, requests, windows
 from seamwise.scratch import scratch_folder
+from seamwise.sinks.documents import read_packed_documents
 from seamwise.sources.tables import read_table, read_tables
 
 
@@ -41,6 +42,13 @@ def plan_chunk_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.write_manifests(typed, scratch_folder(spark, "manifests"), packed=True)
 
 
+def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON manifest that planning writes for each accepted request."""
+    folder = scratch_folder(spark, "manifests")
+    planning.write_manifests(read_table(spark, data_dir, "plan_requests"), folder, packed=True)
+    return read_packed_documents(spark, folder, "manifests", "request_id", "manifest")
+
+
 def plan_download_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download that each request needs: one export, or a weekly reference and daily chunks."""
     return planning.write_worklist(read_table(spark, data_dir, "plan_requests"), scratch_folder(spark, "worklist"))

@@ -48,6 +48,13 @@ def stitch_floor_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitching.stitch(read_chunks(spark, data_dir), StitchOptions(zero_policy="floor")).drop("n_chunks")
 
 
+def compound_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chunk's chained scale beside its compound one, which is null in a series that has run away."""
+    chained = read_scaled(spark, data_dir).withColumnRenamed("scale", "chain_scale")
+    compound = F.when(~F.col("has_run_away"), F.col("scale")).alias("compound_scale")
+    return stitching.compound_scale(chained).select(*SERIES, "chunk_idx", "chain_scale", compound)
+
+
 def stitch_compound_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stitched series with the running scale applied twice, to compare with older series made that way."""
     chunk_rows = read_table(spark, data_dir, "chunk_readings")

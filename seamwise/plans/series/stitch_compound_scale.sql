@@ -1,16 +1,5 @@
--- uses: seam_ratios
-WITH RECURSIVE scales AS (
-    SELECT dataset_id, term, chunk_idx, CAST(1 AS DOUBLE) AS scale
-    FROM first_chunk_terms JOIN chunk_order USING (dataset_id)
-    WHERE prev_chunk_idx IS NULL
-    UNION ALL
-    SELECT s.dataset_id, s.term, r.chunk_idx, if(n_valid = 0, s.scale, s.scale * s.scale * ratio)
-    FROM scales s
-    JOIN seam_ratios r ON r.dataset_id = s.dataset_id AND r.term = s.term AND r.prev_chunk_idx = s.chunk_idx
-    WHERE s.scale BETWEEN 1e-100 AND 1e100
-)
-SELECT dataset_id, term, obs_date, avg(index_value * coalesce(scale, 1)) AS index_value
-FROM current_readings
-LEFT JOIN scales USING (dataset_id, term, chunk_idx)
-ANTI JOIN (SELECT dataset_id, term FROM scales WHERE scale NOT BETWEEN 1e-100 AND 1e100) USING (dataset_id, term)
+-- uses: compound_scale
+SELECT dataset_id, term, obs_date, avg(index_value * c.compound_scale) AS index_value
+FROM current_readings JOIN compound_scale c USING (dataset_id, term, chunk_idx)
+WHERE c.compound_scale IS NOT NULL
 GROUP BY ALL

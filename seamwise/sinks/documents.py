@@ -4,10 +4,11 @@ Files are what people open. Packing suits runs with millions of documents, where
 swamp the file system.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from seamwise.filesystem import subfolder
 from seamwise.sinks.tables import in_one_piece, replacing
 
 
@@ -26,6 +27,11 @@ def write_documents(documents: DataFrame, folder: str, name: str, packed: bool =
             one_file_each(documents.select(key, text), key).text(path)
 
 
+def read_packed_documents(spark: SparkSession, folder: str, name: str, key: str, body: str) -> DataFrame:
+    """Packed documents as (key, text) rows. A nested document comes back as its JSON."""
+    return spark.read.json(subfolder(folder, name), schema=f"{key} BIGINT, {body} STRING", mode="FAILFAST")
+
+
 def one_file_each(lines: DataFrame, key: str, *order: str) -> DataFrameWriter:
     """A writer that makes one file per `key`, its lines sorted by `order`.
 

@@ -120,7 +120,9 @@ def test_a_refresh_rewrites_only_touched_datasets_and_survives_a_stop(spark, tmp
     ]
     later_parts = set(tmp_path.glob("current_series/parts/*")) - first_parts
     assert [stored(part / "rows", "dataset_id") for part in later_parts] == [[(1,)] * 3] * 2
-    assert series_table(spark, folder).progress == {"loaded_before": "2026-01-01 01:00:00.000001"}
+    assert series_table(spark, folder).progress["loaded_before"] == "2026-01-01 01:00:00.000001"
+    with pytest.raises(ValueError, match="other options"):
+        refresh_series(*inputs, folder, options=StitchOptions(zero_policy="floor"))
 
 
 def test_a_refresh_goes_from_one_batch_result_to_the_other(spark, messy_dir):
