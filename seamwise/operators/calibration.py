@@ -45,7 +45,8 @@ def compare_weeks(series: DataFrame, reference: DataFrame, week_label: WeekLabel
         "ref_value": ref_value,
         "week_ratio": positive_ratio(ref_value, F.col("mean_value")),
     }
-    return join_per_series(pack_weeks(series, week_label), packed, "left").withColumns(comparison).drop("by_week")
+    joined = pack_weeks(series, week_label).join(packed.hint("merge"), SERIES, "left")
+    return joined.withColumns(comparison).drop("by_week")
 
 
 def apply_calibration(compared: DataFrame) -> DataFrame:
@@ -121,11 +122,6 @@ def match_terms(chunks: DataFrame, reference: DataFrame) -> DataFrame:
     )
 
 
-def join_per_series(rows: DataFrame, one_per_series: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a row per series to many, partition by partition: no sort, and no broadcast that grows."""
-    return rows.join(one_per_series.hint("shuffle_hash"), SERIES, how)
-
-
 def _weekly_correlation(once_per_week: Column) -> Column:
     valid_mean = F.when(once_per_week & F.col("week_ratio").isNotNull(), F.col("mean_value"))
     return pearson(valid_mean, F.col("ref_value")).alias("daily_weekly_corr")

@@ -1,6 +1,6 @@
 """Checks on delivered readings: what is missing, damaged, revised or merely bulky."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamwise.functions.arrays import array_mean, array_median, has_repeats, positive_pairs, struct_fields
@@ -9,7 +9,7 @@ from seamwise.functions.stats import rounded
 from seamwise.functions.text import decode_value, first_label
 from seamwise.keys import CHUNK, DATASET, SERIES
 from seamwise.operators.places import dataset_places
-from seamwise.operators.readings import chunk_cells, chunk_dates, pack_downloads, with_readings
+from seamwise.operators.readings import chunk_cells, chunk_dates, pack_downloads, valued_dates, with_readings
 from seamwise.operators.windows import expand_windows
 
 # A term whose median value is no higher than this has too coarse values for stable ratios.
@@ -24,12 +24,11 @@ _SKETCH_BITS = 14
 
 def refetch_worklist(datasets: DataFrame, chunks: DataFrame) -> DataFrame:
     """The planned windows that have a date without any value, and whether the whole chunk is missing."""
-    valued = F.map_keys(F.map_filter("readings", lambda _, value: value.isNotNull()))
     start, end = F.col("start_date"), F.col("end_date")
     n_covered = F.zeroifnull(F.array_size(F.filter("dates", lambda day: day.between(start, end))))
     return (
         expand_windows(datasets)
-        .join(chunk_dates(chunks, valued), CHUNK, "left")
+        .join(chunk_dates(chunks, valued_dates()), CHUNK, "left")
         .select(
             *CHUNK,
             start,
@@ -74,19 +73,21 @@ def redownload_revisions(chunk_rows: DataFrame) -> DataFrame:
 
 def sparse_terms(chunks: DataFrame) -> DataFrame:
     """Each series' share of zeros and tiny values, and whether it is too rarely searched to stitch well."""
-    value = F.col("index_value")
+    value, frequency = F.col("index_value"), F.col("frequency")
+
+    def share(holds: Column) -> Column:
+        return F.try_divide(F.sum(F.when(holds, frequency).otherwise(0)), F.sum(frequency))
+
     return (
         chunk_cells(chunks.repartition(*SERIES))
         .groupBy(*SERIES, value)
-        .agg(F.count(value).alias("n"))
+        .agg(F.count(value).alias("frequency"))
         .groupBy(*SERIES)
         .agg(
-            F.sum("n").alias("n_values"),
-            F.try_divide(F.sum(F.when(value == 0, F.col("n")).otherwise(0)), F.sum("n")).alias("zero_share"),
-            F.try_divide(F.sum(F.when((value > 0) & (value < 1), F.col("n")).otherwise(0)), F.sum("n")).alias(
-                "below_one_share"
-            ),
-            F.percentile(value, 0.5, F.col("n")).alias("median_value"),
+            F.sum(frequency).alias("n_values"),
+            share(value == 0).alias("zero_share"),
+            share((value > 0) & (value < 1)).alias("below_one_share"),
+            F.percentile(value, 0.5, frequency).alias("median_value"),
         )
         .withColumn("is_sparse", F.col("median_value") <= SPARSE_MEDIAN)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seamwise.functions.text import first_label
 from seamwise.keys import CHUNK, DATASET, SERIES
-from seamwise.operators.calibration import join_per_series
+from seamwise.operators.joins import join_per_series
 from seamwise.operators.seam_checks import overlap_audit
 from seamwise.operators.series_checks import NOISY_STD
 from seamwise.operators.stitching import seam_ratios

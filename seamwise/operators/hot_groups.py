@@ -1,4 +1,4 @@
-"""Joins and exact statistics for groups that may be too large for any one task."""
+"""Exact statistics for groups that may be too large for any one task."""
 
 from collections.abc import Callable
 
@@ -11,15 +11,6 @@ SALTS = 1024
 _RESOLUTIONS = (2.0**14, 2.0**34)
 
 
-def join_splitting_hot_keys(rows: DataFrame, one_per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join so that adaptive execution can spread the rows of a hot key over many tasks.
-
-    It does that only where both sides come straight from a shuffle. A side that was just aggregated on the
-    keys needs no shuffle, so its partitioning is given up on purpose.
-    """
-    return rows.join(one_per_key.hint("rebalance"), keys, how)
-
-
 def with_group_totals(
     rows: DataFrame, keys: list[str], row_id: str, totals: dict[str, tuple[Callable[[Column], Column], Column]]
 ) -> DataFrame:

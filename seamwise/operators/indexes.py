@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seamwise.functions.stats import share_of
 from seamwise.keys import DATASET, SERIES
-from seamwise.operators.calibration import join_per_series
+from seamwise.operators.joins import join_per_series
 from seamwise.options import PEAK_INDEX
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seamwise.functions.arrays import mean_by_date
 from seamwise.functions.text import decode_value
 from seamwise.keys import CHUNK, DATASET, SERIES, has_key
-from seamwise.operators.hot_groups import join_splitting_hot_keys
+from seamwise.operators.joins import join_splitting_hot_keys
 
 
 def as_readings(weekly_rows: DataFrame) -> DataFrame:
@@ -78,6 +78,11 @@ def each_reading() -> Column:
     return F.explode_outer("readings").alias("obs_date", "index_value")
 
 
+def valued_dates() -> Column:
+    """The dates on which `readings` holds a number."""
+    return F.map_keys(F.map_filter("readings", lambda _, value: value.isNotNull()))
+
+
 def collect_readings() -> Column:
     """Aggregate: the `readings` map of rows that hold each date once."""
     return F.map_from_entries(F.collect_list(F.struct("obs_date", "index_value"))).alias("readings")

@@ -57,7 +57,7 @@ def seam_jumps(scaled: DataFrame) -> DataFrame:
         .agg(F.min(F.array_min(F.map_keys("readings"))).alias("seam_date"))
     )
     days_around = (
-        scaled.select(*SERIES, F.posexplode("chain").alias("chunk_pos", "chunk_idx"))
+        scaled.select(*SERIES, F.explode("chain").alias("chunk_idx"))
         .join(seam_dates, CHUNK)
         .withColumn("offset", F.explode(F.sequence(F.lit(-JUMP_DAYS), F.lit(JUMP_DAYS - 1))))
         .withColumn("obs_date", F.date_add("seam_date", "offset"))
@@ -74,8 +74,7 @@ def seam_jumps(scaled: DataFrame) -> DataFrame:
         return F.try_divide(after, before).alias(f"{name}_jump")
 
     return (
-        days_around.hint("shuffle_hash")
-        .join(merged, [*SERIES, "obs_date"], "left")
+        days_around.join(merged.hint("merge"), [*SERIES, "obs_date"], "left")
         .groupBy(*SERIES, "chunk_idx", "seam_date")
         .agg(jump("stitched"), jump("naive"))
     )

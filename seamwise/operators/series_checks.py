@@ -7,9 +7,11 @@ from seamwise.functions.dates import days_in_range, iso_weekday
 from seamwise.functions.stats import count_pairs, nearly_equal, pearson, rounded
 from seamwise.functions.text import first_label
 from seamwise.keys import DATASET, SERIES
-from seamwise.operators.calibration import calibration_quality, compare_weeks, join_per_series, reference_correlations
+from seamwise.operators.calibration import calibration_quality, compare_weeks, reference_correlations
 from seamwise.operators.hot_groups import exact_median
+from seamwise.operators.joins import join_per_series
 from seamwise.operators.places import with_country
+from seamwise.operators.readings import valued_dates
 from seamwise.operators.stitching import scaled_readings, stitch_quality
 from seamwise.options import WeekLabel
 from seamwise.scratch import materialize
@@ -98,8 +100,7 @@ def series_gaps(datasets: DataFrame, chunks: DataFrame) -> DataFrame:
 
     Gaps are read off a series' sorted dates, so no calendar of the range is generated.
     """
-    valued = F.map_keys(F.map_filter("readings", lambda _, value: value.isNotNull()))
-    present = chunks.groupBy(*SERIES).agg(F.flatten(F.collect_list(valued)).alias("dates"))
+    present = chunks.groupBy(*SERIES).agg(F.flatten(F.collect_list(valued_dates())).alias("dates"))
     start, end = F.col("start_date"), F.col("end_date")
     wanted = datasets.where(start <= end).select(
         *DATASET, start, end, F.explode(F.array_distinct(F.array_compact("terms"))).alias("term")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seamwise.functions.arrays import array_sum, let
 from seamwise.keys import SERIES
-from seamwise.operators.calibration import join_per_series
 from seamwise.operators.delivery_checks import sparse_terms
+from seamwise.operators.joins import join_per_series
 from seamwise.operators.patterns import weekday_profile
 from seamwise.operators.stitching import scale_chunks, scaled_readings
 from seamwise.operators.weeks import DAYS_PER_WEEK

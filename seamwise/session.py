@@ -16,8 +16,11 @@ TUNING = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the performance settings that the session leaves unset. No result depends on them."""
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    settings = {**TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    context = spark.sparkContext
+    twice_the_cores = str(2 * context.defaultParallelism)
+    settings = {**TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": twice_the_cores}
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = twice_the_cores
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -13,6 +13,7 @@ has one writer at a time.
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from functools import reduce
 from typing import Any
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamwise.filesystem import SharedPath, subfolder
-from seamwise.operators.hot_groups import join_splitting_hot_keys
+from seamwise.operators.joins import join_splitting_hot_keys
 from seamwise.sinks.tables import write_tables
 
 # Rows carry a hash of their leading key column, by which a lookup can skip whole row groups.
@@ -55,8 +56,9 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those matching `keys`: the key columns, or just the leading ones."""
-        rows = self._merge(self._last_commit()["parts"])
-        if keys is not None and not self.is_new():
+        parts = self._last_commit()["parts"]
+        rows = self._merge(parts)
+        if keys is not None and parts:
             rows = join_splitting_hot_keys(rows.where(self._in_buckets_of(keys)), keys, keys.columns, "left_semi")
         return rows.select(*self._empty.columns).drop("key_bucket")
 
@@ -79,9 +81,8 @@ class KeyedTable:
         write_tables(self._part_folder(name), **tables)
         part = {"name": name, "bytes": SharedPath(self._spark, self._part_folder(name)).size()}
         number = commit["number"] + 1
-        self._commit_file(f"{number:012d}.json").create_text(
-            json.dumps({"number": number, "parts": [*kept, part], "progress": progress})
-        )
+        record = {"number": number, "parts": [*kept, part], "progress": progress}
+        self._commit_file(number).create_text(json.dumps(record))
         _log.info("Committed change %d of %s (%d bytes)", number, self._folder, part["bytes"])
 
     def unused_parts(self) -> list[str]:
@@ -124,15 +125,20 @@ class KeyedTable:
     def _part_folder(self, *names: str) -> str:
         return subfolder(self._folder, "parts", *names)
 
-    def _commit_file(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, subfolder(self._folder, "commits", name))
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, subfolder(self._folder, "commits", f"{number:012d}.json"))
 
     def _last_commit(self) -> dict:
-        names = SharedPath(self._spark, subfolder(self._folder, "commits")).child_names()
-        commits = [name for name in names if name.endswith(".json")]
-        if not commits:
-            return {"number": 0, "parts": [], "progress": None}
-        return json.loads(self._commit_file(commits[-1]).read_text())
+        """Commits are numbered from 1 without gaps, so the last is found by bisection rather than by listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_free)
+        return json.loads(self._commit_file(last).read_text()) if last else {"number": 0, "parts": [], "progress": None}
 
 
 def _first_to_fold(sizes: list[int]) -> int:

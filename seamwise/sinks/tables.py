@@ -73,7 +73,7 @@ def in_one_piece(rows: DataFrame, key: str, *order: str, n_tasks: int | None = N
 def not_yet_stored(rows: DataFrame, folder: str, name: str, key: list[str]) -> DataFrame:
     """The rows whose `key` isn't in table `name`, which need not exist yet."""
     path = subfolder(folder, name)
-    if not SharedPath(rows.sparkSession, path).child_names():
+    if not SharedPath(rows.sparkSession, path).exists():
         return rows
     stored = rows.sparkSession.read.schema(rows.select(*key).schema).parquet(path).distinct()
     return rows.join(stored, [rows[column].eqNullSafe(stored[column]) for column in key], "left_anti")

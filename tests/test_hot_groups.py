@@ -6,7 +6,8 @@ from random import Random
 from pyspark.sql import functions as F
 
 from seamwise.operators.components import connected_components
-from seamwise.operators.hot_groups import exact_median, join_splitting_hot_keys, with_group_totals
+from seamwise.operators.hot_groups import exact_median, with_group_totals
+from seamwise.operators.joins import join_splitting_hot_keys
 from tests.builders import table
 from tests.comparing import rows
 
