@@ -14,6 +14,7 @@ from seamwise.functions.urls import DEFAULT_BASE_URL
 from seamwise.jobs import bundles, datasets, ingest, modelling, planning
 from seamwise.jobs.refresh import refresh_series
 from seamwise.jobs.store import chunk_store, reference_store
+from seamwise.operators.requests import manifest_documents, validate_requests
 from seamwise.operators.shape_clusters import N_CLUSTERS
 from seamwise.options import MANIFEST_FILE, REFERENCE_FILE, ScaleMode, StitchOptions, WeekLabel, ZeroPolicy
 from seamwise.plans.catalog import named_queries
@@ -27,13 +28,20 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder that holds the input tables as NAME.parquet"},
     "--out": {"required": True, "help": "folder in which the outputs get their subfolders"},
     "--quality-out": {"help": "folder for the JSON quality reports; none are written without it"},
-    "--locale": {"help": "locale of the files in folders; en-US reads slash dates month first"},
+    "--locale": {"help": "locale of the exports; en-US writes slash dates month first"},
     "--manifest-name": {"default": MANIFEST_FILE, "help": "file name of the manifests in folders"},
     "--reference-name": {"default": REFERENCE_FILE, "help": "file name of the full-range exports in folders"},
     "--zero-policy": {"choices": get_args(ZeroPolicy), "default": "mask", "help": "how zeros enter seam ratios"},
     "--scale-mode": {"choices": get_args(ScaleMode), "default": "chain", "help": "how ratios become scales"},
     "--week-label": {"choices": get_args(WeekLabel), "default": "end", "help": "which Sunday dates a week"},
     "--base-url": {"default": DEFAULT_BASE_URL, "help": "address of the page that offers the exports"},
+    "--start": {"required": True, "help": "first day of the range, as year-month-day"},
+    "--end": {"required": True, "help": "last day of the range"},
+    "--terms": {"required": True, "help": "up to five terms, separated by commas"},
+    "--chunk-days": {"type": int, "help": "length of the windows"},
+    "--overlap-days": {"type": int, "help": "days that neighbouring windows share"},
+    "--geo": {"help": "code of a country or region; worldwide without it"},
+    "--chunk-folder": {"help": "folder in the chunks' file names"},
     "--packed": {"action": "store_true", "help": "write documents as JSON Lines instead of a file each"},
     "--strict": {"action": "store_true", "help": "fail unless every bundle passes the hard checks"},
     "--loaded-before": {"help": "take only rows loaded before this UTC time"},
@@ -56,6 +64,7 @@ BUNDLE_SOURCES = {
 TABLE_JOB = ("--data", "--out")
 FOLDER_JOB = ("--out", "--locale", "--manifest-name", "--reference-name")
 STREAM = (*TABLE_JOB, "--every", "--files-per-batch")
+REQUEST = ("--start", "--end", "--terms", "--chunk-days", "--overlap-days", "--geo", "--chunk-folder")
 METHOD = ("--zero-policy", "--scale-mode", "--week-label")
 
 
@@ -105,6 +114,27 @@ def plan(call: Call) -> None:
     planning.write_manifests(*call.tables("plan_requests"), call.args.out, call.args.base_url, call.args.packed)
 
 
+@command(*REQUEST, "--locale", "--base-url")
+def plan_one(call: Call) -> None:
+    """Print the manifest of a single request, to be saved as chunks.json in its working folder."""
+    args = call.args
+    typed = {
+        "start_text": args.start,
+        "end_text": args.end,
+        "terms_text": args.terms,
+        "chunk_days": args.chunk_days,
+        "overlap_days": args.overlap_days,
+        "geo": args.geo,
+        "hl": args.locale,
+        "out_dir": args.chunk_folder,
+    }
+    request = validate_requests(call.spark.createDataFrame([typed], SCHEMAS["plan_requests"]).coalesce(1))
+    manifest = manifest_documents(request, args.base_url).selectExpr("to_json(manifest)").first()
+    if manifest is None:
+        sys.exit(f"the request can't be planned: {request.first().status}")
+    print(manifest[0])
+
+
 @command(*TABLE_JOB, "--base-url")
 def worklist(call: Call) -> None:
     """List every download that the requests need."""
@@ -273,7 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Describe the named queries.")
     for name, (run, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        if "--data" not in options:
+        if set(FOLDER_JOB) <= set(options):
             sources = subparser.add_mutually_exclusive_group(required=True)
             for option, meaning in BUNDLE_SOURCES.items():
                 sources.add_argument(option, help=meaning)

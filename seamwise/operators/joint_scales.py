@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seamwise.functions.batched import batched
 from seamwise.keys import CHUNK, DATASET, SERIES
 from seamwise.operators.readings import chunk_cells
+from seamwise.operators.stitching import merge_mean
 
 _RELATIVE_RESIDUAL = 1e-14
 _STEPS_PER_CHUNK = 50
@@ -54,6 +55,12 @@ def joint_chunk_scales(chunks: DataFrame) -> DataFrame:
     return graphs.select(*DATASET, F.inline(fitted))
 
 
+def stitch_jointly(chunks: DataFrame) -> DataFrame:
+    """The stitched series under the fitted scales. A rare term thus borrows the evidence of the others."""
+    scaled = chunks.join(joint_chunk_scales(chunks), CHUNK).withColumn("has_run_away", F.lit(False))
+    return merge_mean(scaled.repartition(*SERIES))
+
+
 def fit_scales(
     chunk_ids: np.ndarray, earlier_ids: np.ndarray, later_ids: np.ndarray, weights: np.ndarray, ratios: np.ndarray
 ) -> list[dict]:

@@ -7,13 +7,12 @@ from seamwise.functions.dates import days_in_range, iso_weekday
 from seamwise.functions.stats import count_pairs, nearly_equal, pearson, rounded
 from seamwise.functions.text import first_label
 from seamwise.keys import DATASET, SERIES
-from seamwise.operators.calibration import calibration_quality, compare_weeks, reference_correlations
+from seamwise.operators.calibration import compare_weeks, reference_correlations
 from seamwise.operators.hot_groups import exact_median
 from seamwise.operators.joins import join_per_series
 from seamwise.operators.places import with_country
 from seamwise.operators.readings import valued_dates
 from seamwise.operators.stitching import scaled_readings, stitch_quality
-from seamwise.options import WeekLabel
 from seamwise.scratch import materialize
 
 # Limits for the standard deviation of a series' seam ratios.
@@ -25,9 +24,6 @@ SUSPECT_CORR = 0.3
 EXPECTED_CORR = (0.5, 0.8)
 REDUNDANT_CORR = 0.95
 
-# How much better one week label must correlate than the other to be believed.
-LABEL_MARGIN = 1e-6
-
 DAYS_PER_YEAR = 365
 ALL = "ALL"
 
@@ -126,18 +122,6 @@ def series_gaps(datasets: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def detect_week_label(series: DataFrame, reference: DataFrame) -> DataFrame:
-    """Whether each series follows its reference better if the dates close their weeks or open them."""
-
-    def correlation(label: WeekLabel) -> DataFrame:
-        quality = calibration_quality(compare_weeks(series, reference, label))
-        return quality.select(*SERIES, F.col("daily_weekly_corr").alias(f"{label}_corr"))
-
-    lead = rounded(F.col("start_corr") - F.col("end_corr"))
-    label = first_label({"start": lead > LABEL_MARGIN, "end": lead < -LABEL_MARGIN}, "unknown")
-    return join_per_series(correlation("end"), correlation("start")).withColumn("week_label", label)
-
-
 def calibration_drift(compared: DataFrame) -> DataFrame:
     """How each series moves against its reference over time, which no single scalar can repair.
 

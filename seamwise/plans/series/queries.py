@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seamwise.jobs import datasets as jobs
 from seamwise.jobs.refresh import refresh_series, series_changes
 from seamwise.keys import SERIES
-from seamwise.operators import calibration, indexes, joint_scales, stitching
+from seamwise.operators import calibration, indexes, joint_scales, stitching, week_labels
 from seamwise.options import StitchOptions
 from seamwise.plans.inputs import (
     read_calibrated,
@@ -72,6 +72,11 @@ def joint_chunk_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     return joint_scales.joint_chunk_scales(read_chunks(spark, data_dir))
 
 
+def stitch_joint_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series stitched with those scales, which keeps a dataset's terms in proportion to each other."""
+    return joint_scales.stitch_jointly(read_chunks(spark, data_dir))
+
+
 def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stitched series with each one's rows numbered in date order."""
     row_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("obs_date"))
@@ -104,6 +109,12 @@ def calibrate_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_calibrated(spark, data_dir, StitchOptions(week_label="start")).drop("is_calibrated")
 
 
+def calibrate_detected_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a collection that mixes both kinds of reference, each dataset under the label that fits it."""
+    series = stitching.scaled_readings(read_scaled(spark, data_dir))
+    return week_labels.calibrate_by_detected_label(series, read_reference(spark, data_dir))
+
+
 def term_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calibrated term's daily share of the interest in all terms of its dataset."""
     return indexes.term_share(read_calibrated(spark, data_dir))

@@ -23,7 +23,8 @@ def file_documents(records: DataFrame) -> DataFrame:
             "Range": F.concat_ws(" to ", "first_date", "last_date"),
             "Dated lines": F.col("n_dated"),
             "Resolution": F.col("resolution"),
-            "Values": F.lit("as exported, an index whose peak of 100 all terms share"),
+            "Units": F.lit("index, with one peak of 100 shared by the terms of this file"),
+            "Processing": F.lit("none"),
         }
     )
     return records.select("file_id", _document(F.col("file_path"), {"Download": facts}))
@@ -40,7 +41,8 @@ def bundle_documents(records: DataFrame) -> DataFrame:
         "Place": F.col("geography"),
         "Range": F.concat_ws(" to ", "series_first", "series_last"),
         "Dates": F.col("n_dates"),
-        "Values": F.lit("daily, one column per term, in the index units of the reference"),
+        "Resolution": F.lit("daily"),
+        "Units": F.lit("the index of the reference, not clipped to 100, in one column per term"),
     }
     sections = {
         "Series": _facts(facts),

@@ -13,6 +13,14 @@ from tests.builders import export_text
 from tests.comparing import stored
 
 
+def test_one_request_is_planned_from_arguments(spark, capsys):
+    arguments = ["plan-one", "--start=2024-09-29", "--end=2026-03-15", "--terms=tea", "--chunk-folder=data/"]
+    assert cli.main(arguments) == 0
+    assert json.loads(capsys.readouterr().out)[-1]["filename"] == "data/chunk_08_2026-01-22_2026-03-15.csv"
+    with pytest.raises(SystemExit, match="chunk_too_long"):
+        cli.main([*arguments, "--chunk-days=90"])
+
+
 def test_one_working_folder_becomes_one_csv_file(spark, tmp_path):
     work = tmp_path / "my study"
     (work / "data").mkdir(parents=True)
@@ -35,7 +43,7 @@ def test_named_queries_can_be_listed_and_saved(spark, messy, messy_dir, tmp_path
     assert len(stored(tmp_path / "audit_requests")) == len(messy["plan_requests"])
 
 
-@pytest.mark.parametrize("name", [name for name in cli.COMMANDS if name != "query"])
+@pytest.mark.parametrize("name", [name for name in cli.COMMANDS if name not in ("query", "plan-one")])
 def test_every_command_calls_a_job_with_fitting_arguments(spark, messy_dir, tmp_path, monkeypatch, name):
     modules = ["bundles", "datasets", "ingest", "modelling", "planning", "downloads", "intake", "series"]
     stand_ins = []

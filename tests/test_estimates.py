@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from seamwise.jobs.modelling import cluster_weekday_shapes, score_new_seams, train_seam_model
 from seamwise.operators import shape_clusters
-from seamwise.operators.joint_scales import fit_scales
+from seamwise.operators.joint_scales import fit_scales, stitch_jointly
+from seamwise.operators.readings import current_chunks
 from seamwise.operators.uncertainty import band_factors
 from seamwise.plans.comparison.queries import anchor_chain_levels
 from seamwise.plans.quality.queries import HELD_OUT_FROM, scale_confidence_bands, seam_ratio_quantiles
 from seamwise.plans.readings.queries import distinct_term_coverage
-from seamwise.plans.series.queries import joint_chunk_scales
+from seamwise.plans.series.queries import joint_chunk_scales, stitch_joint_scales
 from seamwise.sources.tables import read_table, read_tables
+from tests import builders
 from tests.builders import table
 from tests.comparing import assert_same_rows, rows, sql_result, stored
 
@@ -76,6 +78,24 @@ def test_joint_scales_of_a_long_chain_are_its_running_product():
     assert [chunk["scale"] for chunk in fitted] == pytest.approx([1, *np.cumprod(ratios)], rel=1e-10)
 
 
+def test_joint_stitching_averages_the_scaled_readings(spark, messy_dir, readings):
+    scales = {row[:2]: row[3] for row in rows(joint_chunk_scales(spark, str(messy_dir)))}
+    expected = []
+    for key, same_day in grouped(readings, "dataset_id", "term", "obs_date").items():
+        valued = [reading for reading in same_day if reading["index_value"] is not None]
+        scaled = [reading["index_value"] * scales[key[0], reading["chunk_idx"]] for reading in valued]
+        expected.append((*key, statistics.mean(scaled) if scaled else None, len(scaled)))
+    stitched = stitch_joint_scales(spark, str(messy_dir))
+    assert_same_rows(stitched, table(spark, stitched.schema.toDDL(), expected))
+
+
+def test_a_term_without_a_valid_overlap_borrows_the_scale_of_the_others(spark):
+    columns = [(0, 0, [8, 8], "common"), (1, 1, [2, 2], "common"), (0, 0, [1, 0], "rare"), (1, 1, [0, 1], "rare")]
+    chunks = current_chunks(table(spark, "chunk_readings", [row for args in columns for row in builders.chunk(*args)]))
+    rare = rows(stitch_jointly(chunks).where("term = 'rare'"), "obs_date", "index_value")
+    assert [value for _, value in rare] == pytest.approx([1, 0, 4])
+
+
 def test_anchor_levels_match_a_search_over_all_term_pairs(spark, messy_dir, positive, planned):
     expected = []
     for (geo,), values in grouped(with_dataset(positive, planned), "geo").items():

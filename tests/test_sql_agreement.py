@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "scale_confidence_bands",
     "seam_fault_classifier",
     "seam_ratio_quantiles",
+    "stitch_joint_scales",
     "weekday_shape_clusters",
 }
 
