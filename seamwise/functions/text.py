@@ -1,9 +1,11 @@
 """Cleaning of typed and exported text: white space, term lists, headers and index values."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seamwise.options import BELOW_ONE_TEXT, BELOW_ONE_VALUE, PEAK_INDEX
+from seamwise.options import BELOW_ONE_TEXT, BELOW_ONE_VALUE
 
 _PLAIN_NUMBER = r"(?U)\A\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\z"
 
@@ -38,7 +40,7 @@ def decode_value(text: Column) -> Column:
     A bare cast would also accept `NaN`, `inf` and `1d`. Well-formed cells, which are nearly all of
     them, never reach the regular expression.
     """
-    is_whole = text.isin([str(number) for number in range(int(PEAK_INDEX) + 1)])
+    is_whole = F.octet_length(text).between(1, 3) & (F.btrim(text, F.lit(string.digits)) == "")
     spelled_out = F.replace(text, F.lit(BELOW_ONE_TEXT), F.lit(str(BELOW_ONE_VALUE)))
     # Adding zero turns -0.0 into 0.0, so that the two count as one value.
     parsed = F.regexp_extract(spelled_out, _PLAIN_NUMBER, 1).try_cast("double") + 0.0

@@ -22,6 +22,7 @@ def chunk_links(chunks: DataFrame) -> DataFrame:
     """For chunks that overlap, neighbours or not: their valid pairs and the median of earlier / later.
 
     Readings meet only others of the same series and date, so chunks that don't overlap are never compared.
+    Windows are shorter than 90 days and start on different days, so fewer than 90 can meet on one date.
     """
     earlier = Window.partitionBy(*SERIES, "obs_date").orderBy("chunk_idx").rowsBetween(Window.unboundedPreceding, -1)
     reading = F.struct(F.col("chunk_idx").alias("earlier_idx"), F.col("index_value").alias("earlier_value"))
@@ -38,7 +39,8 @@ def chunk_links(chunks: DataFrame) -> DataFrame:
 def joint_chunk_scales(chunks: DataFrame) -> DataFrame:
     """Each chunk's fitted `scale` in the units of `base_chunk_idx`, the lowest chunk it is linked with.
 
-    Spark reduces the readings to one row per link. Only those rows, one dataset at a time, reach the solver.
+    Spark reduces the readings to one row per link. Only those rows, one dataset at a time, reach the solver:
+    usually about one per chunk, and never more than 88.
     """
     link = F.struct("earlier_idx", "chunk_idx", "n_pairs", "ratio")
     graphs = (

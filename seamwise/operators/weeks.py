@@ -1,15 +1,16 @@
 """Daily series packed into one row per week.
 
-    weeks   dataset_id, term, week_end, values, counts, n_days, mean_value
+    weeks   dataset_id, term, week_end, values, counts, present, n_days, mean_value
 
-`values` holds the seven days in order. `counts` says how many numbers were averaged for each, and is null
-for a day without any row. Packing merges overlapping chunks and resamples to weeks in one aggregation, and
-leaves a seventh of the rows for whatever follows.
+`values` holds the seven days in order, and `counts` how many numbers were averaged for each. `present` has
+a bit for each day with a row, which tells a null value from a gap. Packing merges overlapping chunks and
+resamples to weeks in one aggregation, and leaves a seventh of the rows for whatever follows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamwise.functions.arrays import array_mean
 from seamwise.functions.dates import week_end
 from seamwise.keys import SERIES
 from seamwise.options import WeekLabel
@@ -19,20 +20,22 @@ DAYS_PER_WEEK = 7
 
 def pack_weeks(series: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
     """`weeks` from a series. Several rows on one date are averaged first; partial weeks count like full ones."""
-    days_to_end = range(DAYS_PER_WEEK - 1, -1, -1)
-    counts = [f"sum(IF(to_end = {n}, BIGINT(index_value IS NOT NULL), NULL))" for n in days_to_end]
-    values = [f"try_divide(sum(IF(to_end = {n}, index_value, NULL)), {count})" for n, count in zip(days_to_end, counts)]
-    n_days = " + ".join(f"BIGINT({value} IS NOT NULL)" for value in values)
-    total = " + ".join(f"coalesce({value}, 0)" for value in values)
     last_day = week_end(F.col("obs_date"), week_label)
+    slot = DAYS_PER_WEEK - 1 - F.datediff(last_day, "obs_date")
+
+    def per_day(aggregate: str) -> Column:
+        return F.array(*[F.expr(f"{aggregate}(IF(slot = {i}, index_value, NULL))") for i in range(DAYS_PER_WEEK)])
+
     return (
-        series.withColumns({"week_end": last_day, "to_end": F.datediff(last_day, "obs_date")})
+        series.withColumns({"week_end": last_day, "slot": slot})
         .groupBy(*SERIES, "week_end")
         .agg(
-            F.expr(f"array({', '.join(values)})").alias("values"),
-            F.expr(f"array({', '.join(counts)})").alias("counts"),
-            F.expr(n_days).alias("n_days"),
-            F.expr(f"try_divide({total}, {n_days})").alias("mean_value"),
+            per_day("avg").alias("values"),
+            per_day("count").alias("counts"),
+            F.expr("bit_or(shiftleft(1, slot))").alias("present"),
+        )
+        .withColumns(
+            {"n_days": F.size(F.array_compact("values")).cast("bigint"), "mean_value": array_mean(F.col("values"))}
         )
     )
 
@@ -42,9 +45,9 @@ def unpack_days(weeks: DataFrame) -> DataFrame:
     slot = F.col("slot")
     return (
         weeks.select("*", F.posexplode_outer("values").alias("slot", "index_value"))
+        .where(F.bit_get("present", slot) == 1)
         .withColumns({"obs_date": slot_date(slot), "n_values": F.get("counts", slot)})
-        .where("n_values IS NOT NULL")
-        .drop("values", "counts", "slot")
+        .drop("values", "counts", "present", "slot")
     )
 
 
