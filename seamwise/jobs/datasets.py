@@ -14,7 +14,7 @@ from seamwise.operators.diagnostics import delivery_findings, noise_findings, wi
 from seamwise.operators.readings import current_chunks, current_reference
 from seamwise.operators.stitching import merge_mean, runaway_series, scale_chunks, stitch_quality
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
-from seamwise.scratch import cached
+from seamwise.scratch import cached, materialize
 from seamwise.sinks.tables import write_table, write_tables
 
 
@@ -83,8 +83,8 @@ def publish_strict(
     `publication`, which is returned, is written last. It marks the run as complete.
     """
     with stitch_run(current_chunks(chunk_rows), current_reference(weekly_rows), options) as run:
-        with cached(_all_findings(run, datasets).unionByName(noise_findings(run.stitching))) as findings:
-            withheld = write_table(findings.join(withheld_datasets(findings), DATASET), folder, "withheld")
+        findings = materialize(_all_findings(run, datasets).unionByName(noise_findings(run.stitching)))
+        withheld = write_table(findings.join(withheld_datasets(findings), DATASET), folder, "withheld")
         outcomes = withheld.select(*DATASET, "outcome").distinct()
         passed = replace(run, compared=run.compared.join(outcomes, DATASET, "left_anti"))
         published = write_table(_in_date_order(passed.series), folder, "published")

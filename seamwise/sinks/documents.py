@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType
 from seamwise.filesystem import subfolder
 from seamwise.sinks.tables import in_one_piece, replacing
 
+# On a local disk, every document would otherwise get a hidden checksum file beside it.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def write_documents(documents: DataFrame, folder: str, name: str, packed: bool = False) -> None:
     """Write a table of (key, document) to subfolder `name`, in place of any earlier documents.
@@ -41,4 +44,4 @@ def one_file_each(lines: DataFrame, key: str, *order: str) -> DataFrameWriter:
     spark = lines.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = in_one_piece(lines, key, *order, n_tasks=n_tasks).drop(*order)
-    return placed.write.partitionBy(key)
+    return placed.write.options(**_NO_LOCAL_CHECKSUMS).partitionBy(key)
