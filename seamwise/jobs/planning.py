@@ -25,7 +25,7 @@ def write_manifests(
     windows             the same windows as a table
     rejected_requests   the other requests, with their reason
     """
-    requests = validate_requests(typed)
+    requests = _spread_requests(typed)
     windows, *_ = run_together(
         typed.sparkSession,
         partial(write_table, chunk_manifests(requests, base_url), folder, "windows"),
@@ -41,7 +41,12 @@ def write_worklist(typed: DataFrame, folder: str, base_url: str = DEFAULT_BASE_U
     worklist            a row per download
     rejected_requests   the requests that can't be planned, with their reason
     """
-    worklist = download_worklist(validate_requests(typed), base_url).select(
+    worklist = download_worklist(_spread_requests(typed), base_url).select(
         "request_id", "download_no", "kind", "start_date", "end_date", "url", "file_path"
     )
     return write_tables(folder, worklist=worklist, rejected_requests=rejected_requests(typed))["worklist"]
+
+
+def _spread_requests(typed: DataFrame) -> DataFrame:
+    """A short request grows into many long rows, so the size of its file is a poor guide to the tasks needed."""
+    return validate_requests(typed).hint("rebalance")

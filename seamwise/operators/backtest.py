@@ -40,13 +40,13 @@ def recovery_errors(
     reference = weeks.select(*DATASET, each_width, F.col("week_end").alias("obs_date"), "index_value")
     truth = (
         targets.where("units > 0")
-        .join(weeks.select(*DATASET, "peak").distinct(), DATASET)
+        .join(weeks.select(*DATASET, "peak").distinct().hint("merge"), DATASET)
         .select(*TARGET_DAY, peak_index(F.col("units"), F.col("peak")).alias("truth"))
     )
 
     def errors(series: DataFrame, name: str) -> DataFrame:
         error = F.abs(F.col("index_value") - F.col("truth")) / F.col("truth")
-        compared = calibrate(series, reference).join(truth, TARGET_DAY)
+        compared = calibrate(series, reference).join(truth.hint("merge"), TARGET_DAY)
         return compared.groupBy(*SERIES).agg(F.count("*").alias("n_days"), rounded(F.avg(error)).alias(name))
 
     return (

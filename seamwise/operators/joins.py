@@ -1,7 +1,7 @@
 """Two ways to join a row per key to many rows.
 
-Elsewhere, a `merge` hint marks a side that is unpacked from a compact table. Spark takes such a side for
-as small as the files it came from, and might otherwise broadcast it.
+Elsewhere, a `merge` hint marks a join with a side that is unpacked from a compact table. Spark takes such a
+side to be as small as the files it came from, and might otherwise broadcast it.
 """
 
 from pyspark.sql import DataFrame

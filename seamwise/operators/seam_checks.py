@@ -58,7 +58,7 @@ def seam_jumps(scaled: DataFrame) -> DataFrame:
     )
     days_around = (
         scaled.select(*SERIES, F.explode("chain").alias("chunk_idx"))
-        .join(seam_dates, CHUNK)
+        .join(seam_dates.hint("merge"), CHUNK)
         .withColumn("offset", F.explode(F.sequence(F.lit(-JUMP_DAYS), F.lit(JUMP_DAYS - 1))))
         .withColumn("obs_date", F.date_add("seam_date", "offset"))
     )

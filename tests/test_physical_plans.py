@@ -50,6 +50,12 @@ def test_daily_rows_are_never_shuffled_on_the_way_to_a_calibrated_series(plan_of
     assert len(re.findall(r"Exchange hashpartitioning\(dataset_id#\w+, term#\w+, \d+\)", plan)) == 2
 
 
+@pytest.mark.parametrize("name", ["recovery_backtest", "daily_covariate_uplift", "covariate_lag_correlation"])
+def test_daily_rows_are_not_broadcast_however_small_their_files(spark, data_root, name):
+    frame = named_queries()[name](spark, str(data_root / "sf0.001"))
+    assert not re.findall("BroadcastHashJoin.*obs_date", frame._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("name", ["missing_chunk_files", "audit_source_urls"])
 def test_checks_on_paths_and_addresses_never_read_the_files(plan_of, name):
     assert "csv_text" not in plan_of(name)
