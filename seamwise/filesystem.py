@@ -45,11 +45,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_file(text.encode("utf-8"))
+
+    def create_file(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. An existing file is an error."""
         draft = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
