@@ -63,14 +63,14 @@ class PieceTransducer:
         self._symbol_at[-1] = len(symbols) - 1
 
         self._words_stay_apart = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids)
-        self._words = WordCache(self._encode_words, np.min_scalar_type(len(model.surfaces)))
+        self._words = WordCache(np.min_scalar_type(len(model.surfaces)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of piece ids of each text. All paths meet where a word starts, so words are solved singly."""
         data, offsets = self._normalizer.apply(texts)
         word_starts = (data == ord(" ")) & self._words_stay_apart
         word_starts[1:] &= (data[:-1] != ord(" ")) & (data[:-1] != SPACE_MARK.encode()[-1])
-        ids, offsets = self._words.encode(data, offsets, word_starts)
+        ids, offsets = self._words.encode(data, offsets, word_starts, self._encode_words)
         return pack_lists(ids.astype(np.int32), offsets)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

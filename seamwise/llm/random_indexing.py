@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.llm.arrays import mix, owners, run_offsets, slices_by_size, unpack_bytes
+from seamwise.llm.arrays import mix, owners, run_offsets
 from seamwise.llm.words import ALPHANUMERIC_OR_SIGNS, hash_words
-from seamwise.llm.workers import SLICE_SIZE, supply_executors, whole_text
+from seamwise.llm.workers import row_slices, supply_executors, whole_text
 
 BUCKETS = 2**14
 DIMENSIONS = 48
@@ -96,7 +96,7 @@ def pool_documents(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     contexts = np.zeros((BUCKETS, DIMENSIONS), np.int64)
     for batch in batches:
-        for rows in slices_by_size(unpack_bytes(batch["text"])[1], SLICE_SIZE):
+        for rows in row_slices(batch["text"]):
             add_contexts(contexts, batch["text"][rows])
     seen = np.flatnonzero(contexts.any(axis=1))
     yield pa.record_batch([seen, *contexts[seen].T], names=["bucket", *_COLUMNS])

@@ -26,9 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.llm.arrays import gather, pack_bytes, pack_lists, run_offsets, slices_by_size, unpack_bytes
+from seamwise.llm.arrays import gather, pack_bytes, pack_lists, run_offsets, unpack_bytes
 from seamwise.llm.shingles import SET_KEY, SET_KEY_SCHEMA, Similarity, set_keys
-from seamwise.llm.workers import SLICE_SIZE, supply_executors
+from seamwise.llm.workers import SLICE_SIZE, row_slices, supply_executors
 
 TASK_SHINGLES = 2**21
 
@@ -89,7 +89,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], similarity: Similarity, task_shin
     """For each chunk: the keys of its distinct sets, the set of each shingle, and the shingles."""
     pending, seen, size = [], set(), 0
     for batch in batches:
-        for rows in slices_by_size(unpack_bytes(batch["text"])[1], min(SLICE_SIZE, task_shingles)):
+        for rows in row_slices(batch["text"], min(SLICE_SIZE, task_shingles)):
             sets = similarity.shingle_sets(batch["text"][rows])
             keys = set_keys(sets)
             new = {key: row for row, key in enumerate(map(tuple, keys.tolist())) if key not in seen and key[-1]}

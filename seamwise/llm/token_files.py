@@ -20,10 +20,10 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from seamwise.filesystem import subfolder
-from seamwise.llm.arrays import offsets_of, pack_lists, slices_by_size, unpack_bytes
+from seamwise.llm.arrays import offsets_of, pack_lists, unpack_bytes
 from seamwise.llm.token_shards import HEADER_BYTES, ShardHeader, TokenShard, pack_shard
 from seamwise.llm.word_cache import SLICE_BYTES, WordCache
-from seamwise.llm.workers import supply_executors, whole_text
+from seamwise.llm.workers import row_slices, supply_executors, whole_text
 
 SHARD_TOKENS = 2**22
 
@@ -45,13 +45,13 @@ class TextEncoder:
         self._end_id = end_id
         self._token_bytes = _token_sizes(self._tokenizer)
         self._id_type = np.dtype("<u2" if max(end_id, len(self._token_bytes) - 1) < 2**16 else "<u4")
-        self._words = WordCache(self._encode_words, self._id_type) if _keeps_words_apart(definition) else None
+        self._words = WordCache(self._id_type) if _keeps_words_apart(definition) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._words:
             data, offsets = unpack_bytes(texts)
-            ids, offsets = self._words.encode(data, offsets, _word_starts(data))
+            ids, offsets = self._words.encode(data, offsets, _word_starts(data), self._encode_words)
         else:
             ids, offsets = self._encode_texts(texts.to_pylist())
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
@@ -147,7 +147,7 @@ def _pack_part(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_toke
     encoded = (
         (batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows]))
         for batch in batches
-        for rows in slices_by_size(unpack_bytes(batch["text"])[1], min(SLICE_BYTES, shard_tokens))
+        for rows in row_slices(batch["text"], min(SLICE_BYTES, shard_tokens))
     )
     written = 0
     while pending := _take_tokens(encoded, shard_tokens):

@@ -4,57 +4,78 @@ Most tokenizers never let a token reach across the start of a word, and text kee
 """
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from seamwise.llm.arrays import pack_bytes, unpack_bytes
+from seamwise.llm.arrays import pack_bytes, slices_by_size, unpack_bytes
+from seamwise.llm.words import hash_spans
 
 MAX_WORDS = 500_000
-MAX_WORD_CHARS = 32
-# Larger slices repeat more of their own words, which spares look-ups.
-SLICE_BYTES = 2**22
+MAX_WORD_BYTES = 48
+SLICE_BYTES = 2**20
 
-_NEW_WORDS_AT_ONCE = 2**13
+_SLOTS = 2**21
+_NEW_BYTES_AT_ONCE = 2**16
+
+# From a list of words to their ids, and the offsets of each word's.
+Tokenize = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 class WordCache:
-    """Remembers the token ids of up to `MAX_WORDS` short words.
+    """Remembers the token ids of up to `MAX_WORDS` short words, in Arrow arrays that start with the empty word.
 
-    `tokenize` takes a list of words and returns their ids and the offsets of each word's.
+    A word's hash names the one slot that may point to it, and the stored word is compared before it is trusted.
     """
 
-    def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], id_type: np.dtype):
-        self._tokenize = tokenize
+    def __init__(self, id_type: np.dtype):
         self._id_type = np.dtype(id_type)
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._slots = None
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray, tokenize: Tokenize
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts, and the offsets of each text's. `word_starts` marks the bytes before which to cut."""
         edge = np.append(word_starts, True)
         edge[offsets] = True
         cuts = np.flatnonzero(edge)
         words = pack_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_offsets = unpack_bytes(encoded.take(words.indices))
+        ids, id_offsets = unpack_bytes(self._look_up(words.dictionary, tokenize).take(words.indices))
         return ids.view(self._id_type), id_offsets[np.searchsorted(cuts, offsets)] // self._id_type.itemsize
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _NEW_WORDS_AT_ONCE):
-            places = missing[first : first + _NEW_WORDS_AT_ONCE]
-            for at, ids in zip(places, self._learn([words[at] for at in places])):
-                found[at] = ids
+    def _look_up(self, words: pa.Array, tokenize: Tokenize) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        self._make_room()
+        data, offsets = unpack_bytes(words)
+        slots = hash_spans(data.tobytes(), offsets[:-1], np.diff(offsets)).view(np.int64) & (_SLOTS - 1)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new_ids = self._tokenize_all(words.take(missing), tokenize)
+        source = np.arange(len(words))
+        source[missing] = len(words) + np.arange(len(missing))
+        found = pa.concat_arrays([self._ids.take(entries), new_ids]).take(source)
+
+        fits = (entries[missing] == 0) & (np.diff(offsets)[missing] <= MAX_WORD_BYTES)
+        kept = np.flatnonzero(fits)[: MAX_WORDS - len(self._words)]
+        self._slots[slots[missing[kept]]] = len(self._words) + np.arange(len(kept))
+        self._words = pa.concat_arrays([self._words, words.take(missing[kept])])
+        self._ids = pa.concat_arrays([self._ids, new_ids.take(kept)])
         return found
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        ids, offsets = self._tokenize(words)
-        packed = pack_bytes(ids.astype(self._id_type), offsets * self._id_type.itemsize, pa.large_binary())
-        encoded = packed.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) + len(words) > MAX_WORDS:
-            # Frequent words turn up early, so the later ones make room.
-            self._known = dict(islice(self._known.items(), MAX_WORDS * 3 // 4))
-        self._known.update(entry for entry in zip(words, encoded) if len(entry[0]) <= MAX_WORD_CHARS)
-        return encoded
+    def _make_room(self) -> None:
+        """Frequent words turn up early, so the later ones give way."""
+        if self._slots is None:
+            self._slots = np.zeros(_SLOTS, np.int32)
+        if len(self._words) >= MAX_WORDS:
+            n_kept = MAX_WORDS * 7 // 8
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+            self._slots[self._slots >= n_kept] = 0
+
+    def _tokenize_all(self, words: pa.Array, tokenize: Tokenize) -> pa.Array:
+        parts = [self._ids[:0]]
+        for some in slices_by_size(unpack_bytes(words)[1], _NEW_BYTES_AT_ONCE):
+            ids, offsets = tokenize(words[some].to_numpy(zero_copy_only=False).tolist())
+            parts.append(pack_bytes(ids.astype(self._id_type), offsets * self._id_type.itemsize, pa.large_binary()))
+        return pa.concat_arrays(parts)

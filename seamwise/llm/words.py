@@ -44,7 +44,7 @@ def hash_words(texts: pa.Array, alphabet: bytes) -> Hashes:
     cuts = np.flatnonzero(edge)
     runs = np.flatnonzero(classes[cuts[:-1]] != 0)
     starts = cuts[runs]
-    return Hashes(_hash_spans(content.lower(), starts, cuts[runs + 1] - starts), np.searchsorted(starts, offsets))
+    return Hashes(hash_spans(content.lower(), starts, cuts[runs + 1] - starts), np.searchsorted(starts, offsets))
 
 
 def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
@@ -57,8 +57,8 @@ def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
     return mix(grams)
 
 
-def _hash_spans(content: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Take in eight bytes of all spans at a time. The few long ones are hashed singly."""
+def hash_spans(content: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash for each span. Eight bytes of all of them are taken in at a time; the few long ones go singly."""
     lanes = np.ndarray(len(content) + 1, "<u8", content + bytes(_LANE), strides=(1,))
     first = lanes[starts] & _LANE_MASKS[np.minimum(sizes, _LANE)]
     hashes = mix(first + sizes.astype(np.uint64) * GOLDEN_RATIO)

@@ -43,6 +43,18 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def row_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut a task's batch of texts or lists into slices of about `size` bytes or elements.
+
+    Arrow's own allocator would hold on to several times what the slices need, so the worker is switched to the
+    system's, which NumPy uses too, and hands back what is free after each batch.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    _, offsets = unpack_lists(values) if pa.types.is_list(values.type) else unpack_bytes(values)
+    yield from slices_by_size(offsets, size)
+    pa.system_memory_pool().release_unused()
+
+
 def apply_in_slices(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array | list],
@@ -62,8 +74,7 @@ def apply_in_slices(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            _, offsets = unpack_lists(batch) if pa.types.is_list(batch.type) else unpack_bytes(batch)
-            for rows in slices_by_size(offsets, slice_size):
+            for rows in row_slices(batch, slice_size):
                 result = shared.value(batch[rows])
                 yield result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
