@@ -5,6 +5,9 @@ aggregation packs them into one row per column of a download, so repeats collaps
 shuffled and every later shuffle moves a row per export column instead of a row per day. A packed row
 is bounded by one column of one export, however hot its dataset or term is.
 
+A table is scanned once, and its values are shuffled twice: to be packed, and then by series. Which downloads
+are current, and how chunks follow each other, is worked out on the keys of the packed rows alone.
+
     downloads   dataset_id, [chunk_idx,] fetched_at, term, cells, has_dates
     chunks      dataset_id, chunk_idx, term, readings, prev_chunk_idx, chain
     series      dataset_id, term, obs_date, index_value
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamwise.functions.arrays import mean_by_date
+from seamwise.functions.membership import might_be_in
 from seamwise.functions.text import decode_value
 from seamwise.keys import CHUNK, DATASET, SERIES, has_key
 from seamwise.operators.joins import join_splitting_hot_keys
@@ -38,10 +42,9 @@ def pack_downloads(rows: DataFrame, unit: list[str]) -> DataFrame:
         rows.where(has_key(column))
         .withColumn("index_value", decode_value(F.col("raw_value")))
         .groupBy(*column)
-        .agg(
-            F.sort_array(F.collect_set(F.when(dated, F.struct("obs_date", "index_value")))).alias("cells"),
-            F.bool_or(dated).alias("has_dates"),
-        )
+        .agg(F.collect_set(F.when(dated, F.struct("obs_date", "index_value"))).alias("cells"))
+        # Derived from the cells, so that a branch which needs only this flag reuses their scan and shuffle.
+        .withColumns({"cells": F.sort_array("cells"), "has_dates": F.size("cells") > 0})
     )
 
 
@@ -110,33 +113,23 @@ def link_chunks(columns: DataFrame) -> DataFrame:
 
 
 def chunks_of(downloads: DataFrame) -> DataFrame:
-    """`chunks` from packed downloads. One join both drops superseded downloads and links the rest."""
-    newest = (
-        downloads.groupBy(*CHUNK)
-        .agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.max(F.when(F.col("has_dates"), F.col("fetched_at"))).alias("newest_dated"),
-        )
-        .where("fetched_at = newest_dated")
-        .drop("newest_dated")
-    )
-    return with_readings(downloads).join(order_chunks(newest), [*CHUNK, "fetched_at"]).drop("fetched_at")
+    """`chunks` from packed downloads, partitioned by series."""
+    return _by_series(downloads, order_chunks(_newest_terms(downloads, CHUNK)), CHUNK)
 
 
 def reference_of(downloads: DataFrame) -> DataFrame:
     """Each dataset's newest full-range download as a series, dated as the export had it."""
-    current = with_readings(newest_downloads(downloads, DATASET))
-    return current.repartition(*SERIES).select(*SERIES, each_reading())
+    return _by_series(downloads, _newest_terms(downloads, DATASET), DATASET).select(*SERIES, each_reading())
 
 
 def current_chunks(chunk_rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """`chunks` from delivered chunk rows, for all datasets or those that `wanted` names."""
-    return chunks_of(_of_datasets(pack_downloads(chunk_rows, CHUNK), wanted))
+    return chunks_of(_pack_wanted(chunk_rows, CHUNK, wanted))
 
 
 def current_reference(weekly_rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The reference series from delivered full-range rows, for all datasets or those that `wanted` names."""
-    return reference_of(_of_datasets(pack_downloads(as_readings(weekly_rows), DATASET), wanted))
+    return reference_of(_pack_wanted(as_readings(weekly_rows), DATASET, wanted))
 
 
 def chunk_cells(chunks: DataFrame) -> DataFrame:
@@ -155,7 +148,36 @@ def chunk_dates(chunks: DataFrame, dates_of_term: Column) -> DataFrame:
     )
 
 
-def _of_datasets(downloads: DataFrame, wanted: DataFrame | None) -> DataFrame:
+def _newest_terms(downloads: DataFrame, unit: list[str]) -> DataFrame:
+    """The `fetched_at` and the dated `terms` of each unit's newest download, if that has any."""
+    newest = F.max(F.struct("fetched_at", "terms"))
+    return (
+        downloads.select(*unit, "fetched_at", F.when(F.col("has_dates"), F.col("term")).alias("term"))
+        .repartition(*unit)
+        .groupBy(*unit, "fetched_at")
+        .agg(F.collect_list("term").alias("terms"))
+        .groupBy(*unit)
+        .agg(newest["fetched_at"].alias("fetched_at"), newest["terms"].alias("terms"))
+        .where(F.size("terms") > 0)
+    )
+
+
+def _by_series(downloads: DataFrame, newest: DataFrame, unit: list[str]) -> DataFrame:
+    """The columns that `_newest_terms` names, with their `readings` and whatever else `newest` says of their unit.
+
+    Both sides go through one shuffle by series and are paired there. A join would partition by all its keys.
+    """
+    key = [*SERIES, *unit[len(DATASET) :], "fetched_at"]
+    wanted = newest.withColumn("term", F.explode("terms")).drop("terms").withColumn("is_current", F.lit(True))
+    both = with_readings(downloads).unionByName(wanted, allowMissingColumns=True)
+    paired = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name not in key]
+    return both.repartition(*SERIES).groupBy(*key).agg(*paired).where("is_current").drop("fetched_at", "is_current")
+
+
+def _pack_wanted(rows: DataFrame, unit: list[str], wanted: DataFrame | None) -> DataFrame:
+    """Most rows of other datasets go at the scan, and the rest once they are packed."""
     if wanted is None:
-        return downloads
-    return join_splitting_hot_keys(downloads, wanted.select(*DATASET), DATASET, "left_semi")
+        return pack_downloads(rows, unit)
+    dataset_id = F.col("dataset_id").cast("bigint")
+    likely = rows.where(might_be_in(dataset_id, wanted.select(dataset_id), wanted.count()))
+    return join_splitting_hot_keys(pack_downloads(likely, unit), wanted.select(*DATASET), DATASET, "left_semi")

@@ -4,8 +4,9 @@ A seam is the join between a chunk and the one before it. Its ratio is the media
 own value over the days on which both are above 0; a median, so that a spike on the overlap can't drag
 it. A chunk's scale is the running product of the ratios.
 
-The chunks are shuffled once, by series. Ratios, scales, the merge and all later work per series reuse
-that partitioning. A popular term spreads over its datasets, and a wide dataset over its terms.
+Everything here works on chunks that are partitioned by series. Those of `current_chunks` already are, after
+two shuffles of their own; others take one. A popular term spreads over its datasets, and a wide dataset over
+its terms.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamwise.filesystem import SharedPath, subfolder
+from seamwise.functions.membership import might_be_in
 from seamwise.operators.joins import join_splitting_hot_keys
 from seamwise.sinks.tables import write_tables
 
@@ -59,7 +60,7 @@ class KeyedTable:
         parts = self._last_commit()["parts"]
         rows = self._merge(parts)
         if keys is not None and parts:
-            rows = join_splitting_hot_keys(rows.where(self._in_buckets_of(keys)), keys, keys.columns, "left_semi")
+            rows = join_splitting_hot_keys(rows.where(self._may_match(keys)), keys, keys.columns, "left_semi")
         return rows.select(*self._empty.columns).drop("key_bucket")
 
     def replace(self, keys: DataFrame, rows: DataFrame, progress: Any = None) -> None:
@@ -104,16 +105,24 @@ class KeyedTable:
             .drop("part_no", "latest_no")
         )
 
-    def _in_buckets_of(self, keys: DataFrame) -> Column:
-        """A filter that the scan can use. At most `BUCKETS` numbers are collected for it."""
-        buckets = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
-        if len(buckets) > BUCKETS // 2:
-            return F.lit(True)
-        return F.expr(f"key_bucket IN ({', '.join(buckets)})") if buckets else F.lit(False)
+    def _may_match(self, keys: DataFrame) -> Column:
+        """A filter for the scan. At most `BUCKETS` numbers are collected for it.
 
-    def _bucket(self) -> Column:
+        The buckets skip row groups while keys are few. The Bloom filter spares the shuffle when they are many.
+        """
+        leading = keys.select(self._leading_key().alias(self._key[0]))
+        counts = dict(leading.groupBy(self._bucket()).count().collect())
+        if not counts:
+            return F.lit(False)
+        in_buckets = F.expr(f"key_bucket IN ({', '.join(map(str, counts))})")
+        return in_buckets & might_be_in(self._leading_key(), leading, sum(counts.values()))
+
+    def _leading_key(self) -> Column:
         leading = self._empty.schema[self._key[0]]
-        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(BUCKETS)).cast("int")
+        return F.col(leading.name).cast(leading.dataType)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._leading_key()), F.lit(BUCKETS)).cast("int")
 
     def _rows_of(self, part: dict) -> DataFrame:
         return self._spark.read.schema(self._empty.schema).parquet(self._part_folder(part["name"], "rows"))

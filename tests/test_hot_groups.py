@@ -5,6 +5,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from seamwise.functions.membership import might_be_in
 from seamwise.operators.components import connected_components
 from seamwise.operators.hot_groups import exact_median, with_group_totals
 from seamwise.operators.joins import join_splitting_hot_keys
@@ -51,3 +52,9 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     edges = [*zip(chain, chain[1:]), *hub, (-1, -2), (-2, -1), (900, 900)]
     expected = [(-1, -2), *[(node, 0) for node in range(1, 60)], *[(node, 1000) for node in [*range(1001, 3000), 5000]]]
     assert rows(connected_components(table(spark, "node BIGINT, other BIGINT", edges))) == expected
+
+
+def test_the_bloom_filter_keeps_every_key_and_few_others(spark):
+    keys = spark.range(0, 100_000, 100)
+    passed = spark.range(100_000).where(might_be_in(F.col("id"), keys, 1000))
+    assert passed.where("id % 100 = 0").count() == 1000 and passed.count() < 9000
