@@ -10,8 +10,8 @@ from seamwise.keys import SERIES
 
 
 def join_per_series(rows: DataFrame, one_per_series: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a few figures per series to its rows, partition by partition: no sort, and no broadcast that grows."""
-    return rows.join(one_per_series.hint("shuffle_hash"), SERIES, how)
+    """Join a few figures per series to its rows, partition by partition: it can spill, and never broadcasts."""
+    return rows.join(one_per_series.hint("merge"), SERIES, how)
 
 
 def join_splitting_hot_keys(rows: DataFrame, one_per_key: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -108,7 +108,7 @@ def series_gaps(datasets: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     gap_start, gap_end = F.date_add("before", 1), F.date_sub("after", 1)
     return (
-        wanted.hint("shuffle_hash")
+        wanted.hint("merge")
         .join(present, SERIES, "left")
         .withColumn("inside", inside)
         .select(*SERIES, F.inline(neighbours))

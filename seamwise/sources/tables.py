@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seamwise.filesystem import subfolder
-from seamwise.session import tune
 
 NOTES_TYPE = "STRUCT<exogeneity: STRING, history: ARRAY<STRING>>"
 
@@ -47,7 +46,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at `data_dir/name.parquet`, which may be one file or a folder of them."""
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(subfolder(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(subfolder(data_dir, f"{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -58,7 +57,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same table as a stream, which takes up new files as they land."""
-    reader = tune(spark).readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a pattern may also match a single file.

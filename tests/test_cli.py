@@ -9,6 +9,7 @@ import pytest
 from seamwise import cli
 from seamwise.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from seamwise.session import TUNING, tune
+from seamwise.sources.tables import read_table
 from tests.builders import export_text
 from tests.comparing import stored
 
@@ -62,6 +63,13 @@ def test_tuning_respects_what_the_user_has_set(spark):
     assert tune(session).conf.get(name) == "7m"
 
 
+def test_reading_a_table_leaves_the_session_alone(spark, messy_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, str(messy_dir), "geos")
+    assert session.conf.getAll == before
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:").strip("/")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
