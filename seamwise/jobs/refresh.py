@@ -1,5 +1,6 @@
 """Keeping a published table of calibrated series up to date as more rows are loaded."""
 
+import uuid
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,11 @@ from seamwise.functions.stats import nearly_equal
 from seamwise.functions.text import first_label
 from seamwise.keys import DATASET, SERIES
 from seamwise.operators.calibration import stitch_and_calibrate
-from seamwise.operators.readings import current_chunks, current_reference
+from seamwise.operators.readings import as_readings, current_chunks, current_reference
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
 from seamwise.scratch import materialize
 from seamwise.sinks.keyed_table import KeyedTable
+from seamwise.sinks.tables import write_table
 
 _SERIES_SCHEMA = "dataset_id BIGINT, term STRING, obs_date DATE, index_value DOUBLE, is_calibrated BOOLEAN"
 
@@ -32,26 +34,26 @@ def refresh_series(
 ) -> DataFrame:
     """Bring `series_table` up to date with all rows, or those loaded before a given time, and return it.
 
-    The table records up to which `loaded_at` it is complete, in the same commit as its rows. Only datasets
-    with rows loaded since are computed again, so a repeated refresh does nothing and an interrupted one is
-    simply done over. This relies on rows becoming visible in the order of their `loaded_at`; where loads
-    overlap, pass a time by which all have finished.
+    A ledger in `folder/applied` holds the count and a digest of each dataset's input rows, and the table's commit
+    names the ledger that it agrees with. Only datasets that differ from it are computed again. So a row is taken up
+    whatever its `loaded_at`, a repeated refresh does nothing, and an interrupted one is simply done over.
     """
-    table = series_table(chunk_rows.sparkSession, folder)
-    loads = chunk_rows.select(*DATASET, "loaded_at").unionByName(weekly_rows.select(*DATASET, "loaded_at"))
+    spark, ledgers = chunk_rows.sparkSession, subfolder(folder, "applied")
+    table = series_table(spark, folder)
     if loaded_before:
-        loads = loads.where(_is_loaded_before(loaded_before))
+        chunk_rows, weekly_rows = (rows.where(_is_loaded_before(loaded_before)) for rows in (chunk_rows, weekly_rows))
+    touched = ledger = materialize(_ledger(chunk_rows, weekly_rows))
     if applied := table.progress:
         if applied["options"] != asdict(options):
             raise ValueError(f"the table was made with {applied['options']}; other options need another folder")
-        loads = loads.where(~_is_loaded_before(applied["loaded_before"]))
-    touched = materialize(loads.groupBy(*DATASET).agg(F.max("loaded_at").alias("last_load")))
-    mark = touched.selectExpr("CAST(max(last_load) + INTERVAL 1 MICROSECOND AS STRING)").first()[0]
-    if mark:
-        chunks = current_chunks(chunk_rows.where(_is_loaded_before(mark)), touched)
-        reference = current_reference(weekly_rows.where(_is_loaded_before(mark)), touched)
-        series = stitch_and_calibrate(chunks, reference, options)
-        table.replace(touched, series, progress={"loaded_before": mark, "options": asdict(options)})
+        if "ledger" in applied:
+            touched = materialize(_differing(ledger, spark.read.parquet(subfolder(ledgers, applied["ledger"]))))
+    if not touched.isEmpty():
+        name = uuid.uuid4().hex
+        mark = write_table(ledger, ledgers, name).selectExpr("string(max(last_load) + INTERVAL 1 MICROSECOND)").first()
+        chunks, reference = current_chunks(chunk_rows, touched), current_reference(weekly_rows, touched)
+        progress = {"ledger": name, "loaded_before": mark[0], "options": asdict(options)}
+        table.replace(touched, stitch_and_calibrate(chunks, reference, options), progress)
     return table.read()
 
 
@@ -74,5 +76,22 @@ def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return old_rows.join(new_rows, day, "full").select(*day, before, after, change_kind.alias("change_kind"))
 
 
+def _ledger(chunk_rows: DataFrame, weekly_rows: DataFrame) -> DataFrame:
+    """A row for each dataset that changes if any of its input rows is added, altered or removed."""
+    rows = chunk_rows.unionByName(as_readings(weekly_rows), allowMissingColumns=True)
+    row_hash = F.xxhash64("chunk_idx", "term", "obs_date", "raw_value", "fetched_at")
+    return rows.groupBy(*DATASET).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(row_hash.cast("decimal(20, 0)")).alias("digest"),
+        F.max("loaded_at").alias("last_load"),
+    )
+
+
+def _differing(ledger: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The datasets that only one of two ledgers has, or on which they disagree."""
+    versions = ledger.unionByName(earlier).groupBy(*DATASET, "n_rows", "digest").count()
+    return versions.where("count = 1").select(*DATASET).distinct()
+
+
 def _is_loaded_before(timestamp: str) -> Column:
     return F.col("loaded_at") < F.lit(timestamp).cast("timestamp_ntz")

@@ -125,6 +125,13 @@ def test_a_refresh_rewrites_only_touched_datasets_and_survives_a_stop(spark, tmp
         refresh_series(*inputs, folder, options=StitchOptions(zero_policy="floor"))
 
 
+def test_a_refresh_takes_up_rows_whatever_their_load_time(spark, tmp_path):
+    kept = chunk(0, 0, [1], fetched=5) + chunk(0, 0, [2], dataset_id=2, fetched=5)
+    refresh_series(*readings(spark, kept + chunk(0, 0, [4], dataset_id=4), []), str(tmp_path))
+    late = readings(spark, kept + chunk(0, 0, [3], dataset_id=3, fetched=5), weekly([7], fetched=1))
+    assert rows(refresh_series(*late, str(tmp_path)), "dataset_id", "index_value") == [(1, 7), (2, 2), (3, 3)]
+
+
 def test_a_refresh_goes_from_one_batch_result_to_the_other(spark, messy_dir):
     changes = refresh_calibrated_series(spark, str(messy_dir))
     early = dict.fromkeys(["chunk_readings", "weekly_readings"], f"loaded_at < '{LAST_PUBLISHED}'")
