@@ -43,7 +43,7 @@ def merge_by_anchor(calibrated: DataFrame, datasets: DataFrame) -> DataFrame:
         .agg(F.median(F.col("base_value") / F.col("index_value")).alias("factor"))
     )
     return (
-        values.join(factors.hint("shuffle_hash"), DATASET)
+        values.join(factors.hint("merge"), DATASET)
         .groupBy(*PLACED_TERM, "obs_date", "anchor_term")
         .agg(F.avg(F.col("index_value") * F.col("factor")).alias("index_value"), F.count("*").alias("n_datasets"))
     )
@@ -93,7 +93,10 @@ def anchor_chain_levels(chunks: DataFrame, datasets: DataFrame) -> DataFrame:
 
     A chunk supports two terms if both have values above 0 on a common date. The step between them is the
     median, over supporting chunks, of the ratio of their sums on those dates, and a term's level is the
-    product of the steps on its way from the anchor. Steps are measured only for the links on those ways.
+    product of the steps on its way from the anchor.
+
+    The columns meet only within their export, and are reduced to one edge per pair of terms before anything is
+    joined on a term. The search then runs on those edges alone.
     """
     positive = F.map_filter("readings", lambda _, value: value > 0)
     columns = materialize(
@@ -101,56 +104,50 @@ def anchor_chain_levels(chunks: DataFrame, datasets: DataFrame) -> DataFrame:
         .select(*CHUNK, *PLACED_TERM, positive.alias("readings"))
         .where(F.size("readings") > 0)
     )
-    tree = _spanning_tree(columns)
+    anchors = _anchors(columns.groupBy(*PLACED_TERM).agg(F.count_distinct("dataset_id").alias("n_datasets")))
+    return _spread_levels(anchors, _term_edges(columns))
+
+
+def _term_edges(columns: DataFrame) -> DataFrame:
+    """(geo, term, via_term, n_chunks, step), in both directions, for any two terms that some chunk supports."""
+    edge = [*PLACED_TERM, "via_term"]
     via_columns = columns.select(*CHUNK, F.col("term").alias("via_term"), F.col("readings").alias("via_readings"))
     chunk_step = let(
         positive_pairs(F.col("readings"), F.col("via_readings")),
         lambda pairs: F.try_divide(array_sum(pairs["left"]), array_sum(pairs["right"])),
     )
-    chunk_steps = (
-        columns.join(tree.select(*PLACED_TERM, "via_term"), PLACED_TERM)
-        .join(via_columns.hint("merge"), [*CHUNK, "via_term"])
-        .select(*PLACED_TERM, chunk_step.alias("chunk_step"))
-    )
-    steps = exact_median(materialize(chunk_steps), PLACED_TERM, "chunk_step", "step")
-    return (
-        tree.withColumn("stop", F.explode("way"))
-        .join(steps.withColumnRenamed("term", "stop"), ["geo", "stop"], "left")
-        .groupBy(*PLACED_TERM, (F.size("way") - 1).alias("hops"), "via_term")
-        .agg(F.coalesce(F.product("step"), F.lit(1.0)).alias("relative_level"))
-    )
+    pairs = columns.join(via_columns.hint("merge"), CHUNK).where("term != via_term")
+    steps = materialize(pairs.select(*edge, chunk_step.alias("chunk_step"))).where("chunk_step IS NOT NULL")
+    support = steps.groupBy(*edge).agg(F.count("*").alias("n_chunks"))
+    return support.join(exact_median(steps, edge, "chunk_step", "step"), edge)
 
 
-def _spanning_tree(columns: DataFrame) -> DataFrame:
-    """Every term that can be reached from its anchor, with its `via_term` and its `way` from the anchor.
+def _spread_levels(anchors: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search breadth-first, for as many hops as there are.
 
-    The search is breadth-first. Each hop pairs the terms just reached with those not yet reached in the
-    same chunks, so the full table of term pairs is never built.
+    Each hop writes one table: the terms that it reached, which have `hops`, and the edges that are still open.
     """
-    dated = columns.select(*CHUNK, *PLACED_TERM, F.map_keys("readings").alias("dates"))
-    anchors = _anchors(columns.groupBy(*PLACED_TERM).agg(F.count_distinct("dataset_id").alias("n_datasets")))
-    no_via_term = F.lit(None).cast("string").alias("via_term")
-    reached = latest = materialize(anchors.select(*PLACED_TERM, no_via_term, F.array("term").alias("way")))
-    while not (latest := materialize(_next_hop(dated, reached, latest))).isEmpty():
-        reached = reached.unionByName(latest)
-    return reached
-
-
-def _next_hop(dated: DataFrame, reached: DataFrame, latest: DataFrame) -> DataFrame:
-    """The terms one link beyond the `latest`, each by way of the one that most chunks support it with."""
-    frontier = dated.join(latest.drop("via_term"), PLACED_TERM).select(
-        *CHUNK, F.col("term").alias("via_term"), F.col("dates").alias("via_dates"), "way"
-    )
-    best = F.min(F.struct(-F.col("n_chunks"), "via_term", "way"))
-    return (
-        dated.join(reached.select(*PLACED_TERM), PLACED_TERM, "left_anti")
-        .join(frontier, CHUNK)
-        .where(F.arrays_overlap("dates", "via_dates"))
-        .groupBy(*PLACED_TERM, "via_term", "way")
-        .agg(F.count("*").alias("n_chunks"))
-        .groupBy(*PLACED_TERM)
-        .agg(best["via_term"].alias("via_term"), F.array_append(best["way"], F.col("term")).alias("way"))
+    start = anchors.selectExpr(*PLACED_TERM, "0 AS hops", "1D AS relative_level")
+    state, files = materialize(start.unionByName(edges, allowMissingColumns=True)), []
+    while not (latest := state.where("hops IS NOT NULL")).isEmpty():
+        files += state.inputFiles()
+        state = materialize(_next_hop(latest, state.where("hops IS NULL").select(*edges.columns)))
+    reached = state.sparkSession.read.schema(state.schema).parquet(*files).where("hops IS NOT NULL")
+    return reached.select(*PLACED_TERM, "hops", "via_term", "relative_level")
+
+
+def _next_hop(latest: DataFrame, edges: DataFrame) -> DataFrame:
+    """The terms one link beyond the `latest`, each by its best supported edge, and the edges to terms not reached."""
+    still_open = edges.join(latest.select(*PLACED_TERM), PLACED_TERM, "left_anti")
+    frontier = latest.selectExpr("geo", "term AS via_term", "hops + 1 AS hops", "relative_level")
+    level = F.col("relative_level") * F.col("step")
+    best = F.min(F.struct(-F.col("n_chunks"), "via_term", level.alias("level")))
+    reached = (
+        still_open.join(frontier, ["geo", "via_term"])
+        .groupBy(*PLACED_TERM, "hops")
+        .agg(best["via_term"].alias("via_term"), best["level"].alias("relative_level"))
     )
+    return reached.unionByName(still_open, allowMissingColumns=True)
 
 
 def _anchors(per_term: DataFrame) -> DataFrame:
