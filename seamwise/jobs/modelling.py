@@ -40,7 +40,7 @@ def write_covariates(
 def train_seam_model(chunk_rows: DataFrame, reviews: DataFrame, folder: str, test_from: str) -> DataFrame:
     """Learn from the visual checks made before `test_from`, and return every seam's score. Writes, in `folder`:
 
-    seam_model           the fitted model, if the checks hold both verdicts
+    seam_model           the fitted model; a constant one unless the checks hold both verdicts
     seam_scores          a row per seam with its split, verdict and score
     seam_model_quality   how well the scores rank the seams that were checked later
     """
@@ -49,9 +49,8 @@ def train_seam_model(chunk_rows: DataFrame, reviews: DataFrame, folder: str, tes
     scored = score_seams(labelled, model).select(*CHUNK, "split_name", "verdict", "fault_score")
 
     def save_model() -> None:
-        if model:
-            with replacing(chunk_rows.sparkSession, folder, _MODEL) as path:
-                model.save(path)
+        with replacing(chunk_rows.sparkSession, folder, _MODEL) as path:
+            model.save(path)
 
     def report_quality() -> None:
         write_table(held_out_quality(scored), folder, "seam_model_quality")

@@ -81,19 +81,18 @@ def label_seams(seams: DataFrame, reviews: DataFrame, test_from: str) -> DataFra
     return seams.join(verdicts, CHUNK, "left").withColumn("split_name", split_name).drop("reviewed_at")
 
 
-def fit_fault_model(labelled: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic regression on the train seams alone; None unless they hold both verdicts."""
+def fit_fault_model(labelled: DataFrame) -> LogisticRegressionModel:
+    """A logistic regression on the train seams alone. Unless they hold both verdicts, it scores every seam 0.5."""
     training = labelled.where("split_name = 'train'").select(_feature_vector(), _label())
     if training.select("label").distinct().count() < 2:
-        return None
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))).alias("features")
+        training = labelled.sparkSession.range(2).select(blank, F.col("id").alias("label"))
     return LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(training)
 
 
-def score_seams(seams: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Replace the `FEATURES` by `fault_score`, the chance of a step. Without a model it is 0.5 throughout."""
+def score_seams(seams: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Replace the `FEATURES` by `fault_score`, the chance of a step."""
     kept = [name for name in seams.columns if name not in FEATURES]
-    if model is None:
-        return seams.select(*kept, F.lit(0.5).alias("fault_score"))
     scored = model.transform(seams.select(*kept, _feature_vector()))
     return scored.select(*kept, rounded(vector_to_array(F.col("probability"))[1]).alias("fault_score"))
 

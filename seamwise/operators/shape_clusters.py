@@ -1,12 +1,15 @@
-"""Grouping series by the shape of their week, with k-means.
+"""Grouping series by the shape of their week, with MLlib's k-means.
 
-A single k-means run often ends in a poor local optimum, and restarts over all rows are costly. So the
-restarts use a weighted summary of fixed size (Bachem et al., "Scalable k-Means Clustering via Lightweight
-Coresets", KDD 2018), and their best centres start Lloyd's passes over all rows. The summary is drawn by
-hashing, so the clusters don't depend on partitioning.
+A single run often ends in a poor local optimum, so the best of several is kept. Each run sees all rows and goes on
+until its centres stand still. The rows are dealt and ordered by their content first, so that the seeds pick the
+same ones however the input was partitioned.
 """
 
-import numpy as np
+from functools import partial
+from itertools import count
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +20,16 @@ from seamwise.operators.joins import join_per_series
 from seamwise.operators.patterns import weekday_profile
 from seamwise.operators.stitching import scale_chunks, scaled_readings
 from seamwise.operators.weeks import DAYS_PER_WEEK
-from seamwise.scratch import materialize
+from seamwise.scratch import cached, materialize
+from seamwise.sinks.tables import run_together
 
 N_CLUSTERS = 4
-SUMMARY_SIZE = 1000
-RESTARTS = 25
-MAX_PASSES = 100
-
-# Passes end once no more than this share of the series would still change cluster.
-SETTLED_SHARE = 0.005
+RESTARTS = 16
 
+_ROWS_PER_TASK = 200_000
+_NO_LIMIT = 2**31 - 1
+# Centres stand still once none moves farther than this.
+_TOLERANCE = 1e-6
 # Shapes and centres are rounded here, so that the order of a sum can't tell equal shapes apart.
 _DECIMALS = 11
 
@@ -43,17 +46,13 @@ def weekday_shapes(chunks: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Add `cluster_id`, `centre` and `centre_distance`. No cluster is empty, so few distinct shapes give fewer."""
     shapes = materialize(shapes)
-    centres = _best_start(*_summary(shapes), n_clusters)
-    means, _ = _lloyd_pass(shapes, centres, centres)
-    for _ in range(MAX_PASSES):
-        next_means, moving_share = _lloyd_pass(shapes, means, centres)
-        if moving_share <= SETTLED_SHARE or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-    return (
-        shapes.withColumn("cluster_id", _nearest(centres))
-        .withColumn("centre", _literal(means)[F.col("cluster_id")])
-        .withColumn("centre_distance", F.sqrt(_squared_distance(F.col("centre"))))
+    n_rows, n_distinct = shapes.agg(F.count("*"), F.count_distinct("shape")).first()
+    k = min(n_clusters, n_distinct)
+    clustered = shapes.withColumn("cluster_id", _nearest(_best_centres(shapes, n_rows, k)) if k > 1 else F.lit(0))
+    mean = F.array(*[F.round(F.avg(F.col("shape")[slot]), _DECIMALS) for slot in range(DAYS_PER_WEEK)])
+    centres = [centre for _, centre in sorted(clustered.groupBy("cluster_id").agg(mean).collect())]
+    return clustered.withColumn("centre", F.get(_literal(centres), "cluster_id")).withColumn(
+        "centre_distance", F.sqrt(_squared_distance(F.col("centre")))
     )
 
 
@@ -61,77 +60,20 @@ def cluster_sizes(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_id", "centre").agg(F.count("*").alias("n_series"))
 
 
-def _summary(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most `SUMMARY_SIZE` distinct shapes, with weights that stand for all series.
-
-    A shape's chance grows with its distance from the mean, so a small group of outliers isn't missed.
-    """
-    variance = sum(F.var_pop(F.col("shape")[slot]) for slot in range(DAYS_PER_WEEK))
-    mean, spread = shapes.agg(_mean_shape(), F.round(variance, _DECIMALS)).first()
-    remoteness = _squared_distance(_literal([mean])[0]) / spread if spread else F.lit(0.0)
-    uniform = (F.pmod(F.xxhash64("shape"), F.lit(2**52)) + 1) / 2**52
-    drawn = (
-        shapes.groupBy("shape")
-        .agg(F.count("*").alias("n_series"))
-        .withColumn("importance", F.col("n_series") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / uniform)
-        .orderBy(F.desc("priority"), "shape")
-        .take(SUMMARY_SIZE + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > SUMMARY_SIZE else 0.0
-    weights = [row.n_series * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row.shape for row in drawn]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> list[list[float]]:
-    """The centres of the cheapest of `RESTARTS` k-means++ runs on the summary."""
-    if len(points) <= n_clusters:
-        return points.tolist()
-    random = np.random.default_rng(0)
-    runs = (_weighted_k_means(points, weights, n_clusters, random) for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: weights @ _to_centres(points, centres).min(axis=1)).tolist()
-
-
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """One run's centres. Each is the nearest for at least one point."""
-    chosen, chances = [], weights
-    while len(chosen) < k:
-        chosen.append(random.choice(len(points), p=chances / chances.sum()))
-        chances = weights * _to_centres(points, points[chosen]).min(axis=1)
-    centres = points[chosen]
-    labels = _to_centres(points, centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        membership = np.eye(k)[labels].T * weights
-        means = membership @ points / membership.sum(axis=1, keepdims=True)
-        previous_labels, labels = labels, _to_centres(points, means).argmin(axis=1)
-        if len(np.unique(labels)) < k:
-            break
-        centres = means
-        if (labels == previous_labels).all():
-            break
-    return centres
-
-
-def _to_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _lloyd_pass(
-    shapes: DataFrame, centres: list[list[float]], previous: list[list[float]]
-) -> tuple[list[list[float]], float]:
-    """The means of the clusters around `centres`, and the share of series that `previous` places otherwise."""
-    clusters = sorted(
-        shapes.withColumn("cluster_id", _nearest(centres))
-        .groupBy("cluster_id")
-        .agg(
-            _mean_shape().alias("mean"),
-            F.count("*").alias("n_series"),
-            F.count_if(F.col("cluster_id") != _nearest(previous)).alias("n_moved"),
-        )
-        .collect()
-    )
-    n_series = sum(cluster.n_series for cluster in clusters)
-    return [cluster.mean for cluster in clusters], sum(cluster.n_moved for cluster in clusters) / max(n_series, 1)
+def _best_centres(shapes: DataFrame, n_rows: int, k: int) -> list[list[float]]:
+    """The sorted centres of the cheapest run. One that leaves a cluster empty doesn't count, and more follow."""
+    dealt = shapes.repartition(1 + n_rows // _ROWS_PER_TASK, *shapes.columns).sortWithinPartitions("shape")
+    with cached(dealt.select(array_to_vector(F.col("shape")).alias("features"))) as points:
+
+        def run(seed: int) -> tuple[float, list[list[float]]] | None:
+            model = KMeans(k=k, seed=seed, initSteps=k, maxIter=_NO_LIMIT, tol=_TOLERANCE).fit(points)
+            centres = sorted(centre.round(_DECIMALS).tolist() for centre in model.clusterCenters())
+            return (float(f"{model.summary.trainingCost:.9e}"), centres) if all(model.summary.clusterSizes) else None
+
+        for first_seed in count(0, RESTARTS):
+            runs = [partial(run, first_seed + restart) for restart in range(RESTARTS)]
+            if complete := list(filter(None, run_together(shapes.sparkSession, *runs))):
+                return min(complete)[1]
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -143,9 +85,5 @@ def _squared_distance(centre: Column) -> Column:
     return array_sum(F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b)))
 
 
-def _mean_shape() -> Column:
-    return F.array(*[F.round(F.avg(F.col("shape")[slot]), _DECIMALS) for slot in range(DAYS_PER_WEEK)])
-
-
 def _literal(centres: list[list[float]]) -> Column:
     return F.lit(centres).cast("array<array<double>>")
