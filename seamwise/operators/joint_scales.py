@@ -6,13 +6,15 @@ least-squares problem in the logarithms.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamwise.functions.batched import batched
 from seamwise.keys import CHUNK, DATASET, SERIES
 from seamwise.operators.readings import chunk_cells
 from seamwise.operators.stitching import merge_mean
+from seamwise.scratch import materialize
+from seamwise.tasks import travels
 
 _RELATIVE_RESIDUAL = 1e-14
 _STEPS_PER_CHUNK = 50
@@ -22,7 +24,6 @@ def chunk_links(chunks: DataFrame) -> DataFrame:
     """For chunks that overlap, neighbours or not: their valid pairs and the median of earlier / later.
 
     Readings meet only others of the same series and date, so chunks that don't overlap are never compared.
-    Windows are shorter than 90 days and start on different days, so fewer than 90 can meet on one date.
     """
     earlier = Window.partitionBy(*SERIES, "obs_date").orderBy("chunk_idx").rowsBetween(Window.unboundedPreceding, -1)
     reading = F.struct(F.col("chunk_idx").alias("earlier_idx"), F.col("index_value").alias("earlier_value"))
@@ -39,22 +40,28 @@ def chunk_links(chunks: DataFrame) -> DataFrame:
 def joint_chunk_scales(chunks: DataFrame) -> DataFrame:
     """Each chunk's fitted `scale` in the units of `base_chunk_idx`, the lowest chunk it is linked with.
 
-    Spark reduces the readings to one row per link. Only those rows, one dataset at a time, reach the solver:
-    usually about one per chunk, and never more than 88.
+    Most datasets link only neighbours, and their best scales are a running product. For the others, the links,
+    and never the readings, stream to a solver.
     """
-    link = F.struct("earlier_idx", "chunk_idx", "n_pairs", "ratio")
-    graphs = (
-        chunk_links(chunks)
-        .unionByName(chunks.select(*CHUNK), allowMissingColumns=True)
-        .groupBy(*DATASET)
-        .agg(
-            F.sort_array(F.collect_set("chunk_idx")).alias("chunk_ids"),
-            F.sort_array(F.collect_list(F.when(F.col("n_pairs") > 0, link))).alias("links"),
-        )
+    each_chunk = chunks.select(*CHUNK).distinct()
+    links = materialize(chunk_links(chunks).unionByName(each_chunk, allowMissingColumns=True))
+    in_order = Window.partitionBy(*DATASET).orderBy("chunk_idx")
+    earliest = F.col("earliest_idx")
+    per_chunk = (
+        links.groupBy(*CHUNK)
+        .agg(F.min("earlier_idx").alias("earliest_idx"), F.coalesce(F.min("ratio"), F.lit(1.0)).alias("ratio"))
+        .withColumn("skips", F.coalesce(earliest < F.lag("chunk_idx").over(in_order), F.lit(False)))
+        .withColumn("needs_solver", F.bool_or("skips").over(Window.partitionBy(*DATASET)))
     )
-    fit = batched(fit_scales, "array<struct<chunk_idx: int, base_chunk_idx: int, scale: double>>")
-    fitted = fit("chunk_ids", "links.earlier_idx", "links.chunk_idx", "links.n_pairs", "links.ratio")
-    return graphs.select(*DATASET, F.inline(fitted))
+    in_chain = Window.partitionBy(*DATASET, "base_chunk_idx").orderBy("chunk_idx")
+    chained = (
+        per_chunk.where("NOT needs_solver")
+        .withColumn("base_chunk_idx", F.max(F.when(earliest.isNull(), F.col("chunk_idx"))).over(in_order))
+        .select(*CHUNK, "base_chunk_idx", F.product("ratio").over(in_chain).alias("scale"))
+    )
+    tangled = links.join(per_chunk.where("needs_solver").select(*DATASET).distinct(), DATASET, "left_semi")
+    schema = "dataset_id BIGINT, chunk_idx INT, base_chunk_idx INT, scale DOUBLE"
+    return chained.unionByName(tangled.groupBy(*DATASET).applyInArrow(_fit_dataset, schema))
 
 
 def stitch_jointly(chunks: DataFrame) -> DataFrame:
@@ -63,12 +70,14 @@ def stitch_jointly(chunks: DataFrame) -> DataFrame:
     return merge_mean(scaled.repartition(*SERIES))
 
 
+@travels
 def fit_scales(
     chunk_ids: np.ndarray, earlier_ids: np.ndarray, later_ids: np.ndarray, weights: np.ndarray, ratios: np.ndarray
-) -> list[dict]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimise sum(weight * (ln(scale[later] / scale[earlier]) - ln(ratio))^2) with every base at scale 1.
 
-    Conjugate gradients work on the link list itself, so memory stays linear in the number of links.
+    Returns each chunk's base and scale. Conjugate gradients work on the link list itself, so memory stays linear
+    in the number of links. They need a step per chunk in exact arithmetic; far more than that is an error.
     """
     n_chunks = len(chunk_ids)
     earlier, later = np.searchsorted(chunk_ids, earlier_ids), np.searchsorted(chunk_ids, later_ids)
@@ -85,17 +94,24 @@ def fit_scales(
     tolerance = error * _RELATIVE_RESIDUAL**2
     for _ in range(_STEPS_PER_CHUNK * n_chunks):
         if error <= tolerance:
-            break
+            return chunk_ids[bases], np.exp(log_scales)
         response = pull(direction[later] - direction[earlier])
         step = error / (direction @ response)
         log_scales = log_scales + step * direction
         residual = residual - step * response
         previous_error, error = error, residual @ residual
         direction = residual + error / previous_error * direction
-    return [
-        {"chunk_idx": chunk_idx, "base_chunk_idx": base_idx, "scale": scale}
-        for chunk_idx, base_idx, scale in zip(chunk_ids, chunk_ids[bases], np.exp(log_scales))
-    ]
+    raise ArithmeticError(f"the scales of {n_chunks} chunks did not converge; the squared residual is {error}")
+
+
+def _fit_dataset(rows: pa.Table) -> pa.Table:
+    """The scales of one dataset, from a row for each link and one without a link for each chunk."""
+    chunk_ids = np.unique(rows["chunk_idx"])
+    links = rows.drop_null().sort_by([("chunk_idx", "ascending"), ("earlier_idx", "ascending")])
+    columns = (links[name].to_numpy() for name in ("earlier_idx", "chunk_idx", "n_pairs", "ratio"))
+    bases, scales = fit_scales(chunk_ids, *columns)
+    dataset_ids = pa.repeat(rows["dataset_id"][0], len(chunk_ids))
+    return pa.table({"dataset_id": dataset_ids, "chunk_idx": chunk_ids, "base_chunk_idx": bases, "scale": scales})
 
 
 def _lowest_linked(n_chunks: int, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:

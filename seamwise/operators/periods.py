@@ -4,12 +4,9 @@ A ratio measured during a sales week or a holiday rests on a few extreme days, s
 places to join two chunks.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.functions.batched import batched
 from seamwise.functions.dates import days_in_range
 from seamwise.functions.urls import DEFAULT_BASE_URL
 from seamwise.operators.requests import accepted, with_chunk_addresses
@@ -90,7 +87,6 @@ def replan_windows(
         .groupBy("request_id")
         .agg(F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1]))).alias("blocked"))
     )
-    choose_starts = batched(window_starts, "array<int>")
     next_start = F.get("starts", F.col("chunk_idx") + 1)
     new_start = F.date_add(start, "offset")
     new_end = F.coalesce(F.date_add(start, next_start + F.col("overlap_days") - 1), end)
@@ -98,7 +94,7 @@ def replan_windows(
     windows = (
         ranges.join(blocked, "request_id", "left")
         .withColumn("blocked", F.coalesce("blocked", F.array()))
-        .withColumn("starts", choose_starts("n_days", "chunk_days", "overlap_days", "blocked"))
+        .withColumn("starts", window_starts())
         .select("*", F.posexplode_outer("starts").alias("chunk_idx", "offset"))
         .withColumns(
             {
@@ -114,24 +110,30 @@ def replan_windows(
     )
 
 
-def window_starts(n_days: int, chunk_days: int, overlap_days: int, blocked: Sequence[int]) -> list[int]:
-    """The offsets at which the windows of one range start.
+def window_starts() -> Column:
+    """The offsets at which a range's windows start, from `n_days`, `chunk_days`, `overlap_days` and `blocked`.
 
     Each start is the free day nearest to a regular step after the last. If no day in reach is free, the
     longest step is taken, which lands on as few blocked days as possible.
     """
-    avoided = set(blocked)
-    starts = [0]
-    while n_days - starts[-1] > chunk_days:
-        chosen = regular = starts[-1] + chunk_days - overlap_days
-        if regular in avoided:
-            if n_days - starts[-1] <= MAX_DAILY_DAYS:
-                break
-            farthest = starts[-1] + MAX_DAILY_DAYS - overlap_days
-            free = (day for day in range(farthest, starts[-1], -1) if day not in avoided)
-            chosen = min(free, key=lambda day: abs(day - regular), default=farthest)
-        starts.append(chosen)
-    return starts
+    step = F.col("chunk_days") - F.col("overlap_days")
+
+    def add_start(starts: Column, _: Column) -> Column:
+        last = F.element_at(starts, -1)
+        days_left, regular = F.col("n_days") - last, last + step
+        farthest = last + MAX_DAILY_DAYS - F.col("overlap_days")
+        free = F.array_except(F.sequence(last + 1, farthest), "blocked")
+        nearest = F.array_max(F.transform(free, lambda day: F.struct(-F.abs(day - regular), day.alias("day"))))["day"]
+        return (
+            F.when(days_left <= F.col("chunk_days"), starts)
+            .when(~F.array_contains("blocked", regular), F.array_append(starts, regular))
+            .when(days_left <= MAX_DAILY_DAYS, starts)
+            .otherwise(F.array_append(starts, F.coalesce(nearest, farthest)))
+        )
+
+    # A short step stops before blocked days that the next one must clear, so any two cover a regular step.
+    most_steps = 2 * F.ceil(F.col("n_days") / step).cast("int")
+    return F.aggregate(F.array_repeat(F.lit(0), most_steps), F.array(F.lit(0)).cast("array<int>"), add_start)
 
 
 def _block(day: Column) -> Column:

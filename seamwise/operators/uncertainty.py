@@ -1,26 +1,31 @@
 """How far a series' final scale could be off, given the short and noisy overlaps it was chained from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.functions.batched import batched
 from seamwise.keys import SERIES
+from seamwise.tasks import travels
 
 BAND = (0.05, 0.95)
 
 # With this many replicates, the standard error of each band edge is 0.7 percentage points.
 REPLICATES = 1000
 
+_POOL_SIZE = 2**15
+_SERIES_AT_ONCE = 64
+
 
 def scale_confidence_bands(scaled: DataFrame) -> DataFrame:
     """Each chained series' `final_scale` with a bootstrap band from `scale_low` to `scale_high`.
 
-    A series' key seeds its draws, so the result depends neither on partitioning nor on task retries.
+    A seam's key seeds its draws, so the result depends neither on partitioning nor on task retries.
     """
-    seam = F.struct("chunk_idx", F.sort_array("pair_ratios").alias("pair_ratios"))
+    seed = F.xxhash64(*SERIES, "chunk_idx")
+    seam = F.struct(seed.alias("seed"), F.sort_array("pair_ratios").alias("ratios"))
     per_series = (
         scaled.where("in_first_chunk")
         .groupBy(*SERIES)
@@ -31,29 +36,48 @@ def scale_confidence_bands(scaled: DataFrame) -> DataFrame:
         )
         .where("n_chunks > 1")
     )
-    factors = batched(band_factors, "array<double>")(F.col("seams.pair_ratios"), F.xxhash64(*SERIES))
-    return per_series.withColumn("factors", factors).select(
+    return per_series.withColumn("factors", F.arrow_udf(band_factors, "low DOUBLE, high DOUBLE")("seams")).select(
         *SERIES,
         "final_scale",
-        (F.col("final_scale") * F.col("factors")[0]).alias("scale_low"),
-        (F.col("final_scale") * F.col("factors")[1]).alias("scale_high"),
+        (F.col("final_scale") * F.col("factors.low")).alias("scale_low"),
+        (F.col("final_scale") * F.col("factors.high")).alias("scale_high"),
     )
 
 
-def band_factors(seams: Sequence[np.ndarray], seed: int) -> np.ndarray:
-    """The band's edges as multiples of the measured scale, from each seam's sorted pair ratios.
+@travels
+def band_factors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The band's edges as multiples of the measured scale, for series given as lists of (seed, sorted ratios).
+
+    All seams of many series are resampled together. Each walks through the pool of resamples for its number of
+    pairs, from a start and with a stride that its seed sets.
+    """
+    pools = {}
+    slices = (batch.slice(at, _SERIES_AT_ONCE) for batch in batches for at in range(0, len(batch), _SERIES_AT_ONCE))
+    for series in slices:
+        seeds, ratio_lists = series.flatten().flatten()
+        seeds, sizes = seeds.to_numpy()[:, None], ratio_lists.value_lengths().to_numpy()
+        walks = (seeds + ((seeds >> 32) | 1) * np.arange(REPLICATES)) % _POOL_SIZE
+        drawn = np.empty(walks.shape)
+        for n in np.unique(sizes).tolist():
+            seams = np.flatnonzero(sizes == n)
+            ratios = ratio_lists.take(seams).flatten().to_numpy().reshape(-1, n)
+            if n not in pools:
+                pools[n] = _middle_ranks(n)
+            middles = sum(np.take_along_axis(ratios, ranks[walks[seams]], axis=1) for ranks in pools[n])
+            drawn[seams] = middles / (ratios[:, [(n - 1) // 2]] + ratios[:, [n // 2]])
+        n_seams = series.value_lengths().to_numpy()
+        factors = np.ones((len(series), REPLICATES))
+        factors[n_seams > 0] = np.multiply.reduceat(drawn, (np.cumsum(n_seams) - n_seams)[n_seams > 0])
+        yield pa.StructArray.from_arrays(list(np.quantile(factors, BAND, axis=1, method="nearest")), ["low", "high"])
+
+
+def _middle_ranks(n: int) -> np.ndarray:
+    """Which of `n` sorted values are the lower and the upper middle one, in each of a pool of resamples.
 
-    A resample's median depends only on its middle ranks. Those follow beta distributions, as order
-    statistics of uniform draws do, so they are drawn directly and no resample is built or sorted.
+    They follow beta distributions, as order statistics of uniform draws do, so no resample is built or sorted.
     """
-    random = np.random.default_rng(seed % 2**64)
-    factors = np.ones(REPLICATES)
-    for ratios in seams:
-        n = len(ratios)
-        rank = (n + 1) // 2
-        upper = lower = random.beta(rank, n - rank + 1, REPLICATES)
-        if n % 2 == 0:
-            upper = 1 - (1 - lower) * random.random(REPLICATES) ** (1 / (n - rank))
-        drawn = sum(ratios.take((position * n).astype(int), mode="clip") for position in (lower, upper))
-        factors *= drawn / (ratios[(n - 1) // 2] + ratios[n // 2])
-    return np.sort(factors)[[round(edge * (REPLICATES - 1)) for edge in BAND]]
+    random, rank = np.random.default_rng(n), (n + 1) // 2
+    upper = lower = random.beta(rank, n - rank + 1, _POOL_SIZE)
+    if n % 2 == 0:
+        upper = 1 - (1 - lower) * random.random(_POOL_SIZE) ** (1 / (n - rank))
+    return np.minimum(np.stack([lower, upper]) * n, n - 1).astype(np.int32)

@@ -6,11 +6,12 @@ from collections import defaultdict
 from itertools import combinations, permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from seamwise.jobs.modelling import cluster_weekday_shapes, score_new_seams, train_seam_model
-from seamwise.operators import shape_clusters
+from seamwise.operators import joint_scales, shape_clusters
 from seamwise.operators.joint_scales import fit_scales, stitch_jointly
 from seamwise.operators.readings import current_chunks
 from seamwise.operators.uncertainty import band_factors
@@ -23,6 +24,8 @@ from tests import builders
 from tests.builders import table
 from tests.comparing import assert_same_rows, rows, sql_result, stored
 
+SEAMS_TYPE = pa.list_(pa.struct({"seed": pa.int64(), "ratios": pa.list_(pa.float64())}))
+
 
 def grouped(records, *key):
     groups = defaultdict(list)
@@ -74,8 +77,15 @@ def test_joint_scales_solve_the_weighted_least_squares(spark, messy_dir, reading
 def test_joint_scales_of_a_long_chain_are_its_running_product():
     random, chunk_ids = np.random.default_rng(0), np.arange(1000)
     ratios, weights = random.lognormal(0, 0.2, 999), random.integers(1, 400, 999)
-    fitted = fit_scales(chunk_ids, chunk_ids[:-1], chunk_ids[1:], weights, ratios)
-    assert [chunk["scale"] for chunk in fitted] == pytest.approx([1, *np.cumprod(ratios)], rel=1e-10)
+    _, scales = fit_scales(chunk_ids, chunk_ids[:-1], chunk_ids[1:], weights, ratios)
+    assert scales == pytest.approx([1, *np.cumprod(ratios)], rel=1e-10)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(joint_scales, "_STEPS_PER_CHUNK", 1)
+    random, chunk_ids = np.random.default_rng(0), np.arange(100)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_scales(chunk_ids, chunk_ids[:-1], chunk_ids[1:], random.lognormal(0, 4, 99), random.lognormal(0, 1, 99))
 
 
 def test_joint_stitching_averages_the_scaled_readings(spark, messy_dir, readings):
@@ -119,6 +129,14 @@ def test_anchor_levels_match_a_search_over_all_term_pairs(spark, messy_dir, posi
     assert_same_rows(levels, table(spark, levels.schema.toDDL(), expected))
 
 
+def test_anchor_levels_follow_a_chain_of_a_hundred_hops(spark, tmp_path):
+    columns = [builders.chunk(0, 0, [1 + step], f"t{at + step:03d}", at) for at in range(101) for step in (0, 1)]
+    builders.deliver(tmp_path, "chunk_readings", [row for column in columns for row in column])
+    builders.deliver(tmp_path, "datasets", map(builders.dataset, range(101)))
+    levels = rows(anchor_chain_levels(spark, str(tmp_path)), "term", "hops", "relative_level")
+    assert levels == [(f"t{at:03d}", abs(at - 1), 2.0 ** (at - 1)) for at in range(102)]
+
+
 def test_confidence_bands_match_a_plain_bootstrap(spark, messy_dir):
     random = np.random.default_rng(1)
     valid = [pair for pair in sql_result("overlap_pairs", messy_dir).to_pylist() if pair["pair_ratio"]]
@@ -141,7 +159,9 @@ def test_confidence_bands_match_a_plain_bootstrap(spark, messy_dir):
 
 
 def test_a_band_closes_where_every_seam_has_one_ratio():
-    assert band_factors([np.array([0.3] * 4), np.array([7.0] * 5)], seed=-1).tolist() == [1, 1]
+    series = pa.array([[], [{"seed": -1, "ratios": [0.3] * 4}, {"seed": 2, "ratios": [7.0] * 5}], []], SEAMS_TYPE)
+    for batch in (series, series[:1]):
+        assert next(band_factors([batch])).to_pylist() == [{"low": 1, "high": 1}] * len(batch)
 
 
 def test_ratio_quantiles_lie_within_one_percent_of_their_rank(spark, messy_dir, planned):
@@ -166,9 +186,9 @@ def test_sketched_coverage_is_close_to_the_exact_counts(spark, messy, messy_dir,
         assert estimates == pytest.approx(exact, rel=0.05)
 
 
-def cluster(spark, shapes):
+def cluster(spark, shapes, n_partitions=2):
     frame = table(spark, "id INT, shape ARRAY<DOUBLE>", enumerate(np.asarray(shapes).tolist()))
-    clustered = rows(shape_clusters.cluster_shapes(frame), "id", "cluster_id", "centre_distance")
+    clustered = rows(shape_clusters.cluster_shapes(frame.repartition(n_partitions)).drop("shape", "centre"))
     return np.array([row[1] for row in clustered]), np.array([row[2] for row in clustered])
 
 
@@ -183,8 +203,7 @@ def test_clusters_cost_as_little_as_the_best_of_all_divisions(spark):
     assert (distances**2).sum() == pytest.approx(least)
 
 
-def test_a_small_summary_still_finds_a_tiny_remote_group(spark, monkeypatch):
-    monkeypatch.setattr(shape_clusters, "SUMMARY_SIZE", 100)
+def test_a_tiny_remote_group_is_found_among_many_shapes_under_any_partitioning(spark):
     truth = np.repeat([0, 1, 2, 3], [2000, 1000, 500, 3])
     shapes = np.diag([1, 1, 1, 30, 0, 0, 0])[truth] + np.random.default_rng(5).normal(0, 0.2, (len(truth), 7))
     labels, distances = cluster(spark, shapes)
@@ -193,7 +212,7 @@ def test_a_small_summary_still_finds_a_tiny_remote_group(spark, monkeypatch):
     assert distances == pytest.approx(to_centres[np.arange(len(shapes)), labels])
     assert (to_centres.argmin(axis=1) == labels).mean() >= 0.99
     assert cost_of(shapes, labels) <= cost_of(shapes, truth)
-    assert cluster(spark, shapes[::-1])[0].tolist() == labels[::-1].tolist()
+    assert cluster(spark, shapes[::-1], 5)[0].tolist() == labels[::-1].tolist()
 
 
 @pytest.mark.parametrize("n_distinct", [0, 1, 3])
@@ -242,3 +261,4 @@ def test_all_seams_score_alike_if_training_lacks_a_verdict(spark, messy_dir, tmp
     chunk_rows, reviews = read_tables(spark, str(messy_dir), "chunk_readings", "seam_reviews")
     scored = train_seam_model(chunk_rows, reviews.where("verdict != 'stepped'"), str(tmp_path), HELD_OUT_FROM)
     assert set(rows(scored, "fault_score")) == {(0.5,)}
+    assert set(rows(score_new_seams(chunk_rows, str(tmp_path), str(tmp_path / "later")), "fault_score")) == {(0.5,)}
