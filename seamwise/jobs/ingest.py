@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.keys import SAVED_PATH
+from seamwise.operators.bundle_checks import resolve_paths
 from seamwise.scratch import cached
-from seamwise.sinks.tables import append_new, not_yet_stored, run_together, write_tables
+from seamwise.sinks.tables import append_new, not_yet_stored, run_together, write_table, write_tables
 from seamwise.sources.exports import distinct_files, export_values, parse_exports, unreadable_files
 from seamwise.sources.manifests import invalid_manifests, manifest_entries
 
@@ -53,3 +54,8 @@ def ingest_manifests(bundles: DataFrame, folder: str) -> DataFrame:
     """
     written = write_tables(folder, entries=manifest_entries(bundles), invalid_manifests=invalid_manifests(bundles))
     return written["entries"]
+
+
+def record_resolved_paths(bundles: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Write and return table `resolved_paths`: the file behind every entry and reference."""
+    return write_table(resolve_paths(bundles, files), folder, "resolved_paths")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seamwise.functions.paths import resolve_path
 from seamwise.functions.text import first_label
 from seamwise.keys import SAVED_PATH
 from seamwise.operators.file_checks import current_exports
 from seamwise.sources.exports import download_order
-from seamwise.sources.manifests import manifest_entries, needed_files
+from seamwise.sources.manifests import listed_files, manifest_entries, needed_files
 
 
 def missing_files(bundles: DataFrame, files: DataFrame) -> DataFrame:
@@ -27,6 +28,23 @@ def missing_files(bundles: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def resolve_paths(bundles: DataFrame, files: DataFrame) -> DataFrame:
+    """Each entry and reference with its absolute path, and the newest download that any spelling of it reaches.
+
+    Rows from the tables have no `working_folder`, and are taken to lie in `/bundles/ID`.
+    """
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        by_id = F.concat_ws("/", F.lit("/bundles"), "bundle_id")
+        folder = F.col("working_folder") if "working_folder" in rows.columns else by_id
+        return rows.withColumn("resolved_path", resolve_path(F.col("file_path"), folder))
+
+    place = ["bundle_id", "resolved_path"]
+    newest = resolved(files).groupBy(*place).agg(F.max(download_order())["file_id"].alias("file_id"))
+    found = resolved(listed_files(bundles)).join(newest, place, "left")
+    return found.select("bundle_id", "chunk_idx", "file_path", "resolved_path", "file_id")
+
+
 def verify_chunk_windows(bundles: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each entry's file holds daily data for exactly the entry's window."""
     first, last, start, end = (F.col(name) for name in ("first_date", "last_date", "start_date", "end_date"))

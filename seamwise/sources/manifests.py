@@ -1,25 +1,40 @@
 """Parsing of JSON manifests, which list a bundle's chunk files in chain order.
 
 A manifest is valid if it is a JSON array of objects that each name a file, by `filename` or else by
-`path`. An entry's place in the array is its chunk number; its `index` key is not trusted.
+`path`. An entry's place in the array is its chunk number; its `index` key is not trusted. Of a repeated
+key, the last counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.functions.arrays import let, struct_fields
 from seamwise.functions.dates import parse_iso
+from seamwise.functions.paths import path_within
 
 # The chunk number under which a bundle's full-range export is listed among its files.
 REFERENCE_IDX = -1
 
-_END_MARK = "end of manifest"
+# Put at the start of every JSON string before parsing. It tells a string from a number that is read as text,
+# and keeps the manifest from spelling any key of ours.
+_STRING_MARK = "s"
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_END_MARK = '{"is_end":true}'
+_ENTRY_KEYS = ("filename", "path", "start", "end", "url")
+_ENTRY_TYPE = f"STRUCT<{', '.join(f'{_STRING_MARK}{key}: STRING' for key in _ENTRY_KEYS)}, is_end: BOOLEAN>"
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
 
 def parse_manifests(bundles: DataFrame) -> DataFrame:
     """Add `entries`, an array of (file_path, start_date, end_date, url); null without a valid manifest."""
     entries = let(
-        F.transform(_json_array(F.col("manifest_json")), _entry),
+        F.transform(_json_array(F.col("manifest_json"), _ENTRY_TYPE, lambda last: last["is_end"]), _entry),
         lambda parsed: F.when(F.forall(parsed, lambda entry: entry["file_path"].isNotNull()), parsed),
     )
     return bundles.select("*", struct_fields(F.struct(entries.alias("entries"))))
@@ -33,46 +48,57 @@ def manifest_entries(bundles: DataFrame) -> DataFrame:
 
 def invalid_manifests(bundles: DataFrame) -> DataFrame:
     """The bundles whose manifest can't be used, each with its reason and its text."""
-    is_array = _json_array(F.col("manifest_json")).isNotNull()
+    is_array = _json_array(F.col("manifest_json"), "STRING", lambda last: last == _END_MARK).isNotNull()
     reason = F.when(is_array, "entry_without_file").otherwise("not_a_json_array")
     invalid = parse_manifests(bundles).where("manifest_json IS NOT NULL AND entries IS NULL")
     return invalid.select("bundle_id", reason.alias("reason"), "manifest_json")
 
 
 def needed_files(bundles: DataFrame) -> DataFrame:
-    """Each bundle's entries and, as chunk `REFERENCE_IDX`, its reference.
+    """The `listed_files` under the paths by which to look them up.
+
+    Bundles from a table name their files exactly. Those with a `working_folder` may spell a path in any way.
+    """
+    listed = listed_files(bundles)
+    if "working_folder" not in bundles.columns:
+        return listed
+    path = path_within(F.col("file_path"), F.col("working_folder"))
+    return listed.withColumn("file_path", path).drop("working_folder")
+
+
+def listed_files(bundles: DataFrame) -> DataFrame:
+    """Each bundle's entries and, as chunk `REFERENCE_IDX`, its reference, with its `working_folder` if it has one.
 
     `n_entries` is the length of the bundle's manifest, null without a valid one.
     """
     no_date = F.lit(None).cast("date")
     reference = _entry_struct(F.col("reference_path"), no_date, no_date, F.lit(None).cast("string"))
     listed = F.coalesce(F.array_prepend("entries", reference), F.array(reference))
+    owner = [name for name in ("bundle_id", "working_folder") if name in bundles.columns]
     return (
         parse_manifests(bundles)
-        .select("bundle_id", F.array_size("entries").alias("n_entries"), F.posexplode(listed).alias("pos", "entry"))
-        .select("bundle_id", "n_entries", (F.col("pos") + REFERENCE_IDX).alias("chunk_idx"), "entry.*")
+        .select(*owner, F.array_size("entries").alias("n_entries"), F.posexplode(listed).alias("pos", "entry"))
+        .select(*owner, "n_entries", (F.col("pos") + REFERENCE_IDX).alias("chunk_idx"), "entry.*")
     )
 
 
-def _json_array(text: Column) -> Column:
-    """The elements of `text` as variants, or null unless all of it is one JSON array.
+def _json_array(text: Column, element_type: str, is_end_mark: Callable[[Column], Column]) -> Column:
+    """The elements of `text`, with their strings marked, or null unless all of it is one JSON array of that type.
 
-    The JSON parser stops after the first value. A mark appended to the text proves that it read to the end.
+    The JSON parser stops after the first value. An end mark as the only thing after it proves that it read it all.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+    wrapped = F.concat(F.lit("["), marked, F.lit(f",[{_END_MARK}]]"))
     return let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "array<variant>"),
-        ),
+        F.from_json(wrapped, f"ARRAY<ARRAY<{element_type}>>", _STRICT_AND_UNLIMITED),
+        lambda pair: F.when((F.size(pair) == 2) & is_end_mark(F.get(F.get(pair, 1), 0)), pair[0]),
     )
 
 
 def _entry(element: Column) -> Column:
     def text(key: str) -> Column:
-        value = F.try_variant_get(element, f"$.{key}", "variant")
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        value = element[_STRING_MARK + key]
+        return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
     file_path = F.coalesce(text("filename"), text("path"))
     return _entry_struct(file_path, parse_iso(text("start")), parse_iso(text("end")), text("url"))

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from seamwise.jobs import ingest
+from seamwise.jobs.bundles import validate_bundles
 from seamwise.sources.exports import export_values, parse_exports
 from seamwise.sources.folders import read_bundle_folder, read_export_folder
 from tests.builders import bundle, day, export_file, export_text, table
@@ -84,6 +85,24 @@ def test_manifests_are_read_in_array_order_or_quarantined(spark, tmp_path):
     ]
 
 
+def test_any_well_formed_manifest_is_valid_and_no_other(spark, tmp_path):
+    notes = ['1, "note": 2', '"' + "x" * 21_000_000 + '"', '"' + '\\"' * 200_000 + '"']
+    notes += ["1" * 1200, "[" * 1500 + "]" * 1500]
+    valid = [f'[{{"filename": "a", "note": {note}}}]' for note in notes]
+    valid += ['[{"filename": "b", "filename": "a"}]', '[{"filename": {"s": 1}, "path": "a", "url": 1}]']
+    sound = '[{"filename": "a"}]'
+    invalid = [f'{sound},"end of manifest"', f'{sound},[{{"is_end":true}}]]', f"{sound},{sound}", f"{sound}]"]
+    invalid += ["", "null", "[{'filename': 'a'}]", '[{"filename": "a", "n": NaN}]']
+    invalid += ['[{"filename": "a"}, 1]', "[null]", '["a"]']
+    bundles = table(spark, "bundles", map(bundle, range(99), valid + invalid))
+    entries = ingest.ingest_manifests(bundles, str(tmp_path))
+    assert rows(entries) == [(at, 0, "a", None, None, None) for at in range(len(valid))]
+    reasons = [reason for _, reason in stored(tmp_path / "invalid_manifests", "bundle_id", "reason")]
+    assert reasons == ["not_a_json_array"] * 8 + ["entry_without_file"] * 3
+    outcomes = rows(validate_bundles(bundles, table(spark, "export_files"), str(tmp_path)), "bundle_id", "outcome")
+    assert [outcome for _, outcome in outcomes] == ["missing_chunk"] * len(valid) + ["bad_manifest"] * len(invalid)
+
+
 def test_folders_are_read_as_bundles_and_files(spark, tmp_path):
     root = tmp_path / "my downloads"
     manifest = json.dumps([{"filename": "data/time line (1) 50%.csv"}])
