@@ -141,6 +141,18 @@ def worklist(call: Call) -> None:
     planning.write_worklist(*call.tables("plan_requests"), call.args.out, call.args.base_url)
 
 
+@command(*TABLE_JOB)
+def batch_terms(call: Call) -> None:
+    """Split requests with any number of terms into requests of at most five that share an anchor."""
+    planning.write_term_batches(*call.tables("plan_requests"), call.args.out)
+
+
+@command(*FOLDER_JOB)
+def resolve_paths(call: Call) -> None:
+    """Find the file behind every manifest entry and reference, however its path is spelled."""
+    ingest.record_resolved_paths(*call.tables("bundles", "export_files"), call.args.out)
+
+
 @command(*FOLDER_JOB)
 def ingest_exports(call: Call) -> None:
     """Load new CSV exports into one long table."""
@@ -159,11 +171,17 @@ def validate(call: Call) -> None:
     bundles.validate_bundles(*call.tables("bundles", "export_files"), call.args.out, call.args.strict)
 
 
-@command(*FOLDER_JOB, "--quality-out", "--strict", *METHOD)
+@command(*FOLDER_JOB, "--quality-out", "--strict", "--packed", *METHOD)
 def stitch_bundles(call: Call) -> None:
     """Turn manifests and exports into calibrated daily CSV files and quality reports."""
-    inputs = call.tables("bundles", "export_files")
-    bundles.stitch_bundles(*inputs, call.args.out, call.args.quality_out, call.options, call.args.strict)
+    args, inputs = call.args, call.tables("bundles", "export_files")
+    bundles.stitch_bundles(*inputs, args.out, args.quality_out, call.options, args.strict, args.packed)
+
+
+@command(*FOLDER_JOB, *METHOD)
+def package(call: Call) -> None:
+    """Hand every stitched bundle over as a self-contained folder."""
+    bundles.package_bundles(*call.tables("bundles", "export_files", "geos"), call.args.out, call.options)
 
 
 @command(*FOLDER_JOB)

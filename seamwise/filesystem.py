@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach, for the few small files that jobs keep themselves."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +26,17 @@ class SharedPath:
         """The absolute form with its scheme, as file scans report it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def absolute(self) -> str:
+        """The absolute form without scheme and host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything matches this path as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def child_names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it doesn't exist."""
         if not self.exists():
@@ -67,7 +77,19 @@ class SharedPath:
 
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
+        self._create_new_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self._create_new_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
+    def _create_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.qualified()} already exists")
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)

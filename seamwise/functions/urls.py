@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seamwise.functions.dates import parse_iso
 from seamwise.functions.text import is_null_or_empty
 
 DEFAULT_BASE_URL = "https://index.example/explore"
@@ -30,6 +31,13 @@ def raw_parameter(url: Column, name: str) -> Column:
     return F.get(F.regexp_extract_all(query, F.lit(rf"(?:\A|&){name}=([^&]*)"), 1), 0)
 
 
+def asked_range(url: Column) -> tuple[Column, Column]:
+    """The first and last day that an address asks for; both null unless it names two real dates."""
+    asked = form_decode(raw_parameter(url, "date"))
+    start, end = (parse_iso(F.regexp_extract(asked, r"\A(\S+) (\S+)\z", group)) for group in (1, 2))
+    return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
+
+
 def comparison_parameters(geo: Column, terms: Column, locale: Column, keep_empty_geo: bool = False) -> Column:
     """The part of an address that all downloads of a request share.
 

@@ -17,24 +17,26 @@ from seamwise.operators.bundles import (
     bundle_exports,
     bundle_outcomes,
     bundle_reference,
+    bundle_terms,
     by_bundle,
     failed_singles,
     quality_reports,
     single_exports,
     single_series,
     sound_exports,
-    term_order,
 )
 from seamwise.operators.diagnostics import WITHHOLDING_CODES, noise_findings
-from seamwise.operators.file_checks import current_exports
-from seamwise.operators.provenance import bundle_provenance, file_provenance
-from seamwise.options import DEFAULT_OPTIONS, StitchOptions
+from seamwise.operators.file_checks import current_exports, with_profile
+from seamwise.operators.provenance import bundle_provenance, export_columns, file_provenance, series_columns
+from seamwise.options import DEFAULT_OPTIONS, PROVENANCE_SUFFIX, SERIES_FILE, StitchOptions
 from seamwise.scratch import cached, materialize
 from seamwise.sinks.documents import write_documents
-from seamwise.sinks.markdown import bundle_documents, file_documents
+from seamwise.sinks.markdown import bundle_markdown, file_markdown
+from seamwise.sinks.packages import read_packages, write_packages
 from seamwise.sinks.quality_json import write_quality_json
 from seamwise.sinks.tables import run_together, write_table, write_tables
-from seamwise.sinks.wide_csv import write_wide_csv
+from seamwise.sinks.wide_csv import csv_documents, write_wide_csv
+from seamwise.sources.exports import distinct_files
 
 
 class FaultyBundlesError(RuntimeError):
@@ -60,6 +62,10 @@ class BundleRun(StitchRun):
     def reports(self) -> DataFrame:
         return quality_reports(self.stitching, self.calibration)
 
+    def provenance(self, bundles: DataFrame, geos: DataFrame, options: StitchOptions) -> DataFrame:
+        columns = series_columns(self.sound, self.calibration)
+        return bundle_provenance(bundles, self.sound, self.reports, columns, geos, options)
+
 
 @contextmanager
 def bundle_run(bundles: DataFrame, files: DataFrame, options: StitchOptions = DEFAULT_OPTIONS) -> Iterator[BundleRun]:
@@ -86,6 +92,7 @@ def stitch_bundles(
     quality_folder: str | None = None,
     options: StitchOptions = DEFAULT_OPTIONS,
     strict: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Make a calibrated daily series of every sound bundle, and return them. Writes, in `series_folder`:
 
@@ -96,13 +103,14 @@ def stitch_bundles(
 
     With a `quality_folder`, its subfolder `quality` gets one JSON report per bundle. If `strict`, a faulty
     bundle, a short overlap or noisy ratios fail the run once they are recorded, before any series is written.
+    If `packed`, the CSV documents and reports go into JSON Lines files instead of a file each.
     """
     with bundle_run(bundles, files, options) as run:
         series = run.bundle_series
         record_faults = partial(write_tables, series_folder, outcomes=run.outcomes, warnings=run.warnings)
         steps = [
             partial(write_table, series, series_folder, "series"),
-            partial(write_wide_csv, series, term_order(run.sound), series_folder),
+            partial(write_wide_csv, series, bundle_terms(run.sound), series_folder, packed),
         ]
         if strict:
             grave = record_faults()["warnings"].where(F.col("code").isin(*WITHHOLDING_CODES))
@@ -110,7 +118,7 @@ def stitch_bundles(
         else:
             steps.append(record_faults)
         if quality_folder:
-            steps.append(partial(write_quality_json, run.reports, quality_folder))
+            steps.append(partial(write_quality_json, run.reports, quality_folder, packed))
         return run_together(bundles.sparkSession, *steps)[0]
 
 
@@ -132,8 +140,10 @@ def publish_single_downloads(bundles: DataFrame, files: DataFrame, geos: DataFra
 
 def record_file_provenance(files: DataFrame, geos: DataFrame, folder: str, packed: bool = False) -> DataFrame:
     """Write and return table `file_provenance`, with a Markdown document per record in `file_documents`."""
-    records = write_table(file_provenance(current_exports(files), geos), folder, "file_provenance")
-    write_documents(file_documents(records), folder, "file_documents", packed)
+    lineage = file_provenance(current_exports(files), geos, "hl", export_columns())
+    records = write_table(lineage, folder, "file_provenance")
+    documents = records.select("file_id", file_markdown())
+    write_documents(documents, folder, "file_documents", f"export{PROVENANCE_SUFFIX}", packed)
     return records
 
 
@@ -147,12 +157,30 @@ def record_bundle_provenance(
 ) -> DataFrame:
     """Write and return table `bundle_provenance`, with a Markdown document per record in `bundle_documents`."""
     with bundle_run(bundles, files, options) as run:
-        lineage = bundle_provenance(bundles, run.sound, run.reports, geos, options)
-        records = write_table(lineage, folder, "bundle_provenance")
-    write_documents(bundle_documents(records), folder, "bundle_documents", packed)
+        records = write_table(run.provenance(bundles, geos, options), folder, "bundle_provenance")
+    documents = records.select("bundle_id", bundle_markdown())
+    write_documents(documents, folder, "bundle_documents", SERIES_FILE.replace(".csv", PROVENANCE_SUFFIX), packed)
     return records
 
 
+def package_bundles(
+    bundles: DataFrame, files: DataFrame, geos: DataFrame, folder: str, options: StitchOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Hand every sound bundle over as a folder of its own, and return a row per written document. In `folder`:
+
+    packages   the folders, with manifest, downloads, series, quality report and provenance documents
+    left_out   the other bundles that have a manifest, with their fault
+    """
+    with bundle_run(bundles, files, options) as run:
+        exports = file_provenance(with_profile(run.sound), geos, "hl", export_columns(), "chunk_idx")
+        texts = distinct_files(files.select("file_id", "csv_text"))
+        records = materialize(run.provenance(bundles, geos, options))
+        series = csv_documents(run.bundle_series, bundle_terms(run.sound))
+        write_packages(exports.join(texts.hint("merge"), "file_id"), records, series, folder)
+        write_table(run.outcomes.where("outcome != 'ok'"), folder, "left_out")
+    return read_packages(bundles.sparkSession, folder)
+
+
 def _failures(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("outcome != 'ok'").select(F.col("outcome").alias("code"))
 

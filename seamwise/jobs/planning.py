@@ -12,6 +12,8 @@ from seamwise.operators.requests import (
     rejected_requests,
     validate_requests,
 )
+from seamwise.operators.term_batches import batch_requests, term_batches
+from seamwise.options import MANIFEST_FILE
 from seamwise.sinks.documents import write_documents
 from seamwise.sinks.tables import run_together, write_table, write_tables
 
@@ -21,7 +23,7 @@ def write_manifests(
 ) -> DataFrame:
     """Plan the windows of every request and return them. A rerun replaces, in `folder`:
 
-    manifests           a JSON array of windows per accepted request; a file each unless `packed`
+    manifests           a JSON array of windows per accepted request, as `request_id=N/chunks.json` unless `packed`
     windows             the same windows as a table
     rejected_requests   the other requests, with their reason
     """
@@ -30,7 +32,7 @@ def write_manifests(
         typed.sparkSession,
         partial(write_table, chunk_manifests(requests, base_url), folder, "windows"),
         partial(write_table, rejected_requests(typed), folder, "rejected_requests"),
-        partial(write_documents, manifest_documents(requests, base_url), folder, "manifests", packed),
+        partial(write_documents, manifest_documents(requests, base_url), folder, "manifests", MANIFEST_FILE, packed),
     )
     return windows
 
@@ -47,6 +49,19 @@ def write_worklist(typed: DataFrame, folder: str, base_url: str = DEFAULT_BASE_U
     return write_tables(folder, worklist=worklist, rejected_requests=rejected_requests(typed))["worklist"]
 
 
+def write_term_batches(typed: DataFrame, folder: str) -> DataFrame:
+    """Split every request into comparisons that one export can hold, and return them. A rerun replaces, in `folder`:
+
+    term_batches            a row per request and batch
+    plan_requests.parquet   the same as an input table, so that `folder` can be planned in turn
+    rejected_requests       the requests with a fault other than too many terms
+    """
+    batches = write_table(term_batches(validate_requests(typed, limit_terms=False)), folder, "term_batches")
+    requests = {"plan_requests.parquet": batch_requests(batches, typed)}
+    write_tables(folder, **requests, rejected_requests=rejected_requests(typed, limit_terms=False))
+    return batches
+
+
 def _spread_requests(typed: DataFrame) -> DataFrame:
     """A short request grows into many long rows, so the size of its file is a poor guide to the tasks needed."""
     return validate_requests(typed).hint("rebalance")

@@ -121,14 +121,10 @@ def bundle_reference(sound: DataFrame) -> DataFrame:
     return columns.select(*SERIES, F.inline(F.arrays_zip("obs_date", "index_value")))
 
 
-def term_order(sound: DataFrame) -> DataFrame:
-    """Each bundle's terms, with `term_order` sorting them by first appearance: by chunk, then by column."""
-    return (
-        chunk_exports(sound)
-        .select("bundle_id", "chunk_idx", F.posexplode("terms").alias("term_pos", "term"))
-        .groupBy("bundle_id", "term")
-        .agg(F.min(F.struct("chunk_idx", "term_pos")).alias("term_order"))
-    )
+def bundle_terms(sound: DataFrame) -> DataFrame:
+    """Each bundle's `terms`, in order of first appearance: by chunk, then by column."""
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_idx", "terms")))
+    return chunk_exports(sound).groupBy("bundle_id").agg(F.array_distinct(F.flatten(in_order["terms"])).alias("terms"))
 
 
 def quality_reports(stitching: DataFrame, calibration: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.functions.arrays import let
-from seamwise.functions.dates import SLASH_DATE, is_month_first, parse_iso, parse_regional
+from seamwise.functions.dates import SLASH_DATE, is_month_first, parse_regional
 from seamwise.functions.text import all_labels, decode_value, first_label, split_terms
-from seamwise.functions.urls import form_decode, raw_parameter
+from seamwise.functions.urls import asked_range, form_decode, raw_parameter
 from seamwise.keys import SAVED_PATH
 from seamwise.operators.hot_groups import with_group_totals
 from seamwise.options import MAX_TERMS
@@ -60,13 +60,12 @@ def audit_files(files: DataFrame) -> DataFrame:
 def audit_source_urls(files: DataFrame) -> DataFrame:
     """What each file's address asked for, and the mistakes in it that silently change the data."""
     url, asked = F.col("source_url"), F.col("asked_range")
-    start, end = (parse_iso(F.regexp_extract(asked, r"\A(\S+) (\S+)\z", group)) for group in (1, 2))
-    has_range = start.isNotNull() & end.isNotNull()
+    start, end = asked_range(url)
     is_preset = F.coalesce((asked == "all") | asked.startswith("today"), F.lit(False))
     findings = all_labels(
         {
             "preset_range": is_preset,
-            "bad_range": ~has_range & ~is_preset,
+            "bad_range": start.isNull() & ~is_preset,
             "plus_for_space": raw_parameter(url, "date").contains("+"),
             "empty_geo": F.col("geo") == "",
             "no_terms": F.col("n_terms") == 0,
@@ -84,8 +83,8 @@ def audit_source_urls(files: DataFrame) -> DataFrame:
         .withColumns(parameters)
         .select(
             "file_id",
-            F.when(has_range, start).alias("start_date"),
-            F.when(has_range, end).alias("end_date"),
+            start.alias("start_date"),
+            end.alias("end_date"),
             "geo",
             "n_terms",
             F.when(url.isNull(), "no_url").otherwise(findings).alias("findings"),

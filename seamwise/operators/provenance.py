@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.functions.text import all_labels, is_null_or_empty
+from seamwise.functions.text import all_labels, first_label, is_null_or_empty
 from seamwise.functions.urls import form_decode, raw_parameter
-from seamwise.operators.bundles import chunk_exports, reference_exports, term_order
+from seamwise.operators.bundles import bundle_terms, by_bundle, chunk_exports, reference_exports
 from seamwise.options import StitchOptions
 
 REQUIRED_FIELDS = ("source_url", "fetch_method", "original_name")
 
 
-def file_provenance(profiled: DataFrame, geos: DataFrame) -> DataFrame:
-    """A record for each profiled export with a dated line, naming the required fields that it lacks."""
+def file_provenance(profiled: DataFrame, geos: DataFrame, *carried: str | Column) -> DataFrame:
+    """A record for each profiled export with a dated line, naming the required fields that it lacks.
+
+    The `carried` columns of the exports follow those of the record.
+    """
     missing_fields = all_labels({name: is_null_or_empty(F.col(name)) for name in REQUIRED_FIELDS})
-    return _with_geography(profiled.where("n_dated > 0"), geos).select(
+    return with_geography(profiled.where("n_dated > 0"), geos).select(
         "file_id",
         "bundle_id",
         "file_path",
@@ -29,18 +32,24 @@ def file_provenance(profiled: DataFrame, geos: DataFrame) -> DataFrame:
         "n_dated",
         "resolution",
         missing_fields.alias("missing_fields"),
+        *carried,
     )
 
 
 def bundle_provenance(
-    bundles: DataFrame, sound: DataFrame, reports: DataFrame, geos: DataFrame, options: StitchOptions
+    bundles: DataFrame,
+    sound: DataFrame,
+    reports: DataFrame,
+    columns: DataFrame,
+    geos: DataFrame,
+    options: StitchOptions,
 ) -> DataFrame:
     """A record for each stitched bundle: its source, range, processing, chunk map, figures and notes.
 
     The address and method are those of the reference, which asked for the whole range. `reports` holds
-    each bundle's `stitching` and `calibration` figures.
+    each bundle's `stitching` and `calibration` figures, and `columns` its `series_columns`.
     """
-    source = _with_geography(reference_exports(sound), geos).select(
+    source = with_geography(reference_exports(sound), geos).select(
         "bundle_id",
         F.col("file_id").alias("reference_file_id"),
         F.col("file_path").alias("reference_path"),
@@ -50,11 +59,10 @@ def bundle_provenance(
         "geography",
         F.lit(processing_steps(options)).alias("processing"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("term_order", "term")))
-    terms = term_order(sound).groupBy("bundle_id").agg(in_order["term"].alias("terms"))
     notes = bundles.select("bundle_id", F.col("notes.exogeneity").alias("exogeneity_note"), "notes.history")
     return (
-        source.join(terms, "bundle_id")
+        source.join(bundle_terms(sound), "bundle_id")
+        .join(columns, "bundle_id")
         .join(_series_range(sound), "bundle_id")
         .join(_chunk_map(sound), "bundle_id")
         .join(reports, "bundle_id", "left")
@@ -76,6 +84,42 @@ def chunk_provenance(records: DataFrame) -> DataFrame:
     )
 
 
+def export_columns() -> Column:
+    """The `columns` of a parsed export: its dates, and then each of its terms on the file's own scale."""
+    terms = F.transform("terms", lambda term: _column(term, "raw_index", F.col("file_id")))
+    return F.array_prepend(terms, _date_column()).alias("columns")
+
+
+def series_columns(sound: DataFrame, calibration: DataFrame) -> DataFrame:
+    """The `columns` of each bundle's stitched series, given its `calibration_quality`."""
+    first_chunks = sound.where("chunk_idx = 0").selectExpr("bundle_id", "file_id AS first_id", "terms AS first_terms")
+    references = reference_exports(sound).selectExpr("bundle_id", "file_id AS reference_id")
+    scalars = (
+        by_bundle(calibration.where("n_weeks > 0"))
+        .groupBy("bundle_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "scalar"))).alias("scalars"))
+    )
+
+    def describe(term: Column) -> Column:
+        scalar, is_stitched = F.col("scalars")[term], F.array_contains("first_terms", term)
+        meaning = first_label({"calibrated_index": scalar.isNotNull(), "stitched_index": is_stitched}, "unscaled_mean")
+        scale_file_id = F.when(scalar.isNotNull(), F.col("reference_id")).when(is_stitched, F.col("first_id"))
+        mean = F.when(is_stitched, "mean over chunks of (value * chunk scale)").otherwise("mean over chunks of value")
+        return _column(term, meaning, scale_file_id, scalar, F.concat_ws(" * ", scalar.cast("string"), mean))
+
+    joined = bundle_terms(sound).join(first_chunks, "bundle_id").join(references, "bundle_id")
+    columns = F.array_prepend(F.transform("terms", describe), _date_column())
+    return joined.join(scalars, "bundle_id", "left").select("bundle_id", columns.alias("columns"))
+
+
+def column_rows(file_records: DataFrame, bundle_records: DataFrame) -> DataFrame:
+    """The `columns` of both kinds of record, as one row per document and column."""
+    exports = file_records.selectExpr("'export' AS document_kind", "file_id AS document_id", "columns")
+    documents = exports.union(bundle_records.selectExpr("'series'", "bundle_id", "columns"))
+    numbered = documents.select("*", F.posexplode("columns").alias("column_pos", "described"))
+    return numbered.select("document_kind", "document_id", "column_pos", "described.*")
+
+
 def processing_steps(options: StitchOptions) -> list[str]:
     """What was done to the exported values, in words."""
     zeros = {"mask": "leaving out days with a zero", "floor": "counting zeros as 0.5"}[options.zero_policy]
@@ -93,6 +137,32 @@ def processing_steps(options: StitchOptions) -> list[str]:
     ]
 
 
+def with_geography(files: DataFrame, geos: DataFrame) -> DataFrame:
+    """Add the name of the place that `source_url` asked for; null without an address."""
+    name = F.when(is_null_or_empty(F.col("geo")), "worldwide").otherwise(F.coalesce("geo_name", "geo"))
+    return (
+        files.withColumn("geo", form_decode(raw_parameter(F.col("source_url"), "geo")))
+        .join(geos.select("geo", "geo_name"), "geo", "left")
+        .withColumn("geography", F.when(F.col("source_url").isNotNull(), name))
+    )
+
+
+def _column(name, meaning, scale_file_id=None, scalar=None, formula=None, units="index") -> Column:
+    """What one column of a CSV file holds. `scale_file_id` is the download whose scale its values have."""
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(meaning).alias("meaning"),
+        F.lit(units).alias("units"),
+        F.lit(scale_file_id).cast("bigint").alias("scale_file_id"),
+        F.lit(scalar).cast("double").alias("scalar"),
+        F.lit(formula).cast("string").alias("formula"),
+    )
+
+
+def _date_column() -> Column:
+    return _column("date", "calendar_date", units="ISO")
+
+
 def _series_range(sound: DataFrame) -> DataFrame:
     days = chunk_exports(sound).select("bundle_id", F.explode("dated_lines.obs_date").alias("day")).distinct()
     return days.groupBy("bundle_id").agg(
@@ -116,15 +186,5 @@ def _chunk_map(sound: DataFrame) -> DataFrame:
     return described.groupBy("bundle_id").agg(F.sort_array(F.collect_list("chunk")).alias("chunks"))
 
 
-def _with_geography(files: DataFrame, geos: DataFrame) -> DataFrame:
-    """Add the name of the place that `source_url` asked for; null without an address."""
-    name = F.when(is_null_or_empty(F.col("geo")), "worldwide").otherwise(F.coalesce("geo_name", "geo"))
-    return (
-        files.withColumn("geo", form_decode(raw_parameter(F.col("source_url"), "geo")))
-        .join(geos.select("geo", "geo_name"), "geo", "left")
-        .withColumn("geography", F.when(F.col("source_url").isNotNull(), name))
-    )
-
-
 def _download_date() -> Column:
     return F.col("downloaded_at").cast("date").alias("download_date")

@@ -21,7 +21,7 @@ from seamwise.options import (
 )
 
 
-def validate_requests(typed: DataFrame, keep_empty_geo: bool = False) -> DataFrame:
+def validate_requests(typed: DataFrame, keep_empty_geo: bool = False, limit_terms: bool = True) -> DataFrame:
     """Each `plan_requests` row with the settings in effect and a `status`: ok, or its first fault.
 
     The other operators in this module take this table, and use only its accepted rows.
@@ -39,7 +39,7 @@ def validate_requests(typed: DataFrame, keep_empty_geo: bool = False) -> DataFra
     status = first_label(
         {
             "no_terms": F.size("terms") == 0,
-            "too_many_terms": F.size("terms") > MAX_TERMS,
+            "too_many_terms": (F.size("terms") > MAX_TERMS) & F.lit(limit_terms),
             "bad_date": F.col("start_date").isNull() | F.col("end_date").isNull(),
             "overlap_too_long": F.col("chunk_days") <= F.col("overlap_days"),
             "chunk_too_long": F.col("chunk_days") > MAX_DAILY_DAYS,
@@ -56,10 +56,10 @@ def accepted(requests: DataFrame) -> DataFrame:
     return requests.where("status = 'ok'")
 
 
-def rejected_requests(typed: DataFrame) -> DataFrame:
+def rejected_requests(typed: DataFrame, limit_terms: bool = True) -> DataFrame:
     """The `plan_requests` rows that can't be planned, as typed and with their `reason`."""
-    reasons = validate_requests(typed).where("status != 'ok'").select("request_id", F.col("status").alias("reason"))
-    return typed.join(reasons, "request_id")
+    faulty = validate_requests(typed, limit_terms=limit_terms).where("status != 'ok'")
+    return typed.join(faulty.select("request_id", F.col("status").alias("reason")), "request_id")
 
 
 def route_resolution(requests: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ DEFAULT_CHUNK_FOLDER = "data/chunks"
 MANIFEST_FILE = "chunks.json"
 REFERENCE_FILE = "reference_weekly.csv"
 
+# The names of what is made from them. A CSV file's provenance document has the suffix in place of ".csv".
+SERIES_FILE = "daily_stitched.csv"
+QUALITY_FILE = "quality.json"
+PROVENANCE_SUFFIX = ".provenance.md"
+
 
 @dataclass(frozen=True)
 class StitchOptions:

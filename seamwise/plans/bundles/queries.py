@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from seamwise.jobs import bundles as jobs
 from seamwise.jobs.ingest import ingest_manifests
 from seamwise.operators import bundle_checks
-from seamwise.operators.bundles import bundle_exports, chunk_exports, term_order
-from seamwise.operators.provenance import chunk_provenance
+from seamwise.operators.bundles import bundle_exports, bundle_terms, chunk_exports
+from seamwise.operators.provenance import chunk_provenance, column_rows
 from seamwise.options import MAX_TERMS
 from seamwise.scratch import scratch_folder
 from seamwise.sinks.quality_json import read_quality_json, write_quality_json
@@ -21,6 +21,11 @@ def read_manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_manifests(read_table(spark, data_dir, "bundles"), scratch_folder(spark, "entries"))
 
 
+def resolve_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file behind every manifest entry and reference, however its path is spelled."""
+    return bundle_checks.resolve_paths(*_bundles_and_files(spark, data_dir))
+
+
 def missing_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that a bundle needs and that never arrived. The reference is chunk -1."""
     missing = bundle_checks.missing_files(*_bundles_and_files(spark, data_dir))
@@ -51,14 +56,14 @@ def validate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stitch_export_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One calibrated daily series per sound bundle and term, from manifests and CSV exports."""
     folder = scratch_folder(spark, "bundles")
-    return jobs.stitch_bundles(*_bundles_and_files(spark, data_dir), series_folder=folder, quality_folder=folder)
+    return jobs.stitch_bundles(*_bundles_and_files(spark, data_dir), folder, quality_folder=folder, packed=True)
 
 
 def export_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each bundle's delivered CSV file, with its header and its first five values."""
     folder = scratch_folder(spark, "csv")
     with jobs.bundle_run(*_bundles_and_files(spark, data_dir)) as run:
-        write_wide_csv(run.bundle_series, term_order(run.sound), folder)
+        write_wide_csv(run.bundle_series, bundle_terms(run.sound), folder)
     values = {f"value_{position + 1}": F.get("values", position) for position in range(MAX_TERMS)}
     return read_wide_csv(spark, folder).withColumns(values).drop("values")
 
@@ -83,5 +88,21 @@ def stitched_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_provenance(jobs.record_bundle_provenance(*inputs, scratch_folder(spark, "lineage"), packed=True))
 
 
+def provenance_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meaning, units and derivation of each column of every export and stitched series, as documented."""
+    bundles, files, geos = read_tables(spark, data_dir, "bundles", "export_files", "geos")
+    folder = scratch_folder(spark, "columns")
+    return column_rows(
+        jobs.record_file_provenance(files, geos, folder, packed=True),
+        jobs.record_bundle_provenance(bundles, files, geos, folder, packed=True),
+    )
+
+
+def package_bundle_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in the self-contained folder that is written for each stitched bundle."""
+    inputs = read_tables(spark, data_dir, "bundles", "export_files", "geos")
+    return jobs.package_bundles(*inputs, scratch_folder(spark, "packages"))
+
+
 def _bundles_and_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "bundles", "export_files")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.jobs.bundles import record_file_provenance
 from seamwise.jobs.ingest import ingest_exports
 from seamwise.operators import file_checks
+from seamwise.operators.source_checks import verify_sources
 from seamwise.scratch import scratch_folder
 from seamwise.sources.exports import current_files, distinct_files, parse_exports
 from seamwise.sources.tables import read_table
@@ -25,6 +26,11 @@ def audit_source_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.audit_source_urls(_files(spark, data_dir))
 
 
+def verify_export_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each export holds the terms, place, range and resolution that its address asked for."""
+    return verify_sources(file_checks.current_exports(_files(spark, data_dir)), read_table(spark, data_dir, "geos"))
+
+
 def detect_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files with slash dates, and whether their day and month order contradicts their locale."""
     return file_checks.detect_date_order(_exports(spark, data_dir))

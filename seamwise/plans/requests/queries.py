@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seamwise.jobs import planning
 from seamwise.operators import periods, requests, windows
 from seamwise.scratch import scratch_folder
-from seamwise.sinks.documents import read_packed_documents
+from seamwise.sinks.documents import read_documents
 from seamwise.sources.tables import read_table, read_tables
 
 
@@ -46,7 +46,7 @@ def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON manifest that planning writes for each accepted request."""
     folder = scratch_folder(spark, "manifests")
     planning.write_manifests(read_table(spark, data_dir, "plan_requests"), folder, packed=True)
-    return read_packed_documents(spark, folder, "manifests", "request_id", "manifest")
+    return read_documents(spark, folder, "manifests", "request_id", "manifest", packed=True)
 
 
 def plan_download_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,11 @@ def plan_download_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.write_worklist(read_table(spark, data_dir, "plan_requests"), scratch_folder(spark, "worklist"))
 
 
+def plan_term_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's terms in comparisons of at most five, which share its most demanded term."""
+    return planning.write_term_batches(read_table(spark, data_dir, "plan_requests"), scratch_folder(spark, "batches"))
+
+
 def shared_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that several requests need, so that the rate-limited source is asked only once."""
     return requests.shared_downloads(_requests(spark, data_dir))

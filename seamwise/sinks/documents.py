@@ -1,47 +1,50 @@
-"""Small documents, one per key: as a file each, or packed into JSON Lines.
+"""Documents, one per key: as a named file each, or packed into JSON Lines.
 
 Files are what people open. Packing suits runs with millions of documents, where a file apiece would
 swamp the file system.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from seamwise.filesystem import subfolder
-from seamwise.sinks.tables import in_one_piece, replacing
+from seamwise.named_files import list_files, with_content, write_files
+from seamwise.sinks.tables import replacing
 
-# On a local disk, every document would otherwise get a hidden checksum file beside it.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
-
-def write_documents(documents: DataFrame, folder: str, name: str, packed: bool = False) -> None:
+def write_documents(documents: DataFrame, folder: str, name: str, file_name: str, packed: bool = False) -> None:
     """Write a table of (key, document) to subfolder `name`, in place of any earlier documents.
 
-    A document is text, or a nested value that becomes JSON. Each goes to a file in `name/key=value/`, or,
+    A document is text, or a nested value that becomes JSON. Each goes to `name/key=value/file_name`, or,
     if `packed`, to one line that holds its key and itself.
     """
     key, body = documents.columns
-    text = F.col(body) if isinstance(documents.schema[body].dataType, StringType) else F.to_json(body)
+    text = F.col(body) if isinstance(documents.schema[body].dataType, StringType) else json_text(F.col(body))
     with replacing(documents.sparkSession, folder, name) as path:
         if packed:
             documents.write.json(path)
         else:
-            one_file_each(documents.select(key, text), key).text(path)
+            write_files(documents.select(keyed_path(key, F.lit(file_name)), text.alias("content")), path)
 
 
-def read_packed_documents(spark: SparkSession, folder: str, name: str, key: str, body: str) -> DataFrame:
-    """Packed documents as (key, text) rows. A nested document comes back as its JSON."""
-    return spark.read.json(subfolder(folder, name), schema=f"{key} BIGINT, {body} STRING", mode="FAILFAST")
+def read_documents(spark: SparkSession, folder: str, name: str, key: str, body: str, packed: bool = False) -> DataFrame:
+    """What `write_documents` wrote, as (key, body) rows. A nested document comes back as its JSON."""
+    path = subfolder(folder, name)
+    if packed:
+        return spark.read.json(path, schema=f"{key} BIGINT, {body} STRING", mode="FAILFAST")
+    files = with_content(list_files(spark, path), path)
+    return files.select(key_of_path().alias(key), F.col("content").cast("string").alias(body))
 
 
-def one_file_each(lines: DataFrame, key: str, *order: str) -> DataFrameWriter:
-    """A writer that makes one file per `key`, its lines sorted by `order`.
+def json_text(value: Column) -> Column:
+    """A nested value as a JSON file holds it. Null fields are written too."""
+    return F.concat(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("\n"))
 
-    Lines stream to their file, so no document is held in memory. Creating files costs more than their
-    bytes suggest, which is why the tasks are not left to be coalesced by size.
-    """
-    spark = lines.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    placed = in_one_piece(lines, key, *order, n_tasks=n_tasks).drop(*order)
-    return placed.write.options(**_NO_LOCAL_CHECKSUMS).partitionBy(key)
+
+def keyed_path(key: str, file_name: Column) -> Column:
+    return F.concat(F.lit(f"{key}="), F.col(key).cast("string"), F.lit("/"), file_name).alias("path")
+
+
+def key_of_path() -> Column:
+    return F.regexp_extract("path", r"=(-?[0-9]+)/", 1).cast("bigint")

@@ -1,8 +1,9 @@
 """Provenance records rendered as Markdown, to be kept beside the data they describe."""
 
 from collections.abc import Callable
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seamwise.functions.text import is_null_or_empty
@@ -10,11 +11,13 @@ from seamwise.functions.text import is_null_or_empty
 NOT_RECORDED = "not recorded"
 
 
-def file_documents(records: DataFrame) -> DataFrame:
-    """(file_id, markdown) for each `file_provenance` record."""
+def file_markdown() -> Column:
+    """The document for a `file_provenance` record that carries its locale `hl` and its `columns`."""
     facts = _facts(
         {
+            "File id": F.col("file_id"),
             "Address": F.col("source_url"),
+            "Locale": F.col("hl"),
             "Downloaded on": F.col("download_date"),
             "Fetched by": F.col("fetch_method"),
             "Name when downloaded": F.col("original_name"),
@@ -27,11 +30,11 @@ def file_documents(records: DataFrame) -> DataFrame:
             "Processing": F.lit("none"),
         }
     )
-    return records.select("file_id", _document(F.col("file_path"), {"Download": facts}))
+    return _document(F.col("file_path"), {"Download": facts, "Columns": _columns_table()})
 
 
-def bundle_documents(records: DataFrame) -> DataFrame:
-    """(bundle_id, markdown) for each `bundle_provenance` record."""
+def bundle_markdown() -> Column:
+    """The document for a `bundle_provenance` record."""
     facts = {
         "Address": F.col("source_url"),
         "Downloaded on": F.col("download_date"),
@@ -46,6 +49,7 @@ def bundle_documents(records: DataFrame) -> DataFrame:
     }
     sections = {
         "Series": _facts(facts),
+        "Columns": _columns_table(Formula=lambda column: _shown(column["formula"], "none")),
         "Processing": _bullets(F.col("processing")),
         "Chunks": _table(
             F.col("chunks"),
@@ -77,7 +81,12 @@ def bundle_documents(records: DataFrame) -> DataFrame:
         "Exogeneity": F.col("exogeneity_note"),
         "History": _bullets(F.col("history")),
     }
-    return records.select("bundle_id", _document(F.concat_ws(" ", F.lit("bundle"), "bundle_id"), sections))
+    return _document(F.concat_ws(" ", F.lit("bundle"), "bundle_id"), sections)
+
+
+def _columns_table(**more: Callable[[Column], Column]) -> Column:
+    fields = {"Column": "column_name", "Meaning": "meaning", "Units": "units"}
+    return _table(F.col("columns"), {heading: itemgetter(field) for heading, field in fields.items()} | more)
 
 
 def _document(subject: Column, sections: dict[str, Column]) -> Column:

@@ -1,31 +1,35 @@
-"""Each bundle's quality report as one JSON file: its stitching and calibration figures, by term."""
+"""Each bundle's quality report as one JSON document: its stitching and calibration figures, by term."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamwise.filesystem import subfolder
-from seamwise.sinks.documents import one_file_each
-from seamwise.sinks.tables import replacing
+from seamwise.functions.arrays import struct_fields
+from seamwise.options import QUALITY_FILE
+from seamwise.sinks.documents import json_text, read_documents, write_documents
 
 SUBFOLDER = "quality"
 
 _SCHEMA = """
     stitching MAP<STRING, STRUCT<median_ratio: DOUBLE, std_ratio: DOUBLE, n_joins: BIGINT>>,
-    calibration MAP<STRING, STRUCT<scalar: DOUBLE, daily_weekly_corr: DOUBLE>>,
-    bundle_id BIGINT"""
+    calibration MAP<STRING, STRUCT<scalar: DOUBLE, daily_weekly_corr: DOUBLE>>"""
 
 
-def write_quality_json(reports: DataFrame, folder: str) -> None:
-    """Write `folder/quality/bundle_id=N/*.json`. An undefined correlation becomes JSON null."""
-    with replacing(reports.sparkSession, folder, SUBFOLDER) as path:
-        one_file_each(reports, "bundle_id").json(path, ignoreNullFields=False)
+def quality_documents(reports: DataFrame) -> DataFrame:
+    """(bundle_id, report). An undefined correlation becomes JSON null."""
+    return reports.select("bundle_id", json_text(F.struct("stitching", "calibration")).alias("report"))
 
 
-def read_quality_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Those files as one row per bundle and term, with null figures where a map lacks the term."""
+def write_quality_json(reports: DataFrame, folder: str, packed: bool = False) -> None:
+    """Write the `quality_documents` as `folder/quality/bundle_id=N/quality.json`, or packed."""
+    write_documents(quality_documents(reports), folder, SUBFOLDER, QUALITY_FILE, packed)
+
+
+def read_quality_json(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Those documents as one row per bundle and term, with null figures where a map lacks the term."""
     term = F.col("term")
     return (
-        spark.read.json(subfolder(folder, SUBFOLDER), schema=_SCHEMA, mode="FAILFAST")
+        read_documents(spark, folder, SUBFOLDER, "bundle_id", "report", packed)
+        .select("bundle_id", struct_fields(F.from_json("report", _SCHEMA, {"mode": "FAILFAST"})))
         .withColumn("term", F.explode(F.array_union(F.map_keys("stitching"), F.map_keys("calibration"))))
         .withColumns({name: F.col(name)[term] for name in ("stitching", "calibration")})
         .select("bundle_id", term, "stitching.*", "calibration.*")

@@ -60,14 +60,13 @@ def run_together(spark: SparkSession, *steps: Callable) -> list:
         return [step.result() for step in running]
 
 
-def in_one_piece(rows: DataFrame, key: str, *order: str, n_tasks: int | None = None) -> DataFrame:
+def in_one_piece(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Arrange `rows` so that one task writes all rows of a key, in order.
 
     The shuffle is on a hash of the key. One on the key itself is dropped after a join on it, and adaptive
     execution is then free to split the key again before the write.
     """
-    placement = [n_tasks, F.xxhash64(key)] if n_tasks else [F.xxhash64(key)]
-    return rows.repartition(*placement).sortWithinPartitions(key, *order)
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key, *order)
 
 
 def not_yet_stored(rows: DataFrame, folder: str, name: str, key: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each bundle's series as one CSV file: a date column, then a column per term.
+"""Each bundle's series as one CSV document: a date column, then a column per term.
 
 Bundles differ in their terms, so no single pivot or header fits them all. The lines are formatted as text.
 """
@@ -6,51 +6,45 @@ Bundles differ in their terms, so no single pivot or header fits them all. The l
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamwise.filesystem import subfolder
 from seamwise.functions.csv import quote_cell
-from seamwise.sinks.documents import one_file_each
-from seamwise.sinks.tables import replacing
+from seamwise.options import SERIES_FILE
+from seamwise.sinks.documents import read_documents, write_documents
 
 SUBFOLDER = "csv"
 
-# Has the CSV writer pass finished lines through: no quoting, and a separator that no term can hold.
-_VERBATIM = {
-    "sep": ":",
-    "quote": "",
-    "escapeQuotes": False,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-}
-
-
-def write_wide_csv(series: DataFrame, terms: DataFrame, folder: str) -> None:
-    """Write `folder/csv/bundle_id=N/*.csv`, in date order and with columns sorted by `terms.term_order`."""
-    in_order = F.sort_array(F.collect_list(F.struct("term_order", "term")))
-    headers = terms.groupBy("bundle_id").agg(in_order["term"].alias("terms"))
-    header_line = F.concat_ws(",", F.lit("date"), F.transform("terms", quote_cell))
+
+def csv_documents(series: DataFrame, terms: DataFrame) -> DataFrame:
+    """(bundle_id, csv), in date order and with the columns that each bundle's array `terms` names.
+
+    The daily rows are shuffled once, by bundle. Lines and documents are put together where they land.
+    """
+    header = F.concat_ws(",", F.lit("date"), F.transform("terms", quote_cell))
     cells = F.transform("terms", lambda term: F.coalesce(F.col("by_term")[term].cast("string"), F.lit("")))
-    data_lines = (
-        series.groupBy("bundle_id", "obs_date")
+    line = F.struct("obs_date", F.concat_ws(",", "obs_date", cells).alias("text"))
+    return (
+        series.repartition("bundle_id")
+        .groupBy("bundle_id", "obs_date")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "index_value"))).alias("by_term"))
-        .join(headers.hint("shuffle_hash"), "bundle_id")
-        .select("bundle_id", "obs_date", F.concat_ws(",", "obs_date", cells).alias("line"))
+        .join(terms.withColumn("header", header).hint("merge"), "bundle_id")
+        .groupBy("bundle_id", "header")
+        .agg(F.sort_array(F.collect_list(line))["text"].alias("lines"))
+        .select("bundle_id", F.concat_ws("\n", "header", "lines", F.lit("")).alias("csv"))
     )
-    # The header has no date, and nulls sort first.
-    lines = data_lines.unionByName(headers.select("bundle_id", header_line.alias("line")), allowMissingColumns=True)
-    with replacing(series.sparkSession, folder, SUBFOLDER) as path:
-        one_file_each(lines, "bundle_id", "obs_date").options(**_VERBATIM).csv(path)
 
 
-def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of those files: bundle_id, row_no from 1, header_line, obs_date and an array `values`."""
-    documents = spark.read.text(subfolder(folder, SUBFOLDER), wholetext=True, recursiveFileLookup=True)
-    bundle_id = F.regexp_extract("_metadata.file_path", r"=(-?[0-9]+)/[^/]+\z", 1).cast("bigint")
+def write_wide_csv(series: DataFrame, terms: DataFrame, folder: str, packed: bool = False) -> None:
+    """Write the `csv_documents` as `folder/csv/bundle_id=N/daily_stitched.csv`, or packed."""
+    write_documents(csv_documents(series, terms), folder, SUBFOLDER, SERIES_FILE, packed)
+
+
+def read_wide_csv(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """The data lines of those documents: bundle_id, row_no from 1, header_line, obs_date and an array `values`."""
     cells = F.split("line", ",")
     values = F.transform(F.slice(cells, 2, F.size(cells)), lambda cell: F.when(cell != "", cell.cast("double")))
     return (
-        documents.withColumns({"bundle_id": bundle_id, "header_line": F.substring_index("value", "\n", 1)})
-        .select("bundle_id", "header_line", F.posexplode(F.split("value", "\n")).alias("row_no", "line"))
+        read_documents(spark, folder, SUBFOLDER, "bundle_id", "csv", packed)
+        .withColumn("header_line", F.substring_index("csv", "\n", 1))
+        .select("bundle_id", "header_line", F.posexplode(F.split("csv", "\n")).alias("row_no", "line"))
         .where("row_no > 0 AND line != ''")
         .select("bundle_id", "row_no", "header_line", cells[0].cast("date").alias("obs_date"), values.alias("values"))
     )

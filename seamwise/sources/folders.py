@@ -2,43 +2,57 @@
 
     root/
       42/                           a bundle; its folder's name gives its id
-        chunks.json                 its manifest, whose paths are relative to this folder
+        chunks.json                 its manifest, whose paths are absolute or start in this folder
         data/chunks/chunk_00_2025-01-01_2025-03-16.csv
         data/chunks/reference_weekly.csv
 
 A name that is a number, or ends in `=number`, is the id itself; any other name is hashed. With
-`one_bundle`, the root itself is the bundle's folder and has id 0. Spark's file scans skip empty files,
-so those count as missing.
+`one_bundle`, the root itself is the bundle's folder and has id 0. Both tables get a `working_folder`.
+Files that are empty, or whose names start with an underscore or a dot, are read like any other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamwise.filesystem import SharedPath
-from seamwise.options import MANIFEST_FILE, REFERENCE_FILE
+from seamwise.filesystem import SharedPath, subfolder
+from seamwise.named_files import list_files, with_content
+from seamwise.options import MANIFEST_FILE, PROVENANCE_SUFFIX, REFERENCE_FILE
+from seamwise.scratch import materialize
 from seamwise.sources.tables import NOTES_TYPE
 
 ROOT_BUNDLE_ID = 0
 
+_CSV = r"(?i)\.csv\z"
+_PACKED_MANIFESTS = "part-*.json"
+
 
 def read_export_folder(
     spark: SparkSession, root: str, locale: str | None = None, one_bundle: bool = False
 ) -> DataFrame:
-    """Every CSV file below `root` as an `export_files` row. `locale` decides how slash dates are read.
+    """Every CSV file below `root` as an `export_files` row.
 
+    Slash dates are read by the locale that a provenance document beside the file records, or else by `locale`.
     `file_id` is a hash of place and content, so it stays the same until the file changes.
     """
+    files = _list(spark, root, one_bundle)
+    recorded = F.nullif(F.regexp_extract(_text(), r"(?md)^- Locale: (\S+)$", 1), F.lit(""))
+    locales = with_content(files.where(F.col("path").endswith(PROVENANCE_SUFFIX)), root).select(
+        F.col("path").alias("sidecar"), recorded.alias("hl")
+    )
+    sidecar = F.regexp_replace("path", _CSV, PROVENANCE_SUFFIX)
+    exports = files.where(F.col("path").rlike(_CSV)).withColumn("sidecar", sidecar)
     unknown = F.lit(None).cast("string")
-    return _scan(spark, root, "*.[cC][sS][vV]", one_bundle).select(
+    return with_content(exports.join(locales, "sidecar", "left"), root).select(
         F.xxhash64("bundle_name", "file_path", "content").alias("file_id"),
         _bundle_id(F.col("bundle_name")).alias("bundle_id"),
         "file_path",
         F.col("file_name").alias("original_name"),
         unknown.alias("source_url"),
-        F.lit(locale).cast("string").alias("hl"),
+        F.coalesce("hl", F.lit(locale)).alias("hl"),
         unknown.alias("fetch_method"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
-        F.col("text").alias("csv_text"),
+        F.col("modified_at").alias("downloaded_at"),
+        _text().alias("csv_text"),
+        _working_folder(spark, root),
     )
 
 
@@ -51,49 +65,59 @@ def read_bundle_folder(
 ) -> DataFrame:
     """A `bundles` row for every folder below `root` that holds a manifest or a reference.
 
-    Both are found by file name at any depth. A JSON file directly in the root is the manifest of the
-    bundle it is named after, so a plain folder of manifests can be read too.
+    Both are found by file name at any depth. A JSON file directly in the root is the manifest of the bundle
+    it is named after, so a plain folder of manifests can be read too, as can the packed ones of planning.
     """
-    is_loose = (F.col("bundle_name") == "") & F.lit(not one_bundle)
-    owner = F.when(is_loose, F.regexp_replace("file_name", r"\.json\z", "")).otherwise(F.col("bundle_name"))
-    manifests = (
-        _scan(spark, root, "*.json", one_bundle)
-        .where(is_loose | (F.col("file_name") == manifest_name))
-        .groupBy(owner.alias("bundle_name"))
-        .agg(F.min_by("text", "file_path").alias("manifest_json"), F.min("modificationTime").alias("planned_at"))
+    files = _list(spark, root, one_bundle)
+    name = F.col("file_name")
+    is_loose = (F.col("bundle_name") == "") & name.endswith(".json") & ~name.startswith("part-") & F.lit(not one_bundle)
+    owner = F.when(is_loose, F.regexp_replace(name, r"\.json\z", "")).otherwise(F.col("bundle_name"))
+    found = with_content(files.where(is_loose | (name == manifest_name)), root).select(
+        owner.alias("bundle_name"), "file_path", _text().alias("text"), "modified_at"
+    )
+    if not one_bundle and SharedPath(spark, packed := subfolder(root, _PACKED_MANIFESTS)).matches_any():
+        lines = spark.read.json(packed, schema="request_id STRING, manifest STRING", mode="FAILFAST")
+        found = found.union(lines.select("request_id", F.lit(""), "manifest", F.lit(None)))
+    manifests = found.groupBy("bundle_name").agg(
+        F.min_by("text", "file_path").alias("manifest_json"), F.min("modified_at").alias("planned_at")
     )
     references = (
-        _scan(spark, root, "*", one_bundle)
-        .where(F.col("file_name") == reference_name)
+        files.where(name == reference_name)
         .groupBy("bundle_name")
-        .agg(F.min("file_path").alias("found_path"), F.min("modificationTime").alias("fetched_at"))
+        .agg(F.min("file_path").alias("found_path"), F.min("modified_at").alias("fetched_at"))
     )
     return manifests.join(references, "bundle_name", "full").select(
         _bundle_id(F.col("bundle_name")).alias("bundle_id"),
         "manifest_json",
         F.coalesce("found_path", F.lit(reference_name)).alias("reference_path"),
-        F.least("planned_at", "fetched_at").cast("timestamp_ntz").alias("created_at"),
+        F.least("planned_at", "fetched_at").alias("created_at"),
         F.lit(None).cast(NOTES_TYPE).alias("notes"),
         "bundle_name",
+        _working_folder(spark, root),
     )
 
 
-def _scan(spark: SparkSession, root: str, pattern: str, one_bundle: bool) -> DataFrame:
-    """The matching files with their `bundle_name`, `file_path` within the bundle, `file_name` and `text`."""
-    prefix = SharedPath(spark, root).qualified().rstrip("/") + "/"
-    below_root = F.substr(F.col("path"), F.lit(len(prefix) + 1))
+def _list(spark: SparkSession, root: str, one_bundle: bool) -> DataFrame:
+    """All files as they are now, with their `bundle_name`, `file_path` within the bundle, and `file_name`."""
     layout = r"(?s)\A()(.*)" if one_bundle else r"(?s)\A(?:([^/]*)/)?(.*)"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    return files.withColumns(
+    return materialize(list_files(spark, root)).withColumns(
         {
-            "bundle_name": F.regexp_extract(below_root, layout, 1),
-            "file_path": F.regexp_extract(below_root, layout, 2),
+            "bundle_name": F.regexp_extract("path", layout, 1),
+            "file_path": F.regexp_extract("path", layout, 2),
             "file_name": F.substring_index("path", "/", -1),
-            "text": F.make_valid_utf8(F.col("content").cast("string")),
         }
     )
 
 
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))
+
+
+def _working_folder(spark: SparkSession, root: str) -> Column:
+    own = F.nullif(F.col("bundle_name"), F.lit(""))
+    return F.concat_ws("/", F.lit(SharedPath(spark, root).absolute()), own).alias("working_folder")
+
+
 def _bundle_id(name: Column) -> Column:
     number = F.regexp_extract(name, r"(?:\A|=)(0|-?[1-9][0-9]*)\z", 1).try_cast("bigint")
     return F.when(name == "", ROOT_BUNDLE_ID).otherwise(F.coalesce(number, F.xxhash64(name)))

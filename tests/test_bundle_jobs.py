@@ -123,7 +123,7 @@ def test_single_downloads_are_published_with_provenance(inputs, geos, tmp_path):
 
 def test_every_usable_file_gets_a_markdown_document(inputs, geos, tmp_path):
     jobs.record_file_provenance(inputs[1], geos, str(tmp_path))
-    documents = {path.parent.name: path.read_text("utf-8") for path in tmp_path.glob("file_documents/*/part-*")}
+    documents = {path.parent.name: path.read_text("utf-8") for path in tmp_path.glob("file_documents/*/*.md")}
     assert sorted(documents) == [f"file_id={file_id}" for file_id in (1, 2, 3, 5)]
     lines = documents["file_id=3"].splitlines()
     assert {"# Provenance of weekly.csv", f"- Address: {ADDRESS}", "- Place: Aland"} <= set(lines)
@@ -133,7 +133,7 @@ def test_every_usable_file_gets_a_markdown_document(inputs, geos, tmp_path):
 def test_a_bundle_document_holds_its_chunks_figures_and_notes(inputs, geos, tmp_path):
     (record,) = jobs.record_bundle_provenance(*inputs, geos, str(tmp_path)).collect()
     assert (record.terms, record.geography, record.n_dates) == (["tea", ODD_TERM, "late"], "Aland", 3)
-    (document,) = tmp_path.glob("bundle_documents/bundle_id=1/part-*")
+    (document,) = tmp_path.glob("bundle_documents/bundle_id=1/*.provenance.md")
     assert {
         r"| 0 | 2024-01-01 | 2024-01-02 | a.csv | time\|line.csv |",
         "| tea | 2.0 | 0.0 | 1 |",

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from seamwise.plans.catalog import named_queries
+from seamwise.sinks.wide_csv import csv_documents
+from tests.builders import day, table
 
 CORE_QUERIES = [
     "stitch_chunks",
@@ -16,32 +18,58 @@ CORE_QUERIES = [
     "audit_export_files",
     "volatile_overlaps",
     "slice_into_windows",
+    "replan_around_volatile_periods",
+    "resolve_manifest_paths",
+    "series_gaps",
 ]
 
 
+def executed_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
-def plan_of(spark, data_root):
-    """The plan that a query gets when no table is small enough to broadcast."""
+def session(spark):
+    """A session in which no table is small enough to broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     session = spark.newSession()
     for name, value in {**settings, "spark.sql.maxMetadataStringLength": "1000"}.items():
         session.conf.set(name, value)
+    return session
 
-    def plan(name):
-        frame = named_queries()[name](session, str(data_root / "sf0.001"))
-        return frame._jdf.queryExecution().executedPlan().toString()
 
-    return plan
+@pytest.fixture
+def plan_of(session, data_root):
+    return lambda name: executed_plan(named_queries()[name](session, str(data_root / "sf0.001")))
 
 
 @pytest.mark.parametrize("name", CORE_QUERIES)
 def test_core_queries_stay_in_the_jvm_and_spread_out(plan_of, name):
-    assert not re.findall("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan_of(name))
+    assert not re.findall("Python|Cartesian|NestedLoop|SinglePartition|Broadcast|ShuffledHashJoin", plan_of(name))
 
 
 @pytest.mark.parametrize("name", ["calibrate_week_start", "quality_gates", "detect_week_label", "seam_jumps"])
-def test_chunk_values_are_read_only_once(plan_of, name):
-    assert len(re.findall("FileScan.*chunk_readings.*raw_value:string", plan_of(name))) == 1
+def test_chunk_readings_are_scanned_only_once(plan_of, name):
+    assert len(re.findall("FileScan.*chunk_readings", plan_of(name))) == 1
+
+
+@pytest.mark.parametrize("name, n_scans, n_exchanges", [("stitch_chunks", 1, 4), ("calibrate_week_start", 2, 7)])
+def test_every_scan_and_exchange_is_accounted_for(plan_of, name, n_scans, n_exchanges):
+    """Each table's values are shuffled to be packed and then by series. The other exchanges carry only keys."""
+    plan = plan_of(name)
+    assert (plan.count("FileScan"), len(re.findall(r"- Exchange ", plan))) == (n_scans, n_exchanges)
+
+
+@pytest.mark.parametrize("name", ["covariate_lag_correlation", "daily_covariate_uplift"])
+def test_unwanted_datasets_are_dropped_at_the_scan(plan_of, name):
+    filters = re.findall(r"Filter (.*isnotnull\(fetched_at.*isnotnull\(term.*)", plan_of(name))
+    assert filters and all("getbit" in condition for condition in filters)
+
+
+def test_daily_rows_are_shuffled_once_into_csv_documents(session):
+    series = table(session, "bundle_id BIGINT, term STRING, obs_date DATE, index_value DOUBLE", [(1, "a", day(0), 1.0)])
+    terms = table(session, "bundle_id BIGINT, terms ARRAY<STRING>", [(1, ["a"])])
+    assert executed_plan(csv_documents(series, terms)).count("Exchange") == 2
 
 
 def test_daily_rows_are_never_shuffled_on_the_way_to_a_calibrated_series(plan_of):
@@ -53,7 +81,7 @@ def test_daily_rows_are_never_shuffled_on_the_way_to_a_calibrated_series(plan_of
 @pytest.mark.parametrize("name", ["recovery_backtest", "daily_covariate_uplift", "covariate_lag_correlation"])
 def test_daily_rows_are_not_broadcast_however_small_their_files(spark, data_root, name):
     frame = named_queries()[name](spark, str(data_root / "sf0.001"))
-    assert not re.findall("BroadcastHashJoin.*obs_date", frame._jdf.queryExecution().executedPlan().toString())
+    assert not re.findall("BroadcastHashJoin.*obs_date", executed_plan(frame))
 
 
 @pytest.mark.parametrize("name", ["missing_chunk_files", "audit_source_urls"])

@@ -6,11 +6,12 @@ from functools import cache
 from itertools import groupby, pairwise
 from random import Random
 
-from seamwise.jobs.planning import write_manifests, write_worklist
+from seamwise.jobs.planning import write_manifests, write_term_batches, write_worklist
 from seamwise.operators.periods import window_starts
 from seamwise.operators.requests import chunk_manifests, validate_requests
 from seamwise.plans.requests.queries import replan_around_volatile_periods
 from seamwise.sources.manifests import manifest_entries
+from seamwise.sources.tables import read_table
 from tests.builders import bundle, day, request, table
 from tests.comparing import assert_same_rows, rows, sql_result, stored
 
@@ -46,7 +47,7 @@ def test_written_manifests_read_back_as_their_windows(spark, tmp_path):
     typed = [request(1, out_dir='my "files"/'), request(2, chunk_days=90), request(3, "2024-02-01", "2024-01-01")]
     windows = write_manifests(table(spark, "plan_requests", typed), str(tmp_path))
 
-    files = sorted((tmp_path / "manifests").glob("*/part-*"))
+    files = sorted((tmp_path / "manifests").glob("*/chunks.json"))
     assert [file.parent.name for file in files] == ["request_id=1", "request_id=3"]
     manifest, empty = (file.read_text() for file in files)
     assert json.loads(empty) == []
@@ -74,6 +75,21 @@ def test_the_worklist_puts_the_reference_before_the_chunks(spark, tmp_path):
     assert stored(tmp_path / "rejected_requests", "reason") == [("no_terms",)]
 
 
+def test_long_term_lists_become_batches_that_planning_accepts(spark, tmp_path):
+    typed = [request(1, terms_text="a,b,c,b,d,e,f"), request(2, terms_text="e", geo="", wanted="weekly")]
+    typed += [request(3, terms_text="c,b", geo="XA"), request(4, "never", terms_text="a,b,c,d,e,f")]
+    assert rows(write_term_batches(table(spark, "plan_requests", typed), str(tmp_path))) == [
+        (1, 0, "e", "e,a,b,c,d", 5, 10),
+        (1, 1, "e", "e,f", 2, 10),
+        (2, 0, "e", "e", 1, 1),
+        (3, 0, "b", "b,c", 2, 10),
+    ]
+    assert stored(tmp_path / "rejected_requests", "request_id", "reason") == [(4, "bad_date")]
+    assert stored(tmp_path / "plan_requests.parquet", "original_request_id") == [(1,), (1,), (2,), (3,)]
+    planned = chunk_manifests(validate_requests(read_table(spark, str(tmp_path), "plan_requests")))
+    assert rows(planned.groupBy("request_id").count(), "count") == [(9,)] * 4
+
+
 def fewest_blocked_seams(n_days, overlap_days, blocked):
     """The best that any plan can do, by trying every step from every start."""
 
@@ -86,15 +102,18 @@ def fewest_blocked_seams(n_days, overlap_days, blocked):
     return [from_start(start) for start in reversed(range(n_days))][-1]
 
 
-def test_no_plan_has_fewer_blocked_seams():
-    random = Random(3)
+def test_no_plan_has_fewer_blocked_seams(spark):
+    random, cases = Random(3), []
     for _ in range(150):
         n_days, chunk_days = random.randint(1, 400), random.randint(1, 89)
         overlap_days = random.randrange(chunk_days)
         firsts = random.sample(range(400), random.randint(0, 9))
         blocked = {first + i for first in firsts for i in range(overlap_days + random.randint(1, 30))}
-        starts = window_starts(n_days, chunk_days, overlap_days, sorted(blocked))
-        assert len(blocked.intersection(starts[1:])) == fewest_blocked_seams(n_days, overlap_days, blocked)
+        cases.append((n_days, chunk_days, overlap_days, sorted(blocked)))
+    ranges = table(spark, "n_days INT, chunk_days INT, overlap_days INT, blocked ARRAY<INT>", cases)
+    for n_days, _, overlap_days, blocked, starts in ranges.select("*", window_starts()).collect():
+        assert len(set(blocked).intersection(starts[1:])) == fewest_blocked_seams(n_days, overlap_days, set(blocked))
+        assert n_days - starts[-1] < 90
 
 
 def test_replanned_windows_cover_the_range_and_avoid_periods(spark, messy, messy_dir):

@@ -10,17 +10,22 @@ from tests.comparing import assert_same_rows, sql_result
 
 QUERIES = named_queries()
 
-# These are tested against brute force, a round trip or held-out data elsewhere.
+# These are tested against brute force, a round trip, worked examples or held-out data elsewhere.
 WITHOUT_SQL = {
     "anchor_chain_levels",
     "distinct_term_coverage",
     "joint_chunk_scales",
+    "package_bundle_folders",
+    "plan_term_batches",
+    "provenance_columns",
     "refresh_calibrated_series",
     "replan_around_volatile_periods",
+    "resolve_manifest_paths",
     "scale_confidence_bands",
     "seam_fault_classifier",
     "seam_ratio_quantiles",
     "stitch_joint_scales",
+    "verify_export_sources",
     "weekday_shape_clusters",
 }
 
