@@ -54,7 +54,8 @@ def duplicate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A provenance record for every usable export, naming the required fields that it lacks."""
     geos = read_table(spark, data_dir, "geos")
-    return record_file_provenance(_files(spark, data_dir), geos, scratch_folder(spark, "provenance"), packed=True)
+    records = record_file_provenance(_files(spark, data_dir), geos, scratch_folder(spark, "provenance"), packed=True)
+    return records.drop("hl", "columns")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
