@@ -1,4 +1,7 @@
-"""Named queries that apply the corpus operators to a folder of tables."""
+"""Named queries that apply the corpus operators to a folder of tables.
+
+Those that read documents or pages call `limit_arrow_batches` on the session.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from seamwise.llm.pivot_search import PivotIndex, quantize
 from seamwise.llm.quality import MIN_SCORE, score_quality, train_quality_model
 from seamwise.llm.tables import read_corpus_table, tokenizer_file
 from seamwise.llm.token_files import TextEncoder, read_token_files, write_token_files
+from seamwise.llm.workers import limit_arrow_batches
 from seamwise.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -107,6 +111,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without its boilerplate and markup."""
+    limit_arrow_batches(spark)
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_block_labeller(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
@@ -119,6 +124,7 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 

@@ -30,7 +30,7 @@ from seamwise.llm.arrays import gather, pack_bytes, pack_lists, run_offsets, unp
 from seamwise.llm.shingles import SET_KEY, SET_KEY_SCHEMA, Similarity, set_keys
 from seamwise.llm.workers import SLICE_SIZE, row_slices, supply_executors
 
-TASK_SHINGLES = 2**21
+TASK_SHINGLES = 2**20
 
 # Three kinds of row share one schema:
 #

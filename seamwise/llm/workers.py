@@ -17,10 +17,22 @@ from seamwise.llm.arrays import slices_by_size, unpack_bytes, unpack_lists
 from seamwise.scratch import scratch_folder
 
 SLICE_SIZE = 2**19
+BATCH_BYTES = 2**22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = WeakSet()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send at most `BATCH_BYTES` at a time to Python, unless its user has chosen a limit.
+
+    By default a batch holds 10,000 documents, and several copies of it lie outside the executor's heap for each
+    task. No result depends on this, and operators never call it: it is for the job that owns the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def supply_executors(spark: SparkSession) -> None:
     """Make seamwise importable in tasks, also on executors that join later and don't have it installed."""
     if spark.sparkContext in _supplied_contexts:

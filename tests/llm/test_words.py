@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seamwise.llm.licenses import scan_licenses
 from seamwise.llm.sampling import bounded_sample
 from seamwise.llm.words import ALPHANUMERIC, NON_BLANK, hash_words
+from seamwise.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, limit_arrow_batches
 from tests.comparing import rows
 
 
@@ -36,3 +37,18 @@ def test_bytes_that_are_not_utf8_do_not_stop_an_operator(spark):
 def test_a_sample_is_bounded_and_ignores_the_partitioning(spark):
     samples = [rows(bounded_sample(spark.range(0, 5000, 1, n), "id", 20, 5000)) for n in (1, 7)]
     assert samples[0] == samples[1] == rows(spark.range(5000).orderBy(F.pmod(F.xxhash64("id"), 2**62)).limit(20))
+
+
+def test_batches_are_limited_unless_the_user_has_chosen(spark):
+    def batch_size(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    limit_arrow_batches(session)
+    texts = session.range(0, 200, 1, 1).selectExpr("repeat(string(id), 50000) AS text")
+    mapped = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n BIGINT")
+    for sizes in (mapped, texts.select(F.arrow_udf(batch_size, "bigint")("text").alias("n"))):
+        assert max(rows(sizes))[0] < 1.1 * BATCH_BYTES
+    session.conf.set(BATCH_BYTES_SETTING, "7m")
+    limit_arrow_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "7m"
