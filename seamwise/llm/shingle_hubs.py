@@ -2,8 +2,8 @@
 
 Order all shingles from rare to frequent. Two sets that share T shingles then share one of the first
 size - T + 1 of each, their prefixes (Chaudhuri et al., ICDE 2006). Most documents have a prefix that occurs nowhere
-else, and link to nothing. For the others, each prefix shingle is replaced by its hub, the least set_hash among all
-sets that hold it. Sets that link share a hub, and near copies have just a few hubs between them.
+else, and link to nothing. For the others, each prefix shingle is replaced by its hub, a label for one of the sets
+that hold it. Sets that link share a hub, and near copies have just a few hubs between them.
 
 Shingles cross the network once, in packed arrays, and none of the three steps gathers a long posting list:
 
@@ -26,19 +26,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.llm.arrays import gather, pack_bytes, pack_lists, run_offsets, unpack_bytes
+from seamwise.llm.arrays import GOLDEN_RATIO, gather, mix, pack_bytes, pack_lists, run_offsets, unpack_bytes
 from seamwise.llm.shingles import SET_KEY, SET_KEY_SCHEMA, Similarity, set_keys
 from seamwise.llm.workers import SLICE_SIZE, row_slices, supply_executors
 
 TASK_SHINGLES = 2**20
 
-# Three kinds of row share one schema:
+# Three kinds of row share one schema. A holder is a set's 16-bit number within its chunk.
 #
-#                 bucket     holders                  counts          extra
-#   announcement  its own    least holder in chunk    sets in chunk
-#   reply         its own    hub                      sets in all     the holder that was announced
-#   memo          below 0    the chunk's set keys                     (name, holder) of each repeated shingle
-_PACKED = {"shingles": np.uint32, "holders": np.int64, "counts": np.uint32}
+#                 bucket     holders                    counts               extra
+#   announcement  its own    first holder in chunk      sets in chunk
+#   reply         its own    the same                   sets in all          hubs
+#   memo          below 0    all of repeated shingles   their buckets        the chunk's set keys
+_PACKED = {"shingles": np.uint32, "holders": np.uint16, "counts": np.uint32}
+_MANY_SETS = 2**15
 _SCHEMA = "bucket BIGINT, chunk BIGINT, shingles BINARY, holders BINARY, counts BINARY, extra BINARY"
 _HASH_BITS = 32
 
@@ -49,7 +50,7 @@ def find_hubs(texts: DataFrame, similarity: Similarity, n_shingles: int, task_sh
     A chunk or a bucket holds about `task_shingles` shingles.
     """
     supply_executors(texts.sparkSession)
-    n_buckets = 1 + 2 * n_shingles // task_shingles
+    n_buckets = 1 + n_shingles // task_shingles
     announce = partial(_announce, similarity=similarity, n_buckets=n_buckets, task_shingles=task_shingles)
 
     def cut_prefixes(rows: pa.Table) -> pa.Table:
@@ -58,7 +59,11 @@ def find_hubs(texts: DataFrame, similarity: Similarity, n_shingles: int, task_sh
     # The order puts copies into one chunk, and makes a task that is run again cut the same chunks.
     announced = texts.select("text").sortWithinPartitions(F.xxhash64("text")).mapInArrow(announce, _SCHEMA)
     replies = announced.groupBy("bucket").applyInArrow(_reply, _SCHEMA)
-    return replies.groupBy("chunk").applyInArrow(cut_prefixes, f"{SET_KEY_SCHEMA}, hubs ARRAY<BIGINT>").distinct()
+    prefix_schema = f"{SET_KEY_SCHEMA}, hubs ARRAY<BIGINT>, totals ARRAY<BIGINT>"
+    prefixes = replies.groupBy("chunk").applyInArrow(cut_prefixes, prefix_schema)
+    # A set with copies in several chunks gives the same row in each, and those copies don't make a shingle shared.
+    shared = F.filter("hubs", lambda _, at: F.col("totals")[at] > F.col("count")).alias("hubs")
+    return prefixes.groupBy(*prefixes.columns).count().select(*SET_KEY, shared).where(F.size("hubs") > 0)
 
 
 def _announce(
@@ -71,12 +76,13 @@ def _announce(
         in_order = np.sort(names)
         repeats = pd.Series(names).isin(in_order[1:][in_order[1:] == in_order[:-1]]).to_numpy()
 
-        memo = np.column_stack([names[repeats], keys[owner[repeats], 0]])
-        yield _rows(bucket=[-1 - chunk], chunk=[chunk], holders=[keys.tobytes()], extra=[memo.tobytes()])
+        memo = {"shingles": shingles[repeats], "holders": owner[repeats], "counts": bucket[repeats]}
+        memo = {name: [values.astype(_PACKED[name]).tobytes()] for name, values in memo.items()}
+        yield _rows(bucket=[-1 - chunk], chunk=[chunk], extra=[keys.tobytes()], **memo)
 
-        repeated = pd.Series(memo[:, 1]).groupby(memo[:, 0], sort=False).agg(["min", "size"])
+        repeated = pd.Series(owner[repeats]).groupby(names[repeats], sort=False).agg(["min", "size"])
         names = np.concatenate([names[~repeats], repeated.index.to_numpy()])
-        holders = np.concatenate([keys[owner[~repeats], 0], repeated["min"]])
+        holders = np.concatenate([owner[~repeats], repeated["min"].astype(np.uint16)])
         counts = np.concatenate([np.ones(len(names) - len(repeated), np.uint32), repeated["size"].astype(np.uint32)])
         bucket = (names >> _HASH_BITS).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(bucket, kind="stable")
@@ -88,16 +94,16 @@ def _announce(
 def _chunks(batches: Iterator[pa.RecordBatch], similarity: Similarity, task_shingles: int) -> Iterator[tuple]:
     """For each chunk: the keys of its distinct sets, the set of each shingle, and the shingles."""
     pending, seen, size = [], set(), 0
-    for batch in batches:
-        for rows in row_slices(batch["text"], min(SLICE_SIZE, task_shingles)):
-            sets = similarity.shingle_sets(batch["text"][rows])
+    for texts in (batch["text"].slice(at, _MANY_SETS) for batch in batches for at in range(0, len(batch), _MANY_SETS)):
+        for rows in row_slices(texts, min(SLICE_SIZE, task_shingles)):
+            sets = similarity.shingle_sets(texts[rows])
             keys = set_keys(sets)
             new = {key: row for row, key in enumerate(map(tuple, keys.tolist())) if key not in seen and key[-1]}
             kept = np.fromiter(new.values(), np.int64)
             owner, at = gather(sets.offsets, kept)
-            pending.append((keys[kept], (owner + len(seen)).astype(np.int32), sets.values[at]))
+            pending.append((keys[kept], (owner + len(seen)).astype(np.uint16), sets.values[at]))
             seen.update(new)
-            if (size := size + len(at)) >= task_shingles:
+            if (size := size + len(at)) >= task_shingles or len(seen) >= _MANY_SETS:
                 chunk, pending, seen, size = tuple(map(np.concatenate, zip(*pending))), [], set(), 0
                 yield chunk
     if size:
@@ -117,44 +123,41 @@ def _reply(rows: pa.Table) -> pa.Table:
     which, at = gather(lists, np.flatnonzero((np.diff(lists) > 1) | (counts[order[lists[:-1]]] > 1)))
     order, firsts = order[at], run_offsets(which)[:-1]
 
-    hubs = np.minimum.reduceat(holders[order], firsts)
-    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    # Copies of one set in several chunks don't make a shingle shared.
-    is_shared = (np.maximum.reduceat(holders[order], firsts) > hubs) | (totals > np.bincount(which))
-    sent = np.flatnonzero(is_shared[which])
-    sent = sent[np.argsort(order[sent])]
-    order, which = order[sent], which[sent]
-
     source = np.searchsorted(offsets, order, "right") - 1
+    labels = mix(rows["chunk"].to_numpy()[source].view(np.uint64) * GOLDEN_RATIO + holders[order])
+    hubs = np.minimum.reduceat(labels.view(np.int64), firsts)
+    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64).clip(max=2**32 - 1).astype(np.uint32)
+
+    as_sent = np.argsort(order)
+    order, which, source = order[as_sent], which[as_sent], source[as_sent]
     offsets = run_offsets(source)
-    totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
-    packed = _pack(offsets, shingles=shingles[order], holders=hubs[which], counts=totals[which], extra=holders[order])
+    packed = _pack(offsets, shingles=shingles[order], holders=holders[order], counts=totals[which], extra=hubs[which])
     chunks = rows["chunk"].to_numpy()[source[offsets[:-1]]]
     return pa.Table.from_batches([_rows(bucket=np.full(len(chunks), bucket), chunk=chunks, **packed)])
 
 
 def _cut_prefixes(rows: pa.Table, similarity: Similarity) -> pa.Table:
     is_memo = rows["bucket"].to_numpy() < 0
-    (memo,), replies = rows.filter(is_memo).to_pylist(), rows.filter(~is_memo)
-    keys = pd.DataFrame(np.frombuffer(memo["holders"], np.int64).reshape(-1, len(SET_KEY)), columns=SET_KEY)
-    repeated_names, repeated_holders = np.frombuffer(memo["extra"], np.int64).reshape(-1, 2).T
+    memo, replies = rows.filter(is_memo), rows.filter(~is_memo)
+    keys = pd.DataFrame(_extra(memo).reshape(-1, len(SET_KEY)), columns=SET_KEY)
+    (repeated_shingles, repeated_holders, repeated_buckets), _ = _unpack(memo)
 
-    (shingles, hubs, totals), offsets = _unpack(replies)
+    (shingles, senders, totals), offsets = _unpack(replies)
     names = _names(np.repeat(replies["bucket"].to_numpy(), np.diff(offsets)), shingles)
-    answers = pd.Index(names).get_indexer(repeated_names)
+    answers = pd.Index(names).get_indexer(_names(repeated_buckets, repeated_shingles))
     single = np.delete(np.arange(len(names)), answers)
-    senders = unpack_bytes(replies["extra"].combine_chunks())[0].view(np.int64)
     reply, holders = np.concatenate([single, answers]), np.concatenate([senders[single], repeated_holders])
-    postings = {"set_hash": holders, "total": totals[reply], "hub": hubs[reply]}
+    postings = {"holder": holders.astype(np.int64), "total": totals[reply], "hub": _extra(replies)[reply]}
 
     # A prefix leaves out a set's T - 1 most frequent shingles, so it is enough to count from that end.
     ranked = pd.DataFrame(postings).groupby(list(postings)).size()[::-1]
-    counted = ranked.groupby(level="set_hash").cumsum().reset_index(name="n_from_end").merge(keys, on="set_hash")
+    counted = ranked.groupby(level="holder").cumsum().reset_index(name="n_from_end").join(keys, on="holder")
     in_prefix = counted[counted["n_from_end"] >= similarity.least_overlap(counted["n_shingles"])]
-    pairs = in_prefix[[*SET_KEY, "hub"]].drop_duplicates().sort_values([*SET_KEY, "hub"])
+    pairs = in_prefix.groupby([*SET_KEY, "hub"], as_index=False)["total"].max()
     offsets = run_offsets(*(pairs[name].to_numpy() for name in SET_KEY))
     columns = {name: pairs[name].to_numpy()[offsets[:-1]] for name in SET_KEY}
-    return pa.table(columns | {"hubs": pack_lists(pairs["hub"].to_numpy(), offsets)})
+    lists = {f"{name}s": pack_lists(pairs[name].to_numpy(np.int64), offsets) for name in ("hub", "total")}
+    return pa.table(columns | lists)
 
 
 def _names(buckets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -172,6 +175,10 @@ def _unpack(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return arrays, unpacked["shingles"][1] // arrays[0].itemsize
 
 
+def _extra(rows: pa.Table) -> np.ndarray:
+    return unpack_bytes(rows["extra"].combine_chunks())[0].view(np.int64)
+
+
 def _rows(bucket, chunk, **payload) -> pa.RecordBatch:
     address = {"bucket": pa.array(bucket).cast(pa.int64()), "chunk": pa.array(chunk, pa.int64())}
     empty = [b""] * len(bucket)
