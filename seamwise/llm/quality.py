@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seamwise.llm.arrays import pack_lists, unpack_lists
 from seamwise.llm.networks import TwoLayerNetwork, fit_temperature, sigmoid
 from seamwise.llm.random_indexing import N_FEATURES, learn_word_vectors, pool_documents
+from seamwise.llm.sampling import collect_bounded
 from seamwise.llm.workers import apply_in_slices, whole_text
 
 MIN_SCORE = 0.7
@@ -62,17 +63,16 @@ def train_quality_model(
     vectors = learn_word_vectors(documents)
     pooling = partial(_feature_lists, vectors=vectors)
     features = apply_in_slices(documents.sparkSession, pooling, whole_text("text"), "ARRAY<DOUBLE>")
-    examples = (
+    examples = collect_bounded(
         documents.select("doc_id", "text")
         .join(F.broadcast(targets), "doc_id")
         .withColumn("features", features)
         .groupBy(F.xxhash64("doc_id").alias("draw"), "target")
         .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("draw")
     )
+    order = np.argsort(examples["draw"].to_numpy())
     matrix = unpack_lists(examples["features"].combine_chunks())[0].reshape(-1, N_FEATURES)
-    return fit_quality_model(vectors, matrix, examples["target"].to_numpy())
+    return fit_quality_model(vectors, matrix[order], examples["target"].to_numpy()[order])
 
 
 def fit_quality_model(vectors: np.ndarray, features: np.ndarray, targets: np.ndarray) -> QualityModel | ConstantModel:

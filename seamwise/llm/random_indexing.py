@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.llm.arrays import mix, owners, run_offsets
+from seamwise.llm.sampling import collect_bounded
 from seamwise.llm.words import ALPHANUMERIC_OR_SIGNS, hash_words
 from seamwise.llm.workers import row_slices, supply_executors, whole_text
 
@@ -38,7 +39,7 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
     supply_executors(documents.sparkSession)
     schema = ", ".join(f"{name} BIGINT" for name in ["bucket", *_COLUMNS])
     tables = documents.select(whole_text("text").alias("text")).mapInArrow(_sum_contexts, schema)
-    totals = tables.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _COLUMNS)).toArrow()
+    totals = collect_bounded(tables.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _COLUMNS)))
     contexts = np.zeros((BUCKETS, DIMENSIONS))
     contexts[totals["bucket"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in _COLUMNS])
     return word_vectors(contexts)

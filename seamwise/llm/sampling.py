@@ -1,10 +1,12 @@
-"""Repeatable samples of a fixed size, for fitting models."""
+"""Bringing data of a fixed size to where models are fitted."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DRAWS = 2**62
 _MARGIN = 4
+_COLLECTING_TASKS = 16
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, population: int) -> DataFrame:
@@ -15,3 +17,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int, population: int) -> Dat
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     cut_off = min(_DRAWS, _DRAWS * _MARGIN * (size + _MARGIN) // max(population, 1))
     return rows.where(draw < cut_off).orderBy(draw, *rows.columns).limit(size)
+
+
+def collect_bounded(rows: DataFrame) -> pa.Table:
+    """A result whose size a parameter bounds, in a few batches however many partitions made it.
+
+    The system's allocator is used from here on, since Arrow's own would keep many times that size.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    return rows.repartition(_COLLECTING_TASKS).toArrow()
