@@ -1,7 +1,7 @@
 """Paths on any file system that Spark can reach, for the few small files that jobs keep themselves."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -75,10 +75,14 @@ class SharedPath:
         if self._fs.exists(target) or not self._fs.rename(self._path, target):
             raise OSError(f"could not move {self.qualified()} to {location}")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], bool]:
+        """Create this folder, which must be new, and have it removed when the application ends.
+
+        The function that is returned removes it sooner.
+        """
         self._create_new_folder()
         self._fs.deleteOnExit(self._path)
+        return lambda: self._fs.delete(self._path, True)
 
     @contextmanager
     def as_temporary_folder(self) -> Iterator[None]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.operators.hot_groups import with_group_totals
-from seamwise.scratch import materialize
+from seamwise.scratch import iterate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    stars = materialize(_downhill(edges))
-    while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+    stars = iterate(_downhill(edges), lambda links: _small_star(_large_star(links)), _are_stars)
     return stars.withColumnRenamed("other", "root")
 
 

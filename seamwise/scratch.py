@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared one. It lasts until the application ends."""
-    folder = subfolder(shared_folder(spark), f"seamwise-{purpose}-{uuid.uuid4().hex}")
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+    return _new_folder(spark, purpose)[0]
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -34,9 +32,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage and gives later joins the table's real size to plan with.
     """
-    folder = subfolder(scratch_folder(frame.sparkSession, "table"), "rows")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _new_table(frame)[0]
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until `is_done`, and materialize every pass.
+
+    A pass is removed once the next is whole, so the shared folder holds two at most, however many it takes.
+    """
+    table, remove = _new_table(start)
+    while not is_done(table):
+        remove_previous = remove
+        table, remove = _new_table(step(table))
+        remove_previous()
+    return table
 
 
 @contextmanager
@@ -51,3 +62,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], bool]]:
+    folder = subfolder(shared_folder(spark), f"seamwise-{purpose}-{uuid.uuid4().hex}")
+    return folder, SharedPath(spark, folder).create_temporary_folder()
+
+
+def _new_table(frame: DataFrame) -> tuple[DataFrame, Callable[[], bool]]:
+    folder, remove = _new_folder(frame.sparkSession, "table")
+    rows = subfolder(folder, "rows")
+    frame.write.parquet(rows)
+    return frame.sparkSession.read.schema(frame.schema).parquet(rows), remove
