@@ -49,17 +49,17 @@ def compare_weeks(series: DataFrame, reference: DataFrame, week_label: WeekLabel
     return joined.withColumns(comparison).drop("by_week")
 
 
+def with_scalar(compared: DataFrame) -> DataFrame:
+    """Add each series' `scalar` to its weeks. Without a valid week it is 1, and `is_calibrated` is false."""
+    measured = compared.withColumn("measured", F.median("week_ratio").over(Window.partitionBy(*SERIES)))
+    outcome = {"scalar": F.coalesce("measured", F.lit(1.0)), "is_calibrated": F.col("measured").isNotNull()}
+    return measured.withColumns(outcome).drop("measured")
+
+
 def apply_calibration(compared: DataFrame) -> DataFrame:
     """The daily rows, each series multiplied by its scalar. One without a valid week passes unchanged."""
-    measured = compared.withColumn("measured", F.median("week_ratio").over(Window.partitionBy(*SERIES)))
-    scalar = F.coalesce("measured", F.lit(1.0))
-    return unpack_days(measured).select(
-        *SERIES,
-        "obs_date",
-        (F.col("index_value") * scalar).alias("index_value"),
-        scalar.alias("scalar"),
-        F.col("measured").isNotNull().alias("is_calibrated"),
-    )
+    index_value = (F.col("index_value") * F.col("scalar")).alias("index_value")
+    return unpack_days(with_scalar(compared)).select(*SERIES, "obs_date", index_value, "scalar", "is_calibrated")
 
 
 def calibration_quality(compared: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from seamwise.functions.stats import share_of
 from seamwise.keys import DATASET, SERIES
+from seamwise.operators.calibration import with_scalar
 from seamwise.operators.joins import join_per_series
+from seamwise.operators.weeks import DAYS_PER_WEEK, unpack_days
 from seamwise.options import PEAK_INDEX
 
 
@@ -23,14 +25,29 @@ def peak_normalize(calibrated: DataFrame) -> DataFrame:
     return join_per_series(values, peaks).select(*SERIES, "obs_date", "peak", index_value.alias("index_value"))
 
 
-def term_share(calibrated: DataFrame) -> DataFrame:
-    """Each term's share of its dataset's total on each day. Uncalibrated terms are on no common scale."""
-    same_day = Window.partitionBy(*DATASET, "obs_date")
-    day_total = F.sum("index_value").over(same_day)
-    return calibrated.where("is_calibrated").select(
+def term_share(compared: DataFrame) -> DataFrame:
+    """Each term's share of its dataset's total on each day. Uncalibrated terms are on no common scale.
+
+    The terms meet as the packed weeks of `compare_weeks`, so no daily row is shuffled or sorted.
+    """
+    same_week = Window.partitionBy(*DATASET, "week_end")
+    days = [F.col("values")[slot] for slot in range(DAYS_PER_WEEK)]
+    weeks = (
+        with_scalar(compared)
+        .where("is_calibrated")
+        .withColumn("values", F.array(*[day * F.col("scalar") for day in days]))
+        .repartition(*DATASET, "week_end")
+        .withColumns(
+            {
+                "totals": F.array(*[F.sum(day).over(same_week) for day in days]),
+                "counts": F.array(*[F.count(day).over(same_week) for day in days]),
+            }
+        )
+    )
+    return unpack_days(weeks, day_total="totals").select(
         *SERIES,
         "obs_date",
-        day_total.alias("day_total"),
-        F.count("index_value").over(same_day).alias("n_terms"),
-        share_of(F.col("index_value"), day_total).alias("term_share"),
+        "day_total",
+        F.col("n_values").alias("n_terms"),
+        share_of(F.col("index_value"), F.col("day_total")).alias("term_share"),
     )

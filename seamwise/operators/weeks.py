@@ -40,13 +40,17 @@ def pack_weeks(series: DataFrame, week_label: WeekLabel = "end") -> DataFrame:
     )
 
 
-def unpack_days(weeks: DataFrame) -> DataFrame:
-    """A row for each day that has one. Adds `obs_date`, `index_value` and `n_values` to the week's columns."""
+def unpack_days(weeks: DataFrame, **arrays: str) -> DataFrame:
+    """A row for each day that has one. Adds `obs_date`, `index_value` and `n_values` to the week's columns.
+
+    Each keyword adds a column with the day's element of the array of seven that it names.
+    """
     slot = F.col("slot")
+    of_day = {name: F.get(array, slot) for name, array in {"n_values": "counts", **arrays}.items()}
     return (
         weeks.select("*", F.posexplode_outer("values").alias("slot", "index_value"))
         .where(F.bit_get("present", slot) == 1)
-        .withColumns({"obs_date": slot_date(slot), "n_values": F.get("counts", slot)})
+        .withColumns({"obs_date": slot_date(slot), **of_day})
         .drop("values", "counts", "present", "slot")
     )
 

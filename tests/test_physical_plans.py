@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from seamwise import scratch
+from seamwise.operators import anchors
 from seamwise.plans.catalog import named_queries
 from seamwise.sinks.wide_csv import csv_documents
 from tests.builders import day, table
@@ -78,6 +80,25 @@ def test_daily_rows_are_never_shuffled_on_the_way_to_a_calibrated_series(plan_of
     assert len(re.findall(r"Exchange hashpartitioning\(dataset_id#\w+, term#\w+, \d+\)", plan)) == 2
 
 
+def test_terms_meet_as_packed_weeks_for_their_shares(plan_of):
+    plan = plan_of("term_share")
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*obs_date", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*week_end", plan)) == 1
+
+
+def test_export_columns_are_reduced_to_edges_before_any_join_on_a_term(plan_of, monkeypatch):
+    plans = []
+
+    def record(frame):
+        plans.append(executed_plan(frame))
+        return scratch.materialize(frame)
+
+    monkeypatch.setattr(anchors, "materialize", record)
+    plan_of("anchor_chain_levels")
+    on_terms = [plan for plan in plans if re.search(r"Join \[geo#\w+, (via_)?term#\w+\]", plan)]
+    assert on_terms and not any("readings#" in plan for plan in on_terms)
+
+
 @pytest.mark.parametrize("name", ["recovery_backtest", "daily_covariate_uplift", "covariate_lag_correlation"])
 def test_daily_rows_are_not_broadcast_however_small_their_files(spark, data_root, name):
     frame = named_queries()[name](spark, str(data_root / "sf0.001"))
