@@ -8,11 +8,12 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from seamwise.filesystem import subfolder
-from seamwise.llm.arrays import offsets_of, pack_lists, unpack_bytes
+from seamwise.llm.arrays import offsets_of, pack_lists, ranges, unpack_bytes
 from seamwise.llm.token_shards import HEADER_BYTES, ShardHeader, TokenShard, pack_shard
 from seamwise.llm.word_cache import SLICE_BYTES, WordCache
 from seamwise.llm.workers import row_slices, supply_executors, whole_text
@@ -28,6 +29,10 @@ from seamwise.llm.workers import row_slices, supply_executors, whole_text
 SHARD_TOKENS = 2**22
 
 _PARTS_SCHEMA = "part BIGINT, part_start BIGINT"
+# The signs that often close a word. They are cut off, so that the word is looked up the same with or without them.
+_CLOSING_SIGNS = ",.;:!?"
+# How a byte-level vocabulary spells a space.
+_SPACE = "Ġ"
 
 
 class TextEncoder:
@@ -57,10 +62,23 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A space with ASCII letters is one piece already, and goes straight to the library's model."""
+        column = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(column, r"^ [A-Za-z]+\z").to_numpy(zero_copy_only=False)
+        tokenize = self._tokenizer.model.tokenize
+        plain = [token.id for word in compress(words, is_plain) for token in tokenize(_SPACE + word[1:])]
+        ids = np.concatenate([np.array(plain, self._id_type), self._encode_joined(list(compress(words, ~is_plain)))])
+
+        as_encoded = np.argsort(~is_plain, kind="stable")
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), unpack_bytes(column.take(as_encoded))[1])
+        as_given = np.argsort(as_encoded)
+        sizes = np.diff(offsets)[as_given]
+        return ids[ranges(offsets[as_given], sizes)], offsets_of(sizes)
+
+    def _encode_joined(self, words: list[str]) -> np.ndarray:
         """The library is fastest on running text, so words are joined wherever it would split them again."""
         breaks = [at for at, word in enumerate(words) if not at or word[0] != " " or words[at - 1][-1].isspace()]
-        ids, _ = self._encode_texts(["".join(words[start:end]) for start, end in pairwise([*breaks, len(words)])])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), unpack_bytes(pa.array(words))[1])
+        return self._encode_texts(["".join(words[start:end]) for start, end in pairwise([*breaks, len(words)])])[0]
 
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library doesn't keep this setting when a tokenizer is sent to another process.
@@ -126,10 +144,17 @@ def _keeps_words_apart(definition: str) -> bool:
         and model.get("type", "BPE") == "BPE"
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and all(map(_stays_within_a_word, settings["added_tokens"]))
     )
 
 
+def _stays_within_a_word(added_token: dict) -> bool:
+    """Whether an added token ignores its neighbours, is never cut, and can't occur among letters alone."""
+    content = added_token["content"]
+    looks_around = any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
+    return not looks_around and not content.isalpha() and set(content).isdisjoint(" " + _CLOSING_SIGNS)
+
+
 def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
     """The bytes of text behind each id. A byte-level vocabulary spells each byte as one character."""
     sizes = {at: len(token) for token, at in tokenizer.get_vocab().items()}
@@ -138,9 +163,15 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces next to a visible ASCII character. The byte-level pattern always starts a new piece at those."""
+    """Spaces next to a visible ASCII character, and closing signs after an ASCII letter.
+
+    The byte-level pattern always starts a new piece at those.
+    """
     visible = np.pad((data > 32) & (data < 127), 1)
-    return (data == 32) & (visible[:-2] | visible[2:])
+    lower_case = data | 32
+    after_letter = np.pad((lower_case >= ord("a")) & (lower_case <= ord("z")), (1, 0))[:-1]
+    closes = np.logical_or.reduce([data == sign for sign in _CLOSING_SIGNS.encode()])
+    return (data == 32) & (visible[:-2] | visible[2:]) | closes & after_letter
 
 
 def _pack_part(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_tokens: int) -> Iterator[pa.RecordBatch]:

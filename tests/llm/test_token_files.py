@@ -51,7 +51,7 @@ def test_boundaries_take_near_minimal_space_and_are_read_at_random():
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, as_text, monkeypatch):
     monkeypatch.setattr(word_cache, "MAX_WORDS", 100)
     random = Random(5)
-    parts = [*"    \n\t  \x85\x1c'sé日1.", "the", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\t  \x85\x1c'sé日1.,;:!?Z", "the", " Seam", "'ll", "<|endoftext|>"]
     library = Tokenizer.from_file(tokenizer_file(name))
     library.encode_special_tokens = as_text
     encoder = TextEncoder(tokenizer_file(name), 70_000, as_text)
