@@ -5,10 +5,12 @@ range of documents starts in the corpus. It is written last, so it also shows th
 """
 
 import json
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, compress, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -29,10 +31,11 @@ from seamwise.llm.workers import row_slices, supply_executors, whole_text
 SHARD_TOKENS = 2**22
 
 _PARTS_SCHEMA = "part BIGINT, part_start BIGINT"
-# The signs that often close a word. They are cut off, so that the word is looked up the same with or without them.
-_CLOSING_SIGNS = ",.;:!?"
-# How a byte-level vocabulary spells a space.
-_SPACE = "Ġ"
+_VISIBLE = range(ord("!"), ord("~") + 1)
+# The first of the two UTF-8 bytes of accented Latin and Cyrillic letters. Besides letters, they only start × and ÷.
+_LETTER_LEADS = b"\xc3\xc4\xc5\xd0\xd1"
+# Latin, Greek and Cyrillic letters, with or without a space before them. Every Unicode version counts these as letters.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώА-я]+\z"
 
 
 class TextEncoder:
@@ -50,24 +53,25 @@ class TextEncoder:
         self._end_id = end_id
         self._token_bytes = _token_sizes(self._tokenizer)
         self._id_type = np.dtype("<u2" if max(end_id, len(self._token_bytes) - 1) < 2**16 else "<u4")
+        self._added_bytes = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values()).encode()
         self._words = WordCache(self._id_type) if _keeps_words_apart(definition) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._words:
             data, offsets = unpack_bytes(texts)
-            ids, offsets = self._words.encode(data, offsets, _word_starts(data), self._encode_words)
+            ids, offsets = self._words.encode(data, offsets, _word_starts(data, self._added_bytes), self._encode_words)
         else:
             ids, offsets = self._encode_texts(texts.to_pylist())
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A space with ASCII letters is one piece already, and goes straight to the library's model."""
+        """A plain word is one piece already, and goes straight to the library's model."""
         column = pa.array(words, pa.string())
-        is_plain = pc.match_substring_regex(column, r"^ [A-Za-z]+\z").to_numpy(zero_copy_only=False)
-        tokenize = self._tokenizer.model.tokenize
-        plain = [token.id for word in compress(words, is_plain) for token in tokenize(_SPACE + word[1:])]
-        ids = np.concatenate([np.array(plain, self._id_type), self._encode_joined(list(compress(words, ~is_plain)))])
+        is_plain = pc.match_substring_regex(column, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, _spell_bytes(column.filter(is_plain))))
+        plain = np.fromiter(map(attrgetter("id"), tokens), self._id_type)
+        ids = np.concatenate([plain, self._encode_joined(list(compress(words, ~is_plain)))])
 
         as_encoded = np.argsort(~is_plain, kind="stable")
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), unpack_bytes(column.take(as_encoded))[1])
@@ -83,7 +87,8 @@ class TextEncoder:
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library doesn't keep this setting when a tokenizer is sent to another process.
         self._tokenizer.encode_special_tokens = self._special_tokens_as_text
-        rows = [row.ids for row in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Its batch methods would start a thread for every core of the machine in each task.
+        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(rows), self._id_type), offsets_of(list(map(len, rows)))
 
 
@@ -101,12 +106,12 @@ def write_token_files(
     """
     spark = documents.sparkSession
     supply_executors(spark)
-    rows = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     # Rows that tie on doc_id and text are alike, so the task that read them may spread them over several ranges.
     rows = rows.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     in_order = rows.repartitionByRange("doc_id", "text_hash", "origin").sortWithinPartitions("doc_id", "text_hash")
     pack = partial(_pack_part, encoder=spark.sparkContext.broadcast(encoder), shard_tokens=shard_tokens)
-    shards = in_order.select("doc_id", "text").mapInArrow(pack, "content BINARY")
+    shards = in_order.select("doc_id", whole_text("text").alias("text")).mapInArrow(pack, "content BINARY")
     writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(subfolder(folder, "shards"), compression="none")
 
@@ -152,7 +157,7 @@ def _stays_within_a_word(added_token: dict) -> bool:
     """Whether an added token ignores its neighbours, is never cut, and can't occur among letters alone."""
     content = added_token["content"]
     looks_around = any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
-    return not looks_around and not content.isalpha() and set(content).isdisjoint(" " + _CLOSING_SIGNS)
+    return not looks_around and not content.isalpha() and set(content).isdisjoint(" \n")
 
 
 def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
@@ -162,16 +167,37 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
     return np.array([sizes.get(at, 0) for at in range(max(sizes) + 1)])
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces next to a visible ASCII character, and closing signs after an ASCII letter.
+def _spell_bytes(words: pa.Array) -> list[str]:
+    """Words as a byte-level vocabulary spells them: a visible byte as itself, and the others from U+0100 on."""
+    codes = np.arange(256, dtype="<u2")
+    invisible = (codes <= 0x20) | (codes >= 0x7F) & (codes <= 0xA0) | (codes == 0xAD)
+    codes[invisible] = 0x100 + np.arange(invisible.sum())
+    data, offsets = unpack_bytes(words)
+    return np.insert(codes[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split()
 
-    The byte-level pattern always starts a new piece at those.
+
+def _word_starts(data: np.ndarray, uncut: bytes) -> np.ndarray:
+    """Bytes at which the byte-level pattern always starts a new piece, whatever lies further off.
+
+    Those are a space beside a visible character, an ASCII sign after a letter, and both sides of a line feed
+    between visible characters. The signs in `uncut` don't count.
     """
-    visible = np.pad((data > 32) & (data < 127), 1)
-    lower_case = data | 32
-    after_letter = np.pad((lower_case >= ord("a")) & (lower_case <= ord("z")), (1, 0))[:-1]
-    closes = np.logical_or.reduce([data == sign for sign in _CLOSING_SIGNS.encode()])
-    return (data == 32) & (visible[:-2] | visible[2:]) | closes & after_letter
+    content = data.tobytes()
+
+    def among(members: Iterable[int]) -> np.ndarray:
+        return np.frombuffer(content.translate(np.isin(np.arange(256), list(members)).tobytes()), bool)
+
+    def follows(marks: np.ndarray) -> np.ndarray:
+        return np.pad(marks, (1, 0))[:-1]
+
+    visible, leads = among(_VISIBLE), among(_LETTER_LEADS)
+    after_letter = follows(among(string.ascii_letters.encode()) | follows(leads) & ~among("×÷".encode()))
+    after_visible = after_letter | follows(visible)
+    before_visible = np.pad(visible | leads, (0, 1))[1:]
+    spaces = (data == ord(" ")) & (after_visible | before_visible)
+    signs = among(set(string.punctuation.encode()) - set(uncut)) & after_letter
+    line_feeds = (data == ord("\n")) & after_visible & before_visible
+    return spaces | signs | line_feeds | follows(line_feeds)
 
 
 def _pack_part(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_tokens: int) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,7 @@ def test_boundaries_take_near_minimal_space_and_are_read_at_random():
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, as_text, monkeypatch):
     monkeypatch.setattr(word_cache, "MAX_WORDS", 100)
     random = Random(5)
-    parts = [*"    \n\t  \x85\x1c'sé日1.,;:!?Z", "the", " Seam", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\t  \x85\x1c'sé日1.,;:!?Z×÷Ж<|$-", "the", " Seam", "'ll", "<|endoftext|>"]
     library = Tokenizer.from_file(tokenizer_file(name))
     library.encode_special_tokens = as_text
     encoder = TextEncoder(tokenizer_file(name), 70_000, as_text)
@@ -62,6 +62,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, as_text, monkey
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
+def test_every_character_up_to_cyrillic_is_encoded_as_the_library_does(encoder):
+    texts = [f"{sign} a{sign}b {sign}{sign}, é{sign}\n{sign}'s a'{sign}\n\n{sign}" for sign in map(chr, range(0x530))]
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    expected = [[*library.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    ids, sizes = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_files_hold_all_documents_in_order(spark, encoder, tmp_path):
     random = Random(6)
     records = [(random.randrange(-500, 500), prose(random, random.randrange(200))) for _ in range(300)]
