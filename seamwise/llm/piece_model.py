@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from seamwise.llm.arrays import pack_bytes, unpack_bytes, unpack_lists
+from seamwise.llm.character_map import CharacterMap
 
 SPACE_MARK = "▁"
 
@@ -31,6 +32,7 @@ class PieceModel:
     surfaces: list[bytes]
     adds_prefix: bool
     collapses_spaces: bool
+    character_map: bytes
 
     @classmethod
     def read(cls, path: str) -> "PieceModel":
@@ -38,7 +40,7 @@ class PieceModel:
         trainer, normalizer = model.trainer_spec, model.normalizer_spec
         unsupported = {
             "types other than BPE and unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
-            "character maps": normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
+            "rules for decoding": model.denormalizer_spec.precompiled_charsmap,
             "trailing or unmarked spaces": trainer.treat_whitespace_as_suffix or not normalizer.escape_whitespaces,
             "user-defined or unused pieces": any(p.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for p in model.pieces),
         }
@@ -58,17 +60,20 @@ class PieceModel:
             surfaces=[surfaces.get(at, b"") for at in range(len(model.pieces))],
             adds_prefix=normalizer.add_dummy_prefix,
             collapses_spaces=normalizer.remove_extra_whitespaces,
+            character_map=normalizer.precompiled_charsmap,
         )
 
 
 class Normalizer:
-    """A three-state transducer over bytes. An arc may write a space first, and may copy the byte that it reads.
+    """The model's character map, if it has one, and then a three-state transducer over bytes for the spaces.
 
-    The state only tells what the byte before was, so all states of a batch are known at once.
+    An arc of the latter may write a space first, and may copy the byte that it reads. Its state only tells what the
+    byte before was, so all states of a batch are known at once.
     """
 
     def __init__(self, model: PieceModel):
-        self._collapses = model.collapses_spaces
+        self._map_characters = CharacterMap(model.character_map) if model.character_map else None
+        self._collapses, self._adds_prefix = model.collapses_spaces, model.adds_prefix
         # By state, and by whether the byte read is a space. A collapsed space is written when the next word starts.
         self._writes_space = np.zeros((3, 2), bool)
         self._writes_space[_START] = model.adds_prefix
@@ -78,6 +83,15 @@ class Normalizer:
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes and offsets of the normalised texts, in which a space stands for `SPACE_MARK`."""
+        if not self._map_characters:
+            return self._mark_spaces(texts)
+        marked = pack_bytes(*self._mark_spaces(self._map_characters(texts)))
+        if self._adds_prefix and not self._collapses:
+            # A text that the map erases whole still gets its prefix.
+            marked = pc.if_else(pc.and_(pc.equal(marked, ""), pc.not_equal(texts, "")), " ", marked)
+        return unpack_bytes(marked)
+
+    def _mark_spaces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._collapses:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {SPACE_MARK}")
         data, offsets = unpack_bytes(texts)

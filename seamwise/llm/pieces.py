@@ -16,15 +16,16 @@ from seamwise.llm.workers import apply_in_slices, whole_text
 
 @lru_cache(maxsize=4)
 def compile_piece_model(path: str) -> PieceTransducer:
-    """The transducer for a BPE or unigram model file. One with a character map, such as NFKC, is refused."""
+    """The transducer for a BPE or unigram model file. One with user-defined pieces is refused."""
     return PieceTransducer(PieceModel.read(path))
 
 
 def encode_pieces(documents: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """Add `ids`, the pieces of the whole `text` as the SentencePiece library gives them, and `round_trips`.
 
-    `round_trips` tells whether decoding the ids gives the text back. With byte fallback and spaces kept, only a
-    literal U+2581 doesn't, as it comes back as a space. No start or end piece is added, and nothing is shuffled.
+    `round_trips` tells whether decoding the ids gives the text back. With byte fallback, spaces kept and no character
+    map, only a literal U+2581 doesn't, as it comes back as a space. No start or end piece is added, and nothing is
+    shuffled.
 
     Null and empty texts have no ids, and round-trip. Every row is encoded alone, repeated ones too, and an empty
     table stays empty. Other columns pass through, but those named `ids` or `round_trips` are replaced.

@@ -3,7 +3,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from seamwise.llm.pieces import compile_piece_model, decode_pieces, encode_pieces
@@ -60,12 +60,34 @@ def test_other_settings_of_a_model(path, tmp_path, unigram, prefix, collapse, fa
     assert transducer.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
 
 
-def test_a_model_with_a_character_map_is_refused(path, tmp_path):
+@pytest.mark.parametrize(
+    "rules, prefix, collapse", [("nmt_nfkc", True, True), ("nmt_nfkc_cf", True, False), ("nfkc", False, False)]
+)
+def test_character_maps_are_applied_as_the_library_does(path, tmp_path, rules, prefix, collapse):
+    model = model_format.ModelProto.FromString(Path(path).read_bytes())
+    built_in = model_format.ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    del model.pieces[1500:28705]
+    model.normalizer_spec.precompiled_charsmap = built_in.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = prefix, collapse
+    (mapped := tmp_path / "mapped.model").write_bytes(model.SerializeToString())
+    library, transducer = SentencePieceProcessor(model_file=str(mapped)), compile_piece_model(str(mapped))
+
+    random = Random(23)
+    signs = "  ▁\t\n\x00\x01\xa0​　aeEßＡﬁ㈱¨ﷺｶﾞ̣́̂̈́각"
+    texts = ["".join(random.choices(signs, k=random.randrange(8))) for _ in range(5000)]
+    texts += ["".join(map(chr, range(first, first + 64))) for first in range(0, 0xD800, 64)]
+    assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert transducer.decode(transducer.encode(pa.array(["ﬁancé"]))).to_pylist() == ["fiancé"]
+    assert transducer.encode(pa.array(["", ""])).to_pylist() == [[], []]
+
+
+def test_a_model_with_user_defined_pieces_or_decoding_rules_is_refused(path, tmp_path):
     model = model_format.ModelProto.FromString(Path(path).read_bytes())
-    model.normalizer_spec.precompiled_charsmap = b"any"
-    (tmp_path / "mapped.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="character maps"):
-        compile_piece_model(str(tmp_path / "mapped.model"))
+    model.denormalizer_spec.precompiled_charsmap = b"any"
+    model.pieces[-1].type = model.pieces[-1].USER_DEFINED
+    (tmp_path / "other.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="rules for decoding or user-defined"):
+        compile_piece_model(str(tmp_path / "other.model"))
 
 
 def test_odd_rows_round_trip(spark, path):
