@@ -1,13 +1,13 @@
 """Testing the method on series whose truth is known.
 
 Each target is cut into export-like chunks and put together again by the same operators that real exports
-go through. Every overlap width is a series of its own, with the width in place of a term, so a sweep over
-several widths is still one pass.
+go through. Every overlap width and method is a series of its own, with the two in place of a term, so a sweep
+over several widths is still one pass.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.functions.stats import rounded
@@ -16,7 +16,7 @@ from seamwise.operators.calibration import calibrate
 from seamwise.operators.hot_groups import exact_median
 from seamwise.operators.indexes import peak_index
 from seamwise.operators.readings import collect_readings, order_chunks
-from seamwise.operators.stitching import merge_latest, scale_chunks, scaled_readings
+from seamwise.operators.stitching import latest_value, rescale_chunks, scale_chunks
 from seamwise.operators.targets import TARGET_DAY, coarsen, slice_into_windows, weekly_peak_index
 from seamwise.options import DEFAULT_CHUNK_DAYS, DEFAULT_OVERLAP_DAYS
 from seamwise.scratch import materialize
@@ -43,19 +43,26 @@ def recovery_errors(
         .join(weeks.select(*DATASET, "peak").distinct().hint("merge"), DATASET)
         .select(*TARGET_DAY, peak_index(F.col("units"), F.col("peak")).alias("truth"))
     )
+    merged = (
+        rescale_chunks(scale_chunks(chunks))
+        .groupBy(*SERIES, "obs_date")
+        .agg(F.avg("scaled_value").alias("stitched"), latest_value().alias("naive"))
+    )
+    recovered = calibrate(_per_method(merged, "stitched", "naive"), _per_method(reference))
 
-    def errors(series: DataFrame, name: str) -> DataFrame:
-        error = F.abs(F.col("index_value") - F.col("truth")) / F.col("truth")
-        compared = calibrate(series, reference).join(truth.hint("merge"), TARGET_DAY)
-        return compared.groupBy(*SERIES).agg(F.count("*").alias("n_days"), rounded(F.avg(error)).alias(name))
-
-    return (
-        chunks.groupBy(*SERIES)
-        .agg(F.count("*").alias("n_chunks"))
-        .join(errors(scaled_readings(scale_chunks(chunks)), "stitched_error"), SERIES)
-        .join(errors(merge_latest(chunks), "naive_error").drop("n_days"), SERIES, "left")
-        .withColumnRenamed("term", "overlap_days")
+    is_stitched = F.col("term.is_stitched")
+    error = F.abs(F.col("index_value") - F.col("truth")) / F.col("truth")
+    errors = (
+        recovered.join(truth.hint("merge"), TARGET_DAY)
+        .groupBy(*DATASET, F.col("term.width").alias("term"))
+        .agg(
+            F.count_if(is_stitched).alias("n_days"),
+            rounded(F.avg(F.when(is_stitched, error))).alias("stitched_error"),
+            rounded(F.avg(F.when(~is_stitched, error))).alias("naive_error"),
+        )
     )
+    n_chunks = chunks.groupBy(*SERIES).agg(F.count("*").alias("n_chunks"))
+    return n_chunks.join(errors, SERIES).withColumnRenamed("term", "overlap_days")
 
 
 def overlap_width_sweep(
@@ -73,3 +80,13 @@ def overlap_width_sweep(
     return totals.join(exact_median(errors, width, "stitched_error", "median_error"), width, "left").select(
         *width, "n_series", "n_chunks", "mean_error", "median_error", "max_error"
     )
+
+
+def _per_method(days: DataFrame, stitched: str = "index_value", naive: str = "index_value") -> DataFrame:
+    """Two series for each one in `days`, from the two columns named. Their term is (width, is_stitched)."""
+
+    def of_method(is_stitched: bool, value: str) -> Column:
+        term = F.struct(F.col("term").alias("width"), F.lit(is_stitched).alias("is_stitched"))
+        return F.struct(term.alias("term"), F.col(value).alias("index_value"))
+
+    return days.select(*DATASET, "obs_date", F.inline(F.array(of_method(True, stitched), of_method(False, naive))))

@@ -4,13 +4,15 @@ Exports don't say, and under the wrong guess the two sides of a calibration shar
 each series is compared both ways, and the way that correlates better is believed.
 """
 
+from typing import get_args
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamwise.functions.stats import rounded
+from seamwise.functions.dates import week_end
+from seamwise.functions.stats import pearson, positive_ratio, rounded
 from seamwise.functions.text import first_label
 from seamwise.keys import DATASET, SERIES
-from seamwise.operators.calibration import calibration_quality, compare_weeks
 from seamwise.operators.joins import join_per_series
 from seamwise.operators.weeks import pack_weeks, unpack_days
 from seamwise.options import WeekLabel
@@ -43,11 +45,32 @@ def calibrate_by_detected_label(series: DataFrame, reference: DataFrame) -> Data
 
 
 def _under_both_labels(series: DataFrame, reference: DataFrame) -> DataFrame:
-    def under(label: WeekLabel) -> DataFrame:
-        quality = calibration_quality(compare_weeks(series, reference, label)).drop("n_weeks")
-        return quality.withColumnsRenamed({"daily_weekly_corr": f"{label}_corr", "scalar": f"{label}_scalar"})
+    """The weekly correlation and the scalar of each shared series under each label, from one pass over both sides."""
+    labels = get_args(WeekLabel)
+
+    def weekly_means(days: DataFrame) -> DataFrame:
+        day = F.col("obs_date")
+        weeks = [F.struct(F.lit(label).alias("label"), week_end(day, label).alias("week_end")) for label in labels]
+        in_weeks = days.select(*SERIES, "index_value", F.inline(F.array(*weeks)))
+        return in_weeks.groupBy(*SERIES, "label", "week_end").agg(F.avg("index_value").alias("mean_value"))
 
-    return join_per_series(under("end"), under("start"))
+    def figures(label: WeekLabel) -> list[Column]:
+        ratio = F.when(F.col("label") == label, F.col("week_ratio"))
+        return [
+            pearson(F.when(ratio.isNotNull(), F.col("mean_value")), F.col("ref_value")).alias(f"{label}_corr"),
+            F.coalesce(F.median(ratio), F.lit(1.0)).alias(f"{label}_scalar"),
+        ]
+
+    # The two labels end their weeks on different weekdays, so one map holds the weeks of both.
+    by_week = F.map_from_entries(F.collect_list(F.struct("week_end", "mean_value"))).alias("by_week")
+    packed = weekly_means(reference).groupBy(*SERIES).agg(by_week)
+    return (
+        join_per_series(weekly_means(unpack_days(pack_weeks(series))), packed)
+        .withColumn("ref_value", F.col("by_week")[F.col("week_end")])
+        .withColumn("week_ratio", positive_ratio(F.col("ref_value"), F.col("mean_value")))
+        .groupBy(*SERIES)
+        .agg(*[figure for label in labels for figure in figures(label)])
+    )
 
 
 def _lead_of_start() -> Column:
