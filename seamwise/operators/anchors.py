@@ -14,7 +14,7 @@ from seamwise.keys import CHUNK, DATASET
 from seamwise.operators.components import connected_components
 from seamwise.operators.hot_groups import exact_median, with_group_totals
 from seamwise.operators.places import dataset_places, place
-from seamwise.scratch import materialize
+from seamwise.scratch import iterate, materialize
 
 PLACED_TERM = ["geo", "term"]
 LEADING_TERMS = 10
@@ -125,19 +125,18 @@ def _term_edges(columns: DataFrame) -> DataFrame:
 def _spread_levels(anchors: DataFrame, edges: DataFrame) -> DataFrame:
     """Search breadth-first, for as many hops as there are.
 
-    Each hop writes one table: the terms that it reached, which have `hops`, and the edges that are still open.
+    Each hop replaces one table: the terms reached, which have `hops` and `is_latest`, and the edges still open.
     """
-    start = anchors.selectExpr(*PLACED_TERM, "0 AS hops", "1D AS relative_level")
-    state, files = materialize(start.unionByName(edges, allowMissingColumns=True)), []
-    while not (latest := state.where("hops IS NOT NULL")).isEmpty():
-        files += state.inputFiles()
-        state = materialize(_next_hop(latest, state.where("hops IS NULL").select(*edges.columns)))
-    reached = state.sparkSession.read.schema(state.schema).parquet(*files).where("hops IS NOT NULL")
-    return reached.select(*PLACED_TERM, "hops", "via_term", "relative_level")
+    start = anchors.selectExpr(*PLACED_TERM, "0 AS hops", "1D AS relative_level", "true AS is_latest")
+    settled = iterate(
+        start.unionByName(edges, allowMissingColumns=True), _next_hop, lambda state: state.where("is_latest").isEmpty()
+    )
+    return settled.where("hops IS NOT NULL").select(*PLACED_TERM, "hops", "via_term", "relative_level")
 
 
-def _next_hop(latest: DataFrame, edges: DataFrame) -> DataFrame:
-    """The terms one link beyond the `latest`, each by its best supported edge, and the edges to terms not reached."""
+def _next_hop(state: DataFrame) -> DataFrame:
+    """Add the terms one link beyond the latest, each by its best supported edge, and close the edges to the latest."""
+    latest, edges = state.where("is_latest"), state.where("hops IS NULL").drop("hops", "relative_level", "is_latest")
     still_open = edges.join(latest.select(*PLACED_TERM), PLACED_TERM, "left_anti")
     frontier = latest.selectExpr("geo", "term AS via_term", "hops + 1 AS hops", "relative_level")
     level = F.col("relative_level") * F.col("step")
@@ -146,8 +145,10 @@ def _next_hop(latest: DataFrame, edges: DataFrame) -> DataFrame:
         still_open.join(frontier, ["geo", "via_term"])
         .groupBy(*PLACED_TERM, "hops")
         .agg(best["via_term"].alias("via_term"), best["level"].alias("relative_level"))
+        .withColumn("is_latest", F.lit(True))
     )
-    return reached.unionByName(still_open, allowMissingColumns=True)
+    earlier = state.where("hops IS NOT NULL").withColumn("is_latest", F.lit(False)).select(*reached.columns)
+    return earlier.union(reached).unionByName(still_open, allowMissingColumns=True)
 
 
 def _anchors(per_term: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from seamwise import scratch
-from seamwise.operators import anchors
 from seamwise.plans.catalog import named_queries
 from seamwise.sinks.wide_csv import csv_documents
 from tests.builders import day, table
@@ -86,14 +85,20 @@ def test_terms_meet_as_packed_weeks_for_their_shares(plan_of):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*week_end", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["detect_week_label", "recovery_backtest"])
+def test_alternatives_are_compared_in_one_pass(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("Window [product("), plan.count("partial_bit_or(")) == (1, 1)
+
+
 def test_export_columns_are_reduced_to_edges_before_any_join_on_a_term(plan_of, monkeypatch):
-    plans = []
+    plans, write = [], scratch._new_table
 
     def record(frame):
         plans.append(executed_plan(frame))
-        return scratch.materialize(frame)
+        return write(frame)
 
-    monkeypatch.setattr(anchors, "materialize", record)
+    monkeypatch.setattr(scratch, "_new_table", record)
     plan_of("anchor_chain_levels")
     on_terms = [plan for plan in plans if re.search(r"Join \[geo#\w+, (via_)?term#\w+\]", plan)]
     assert on_terms and not any("readings#" in plan for plan in on_terms)
