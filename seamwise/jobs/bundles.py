@@ -6,7 +6,6 @@ Each replaces its own outputs whole, so running it again after a stop leaves not
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,11 +105,15 @@ def stitch_bundles(
     If `packed`, the CSV documents and reports go into JSON Lines files instead of a file each.
     """
     with bundle_run(bundles, files, options) as run:
+
+        def record_faults() -> dict[str, DataFrame]:
+            return write_tables(series_folder, outcomes=run.outcomes, warnings=run.warnings)
+
+        # Each step builds its own plan, so that the executors needn't wait until all are built.
         series = run.bundle_series
-        record_faults = partial(write_tables, series_folder, outcomes=run.outcomes, warnings=run.warnings)
         steps = [
-            partial(write_table, series, series_folder, "series"),
-            partial(write_wide_csv, series, bundle_terms(run.sound), series_folder, packed),
+            lambda: write_table(series, series_folder, "series"),
+            lambda: write_wide_csv(series, bundle_terms(run.sound), series_folder, packed),
         ]
         if strict:
             grave = record_faults()["warnings"].where(F.col("code").isin(*WITHHOLDING_CODES))
@@ -118,7 +121,7 @@ def stitch_bundles(
         else:
             steps.append(record_faults)
         if quality_folder:
-            steps.append(partial(write_quality_json, run.reports, quality_folder, packed))
+            steps.append(lambda: write_quality_json(run.reports, quality_folder, packed))
         return run_together(bundles.sparkSession, *steps)[0]
 
 

@@ -139,13 +139,7 @@ def chunk_cells(chunks: DataFrame) -> DataFrame:
 
 def chunk_dates(chunks: DataFrame, dates_of_term: Column) -> DataFrame:
     """Each chunk's `dates`: the union of an array of dates over its terms, which mostly agree on it."""
-    return (
-        chunks.select(*CHUNK, dates_of_term.alias("dates"))
-        .distinct()
-        .select(*CHUNK, F.explode_outer("dates").alias("obs_date"))
-        .groupBy(*CHUNK)
-        .agg(F.collect_set("obs_date").alias("dates"))
-    )
+    return chunks.groupBy(*CHUNK).agg(F.array_distinct(F.flatten(F.collect_set(dates_of_term))).alias("dates"))
 
 
 def _newest_terms(downloads: DataFrame, unit: list[str]) -> DataFrame:
