@@ -41,12 +41,13 @@ class Bm25Index:
         term, entry = np.divmod(pairs, len(entries))
         weight = idf.to_numpy()[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[entry] / mean_length))
         own_score = np.bincount(entry, weight)
+        self._pairs, self._pair_impacts = pairs, weight / own_score[entry]
 
         # Entries with like scores have like impacts, so as neighbours they keep the block maxima tight.
         self._entry_at = np.argsort(own_score, kind="stable")
         slot = np.argsort(self._entry_at)[entry]
         order = np.lexsort((slot, term))
-        term, self._slots, self._impacts = term[order], slot[order], (weight / own_score[entry])[order]
+        term, self._slots, self._impacts = term[order], slot[order], self._pair_impacts[order]
         every_term = np.arange(len(idf) + 1)
         self._lists = np.searchsorted(term, every_term)
         self._list_maxima = np.zeros(len(idf))
@@ -77,6 +78,17 @@ class Bm25Index:
                 for slot, score in self._wand(own_terms, live_blocks, threshold):
                     yield int(queries[group[row]]), int(self._entry_at[slot]), score
 
+    def best_score(self, queries: np.ndarray, terms: np.ndarray, entries: range) -> float:
+        """The highest score of any of these entries for any query, however low. Queries are given as to `search`."""
+        pairs = distinct(queries << 32 | terms)
+        queries, keys = pairs >> 32, (pairs & 0xFFFFFFFF) * len(self._entry_at)
+        best = 0.0
+        for entry in entries:
+            at = np.searchsorted(self._pairs, keys + entry, "right") - 1
+            held = self._pairs[at] == keys + entry
+            best = max(best, float(np.bincount(queries[held], self._pair_impacts[at[held]], 1).max()))
+        return best
+
     def _block_bounds(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each query and block, the most that any entry of the block can score."""
         source, at = gather(self._block_lists, terms)

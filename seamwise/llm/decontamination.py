@@ -1,7 +1,9 @@
 """Finding benchmark items that have leaked into training documents.
 
-Every document is cut into overlapping passages, and every passage queries a BM25 index of the items. Whatever
-scores above the threshold is then verified by how much of its question and answer the document repeats in order.
+Every document is cut into overlapping passages, and every passage queries a BM25 index of the items, their
+questions and their answers. Whatever scores above the threshold is then verified by how much of its question and
+answer the document repeats in order. A copy that is scattered or lacks the rare words can score below any
+threshold, so the items that share enough n-grams with the document are verified too.
 The index travels to the documents, so the corpus is never shuffled.
 """
 
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamwise.llm.arrays import offsets_of, owners, pack_lists, unpack_lists
+from seamwise.llm.arrays import distinct, gather, offsets_of, owners, pack_lists, unpack_lists
 from seamwise.llm.bm25 import Bm25Index, inverse_frequency
 from seamwise.llm.words import ALPHANUMERIC, Hashes, hash_ngrams, hash_words
 from seamwise.llm.workers import apply_in_slices, whole_text
@@ -32,7 +34,8 @@ class LeakRules:
 
     stride: passages start this many words apart and are twice as long. Longer items are indexed in pieces of
         at most this size, so each piece of a copy lies whole in some passage.
-    min_share: a piece is retrieved if a passage scores this share of the piece's own BM25 score.
+    min_share: a piece is retrieved if a passage scores this share of the piece's own BM25 score. Leaks
+        that score less are still found by their n-grams.
     ngram: a word of an item is repeated if it lies in a run of this many words that the document has too.
     min_overlap: a question or answer has leaked if this share of its words is repeated.
     min_item_words: shorter items can't be told from chance and match nothing.
@@ -65,7 +68,7 @@ def find_leaks(
     """Add `leaks` to documents: the `items` (item_id, question, answer) that their `text` repeats, by item_id.
 
     A leak's verdict is `question_and_answer`, `question` or `answer`; the overlap of a part without words is
-    null. Case and punctuation don't matter. No broadcast index holds much more than `index_words` words: a larger
+    null. Case and punctuation don't matter. No broadcast index covers much more than `index_words` words: a larger
     benchmark is searched in several passes with the same statistics, and so the same result.
 
     Every row is judged alone and whole, repeated ones too. Null and empty texts, and all texts if there are no
@@ -94,17 +97,45 @@ class LeakFinder:
         self._question_sizes = items["n_question"].to_pylist()
         words, offsets = unpack_lists(items["words"].combine_chunks())
         self._words = Hashes(words.view(np.uint64), offsets)
-        n_pieces = -(-self._words.sizes // rules.stride)
-        self._item_of_piece = owners(offsets_of(n_pieces)).tolist()
-        pieces = [piece for item, n in enumerate(n_pieces) for piece in np.array_split(self._words.of(item), n)]
-        self._index = Bm25Index(pieces, idf, mean_length)
+        pieces = [self._pieces(item) for item in range(items.num_rows)]
+        self._first_piece = offsets_of([len(own) for own in pieces])
+        self._item_of_piece = owners(self._first_piece).tolist()
+        self._index = Bm25Index([piece for own in pieces for piece in own], idf, mean_length)
+
+        grams, self._item_of_word = hash_ngrams(self._words.values, rules.ngram), owners(offsets)
+        starts = np.flatnonzero(self._item_of_word[: len(grams)] == self._item_of_word[rules.ngram - 1 :])
+        known, counts = np.unique(grams[starts], return_counts=True)
+        self._grams, self._gram_lists = pd.Index(known), offsets_of(counts)
+        self._gram_starts = starts[np.argsort(grams[starts])]
 
     def __call__(self, texts: pa.Array) -> list[list[tuple]]:
         words = hash_words(texts, ALPHANUMERIC)
         return [list(self._verify(words.of(text), shares)) for text, shares in enumerate(self._retrieve(words))]
 
+    def _pieces(self, item: int) -> list[np.ndarray]:
+        """The index entries of an item: those of the whole, and of each part that is long enough to leak alone."""
+        whole = self._words.of(item)
+        parts = np.split(whole, [self._question_sizes[item]])
+        texts = [whole, *(part for part in parts if max(1, self._rules.min_part_words) <= len(part) < len(whole))]
+        return [piece for text in texts for piece in np.array_split(text, -(-len(text) // self._rules.stride))]
+
     def _retrieve(self, words: Hashes) -> list[dict[int, float]]:
-        """For each text, the items that any of its passages retrieves, with their best scores."""
+        """For each text, the items that may have leaked into it, with the best scores of its passages."""
+        queries, terms, text_of_passage = self._passages(words)
+        retrieved = [{} for _ in words.sizes]
+        for passage, piece, share in self._index.search(queries, terms, self._rules.min_share):
+            shares, item = retrieved[text_of_passage[passage]], self._item_of_piece[piece]
+            shares[item] = max(share, shares.get(item, 0.0))
+        for text, items in self._sharing_ngrams(words):
+            if missed := [item for item in items if item not in retrieved[text]]:
+                queries, terms, _ = self._passages(Hashes(words.of(text), offsets_of([len(words.of(text))])))
+                for item in missed:
+                    pieces = range(*self._first_piece[item : item + 2])
+                    retrieved[text][item] = self._index.best_score(queries, terms, pieces)
+        return retrieved
+
+    def _passages(self, words: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passages of some texts as the queries and terms of a search, and the text of each passage."""
         stride = self._rules.stride
         terms = self._index.term_ids(words.values)
         known = np.flatnonzero(terms >= 0)
@@ -114,12 +145,22 @@ class LeakFinder:
         first = passages[text]
         own = first + (known - words.offsets[text]) // stride
         queries = np.concatenate([np.minimum(own, passages[text + 1] - 1), np.maximum(own - 1, first)])
-        text_of_passage = owners(passages)
-        retrieved = [{} for _ in words.sizes]
-        for passage, piece, share in self._index.search(queries, np.tile(terms[known], 2), self._rules.min_share):
-            shares, item = retrieved[text_of_passage[passage]], self._item_of_piece[piece]
-            shares[item] = max(share, shares.get(item, 0.0))
-        return retrieved
+        return queries, np.tile(terms[known], 2), owners(passages)
+
+    def _sharing_ngrams(self, words: Hashes) -> Iterator[tuple[int, list[int]]]:
+        """Texts, each with the items of which it repeats at least the fewest words that can make a leak."""
+        rules, n = self._rules, self._rules.ngram
+        fewest = np.minimum(np.floor(self._words.sizes * rules.min_overlap), rules.min_part_words)
+        grams = self._grams.get_indexer(hash_ngrams(words.values, n))
+        known = np.flatnonzero(grams >= 0)
+        texts = np.searchsorted(words.offsets, known, "right") - 1
+        for text in distinct(texts[known + n <= words.offsets[texts + 1]]).tolist():
+            own = grams[words.offsets[text] : words.offsets[text + 1] - n + 1]
+            starts = np.sort(self._gram_starts[gather(self._gram_lists, distinct(own[own >= 0]))[1]])
+            items, firsts = np.unique(self._item_of_word[starts], return_index=True)
+            # An n-gram adds the words that the one before it doesn't cover.
+            n_repeated = np.add.reduceat(np.minimum(np.diff(starts, prepend=-n), n), firsts)
+            yield text, items[n_repeated >= fewest[items]].tolist()
 
     def _verify(self, text_words: np.ndarray, shares: dict[int, float]) -> Iterator[tuple]:
         text_grams = {}

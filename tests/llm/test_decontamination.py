@@ -76,6 +76,33 @@ def test_copies_are_found_wherever_they_stand_and_however_the_index_is_split(pla
     assert rows(find_leaks(documents, items, index_words=800), "doc_id", "leaks") == found
 
 
+def leaks_in(spark, texts: list[str], items: list[tuple]) -> list[list]:
+    found = find_leaks(table(spark, enumerate(texts)), table(spark, items, ITEMS))
+    return [leaks for _, leaks in rows(found, "doc_id", "leaks")]
+
+
+def numbered(stem: str, stop: int, start: int = 0) -> str:
+    """Distinct words, made up for the test."""
+    return " ".join(f"{stem}{number}" for number in range(start, stop))
+
+
+def test_a_short_part_leaks_without_its_long_counterpart(spark):
+    items = [(0, numbered("q", 15), numbered("a", 40)), (1, numbered("r", 40), numbered("b", 15))]
+    items += [(2, numbered("s", 9), numbered("c", 40))]
+    texts = [f"{numbered('x', 60)} {part} {numbered('y', 100)}" for part in (items[0][1], items[1][2], items[2][1])]
+    assert leaks_in(spark, texts, items) == [[(0, "question", 1.0, 1.0, 0.0)], [(1, "answer", 1.0, 0.0, 1.0)], []]
+
+
+def test_a_leak_is_found_however_low_its_passages_score(spark):
+    items = [(0, numbered("q", 30), numbered("a", 40)), (1, f"{numbered('c', 10)} {numbered('r', 10)}", "yes")]
+    items += [(number, " ".join(numbered("c", 10).split()[::-1]), f"no{number}") for number in range(2, 8)]
+    scattered = f" {numbered('x', 200)} ".join(numbered("q", at + 6, at) for at in range(0, 30, 6))
+    (spread,), (common,) = leaks_in(spark, [scattered, numbered("c", 10)], items)
+    assert spread == (0, "question", 0.2, 1.0, 0.0)
+    assert (common.item_id, common.verdict, common.question_overlap) == (1, "question", 0.5)
+    assert 0 < common.bm25_share < 0.5
+
+
 def test_dropping_keeps_repeated_rows_and_clashing_columns(spark):
     records = [(1, "one two three four", "mine"), (None, "clean", "mine"), (None, "clean", "mine"), (2, None, None)]
     documents = table(spark, records, "doc_id BIGINT, text STRING, leaks STRING")
