@@ -40,6 +40,8 @@ class LeakRules:
     min_overlap: a question or answer has leaked if this share of its words is repeated.
     min_item_words: shorter items can't be told from chance and match nothing.
     min_part_words: a question without its answer, or the reverse, needs this many repeated words.
+    min_copy_words: this many repeated words, within a stretch of the item twice as long, are a leak however long
+        the item is. They count against each part that holds half this many of them.
     """
 
     stride: int = 64
@@ -48,9 +50,10 @@ class LeakRules:
     min_overlap: float = 0.5
     min_item_words: int = 3
     min_part_words: int = 10
+    min_copy_words: int = 50
 
     def __post_init__(self):
-        if min(self.stride, self.ngram, self.min_item_words) < 1 or not 0 < self.min_share <= 1:
+        if min(self.stride, self.ngram, self.min_item_words, self.min_copy_words) < 1 or not 0 < self.min_share <= 1:
             raise ValueError("sizes must be positive, and min_share above 0 and at most 1")
 
 
@@ -150,7 +153,8 @@ class LeakFinder:
     def _sharing_ngrams(self, words: Hashes) -> Iterator[tuple[int, list[int]]]:
         """Texts, each with the items of which it repeats at least the fewest words that can make a leak."""
         rules, n = self._rules, self._rules.ngram
-        fewest = np.minimum(np.floor(self._words.sizes * rules.min_overlap), rules.min_part_words)
+        fewest = np.floor(self._words.sizes * rules.min_overlap).clip(max=rules.min_part_words)
+        fewest = fewest.clip(max=rules.min_copy_words)
         grams = self._grams.get_indexer(hash_ngrams(words.values, n))
         known = np.flatnonzero(grams >= 0)
         texts = np.searchsorted(words.offsets, known, "right") - 1
@@ -170,17 +174,26 @@ class LeakFinder:
             if n not in text_grams:
                 text_grams[n] = set(hash_ngrams(text_words, n).tolist())
             found = [gram in text_grams[n] for gram in hash_ngrams(item_words, n).tolist()]
-            question, answer = np.split(np.convolve(found, np.ones(n)) > 0, [self._question_sizes[item]])
-            if verdict := self._verdict(question=question, answer=answer):
-                overlaps = [float(part.mean()) if len(part) else None for part in (question, answer)]
+            repeated, border = np.convolve(found, np.ones(n)) > 0, [self._question_sizes[item]]
+            if verdict := self._verdict(repeated, border):
+                overlaps = [float(part.mean()) if len(part) else None for part in np.split(repeated, border)]
                 yield self._item_ids[item], verdict, round(share, 9), *overlaps
 
-    def _verdict(self, **repeated: np.ndarray) -> str:
-        """The names of the parts that leaked, given which words of each are repeated; empty if that is too little."""
-        parts = {name: words for name, words in repeated.items() if len(words)}
-        leaked = [name for name, words in parts.items() if words.mean() >= self._rules.min_overlap]
-        enough = len(leaked) == len(parts) or sum(parts[name].sum() for name in leaked) >= self._rules.min_part_words
-        return "_and_".join(leaked) if enough else ""
+    def _verdict(self, repeated: np.ndarray, border: list[int]) -> str:
+        """The names of the parts that leaked, given which words of an item are repeated; empty if too few are."""
+        rules, names = self._rules, ("question", "answer")
+        parts = {name: words for name, words in zip(names, np.split(repeated, border)) if len(words)}
+        in_copies = zip(names, np.split(self._in_long_copies(repeated), border))
+        copied = [name for name, words in in_copies if 2 * words.sum() >= rules.min_copy_words]
+        leaked = [name for name, words in parts.items() if name in copied or words.mean() >= rules.min_overlap]
+        enough = len(leaked) == len(parts) or sum(parts[name].sum() for name in leaked) >= rules.min_part_words
+        return "_and_".join(leaked) if copied or enough else ""
+
+    def _in_long_copies(self, repeated: np.ndarray) -> np.ndarray:
+        """Which repeated words lie in a stretch that has `min_copy_words` of them."""
+        stretch = np.ones(2 * self._rules.min_copy_words)
+        dense = np.convolve(repeated, stretch) >= self._rules.min_copy_words
+        return repeated & (np.convolve(dense, stretch, "valid") > 0)
 
 
 def _finders(items: DataFrame, rules: LeakRules, index_words: int) -> Iterator[LeakFinder]:

@@ -103,6 +103,22 @@ def test_a_leak_is_found_however_low_its_passages_score(spark):
     assert 0 < common.bm25_share < 0.5
 
 
+def test_a_long_copy_leaks_however_long_its_item_is(spark):
+    cases = [
+        (numbered("q", 220, 80), ["question"]),
+        (numbered("a", 220, 80), ["answer"]),
+        (" changed ".join(numbered("q", at + 19, at) for at in range(80, 220, 20)), ["question"]),
+        (f"{numbered('q', 300, 275)} {numbered('a', 25)}", ["question_and_answer"]),
+        *((numbered("q", at + 50, at), ["question"]) for at in range(0, 251, 5)),
+        (numbered("q", 129, 80), []),
+        (" ".join(numbered("q", at + 5, at) for at in range(0, 300, 25)), []),
+    ]
+    texts = [f"{numbered('x', 100)} {text} {numbered('y', 100)}" for text, _ in cases]
+    found = leaks_in(spark, texts, [(0, numbered("q", 300), numbered("a", 300))])
+    assert [[leak.verdict for leak in leaks] for leaks in found] == [verdicts for _, verdicts in cases]
+    assert found[0] == [(0, "question", 1.0, 140 / 300, 0.0)]
+
+
 def test_dropping_keeps_repeated_rows_and_clashing_columns(spark):
     records = [(1, "one two three four", "mine"), (None, "clean", "mine"), (None, "clean", "mine"), (2, None, None)]
     documents = table(spark, records, "doc_id BIGINT, text STRING, leaks STRING")
