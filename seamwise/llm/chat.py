@@ -1,13 +1,13 @@
 """Rendering tables of chat turns as training texts with loss masks."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -26,6 +26,7 @@ _EXAMPLES_SCHEMA = (
 _DIGESTS_SCHEMA = (
     "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT"
 )
+_MESSAGE_FIELDS = ("conv_id", "turn", "role", "text")
 _ROWS_AT_ONCE = 256
 _EXPECTED_LONG_CONVERSATIONS = 10_000
 
@@ -39,19 +40,17 @@ def format_conversations(
     """(conv_id, section, piece, text, loss_spans, error): the rendered examples of (conv_id, turn, role, text) rows.
 
     `loss_spans` are the code points of the template's generation blocks, ends exclusive. A conversation is normally
-    one example. So that no task has to hold a huge one, it is rendered in sections of `example_turns` turn numbers,
-    and a section with more rows than that in pieces. No turn is lost, and (section, piece) gives the order.
+    one example. So that no task has to hold a huge one, one of more than `example_turns` rows is rendered in sections
+    of that many turn numbers, and a section with more rows than that in pieces. In (section, piece) order, their texts
+    join up to the rendering of the whole, and the spans of each count from its own start. A template that does more
+    with `messages` than loop over them once, at its top level, gets every conversation whole, however long.
 
     A null role or text is empty. Turns without a number come first, ties are ordered by role and then text, and
     repeated rows are each rendered. Rows without a conv_id form one conversation. If the template fails on an
     example, its text is null and `error` says why. Other columns are ignored, and an empty table stays empty.
     """
-    # A malformed template should fail here, and not in the tasks.
-    chat_format.compile(add_generation_prompt)
-    texts = [whole_text(name).alias(name) for name in ("role", "text")]
-    rows = turns.select(F.col("conv_id").cast("bigint"), _section(example_turns).alias("section"), "turn", *texts)
-    in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
-    return _map_rows(in_order, partial(_render, chat_format, add_generation_prompt, example_turns), _EXAMPLES_SCHEMA)
+    whole, spread = _examples(turns, chat_format, add_generation_prompt, example_turns)
+    return whole.union(spread)
 
 
 def digest_conversations(
@@ -63,19 +62,51 @@ def digest_conversations(
     are over all unescaped text under the mask, and `formatted_chars` is the length of the output. Comparing them
     with the input shows that a format loses and forges nothing. Odd rows fare as in `format_conversations`.
     """
-    conv_id = F.col("conv_id").cast("bigint")
-    sectioned = turns.where(_section(example_turns) != 0).select(conv_id)
-    may_be_spread = might_be_in(conv_id, sectioned, _EXPECTED_LONG_CONVERSATIONS)
-    whole, spread = (
-        format_conversations(turns.where(condition), chat_format, example_turns=example_turns)
-        for condition in (~may_be_spread, may_be_spread)
-    )
+    whole, spread = _examples(turns, chat_format, add_generation_prompt=False, example_turns=example_turns)
     # A digest must see its examples in order. Only those of long conversations are not in order already.
     spread = spread.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
     digest = partial(_digest, chat_format=chat_format)
     return _map_rows(whole, digest, _DIGESTS_SCHEMA).union(_map_rows(spread, digest, _DIGESTS_SCHEMA))
 
 
+def _examples(
+    turns: DataFrame, chat_format: ChatFormat, add_generation_prompt: bool, example_turns: int
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of the conversations that are sure to stay whole, and those of the few that may be split."""
+    # A malformed template should fail here, and not in the tasks.
+    can_split = chat_format.compile(add_generation_prompt).only_loop_over("messages") is not None
+    texts = [whole_text(name).alias(name) for name in ("role", "text")]
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *texts)
+    long = rows.groupBy("conv_id").count().where(F.col("count") > example_turns).select("conv_id")
+    may_be_spread = might_be_in(F.col("conv_id"), long, _EXPECTED_LONG_CONVERSATIONS) if can_split else F.lit(False)
+    whole = rows.where(~may_be_spread).repartition("conv_id").sortWithinPartitions(*rows.columns)
+    spread = (
+        _in_sections(rows.where(may_be_spread), example_turns)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+    )
+    return (
+        _map_rows(whole, partial(_render_whole, chat_format, add_generation_prompt), _EXAMPLES_SCHEMA),
+        _map_rows(spread, partial(_render_parts, chat_format, add_generation_prompt, example_turns), _EXAMPLES_SCHEMA),
+    )
+
+
+def _in_sections(rows: DataFrame, example_turns: int) -> DataFrame:
+    """Add each row's `section`, and how many rows its conversation has before that section and in all."""
+    rows = rows.withColumn("place", F.struct("conv_id", _section(example_turns).alias("section")))
+    conversation = Window.partitionBy("place.conv_id")
+    n_turns = F.sum("count").over(conversation)
+    n_before = F.sum("count").over(conversation.orderBy("place.section")) - F.col("count")
+    places = rows.groupBy("place").count().select("place", n_before.alias("n_before"), n_turns.alias("n_turns"))
+    is_long = F.col("n_turns") > example_turns
+    return rows.join(places, "place").select(
+        *_MESSAGE_FIELDS,
+        F.when(is_long, F.col("place.section")).otherwise(0).alias("section"),
+        F.when(is_long, F.col("n_before")).otherwise(0).alias("n_before"),
+        "n_turns",
+    )
+
+
 def _section(example_turns: int) -> Column:
     return F.call_function("div", F.greatest(F.col("turn").cast("bigint"), F.lit(0)), F.lit(example_turns))
 
@@ -94,18 +125,29 @@ def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
     return rows.mapInArrow(in_batches, schema)
 
 
-def _render(
+def _render_whole(chat_format: ChatFormat, add_generation_prompt: bool, turns: Iterable[dict]) -> Iterator[tuple]:
+    template = chat_format.compile(add_generation_prompt)
+    for conv_id, messages in groupby(turns, itemgetter("conv_id")):
+        yield conv_id, 0, 0, *_outcome(template.render, messages=list(messages))
+
+
+def _render_parts(
     chat_format: ChatFormat, add_generation_prompt: bool, example_turns: int, turns: Iterable[dict]
 ) -> Iterator[tuple]:
     template = chat_format.compile(add_generation_prompt)
-    for key, section in groupby(turns, itemgetter("conv_id", "section")):
+    for (*key, start, n_turns), section in groupby(turns, itemgetter("conv_id", "section", "n_before", "n_turns")):
         pieces = count()
-        while messages := list(islice(section, example_turns)):
-            try:
-                outcome = *template.render(messages=messages), None
-            except TemplateError as error:
-                outcome = None, [], str(error)
-            yield *key, next(pieces), *outcome
+        while messages := [{name: turn[name] for name in _MESSAGE_FIELDS} for turn in islice(section, example_turns)]:
+            yield *key, next(pieces), *_outcome(template.render_part, "messages", messages, start, n_turns)
+            start += len(messages)
+
+
+def _outcome(render: Callable, *arguments, **variables) -> tuple:
+    """(text, loss_spans, error)."""
+    try:
+        return *render(*arguments, **variables), None
+    except TemplateError as error:
+        return None, [], str(error)
 
 
 def _digest(examples: Iterable[dict], chat_format: ChatFormat) -> Iterator[tuple]:

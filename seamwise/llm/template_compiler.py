@@ -88,15 +88,33 @@ class Template:
         self._constants = {name: value for name, value in (constants or {}).items() if name not in rebound}
         self._defaults = {name: value for name, value in (constants or {}).items() if name in rebound}
         self.tree = self._fold_block(parsed)
-        self._run = self._block(self.tree)
+        self._steps = [self._statement(statement) for statement in self.tree]
 
     def render(self, **variables: Any) -> Rendering:
-        output = _Output()
-        try:
-            self._run(self._defaults | variables, output)
-        except _FAILURES as failure:
-            raise TemplateError(str(failure)) from failure
-        return Rendering("".join(output.parts), output.generated)
+        return _run(self._steps, self._defaults | variables)
+
+    def only_loop_over(self, name: str) -> int | None:
+        """The position of the top-level loop over the list `name`, if nothing else in the template uses that name."""
+        if name in _bound_names(self.tree) or list(_read_names(self.tree)).count(name) != 1:
+            return None
+        for at, statement in enumerate(self.tree):
+            match statement:
+                case For(_, Name(items)) if items == name:
+                    return at
+        return None
+
+    def render_part(self, name: str, values: list, start: int, length: int) -> Rendering:
+        """What `values` add to the output, if they stand from `start` on in the list `name` of this `length`.
+
+        The first part gets what precedes the loop and the last what follows it, so the parts join up to the whole.
+        """
+        if (at := self.only_loop_over(name)) is None:
+            raise TemplateError(f"the template needs all {name} at once")
+        scope = self._defaults | {name: _Excerpt(values, start, length)}
+        first, stop = at if start else 0, at + 1 if start + len(values) < length else None
+        # Later parts still need the names that are set before the loop.
+        _run(self._steps[:first], scope)
+        return _run(self._steps[first:stop], scope)
 
     def _fold_block(self, statements: tuple) -> tuple:
         """Fold each statement, and join the constant texts that then follow each other."""
@@ -204,6 +222,24 @@ class _Output:
         self.length += len(text)
 
 
+class _Excerpt(list):
+    """The values from `start` on of a list of this `length`."""
+
+    def __init__(self, values: list, start: int, length: int):
+        super().__init__(values)
+        self.start, self.length = start, length
+
+
+def _run(steps: list[Callable], scope: dict) -> Rendering:
+    output = _Output()
+    try:
+        for step in steps:
+            step(scope, output)
+    except _FAILURES as failure:
+        raise TemplateError(str(failure)) from failure
+    return Rendering("".join(output.parts), output.generated)
+
+
 def _loop(name: str, items: Callable, body: Callable) -> Callable:
     """Each pass has a scope of its own, so what it sets doesn't outlive it."""
 
@@ -211,8 +247,8 @@ def _loop(name: str, items: Callable, body: Callable) -> Callable:
         values = items(scope) or []
         if not isinstance(values, list):
             raise TypeError("only lists can be looped over")
-        length = len(values)
-        for at, value in enumerate(values):
+        start, length = (values.start, values.length) if isinstance(values, _Excerpt) else (0, len(values))
+        for at, value in enumerate(values, start):
             loop = {"index0": at, "index": at + 1, "first": at == 0, "last": at + 1 == length, "length": length}
             body(scope | {name: value, "loop": loop}, output)
 
@@ -230,6 +266,14 @@ def _generation(body: Callable) -> Callable:
     return run
 
 
+def _read_names(node: Any) -> Iterator[str]:
+    if isinstance(node, Name):
+        yield node.name
+    elif isinstance(node, tuple) and not isinstance(node, Constant):
+        for child in node:
+            yield from _read_names(child)
+
+
 def _bound_names(statements: tuple) -> Iterator[str]:
     for statement in statements:
         if isinstance(statement, (Assign, For)):

@@ -96,6 +96,38 @@ def test_odd_and_long_conversations_are_read_back_whole(spark):
     assert digest_conversations(turns.limit(0)).collect() == []
 
 
+POSITIONS = """
+    {%- set mark = "#" %}<s>
+    {%- for m in messages %}{{ mark ~ loop | tojson }}{% generation %}{{ m.text }}{% endgeneration %}{% endfor %}
+    {%- if add_generation_prompt %}{{ mark }}{% endif -%}
+"""
+NEIGHBOURS = "{% for m in messages %}{{ messages[loop.index0 - 1].text }}>{{ m.text }} {% endfor %}"
+
+
+@pytest.mark.parametrize("source, n_parts", [(POSITIONS, [4, 1, 1, 3]), (NEIGHBOURS, [1, 1, 1, 1])])
+def test_only_long_conversations_are_split_and_their_parts_join_up_to_the_whole(spark, source, n_parts):
+    chat_format = ChatFormat(source, (), "")
+    numbers = {None: [None, -1, *range(10)], 1: [1023, 1024], 2: [0, 10, 20, 30], 3: [5] * 9}
+    records = [(conv_id, n, "user", f"t{at:02}") for conv_id, own in numbers.items() for at, n in enumerate(own)]
+    examples = format_conversations(table(spark, records[::-1], TURNS), chat_format, True, example_turns=4).collect()
+    for conv_id, n_expected in zip(numbers, n_parts):
+        parts = sorted(example[1:] for example in examples if example.conv_id == conv_id)
+        joined, spans = "", []
+        for _, _, text, loss_spans, _ in parts:
+            spans += [(len(joined) + start, len(joined) + end) for start, end in loss_spans]
+            joined += text
+        messages = [{"role": role, "text": text} for own_id, _, role, text in records if own_id == conv_id]
+        assert (joined, spans) == chat_format.compile(add_generation_prompt=True).render(messages=messages)
+        assert len(parts) == n_expected
+
+
+def test_splitting_does_not_change_the_formatted_length(spark):
+    messages = [{"role": ("user", "assistant")[turn % 2], "text": f"turn {turn}"} for turn in range(1030)]
+    turns = table(spark, [(1, turn, *message.values()) for turn, message in enumerate(messages)], TURNS)
+    (digest,) = digest_conversations(turns).collect()
+    assert digest.formatted_chars == len(INSTRUCTION_BRACKETS.compile().render(messages=messages).text)
+
+
 def test_a_failing_conversation_does_not_stop_the_others(spark):
     fragile = ChatFormat("{{ messages[1].text + '!' }}", (), "")
     turns = table(spark, [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "user", "b")], TURNS)
