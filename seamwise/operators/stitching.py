@@ -118,8 +118,7 @@ def merge_mean(scaled: DataFrame) -> DataFrame:
 def merge_latest(chunks: DataFrame) -> DataFrame:
     """The naive baseline: no rescaling, and on each date the latest chunk with a value wins."""
     return (
-        chunks.repartition(*SERIES)
-        .select(*SERIES, "chunk_idx", each_reading())
+        chunks.select(*SERIES, "chunk_idx", each_reading())
         .groupBy(*SERIES, "obs_date")
         .agg(latest_value().alias("index_value"), F.max(_chunk_with_value()).alias("source_chunk_idx"))
     )

@@ -15,6 +15,7 @@ N_DAYS = 40
 
 SERIES_QUERIES = [
     "seam_jumps",
+    "merge_latest_chunk",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
