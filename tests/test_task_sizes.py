@@ -16,6 +16,7 @@ N_DAYS = 40
 SERIES_QUERIES = [
     "seam_jumps",
     "merge_latest_chunk",
+    "calibrate_detected_week_label",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
