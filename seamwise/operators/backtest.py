@@ -7,7 +7,7 @@ over several widths is still one pass.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamwise.functions.stats import rounded
@@ -20,6 +20,7 @@ from seamwise.operators.stitching import latest_value, rescale_chunks, scale_chu
 from seamwise.operators.targets import TARGET_DAY, coarsen, slice_into_windows, weekly_peak_index
 from seamwise.options import DEFAULT_CHUNK_DAYS, DEFAULT_OVERLAP_DAYS
 from seamwise.scratch import materialize
+from seamwise.tasks import spread
 
 SWEPT_OVERLAPS = (3, 7, 15, 30)
 
@@ -28,6 +29,9 @@ def recovery_errors(
     targets: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS, overlaps: Sequence[int] = (DEFAULT_OVERLAP_DAYS,)
 ) -> DataFrame:
     """The mean relative error of stitching and of naive pasting, per dataset and overlap width."""
+    targets = materialize(targets)
+    n_sliced = targets.count() * len(set(overlaps))
+    n_recovered = 2 * n_sliced
     columns = (
         slice_into_windows(targets, chunk_days, overlaps)
         .withColumns({"term": F.col("overlap_days"), "index_value": coarsen(F.col("index_value"))})
@@ -43,17 +47,20 @@ def recovery_errors(
         .join(weeks.select(*DATASET, "peak").distinct().hint("merge"), DATASET)
         .select(*TARGET_DAY, peak_index(F.col("units"), F.col("peak")).alias("truth"))
     )
+    is_stitched = F.col("term.is_stitched")
+    scaled = scale_chunks(spread(chunks, SERIES, n_sliced))
     merged = (
-        rescale_chunks(scale_chunks(chunks))
+        rescale_chunks(_per_method(scaled, n_recovered))
         .groupBy(*SERIES, "obs_date")
         .agg(F.avg("scaled_value").alias("stitched"), latest_value().alias("naive"))
+        .withColumn("index_value", F.when(is_stitched, F.col("stitched")).otherwise(F.col("naive")))
     )
-    recovered = calibrate(_per_method(merged, "stitched", "naive"), _per_method(reference))
+    recovered = calibrate(merged, _per_method(reference, n_recovered))
 
-    is_stitched = F.col("term.is_stitched")
     error = F.abs(F.col("index_value") - F.col("truth")) / F.col("truth")
     errors = (
-        recovered.join(truth.hint("merge"), TARGET_DAY)
+        spread(recovered, TARGET_DAY, n_recovered)
+        .join(truth.hint("merge"), TARGET_DAY)
         .groupBy(*DATASET, F.col("term.width").alias("term"))
         .agg(
             F.count_if(is_stitched).alias("n_days"),
@@ -82,11 +89,7 @@ def overlap_width_sweep(
     )
 
 
-def _per_method(days: DataFrame, stitched: str = "index_value", naive: str = "index_value") -> DataFrame:
-    """Two series for each one in `days`, from the two columns named. Their term is (width, is_stitched)."""
-
-    def of_method(is_stitched: bool, value: str) -> Column:
-        term = F.struct(F.col("term").alias("width"), F.lit(is_stitched).alias("is_stitched"))
-        return F.struct(term.alias("term"), F.col(value).alias("index_value"))
-
-    return days.select(*DATASET, "obs_date", F.inline(F.array(of_method(True, stitched), of_method(False, naive))))
+def _per_method(rows: DataFrame, n_days: int) -> DataFrame:
+    """Two series for each one in `rows`, partitioned for `n_days` in all. Their term is (width, is_stitched)."""
+    terms = [F.struct(F.col("term").alias("width"), F.lit(flag).alias("is_stitched")) for flag in (True, False)]
+    return spread(rows.withColumn("term", F.explode(F.array(*terms))), SERIES, n_days)

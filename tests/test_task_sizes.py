@@ -17,9 +17,11 @@ SERIES_QUERIES = [
     "seam_jumps",
     "merge_latest_chunk",
     "calibrate_detected_week_label",
+    "overlap_width_sweep",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
+    "overlap_width_sweep": "dataset_id, obs_date",
 }
 
 
