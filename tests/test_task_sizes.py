@@ -18,6 +18,7 @@ SERIES_QUERIES = [
     "merge_latest_chunk",
     "calibrate_detected_week_label",
     "overlap_width_sweep",
+    "detect_week_label",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
