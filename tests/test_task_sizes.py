@@ -19,6 +19,7 @@ SERIES_QUERIES = [
     "calibrate_detected_week_label",
     "overlap_width_sweep",
     "detect_week_label",
+    "sort_series",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
