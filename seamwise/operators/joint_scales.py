@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamwise.keys import CHUNK, DATASET, SERIES
+from seamwise.operators.joins import join_per_series
 from seamwise.operators.readings import chunk_cells
 from seamwise.operators.stitching import merge_mean
 from seamwise.scratch import materialize
@@ -28,7 +29,7 @@ def chunk_links(chunks: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*SERIES, "obs_date").orderBy("chunk_idx").rowsBetween(Window.unboundedPreceding, -1)
     reading = F.struct(F.col("chunk_idx").alias("earlier_idx"), F.col("index_value").alias("earlier_value"))
     return (
-        chunk_cells(chunks.repartition(*SERIES))
+        chunk_cells(chunks)
         .where("index_value > 0")
         .withColumn("earlier", F.collect_list(reading).over(earlier))
         .select(*CHUNK, "index_value", F.inline("earlier"))
@@ -66,8 +67,11 @@ def joint_chunk_scales(chunks: DataFrame) -> DataFrame:
 
 def stitch_jointly(chunks: DataFrame) -> DataFrame:
     """The stitched series under the fitted scales. A rare term thus borrows the evidence of the others."""
-    scaled = chunks.join(joint_chunk_scales(chunks), CHUNK).withColumn("has_run_away", F.lit(False))
-    return merge_mean(scaled.repartition(*SERIES))
+    by_chunk = F.map_from_entries(F.collect_list(F.struct("chunk_idx", "scale"))).alias("by_chunk")
+    # The scales travel to the series, so the readings stay in the partitions that were sized for them.
+    scales = chunks.select(*CHUNK, "term").join(joint_chunk_scales(chunks), CHUNK).groupBy(*SERIES).agg(by_chunk)
+    scaling = {"scale": F.col("by_chunk")[F.col("chunk_idx")], "has_run_away": F.lit(False)}
+    return merge_mean(join_per_series(chunks, scales).withColumns(scaling))
 
 
 @travels
