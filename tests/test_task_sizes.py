@@ -21,6 +21,7 @@ SERIES_QUERIES = [
     "detect_week_label",
     "sort_series",
     "stitch_joint_scales",
+    "peak_normalize_series",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
