@@ -22,6 +22,7 @@ SERIES_QUERIES = [
     "sort_series",
     "stitch_joint_scales",
     "peak_normalize_series",
+    "lag_autocorrelation",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
