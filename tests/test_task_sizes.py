@@ -23,6 +23,7 @@ SERIES_QUERIES = [
     "stitch_joint_scales",
     "peak_normalize_series",
     "lag_autocorrelation",
+    "stream_calibrated_series",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
