@@ -24,6 +24,7 @@ SERIES_QUERIES = [
     "peak_normalize_series",
     "lag_autocorrelation",
     "stream_calibrated_series",
+    "spike_days",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
