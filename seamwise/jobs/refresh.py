@@ -16,6 +16,7 @@ from seamwise.options import DEFAULT_OPTIONS, StitchOptions
 from seamwise.scratch import materialize
 from seamwise.sinks.keyed_table import KeyedTable
 from seamwise.sinks.tables import write_table
+from seamwise.tasks import spread
 
 _SERIES_SCHEMA = "dataset_id BIGINT, term STRING, obs_date DATE, index_value DOUBLE, is_calibrated BOOLEAN"
 
@@ -58,7 +59,11 @@ def refresh_series(
 
 
 def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every row of two versions of a series table, as inserted, deleted, updated or unchanged."""
+    """Every row of two versions of a series table, as inserted, deleted, updated or unchanged.
+
+    Such a table has one row per series and date. Both versions go through one shuffle by series, in which the
+    repeated keys compress well, and are paired there. A join would scatter each series by its dates.
+    """
     day = [*SERIES, "obs_date"]
     before, after = F.col("old_value"), F.col("new_value")
     change_kind = first_label(
@@ -73,7 +78,9 @@ def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         rows.select(*day, F.col("index_value").alias(f"{name}_value"), F.lit(True).alias(f"in_{name}"))
         for name, rows in (("old", old), ("new", new))
     )
-    return old_rows.join(new_rows, day, "full").select(*day, before, after, change_kind.alias("change_kind"))
+    both = spread(old_rows.unionByName(new_rows, allowMissingColumns=True), SERIES, max(old.count(), new.count()))
+    paired = [F.max(name).alias(name) for name in both.columns if name not in day]
+    return both.groupBy(*day).agg(*paired).select(*day, before, after, change_kind.alias("change_kind"))
 
 
 def _ledger(chunk_rows: DataFrame, weekly_rows: DataFrame) -> DataFrame:
