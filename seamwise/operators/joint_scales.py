@@ -7,9 +7,10 @@ least-squares problem in the logarithms.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seamwise.functions.arrays import array_median
 from seamwise.keys import CHUNK, DATASET, SERIES
 from seamwise.operators.joins import join_per_series
 from seamwise.operators.readings import chunk_cells
@@ -24,17 +25,18 @@ _STEPS_PER_CHUNK = 50
 def chunk_links(chunks: DataFrame) -> DataFrame:
     """For chunks that overlap, neighbours or not: their valid pairs and the median of earlier / later.
 
-    Readings meet only others of the same series and date, so chunks that don't overlap are never compared.
+    Readings meet only others of the same series and date, so chunks that don't overlap are never compared. Every
+    chunk has a row; those without `earlier_idx` and `ratio` are no links.
     """
     earlier = Window.partitionBy(*SERIES, "obs_date").orderBy("chunk_idx").rowsBetween(Window.unboundedPreceding, -1)
     reading = F.struct(F.col("chunk_idx").alias("earlier_idx"), F.col("index_value").alias("earlier_value"))
+    ratio = F.col("earlier_value") / F.col("index_value")
     return (
-        chunk_cells(chunks)
-        .where("index_value > 0")
-        .withColumn("earlier", F.collect_list(reading).over(earlier))
-        .select(*CHUNK, "index_value", F.inline("earlier"))
+        chunk_cells(_overlapping_readings(chunks))
+        .withColumn("earlier", F.collect_list(F.when(F.col("obs_date").isNotNull(), reading)).over(earlier))
+        .select(*CHUNK, "index_value", F.inline_outer("earlier"))
         .groupBy(*CHUNK, "earlier_idx")
-        .agg(F.count("*").alias("n_pairs"), F.median(F.col("earlier_value") / F.col("index_value")).alias("ratio"))
+        .agg(F.count("earlier_idx").alias("n_pairs"), array_median(F.collect_list(ratio)).alias("ratio"))
     )
 
 
@@ -44,8 +46,7 @@ def joint_chunk_scales(chunks: DataFrame) -> DataFrame:
     Most datasets link only neighbours, and their best scales are a running product. For the others, the links,
     and never the readings, stream to a solver.
     """
-    each_chunk = chunks.select(*CHUNK).distinct()
-    links = materialize(chunk_links(chunks).unionByName(each_chunk, allowMissingColumns=True))
+    links = materialize(chunk_links(chunks))
     in_order = Window.partitionBy(*DATASET).orderBy("chunk_idx")
     earliest = F.col("earliest_idx")
     per_chunk = (
@@ -108,8 +109,25 @@ def fit_scales(
     raise ArithmeticError(f"the scales of {n_chunks} chunks did not converge; the squared residual is {error}")
 
 
+def _overlapping_readings(chunks: DataFrame) -> DataFrame:
+    """Each chunk with only its readings above 0 that earlier chunks reach up to, or later ones back to."""
+    earlier, later = (
+        Window.partitionBy(*SERIES).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("chunk_idx"), F.desc("chunk_idx"))
+    )
+
+    def may_pair(day: Column, value: Column) -> Column:
+        return (value > 0) & ((day <= F.col("earlier_end")) | (day >= F.col("later_start")))
+
+    return (
+        chunks.withColumn("earlier_end", F.max(F.array_max(F.map_keys("readings"))).over(earlier))
+        .withColumn("later_start", F.min(F.array_min(F.map_keys("readings"))).over(later))
+        .withColumn("readings", F.map_filter("readings", may_pair))
+    )
+
+
 def _fit_dataset(rows: pa.Table) -> pa.Table:
-    """The scales of one dataset, from a row for each link and one without a link for each chunk."""
+    """The scales of one dataset, from its rows of `chunk_links`."""
     chunk_ids = np.unique(rows["chunk_idx"])
     links = rows.drop_null().sort_by([("chunk_idx", "ascending"), ("earlier_idx", "ascending")])
     columns = (links[name].to_numpy() for name in ("earlier_idx", "chunk_idx", "n_pairs", "ratio"))

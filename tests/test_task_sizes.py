@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from seamwise.operators import joint_scales
+from seamwise.operators.readings import chunk_cells, current_chunks
 from seamwise.plans.catalog import named_queries
-from tests.builders import chunk, dataset, day, deliver, moment, weekly
+from tests.builders import chunk, dataset, day, deliver, moment, table, weekly
+from tests.comparing import rows
 from tests.test_physical_plans import executed_plan
 
 SESSION_PARTITIONS = 1
@@ -26,6 +29,7 @@ SERIES_QUERIES = [
     "stream_calibrated_series",
     "spike_days",
     "refresh_calibrated_series",
+    "joint_chunk_scales",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
@@ -38,7 +42,7 @@ def data_dir(spark, tmp_path_factory) -> str:
     """More datasets of `N_DAYS` days than the session has cores."""
     folder, ids = tmp_path_factory.mktemp("sized"), range(spark.sparkContext.defaultParallelism + 1)
     chunks = [chunk(number, 15 * number, range(1, 26), dataset_id=i) for i in ids for number in (0, 1)]
-    deliver(folder, "chunk_readings", [row for rows in chunks for row in rows])
+    deliver(folder, "chunk_readings", [row for column in chunks for row in column])
     deliver(folder, "weekly_readings", [row for i in ids for row in weekly(range(1, N_DAYS + 1), dataset_id=i)])
     deliver(folder, "daily_targets", [(i, day(n), n + 1, moment()) for i in ids for n in range(N_DAYS)])
     deliver(folder, "datasets", [dataset(i, last=N_DAYS - 1) for i in ids])
@@ -67,3 +71,11 @@ def test_daily_values_are_spread_by_their_number(spark, data_dir, monkeypatch, n
         assert n_tasks and min(n_tasks) > spark.sparkContext.defaultParallelism
     # Only the few days that are spikes travel one by one, to meet their volatile periods.
     assert any(keys == f"{BY_SERIES}, obs_date" for keys, _, _ in shuffles) == (name == "spike_days")
+
+
+def test_only_overlapping_days_are_unpacked_to_link_chunks(spark):
+    records = chunk(0, 0, [1, 2, 3, 4]) + chunk(1, 2, [6, 8, 9, 9]) + chunk(2, 20, [5])
+    chunks = current_chunks(table(spark, "chunk_readings", records))
+    unpacked = chunk_cells(joint_scales._overlapping_readings(chunks)).where("obs_date IS NOT NULL")
+    assert rows(unpacked, "chunk_idx", "obs_date") == [(0, day(2)), (0, day(3)), (1, day(2)), (1, day(3))]
+    assert rows(joint_scales.joint_chunk_scales(chunks)) == [(1, 0, 0, 1), (1, 1, 0, 0.5), (1, 2, 2, 1)]
