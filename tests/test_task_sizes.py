@@ -30,6 +30,7 @@ SERIES_QUERIES = [
     "spike_days",
     "refresh_calibrated_series",
     "joint_chunk_scales",
+    "stitch_chunks",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
