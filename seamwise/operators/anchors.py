@@ -15,6 +15,7 @@ from seamwise.operators.components import connected_components
 from seamwise.operators.hot_groups import exact_median, with_group_totals
 from seamwise.operators.places import dataset_places, place
 from seamwise.scratch import iterate, materialize
+from seamwise.tasks import spread
 
 PLACED_TERM = ["geo", "term"]
 LEADING_TERMS = 10
@@ -43,7 +44,8 @@ def merge_by_anchor(calibrated: DataFrame, datasets: DataFrame) -> DataFrame:
         .agg(F.median(F.col("base_value") / F.col("index_value")).alias("factor"))
     )
     return (
-        values.join(factors.hint("merge"), DATASET)
+        spread(values, DATASET, values.count())
+        .join(factors.hint("merge"), DATASET)
         .groupBy(*PLACED_TERM, "obs_date", "anchor_term")
         .agg(F.avg(F.col("index_value") * F.col("factor")).alias("index_value"), F.count("*").alias("n_datasets"))
     )

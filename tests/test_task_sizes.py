@@ -31,10 +31,12 @@ SERIES_QUERIES = [
     "refresh_calibrated_series",
     "joint_chunk_scales",
     "stitch_chunks",
+    "leading_terms_by_month",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
     "overlap_width_sweep": "dataset_id, obs_date",
+    "leading_terms_by_month": "dataset_id",
 }
 
 
