@@ -32,11 +32,13 @@ SERIES_QUERIES = [
     "joint_chunk_scales",
     "stitch_chunks",
     "leading_terms_by_month",
+    "merge_datasets_by_anchor",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
     "overlap_width_sweep": "dataset_id, obs_date",
     "leading_terms_by_month": "dataset_id",
+    "merge_datasets_by_anchor": "dataset_id",
 }
 
 
