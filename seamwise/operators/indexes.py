@@ -9,6 +9,7 @@ from seamwise.operators.calibration import with_scalar
 from seamwise.operators.joins import join_per_series
 from seamwise.operators.weeks import DAYS_PER_WEEK, unpack_days
 from seamwise.options import PEAK_INDEX
+from seamwise.tasks import spread
 
 
 def peak_index(value: Column, peak: Column) -> Column:
@@ -25,24 +26,26 @@ def peak_normalize(calibrated: DataFrame) -> DataFrame:
     return join_per_series(values, peaks).select(*SERIES, "obs_date", "peak", index_value.alias("index_value"))
 
 
-def term_share(compared: DataFrame) -> DataFrame:
+def term_share(compared: DataFrame, n_readings: int | None = None) -> DataFrame:
     """Each term's share of its dataset's total on each day. Uncalibrated terms are on no common scale.
 
-    The terms meet as the packed weeks of `compare_weeks`, so no daily row is shuffled or sorted.
+    The terms meet as the packed weeks of `compare_weeks`, so no daily row is shuffled or sorted. `n_readings`, about
+    how many daily values those hold, sizes the tasks; without it the session does.
     """
-    same_week = Window.partitionBy(*DATASET, "week_end")
+    week = [*DATASET, "week_end"]
+    same_week = Window.partitionBy(*week)
     days = [F.col("values")[slot] for slot in range(DAYS_PER_WEEK)]
-    weeks = (
+    calibrated = (
         with_scalar(compared)
         .where("is_calibrated")
         .withColumn("values", F.array(*[day * F.col("scalar") for day in days]))
-        .repartition(*DATASET, "week_end")
-        .withColumns(
-            {
-                "totals": F.array(*[F.sum(day).over(same_week) for day in days]),
-                "counts": F.array(*[F.count(day).over(same_week) for day in days]),
-            }
-        )
+    )
+    by_week = calibrated.repartition(*week) if n_readings is None else spread(calibrated, week, n_readings)
+    weeks = by_week.withColumns(
+        {
+            "totals": F.array(*[F.sum(day).over(same_week) for day in days]),
+            "counts": F.array(*[F.count(day).over(same_week) for day in days]),
+        }
     )
     return unpack_days(weeks, day_total="totals").select(
         *SERIES,

@@ -117,7 +117,7 @@ def calibrate_detected_week_label(spark: SparkSession, data_dir: str) -> DataFra
 
 def term_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calibrated term's daily share of the interest in all terms of its dataset."""
-    return indexes.term_share(read_compared(spark, data_dir))
+    return indexes.term_share(read_compared(spark, data_dir), read_table(spark, data_dir, "chunk_readings").count())
 
 
 def peak_normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:

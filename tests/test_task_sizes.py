@@ -34,12 +34,14 @@ SERIES_QUERIES = [
     "leading_terms_by_month",
     "merge_datasets_by_anchor",
     "calibrate_week_start",
+    "term_share",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
     "overlap_width_sweep": "dataset_id, obs_date",
     "leading_terms_by_month": "dataset_id",
     "merge_datasets_by_anchor": "dataset_id",
+    "term_share": "dataset_id, week_end",
 }
 
 
