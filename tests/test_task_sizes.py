@@ -35,6 +35,7 @@ SERIES_QUERIES = [
     "merge_datasets_by_anchor",
     "calibrate_week_start",
     "term_share",
+    "stitch_floor_zeros",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
