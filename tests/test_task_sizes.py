@@ -36,6 +36,7 @@ SERIES_QUERIES = [
     "calibrate_week_start",
     "term_share",
     "stitch_floor_zeros",
+    "covariate_table",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
@@ -43,6 +44,7 @@ LATER_KEYS = {
     "leading_terms_by_month": "dataset_id",
     "merge_datasets_by_anchor": "dataset_id",
     "term_share": "dataset_id, week_end",
+    "covariate_table": "dataset_id, obs_date",
 }
 
 
