@@ -2,12 +2,14 @@
 
 1. Documents with equal sets are represented by the first of them.
 2. A prefix filter (`shingle_hubs`) leaves the sets that may link, each with a few hubs. Sets that link share a hub.
-3. Sets with the same least hub are indexed together, in blocks of bounded size. Each set also visits the earlier
-   blocks with which it shares a hub, and a block's visitors are split into waves of bounded size. So every pair that
-   may link meets exactly once, and a huge group of near copies spreads over many tasks.
-4. A block and one wave make a cell, in which `divide_skip` finds the links. A cell reports how many links each set
+3. Sets are grouped by their most popular hub. In a group too large for one block, those close to its core all link
+   to each other (`cliques`), so their links are counted without their meeting.
+4. A group's clique and its other sets are each indexed in blocks of bounded size. Each set also visits the earlier
+   blocks with which it shares a hub, except those of its own clique, and a block's visitors are split into waves of
+   bounded size. So every undecided pair that may link meets exactly once, and a huge group spreads over many tasks.
+5. A block and one wave make a cell, in which `divide_skip` finds the links. A cell reports how many links each set
    has and a spanning forest, never the pairs.
-5. Connected components join the forests.
+6. Connected components join the forests and the cliques.
 """
 
 from functools import partial
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from seamwise.functions.membership import might_be_in
 from seamwise.llm.arrays import structs
+from seamwise.llm.cliques import clique_links, close_to_core, find_cores
 from seamwise.llm.divide_skip import InvertedLists
 from seamwise.llm.shingle_hubs import TASK_SHINGLES, find_hubs
 from seamwise.llm.shingles import SET_KEY, SET_KEY_SCHEMA, Similarity, set_keys
@@ -86,14 +89,15 @@ def _classify(documents: DataFrame, similarity: Similarity, block_shingles: int,
 
     n_shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = materialize(sets.join(find_hubs(rows.where(has_id), similarity, n_shingles, task_shingles), SET_KEY))
-    wanted = might_be_in(F.col("node"), candidates.select("node"), candidates.count())
-    cells = rows.where(wanted).dropDuplicates(["node"]).join(_seat(candidates, block_shingles), "node")
+    homes = _house(materialize(_group(candidates, block_shingles)), rows, similarity)
+    cells = _texts_for(homes, rows).join(_seat(homes), "node")
 
     def search_cell(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, similarity)
 
     schema = f"node {_NODE_TYPE}, other {_NODE_TYPE}, n_links BIGINT"
-    forests = materialize(cells.groupBy("block", "wave").applyInArrow(search_cell, schema))
+    searched = cells.groupBy("block", "wave").applyInArrow(search_cell, schema)
+    forests = materialize(searched.unionByName(clique_links(homes.where("NOT team.is_loose"))))
     near_links = forests.groupBy("node").agg(F.sum("n_links").alias("n_near"))
     roots = connected_components(forests.select("node", "other"))
     per_set = sets.join(near_links.join(roots, "node", "left"), "node", "left").select(
@@ -107,32 +111,75 @@ def _classify(documents: DataFrame, similarity: Similarity, block_shingles: int,
     return joined.selectExpr("node", "n_shingles", "coalesce(root, node) AS root", "coalesce(n_links, 0) AS n_links")
 
 
-def _seat(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """(block, wave, node, copies, is_indexed): the cells in which each candidate is indexed or is a query."""
+def _texts_for(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """One of `rows` for the node of each set, and for a few others that a join on `node` drops."""
+    return rows.where(might_be_in(F.col("node"), sets.select("node"), sets.count())).dropDuplicates(["node"])
+
+
+def _group(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """(node, copies, hubs, load, group, n_parts, part), where `group` is the hub that a set shares with most others.
+
+    Near copies so stay together, whatever rare hubs a few of them also have.
+    """
+    at_hubs = candidates.select("node", F.explode("hubs").alias("hub"))
+    chosen = (
+        join_splitting_hot_keys(at_hubs, at_hubs.groupBy("hub").count(), ["hub"], "inner")
+        .groupBy("node")
+        .agg(F.max(F.struct("count", "hub"))["hub"].alias("group"))
+    )
     load = (F.col("n_shingles") / block_shingles + 1 / BLOCK_SETS).cast("decimal(18, 9)")
-    groups = candidates.select("node", "copies", "hubs", load.alias("load"), F.array_min("hubs").alias("group"))
-    homes = materialize(_deal(groups, "group", "part").withColumn("block", F.struct("group", "part")))
+    return _deal(candidates.select("node", "copies", "hubs", load.alias("load")).join(chosen, "node"), "group", "part")
+
+
+def _house(groups: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each set's `team`, which is its group's clique or the loose rest, and its `block`. Cliques sort first."""
+    team = F.struct("is_loose", "group")
+    crowd = groups.where("n_parts > 1")
+    if crowd.isEmpty():
+        teams = groups.withColumn("is_loose", F.lit(True)).withColumn("team", team)
+    else:
+        voters, texts = (
+            _texts_for(sets, rows).join(sets.select("node", "group"), "node")
+            for sets in (crowd.where("part = 0"), crowd)
+        )
+        close = close_to_core(texts, find_cores(voters, similarity), similarity).withColumn("is_loose", F.lit(False))
+        sided = groups.drop("n_parts", "part").join(close, "node", "left").fillna({"is_loose": True})
+        teams = materialize(_deal(materialize(sided.withColumn("team", team)), "team", "part"))
+    return teams.select("node", "copies", "hubs", "load", "group", "team", F.struct("team", "part").alias("block"))
+
+
+def _visits(homes: DataFrame) -> DataFrame:
+    """(block, node, copies, load) for each set and every earlier block, outside its clique, that shares a hub.
+
+    A set looks up teams first, so the blocks of a clique are never listed for its own members.
+    """
     at_hubs = homes.withColumn("hub", F.explode("hubs"))
-    directory = at_hubs.select("hub", "block").distinct()
-    visits = (
-        join_splitting_hot_keys(at_hubs.withColumnRenamed("block", "home"), directory, ["hub"], "inner")
+    guests = at_hubs.withColumnsRenamed({"team": "own_team", "block": "home"})
+    at_teams = join_splitting_hot_keys(guests, at_hubs.select("hub", "team").distinct(), ["hub"], "inner")
+    undecided = at_teams.where("team < own_team OR (team = own_team AND team.is_loose AND home.part > 0)")
+    return (
+        join_splitting_hot_keys(undecided, at_hubs.select("hub", "team", "block").distinct(), ["hub", "team"], "inner")
         .where("block < home")
         .select("block", "node", "copies", "load")
         .distinct()
     )
-    # Wave 0 is a block's search among its own sets.
-    visitors = materialize(_deal(visits, "block", "wave").withColumn("wave", F.col("wave") + 1))
+
+
+def _seat(homes: DataFrame) -> DataFrame:
+    """(block, wave, node, copies, is_indexed): the cells in which each candidate is indexed or is a query."""
+    # Wave 0 is a block's search among its own sets, which a clique doesn't need.
+    visitors = materialize(_deal(_visits(homes), "block", "wave").withColumn("wave", F.col("wave") + 1))
     hosts = join_splitting_hot_keys(homes, visitors.select("block", "wave").distinct(), ["block"], "inner")
     columns = "block", "wave", "node", "copies"
-    indexed = homes.withColumn("wave", F.lit(0)).select(*columns).union(hosts.select(*columns))
+    indexed = homes.where("team.is_loose").withColumn("wave", F.lit(0)).select(*columns).union(hosts.select(*columns))
     return indexed.withColumn("is_indexed", F.lit(True)).union(visitors.select(*columns, F.lit(False)))
 
 
 def _deal(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add `name`, which deals the rows of each key into parts whose `load` is about 1 at most."""
+    """Add `name`, which deals the rows of each key into `n_parts` parts whose `load` is about 1 at most."""
     n_parts = rows.groupBy(key).agg(F.ceil(F.sum("load")).cast("bigint").alias("n_parts"))
     part = F.pmod(F.xxhash64("node", F.lit(name)), F.col("n_parts"))
-    return join_splitting_hot_keys(rows, n_parts, [key], "inner").withColumn(name, part).drop("n_parts")
+    return join_splitting_hot_keys(rows, n_parts, [key], "inner").withColumn(name, part)
 
 
 def _set_keys(texts: pa.Array, similarity: Similarity) -> pa.Array:

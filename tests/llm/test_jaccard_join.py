@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seamwise.llm import divide_skip
+from seamwise.llm import divide_skip, jaccard_join
 from seamwise.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from seamwise.llm.shingle_hubs import find_hubs
 from seamwise.llm.shingles import Similarity
@@ -78,6 +78,40 @@ def test_components_and_link_counts_match_brute_force_when_split_into_many_cells
     assert sorted(rows(found), key=str) == brute_force(records)
 
 
+def near_copies(original: list[str], n: int) -> list[str]:
+    """Texts with one word replaced. Every two share the replacement, and so a hub of their own."""
+
+    def copy(number: int) -> str:
+        at = number // 2 % len(original)
+        return " ".join([*original[:at], f"w{number // 2}", *original[at + 1 :], *["more"] * (number % 2)])
+
+    return [copy(number) for number in range(n)]
+
+
+@pytest.fixture
+def seat_counts(monkeypatch) -> list[int]:
+    """For each join that runs, how many texts it sends to cells."""
+    counts, seat = [], jaccard_join._seat
+
+    def counted(*args):
+        seats = seat(*args)
+        counts.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(jaccard_join, "_seat", counted)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_linked_exactly_without_meeting_pair_by_pair(spark, seat_counts):
+    random = Random(15)
+    original = words(random, 120)
+    texts = near_copies(original, 240) + [" ".join(edited(random, original, n)) for n in (2, 2, 3, 3, 3, 4, 4, 6)]
+    records = list(enumerate(texts + texts[:3] + texts[-3:]))
+    found = jaccard_components(table(spark, records), block_shingles=3000)
+    assert sorted(rows(found), key=str) == brute_force(records)
+    assert seat_counts[0] < 3 * len(texts)
+
+
 def test_documents_that_only_share_boilerplate_never_meet(spark):
     random = Random(13)
     line, twice = prose(random, 30), prose(random, 100)
