@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seamwise.llm import divide_skip, jaccard_join
 from seamwise.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from seamwise.llm.shingle_hubs import find_hubs
@@ -112,6 +113,12 @@ def test_a_large_group_of_near_copies_is_linked_exactly_without_meeting_pair_by_
     assert seat_counts[0] < 3 * len(texts)
 
 
+def test_the_pipeline_keeps_one_of_many_near_copies_without_searching_among_them(spark, seat_counts):
+    texts = near_copies(words(Random(16), 120), 1200)
+    assert rows(corpus_pipeline.deduplicate(spark, table(spark, enumerate(texts)), "")) == [(0, texts[0])]
+    assert seat_counts == [0]
+
+
 def test_documents_that_only_share_boilerplate_never_meet(spark):
     random = Random(13)
     line, twice = prose(random, 30), prose(random, 100)
