@@ -25,7 +25,7 @@ from seamwise.functions.membership import might_be_in
 from seamwise.functions.text import decode_value
 from seamwise.keys import CHUNK, DATASET, SERIES, has_key
 from seamwise.operators.joins import join_splitting_hot_keys
-from seamwise.tasks import spread
+from seamwise.tasks import spread, spread_keys
 
 # About the most that a column of an export holds: 90 days for a chunk, five years of weeks for a reference.
 _CHUNK_CELLS = 90
@@ -121,13 +121,15 @@ def link_chunks(columns: DataFrame) -> DataFrame:
 def chunks_of(downloads: DataFrame, n_cells: int | None = None) -> DataFrame:
     """`chunks` from packed downloads, partitioned by series. `n_cells` sizes the tasks, and is estimated if unknown."""
     n_cells = downloads.count() * _CHUNK_CELLS if n_cells is None else n_cells
-    return _by_series(downloads, order_chunks(_newest_terms(downloads, CHUNK)), CHUNK, n_cells)
+    newest = spread_keys(_newest_terms(downloads, CHUNK, n_cells), DATASET, n_cells)
+    return _by_series(downloads, order_chunks(newest), CHUNK, n_cells)
 
 
 def reference_of(downloads: DataFrame, n_cells: int | None = None) -> DataFrame:
     """Each dataset's newest full-range download as a series, dated as the export had it."""
     n_cells = downloads.count() * _REFERENCE_CELLS if n_cells is None else n_cells
-    return _by_series(downloads, _newest_terms(downloads, DATASET), DATASET, n_cells).select(*SERIES, each_reading())
+    newest = _newest_terms(downloads, DATASET, n_cells)
+    return _by_series(downloads, newest, DATASET, n_cells).select(*SERIES, each_reading())
 
 
 def current_chunks(chunk_rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -150,12 +152,12 @@ def chunk_dates(chunks: DataFrame, dates_of_term: Column) -> DataFrame:
     return chunks.groupBy(*CHUNK).agg(F.array_distinct(F.flatten(F.collect_set(dates_of_term))).alias("dates"))
 
 
-def _newest_terms(downloads: DataFrame, unit: list[str]) -> DataFrame:
+def _newest_terms(downloads: DataFrame, unit: list[str], n_cells: int) -> DataFrame:
     """The `fetched_at` and the dated `terms` of each unit's newest download, if that has any."""
     newest = F.max(F.struct("fetched_at", "terms"))
+    columns = downloads.select(*unit, "fetched_at", F.when(F.col("has_dates"), F.col("term")).alias("term"))
     return (
-        downloads.select(*unit, "fetched_at", F.when(F.col("has_dates"), F.col("term")).alias("term"))
-        .repartition(*unit)
+        spread_keys(columns, unit, n_cells)
         .groupBy(*unit, "fetched_at")
         .agg(F.collect_list("term").alias("terms"))
         .groupBy(*unit)

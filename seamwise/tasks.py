@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK = 500_000
 ROWS_PER_TASK_SETTING = "spark.seamwise.rowsPerTask"
 
+# A task that holds only the keys of packed rows takes those of this many tasks that hold the values.
+_SHARES_PER_KEY_TASK = 10
+
 
 def travels(function: Callable) -> Callable:
     """Have the code of `function`'s module sent with the tasks, so that executors don't need this package."""
@@ -28,5 +31,18 @@ def spread(frame: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
     those bytes once they are unpacked to be sorted or aggregated. No result depends on `n_rows`.
     """
     spark = frame.sparkSession
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_task)), *keys)
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, _n_shares(spark, n_rows)), *keys)
+
+
+def spread_keys(frame: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """`spread` for just the keys of the packed rows that hold about `n_rows` daily rows.
+
+    Keys compress so well that Spark would give those of a whole table to one task.
+    """
+    spark = frame.sparkSession
+    n_further = -(-_n_shares(spark, n_rows) // _SHARES_PER_KEY_TASK)
+    return frame.repartition(spark.sparkContext.defaultParallelism + n_further, *keys)
+
+
+def _n_shares(spark: SparkSession, n_rows: int) -> int:
+    return -(-n_rows // int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))))

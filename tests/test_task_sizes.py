@@ -38,6 +38,9 @@ SERIES_QUERIES = [
     "stitch_floor_zeros",
     "covariate_table",
 ]
+CHUNK_ORDER_QUERIES = [
+    "calibrate_detected_week_label",
+]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
     "overlap_width_sweep": "dataset_id, obs_date",
@@ -90,3 +93,35 @@ def test_only_overlapping_days_are_unpacked_to_link_chunks(spark):
     unpacked = chunk_cells(joint_scales._overlapping_readings(chunks)).where("obs_date IS NOT NULL")
     assert rows(unpacked, "chunk_idx", "obs_date") == [(0, day(2)), (0, day(3)), (1, day(2)), (1, day(3))]
     assert rows(joint_scales.joint_chunk_scales(chunks)) == [(1, 0, 0, 1), (1, 1, 0, 0.5), (1, 2, 2, 1)]
+
+
+@pytest.fixture
+def plans_of(spark, data_dir, monkeypatch):
+    """The plans of all that a query writes and returns, without expression ids, at some number of rows per task."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(executed_plan(frame))
+        open_writer(writer, frame)
+
+    def run(name: str, rows_per_task: int = N_DAYS) -> str:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", 2)
+        session.conf.set("spark.seamwise.rowsPerTask", rows_per_task)
+        plans.clear()
+        plans.append(executed_plan(named_queries()[name](session, data_dir)))
+        return re.sub(r"#\w+", "", "".join(plans))
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return run
+
+
+def task_counts(plans: str, keys: str) -> list[int]:
+    return [int(n) for n in re.findall(rf"Exchange hashpartitioning\({keys}, (\d+)\)", plans)]
+
+
+@pytest.mark.parametrize("name", CHUNK_ORDER_QUERIES)
+def test_chunks_are_chosen_and_ordered_in_more_tasks_as_they_grow(plans_of, name):
+    few, many = plans_of(name), plans_of(name, rows_per_task=1)
+    for keys in ("dataset_id, chunk_idx", "dataset_id"):
+        assert max(task_counts(many, keys)) > max(task_counts(few, keys))
