@@ -137,9 +137,13 @@ def current_chunks(chunk_rows: DataFrame, wanted: DataFrame | None = None) -> Da
     return chunks_of(_pack_wanted(chunk_rows, CHUNK, wanted), chunk_rows.count())
 
 
-def current_reference(weekly_rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The reference series from delivered full-range rows, for all datasets or those that `wanted` names."""
-    return reference_of(_pack_wanted(as_readings(weekly_rows), DATASET, wanted), weekly_rows.count())
+def current_reference(weekly_rows: DataFrame, wanted: DataFrame | None = None, n_chunk_rows: int = 0) -> DataFrame:
+    """The reference series from delivered full-range rows, for all datasets or those that `wanted` names.
+
+    Given the number of chunk rows that it will meet, it takes their partitions and needs no shuffle to join them.
+    """
+    n_cells = max(weekly_rows.count(), n_chunk_rows)
+    return reference_of(_pack_wanted(as_readings(weekly_rows), DATASET, wanted), n_cells)
 
 
 def chunk_cells(chunks: DataFrame) -> DataFrame:

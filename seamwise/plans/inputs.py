@@ -17,6 +17,11 @@ def read_reference(spark: SparkSession, data_dir: str, wanted: DataFrame | None
     return current_reference(read_table(spark, data_dir, "weekly_readings"), wanted)
 
 
+def read_reference_beside_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    n_chunk_rows = read_table(spark, data_dir, "chunk_readings").count()
+    return current_reference(read_table(spark, data_dir, "weekly_readings"), n_chunk_rows=n_chunk_rows)
+
+
 def read_stitched(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
     return stitch(read_chunks(spark, data_dir, wanted))
 

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.jobs.datasets import diagnose_datasets
 from seamwise.jobs.modelling import train_seam_model
 from seamwise.operators import calibration, seam_checks, series_checks, stitching, uncertainty, week_labels
-from seamwise.plans.inputs import read_chunks, read_compared, read_reference, read_scaled, read_stitched
+from seamwise.plans.inputs import (
+    read_chunks,
+    read_compared,
+    read_reference,
+    read_reference_beside_chunks,
+    read_scaled,
+    read_stitched,
+)
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
 
@@ -90,7 +97,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' reference dates close or open their weeks."""
     series = stitching.scaled_readings(read_scaled(spark, data_dir))
-    return week_labels.detect_week_label(series, read_reference(spark, data_dir))
+    return week_labels.detect_week_label(series, read_reference_beside_chunks(spark, data_dir))
 
 
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from seamwise.plans.inputs import (
     read_chunks,
     read_compared,
     read_reference,
+    read_reference_beside_chunks,
     read_scaled,
     read_stitched,
 )
@@ -112,7 +113,7 @@ def calibrate_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_detected_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for a collection that mixes both kinds of reference, each dataset under the label that fits it."""
     series = stitching.scaled_readings(read_scaled(spark, data_dir))
-    return week_labels.calibrate_by_detected_label(series, read_reference(spark, data_dir))
+    return week_labels.calibrate_by_detected_label(series, read_reference_beside_chunks(spark, data_dir))
 
 
 def term_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,13 @@ SERIES_QUERIES = [
     "stitch_floor_zeros",
     "covariate_table",
 ]
+REFERENCE_QUERIES = [
+    "calibrate_detected_week_label",
+    "detect_week_label",
+]
 CHUNK_ORDER_QUERIES = [
     "calibrate_detected_week_label",
+    "detect_week_label",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
@@ -125,3 +130,9 @@ def test_chunks_are_chosen_and_ordered_in_more_tasks_as_they_grow(plans_of, name
     few, many = plans_of(name), plans_of(name, rows_per_task=1)
     for keys in ("dataset_id, chunk_idx", "dataset_id"):
         assert max(task_counts(many, keys)) > max(task_counts(few, keys))
+
+
+@pytest.mark.parametrize("name", REFERENCE_QUERIES)
+def test_the_reference_is_unpacked_in_the_tasks_of_its_series(plans_of, name):
+    n_tasks = task_counts(plans_of(name), BY_SERIES)
+    assert len(n_tasks) > 1 and len(set(n_tasks)) == 1
