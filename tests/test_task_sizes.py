@@ -45,6 +45,7 @@ REFERENCE_QUERIES = [
 CHUNK_ORDER_QUERIES = [
     "calibrate_detected_week_label",
     "detect_week_label",
+    "sort_series",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
