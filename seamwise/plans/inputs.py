@@ -36,4 +36,4 @@ def read_compared(spark: SparkSession, data_dir: str, wanted: DataFrame | None =
 
 
 def read_calibrated(spark: SparkSession, data_dir: str, options: StitchOptions = DEFAULT_OPTIONS) -> DataFrame:
-    return stitch_and_calibrate(read_chunks(spark, data_dir), read_reference(spark, data_dir), options)
+    return stitch_and_calibrate(read_chunks(spark, data_dir), read_reference_beside_chunks(spark, data_dir), options)
