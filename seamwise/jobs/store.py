@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.filesystem import subfolder
 from seamwise.keys import CHUNK, DATASET
 from seamwise.operators.delivery_checks import conflicting_cells, undated_rows, undecodable_cells
-from seamwise.operators.readings import as_readings, join_pieces, newest_downloads, pack_downloads
+from seamwise.operators.readings import as_readings, estimate_cells, join_pieces, newest_downloads, pack_downloads
 from seamwise.sinks.keyed_table import KeyedTable
 from seamwise.sinks.tables import append_new, run_together
 
@@ -38,9 +38,12 @@ class DownloadStore:
         """
         touched = self._units_of(delivery)
         delivered = pack_downloads(as_readings(delivery), self._unit)
+        n_cells = delivery.count()
         if not self._table.is_new():
-            delivered = join_pieces(self._table.read(touched), delivered, self._unit)
-        self._table.replace(touched, newest_downloads(delivered, self._unit))
+            stored = self._table.read(touched)
+            delivered = join_pieces(stored, delivered, self._unit)
+            n_cells += estimate_cells(stored, self._unit)
+        self._table.replace(touched, newest_downloads(delivered, self._unit, n_cells), n_values=n_cells)
 
     def apply(self, delivery: DataFrame) -> None:
         """`merge` a delivery, and add what is wrong with it to these tables in the store's folder:

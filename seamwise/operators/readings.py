@@ -54,10 +54,16 @@ def pack_downloads(rows: DataFrame, unit: list[str]) -> DataFrame:
     )
 
 
-def newest_downloads(downloads: DataFrame, unit: list[str]) -> DataFrame:
+def estimate_cells(downloads: DataFrame, unit: list[str]) -> int:
+    """About how many cells packed downloads hold, from their number alone."""
+    return downloads.count() * (_CHUNK_CELLS if unit == CHUNK else _REFERENCE_CELLS)
+
+
+def newest_downloads(downloads: DataFrame, unit: list[str], n_cells: int | None = None) -> DataFrame:
     """Only the newest download of each unit. Each has its own scale, so two must never be mixed."""
-    newest = downloads.groupBy(*unit).agg(F.max("fetched_at").alias("fetched_at"))
-    return downloads.join(newest, [*unit, "fetched_at"], "left_semi")
+    n_cells = estimate_cells(downloads, unit) if n_cells is None else n_cells
+    newest = F.max("fetched_at").over(Window.partitionBy(*unit))
+    return spread(downloads, unit, n_cells).withColumn("newest", newest).where("fetched_at = newest").drop("newest")
 
 
 def join_pieces(stored: DataFrame, delivered: DataFrame, unit: list[str]) -> DataFrame:
@@ -120,14 +126,14 @@ def link_chunks(columns: DataFrame) -> DataFrame:
 
 def chunks_of(downloads: DataFrame, n_cells: int | None = None) -> DataFrame:
     """`chunks` from packed downloads, partitioned by series. `n_cells` sizes the tasks, and is estimated if unknown."""
-    n_cells = downloads.count() * _CHUNK_CELLS if n_cells is None else n_cells
+    n_cells = estimate_cells(downloads, CHUNK) if n_cells is None else n_cells
     newest = spread_keys(_newest_terms(downloads, CHUNK, n_cells), DATASET, n_cells)
     return _by_series(downloads, order_chunks(newest), CHUNK, n_cells)
 
 
 def reference_of(downloads: DataFrame, n_cells: int | None = None) -> DataFrame:
     """Each dataset's newest full-range download as a series, dated as the export had it."""
-    n_cells = downloads.count() * _REFERENCE_CELLS if n_cells is None else n_cells
+    n_cells = estimate_cells(downloads, DATASET) if n_cells is None else n_cells
     newest = _newest_terms(downloads, DATASET, n_cells)
     return _by_series(downloads, newest, DATASET, n_cells).select(*SERIES, each_reading())
 

@@ -24,6 +24,7 @@ from seamwise.filesystem import SharedPath, subfolder
 from seamwise.functions.membership import might_be_in
 from seamwise.operators.joins import join_splitting_hot_keys
 from seamwise.sinks.tables import write_tables
+from seamwise.tasks import spread
 
 # Rows carry a hash of their leading key column, by which a lookup can skip whole row groups.
 BUCKETS = 16384
@@ -63,8 +64,11 @@ class KeyedTable:
             rows = join_splitting_hot_keys(rows.where(self._may_match(keys)), keys, keys.columns, "left_semi")
         return rows.select(*self._empty.columns).drop("key_bucket")
 
-    def replace(self, keys: DataFrame, rows: DataFrame, progress: Any = None) -> None:
-        """Make `rows` the only rows of `keys`, which must include their keys, and record `progress`."""
+    def replace(self, keys: DataFrame, rows: DataFrame, progress: Any = None, n_values: int = 0) -> None:
+        """Make `rows` the only rows of `keys`, which must include their keys, and record `progress`.
+
+        `n_values`, about how many values `rows` hold, sizes the tasks that cluster them, unless older parts join them.
+        """
         commit = self._last_commit()
         first_folded = _first_to_fold([part["bytes"] for part in commit["parts"]])
         kept, folded = commit["parts"][:first_folded], commit["parts"][first_folded:]
@@ -73,7 +77,9 @@ class KeyedTable:
         if folded:
             rows = rows.unionByName(join_splitting_hot_keys(self._merge(folded), keys, self._key, "left_anti"))
         if self._clustered:
-            rows = rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", *self._key)
+            is_sized = n_values and not folded
+            rows = spread(rows, ["key_bucket"], n_values) if is_sized else rows.hint("rebalance", "key_bucket")
+            rows = rows.sortWithinPartitions("key_bucket", *self._key)
         tables = {"rows": rows}
         if kept:
             all_keys = reduce(DataFrame.unionByName, [self._keys_of(part) for part in folded], keys)

@@ -140,3 +140,9 @@ def test_chunks_are_chosen_and_ordered_in_more_tasks_as_they_grow(plans_of, name
 def test_the_reference_is_unpacked_in_the_tasks_of_its_series(plans_of, name):
     n_tasks = task_counts(plans_of(name), BY_SERIES)
     assert len(n_tasks) > 1 and len(set(n_tasks)) == 1
+
+
+def test_a_delivery_is_stored_in_tasks_sized_by_its_cells(spark, plans_of):
+    plans = plans_of("stream_calibrated_series")
+    for keys in ("dataset_id, chunk_idx", "key_bucket"):
+        assert min(task_counts(plans, keys)) > spark.sparkContext.defaultParallelism
