@@ -9,6 +9,7 @@ from seamwise.keys import DATASET, SERIES
 from seamwise.operators.periods import touching_periods
 from seamwise.operators.weeks import DAYS_PER_WEEK, pack_weeks, slot_date
 from seamwise.scratch import materialize
+from seamwise.tasks import spread
 
 # A spike is at least SPIKE_RATIO times the median of the days within BASELINE_DAYS on either side.
 SPIKE_RATIO = 2
@@ -57,10 +58,14 @@ def spike_days(series: DataFrame) -> DataFrame:
 def explain_spikes(spikes: DataFrame, datasets: DataFrame, geos: DataFrame, periods: DataFrame) -> DataFrame:
     """Add `period_id`: the first volatile period that covers the day in the dataset's place, if any."""
     spike, day = [*SERIES, "obs_date"], F.col("obs_date")
-    placed = materialize(spikes.join(datasets.select(*DATASET, "geo"), DATASET, "left"))
+    stored = materialize(spikes)
+    n_spikes = stored.count()
+    places = datasets.select(*DATASET, "geo").hint("merge")
+    placed = spread(stored.select(*spike), DATASET, n_spikes).join(places, DATASET, "left")
     covered = touching_periods(placed, day, day, geos, periods)
-    causes = covered.groupBy(*spike).agg(F.min("period_id").alias("period_id"))
-    return placed.join(causes, spike, "left").select(*spikes.columns, "period_id")
+    causes = spread(covered, spike, n_spikes).groupBy(*spike).agg(F.min("period_id").alias("period_id"))
+    explained = spread(stored, spike, n_spikes).join(causes.hint("merge"), spike, "left")
+    return explained.select(*spikes.columns, "period_id")
 
 
 def _dated_value(value: Column, slot: Column) -> Column:

@@ -146,3 +146,8 @@ def test_a_delivery_is_stored_in_tasks_sized_by_its_cells(spark, plans_of):
     plans = plans_of("stream_calibrated_series")
     for keys in ("dataset_id, chunk_idx", "key_bucket"):
         assert min(task_counts(plans, keys)) > spark.sparkContext.defaultParallelism
+
+
+def test_spikes_meet_their_periods_in_tasks_that_the_session_does_not_limit(spark, plans_of):
+    n_tasks = task_counts(plans_of("spike_days"), f"{BY_SERIES}, obs_date")
+    assert min(n_tasks) >= spark.sparkContext.defaultParallelism
