@@ -49,6 +49,7 @@ CHUNK_ORDER_QUERIES = [
     "sort_series",
     "peak_normalize_series",
     "lag_autocorrelation",
+    "stitch_chunks",
 ]
 # The keys by which a query shuffles its daily values once more.
 LATER_KEYS = {
