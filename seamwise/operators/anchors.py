@@ -2,20 +2,22 @@
 
 Two datasets of one place can be brought to one scale through a term that both hold. A place's anchor is
 the term found in most of its datasets. One place and one anchor tend to dominate, so both are reduced by
-partial aggregates and never used to partition the readings.
+partial aggregates, and partition the readings only together with the month.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamwise.functions.arrays import array_sum, let, positive_pairs
+from seamwise.functions.arrays import array_sum, let, positive_pairs, positive_ratios
 from seamwise.functions.stats import to_significant_digits
-from seamwise.keys import CHUNK, DATASET
+from seamwise.keys import CHUNK, DATASET, SERIES
 from seamwise.operators.components import connected_components
 from seamwise.operators.hot_groups import exact_median, with_group_totals
+from seamwise.operators.joins import join_per_series
 from seamwise.operators.places import dataset_places, place
+from seamwise.operators.readings import collect_readings, each_reading
 from seamwise.scratch import iterate, materialize
-from seamwise.tasks import spread
+from seamwise.tasks import spread, spread_keys
 
 PLACED_TERM = ["geo", "term"]
 LEADING_TERMS = 10
@@ -25,29 +27,23 @@ def merge_by_anchor(calibrated: DataFrame, datasets: DataFrame) -> DataFrame:
     """One series per place and term, in the units of the dataset that has most of the anchor.
 
     Each dataset is multiplied by the median ratio between that base's anchor values and its own. One that
-    shares no such date with the base is left out.
+    shares no such date with the base is left out. Values travel packed by month, in tasks sized by their number.
     """
-    usable = calibrated.where("is_calibrated AND index_value IS NOT NULL")
-    values = materialize(
-        usable.join(dataset_places(datasets), DATASET).select(*DATASET, *PLACED_TERM, "obs_date", "index_value")
-    )
-    per_series = values.groupBy(*DATASET, *PLACED_TERM).agg(F.count_if(F.col("index_value") > 0).alias("n_positive"))
-    per_term = per_series.groupBy(*PLACED_TERM).agg(
-        F.count("*").alias("n_datasets"),
-        F.min_by("dataset_id", F.struct(-F.col("n_positive"), "dataset_id")).alias("base_id"),
-    )
-    anchor_values = values.where("index_value > 0").join(materialize(_anchors(per_term)), PLACED_TERM)
-    base = anchor_values.where("dataset_id = base_id").withColumnRenamed("index_value", "base_value")
-    factors = (
-        anchor_values.join(base.select("geo", "obs_date", "base_value"), ["geo", "obs_date"])
-        .groupBy(*DATASET, F.col("term").alias("anchor_term"))
-        .agg(F.median(F.col("base_value") / F.col("index_value")).alias("factor"))
+    months = materialize(
+        calibrated.where("is_calibrated AND index_value IS NOT NULL")
+        .groupBy(*SERIES, F.trunc("obs_date", "month").alias("month_start"))
+        .agg(collect_readings(), F.count("*").alias("n_days"), F.count_if(F.col("index_value") > 0).alias("n_positive"))
     )
+    n_values = _total(months, "n_days")
+    factors = _anchor_factors(months, dataset_places(datasets), n_values)
+    scaled = spread(months, DATASET, n_values).join(factors.hint("merge"), DATASET)
+    month = [*PLACED_TERM, "month_start"]
     return (
-        spread(values, DATASET, values.count())
-        .join(factors.hint("merge"), DATASET)
-        .groupBy(*PLACED_TERM, "obs_date", "anchor_term")
+        spread(scaled, month, n_values)
+        .select(*month, "anchor_term", "factor", each_reading())
+        .groupBy(*month, "obs_date", "anchor_term")
         .agg(F.avg(F.col("index_value") * F.col("factor")).alias("index_value"), F.count("*").alias("n_datasets"))
+        .drop("month_start")
     )
 
 
@@ -110,6 +106,39 @@ def anchor_chain_levels(chunks: DataFrame, datasets: DataFrame) -> DataFrame:
     return _spread_levels(anchors, _term_edges(columns))
 
 
+def _anchor_factors(months: DataFrame, places: DataFrame, n_values: int) -> DataFrame:
+    """(dataset_id, geo, anchor_term, factor) for each dataset that shares an anchor value above 0 with its base."""
+    per_series = (
+        spread_keys(months.select(*SERIES, "n_positive"), DATASET, n_values)
+        .groupBy(*SERIES)
+        .agg(F.sum("n_positive").alias("n_positive"))
+        .join(places.hint("merge"), DATASET)
+    )
+    per_term = per_series.groupBy(*PLACED_TERM).agg(
+        F.count("*").alias("n_datasets"),
+        F.min_by("dataset_id", F.struct(-F.col("n_positive"), "dataset_id")).alias("base_id"),
+    )
+    anchors = materialize(_anchors(per_term))
+    anchor_series = per_series.join(anchors, PLACED_TERM).select(*SERIES, "geo", "base_id")
+    likely = months.join(anchors.select("term"), "term", "left_semi")
+    own = materialize(join_per_series(spread(likely, SERIES, _total(likely, "n_days")), anchor_series))
+    n_own, month = _total(own, "n_days"), ["geo", "month_start"]
+    base = own.where("dataset_id = base_id").select(*month, F.col("readings").alias("base_readings"))
+    ratios = positive_ratios(F.col("base_readings"), F.col("readings")).alias("ratios")
+    compared = spread(own, month, n_own).join(base.hint("merge"), month).select(*SERIES, "geo", ratios)
+    return (
+        spread(compared, DATASET, n_own)
+        .withColumn("ratio", F.explode_outer("ratios"))
+        .groupBy(*DATASET, "geo", F.col("term").alias("anchor_term"))
+        .agg(F.median("ratio").alias("factor"))
+        .where("factor IS NOT NULL")
+    )
+
+
+def _total(table: DataFrame, name: str) -> int:
+    return table.agg(F.sum(name)).first()[0] or 0
+
+
 def _term_edges(columns: DataFrame) -> DataFrame:
     """(geo, term, via_term, n_chunks, step), in both directions, for any two terms that some chunk supports."""
     edge = [*PLACED_TERM, "via_term"]

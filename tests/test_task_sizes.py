@@ -152,3 +152,10 @@ def test_a_delivery_is_stored_in_tasks_sized_by_its_cells(spark, plans_of):
 def test_spikes_meet_their_periods_in_tasks_that_the_session_does_not_limit(spark, plans_of):
     n_tasks = task_counts(plans_of("spike_days"), f"{BY_SERIES}, obs_date")
     assert min(n_tasks) >= spark.sparkContext.defaultParallelism
+
+
+def test_datasets_are_merged_as_packed_months_in_sized_tasks(spark, plans_of):
+    plans = plans_of("merge_datasets_by_anchor")
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*obs_date", plans)
+    for keys in ("geo, month_start", "geo, term, month_start"):
+        assert min(task_counts(plans, keys)) > spark.sparkContext.defaultParallelism
