@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seamwise.filesystem import subfolder
+from seamwise.tasks import packing_session
 
 NOTES_TYPE = "STRUCT<exogeneity: STRING, history: ARRAY<STRING>>"
 
@@ -43,14 +44,25 @@ SCHEMAS = {
     "volatile_periods": "period_id BIGINT, geo STRING, period_name STRING, first_date DATE, last_date DATE",
 }
 
+# The tables of delivered cells, which hold far more rows than their bytes suggest.
+_CELL_TABLES = {"chunk_readings"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at `data_dir/name.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(subfolder(data_dir, f"{name}.parquet"))
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several tables, all in the `session_for` them."""
+    session = session_for(spark, data_dir, *names)
+    return [_scan(session, data_dir, name) for name in names]
+
+
+def session_for(spark: SparkSession, data_dir: str, *names: str) -> SparkSession:
+    """`spark`, or a copy with more tasks if the delivered cells among these tables need them."""
+    n_rows = [_scan(spark, data_dir, name).count() for name in names if name in _CELL_TABLES]
+    return packing_session(spark, max(n_rows)) if n_rows else spark
 
 
 def stream_table(
@@ -62,3 +74,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a pattern may also match a single file.
     return reader.parquet(subfolder(data_dir, f"{{{name}.parquet}}"))
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(subfolder(data_dir, f"{name}.parquet"))

@@ -6,11 +6,22 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from seamwise.session import TUNING
+
 ROWS_PER_TASK = 500_000
 ROWS_PER_TASK_SETTING = "spark.seamwise.rowsPerTask"
 
 # A task that holds only the keys of packed rows takes those of this many tasks that hold the values.
 _SHARES_PER_KEY_TASK = 10
+# A task that packs delivered cells takes those of this many tasks that unpack them.
+_SHARES_PER_PACKING_TASK = 2
+# About what a packed cell takes in a compressed shuffle.
+_SHUFFLED_CELL_BYTES = 8
+
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_LEAST_SCAN_BYTES = "spark.sql.files.openCostInBytes"
+_MERGED_SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def travels(function: Callable) -> Callable:
@@ -21,7 +32,7 @@ def travels(function: Callable) -> Callable:
 
 def full_parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that costs more than its bytes suggest, such as opening files."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_TASKS)))
 
 
 def spread(frame: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
@@ -44,5 +55,34 @@ def spread_keys(frame: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
     return frame.repartition(spark.sparkContext.defaultParallelism + n_further, *keys)
 
 
+def packing_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session that scans and packs `n_rows` delivered cells in tasks of a bounded number of rows.
+
+    `spread` can't size those steps: Spark takes the tasks of a scan, and of the shuffle inside an aggregation, from
+    the session. Where `spark` gives too few, the result is a copy of it with more. `spark` itself never changes.
+    """
+    n_tasks = -(-_n_shares(spark, n_rows) // _SHARES_PER_PACKING_TASK)
+    given = {
+        _SCAN_TASKS: int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism),
+        _SHUFFLE_TASKS: int(spark.conf.get(_SHUFFLE_TASKS)),
+    }
+    if n_tasks <= min(given.values()):
+        return spark
+    # Under Spark's own sizes, tasks of so few bytes would be merged again.
+    sizes = {
+        _LEAST_SCAN_BYTES: TUNING[_LEAST_SCAN_BYTES],
+        _MERGED_SHUFFLE_BYTES: _SHARES_PER_PACKING_TASK * _rows_per_task(spark) * _SHUFFLED_CELL_BYTES,
+    }
+    settings = {**sizes, **spark.conf.getAll, **{name: max(n_given, n_tasks) for name, n_given in given.items()}}
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _n_shares(spark: SparkSession, n_rows: int) -> int:
-    return -(-n_rows // int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))))
+    return -(-n_rows // _rows_per_task(spark))
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
