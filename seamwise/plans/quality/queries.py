@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.jobs.datasets import diagnose_datasets
 from seamwise.jobs.modelling import train_seam_model
 from seamwise.operators import calibration, seam_checks, series_checks, stitching, uncertainty, week_labels
+from seamwise.operators.readings import current_chunks
 from seamwise.plans.inputs import (
     read_chunks,
     read_compared,
@@ -91,7 +92,8 @@ def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each requested range and term that have no value."""
-    return series_checks.series_gaps(read_table(spark, data_dir, "datasets"), read_chunks(spark, data_dir))
+    datasets, chunk_rows = read_tables(spark, data_dir, "datasets", "chunk_readings")
+    return series_checks.series_gaps(datasets, current_chunks(chunk_rows))
 
 
 def detect_week_label(spark: SparkSession, data_dir: str) -> DataFrame:

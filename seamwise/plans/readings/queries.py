@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seamwise.jobs.store import chunk_store, reference_store
 from seamwise.operators import delivery_checks
 from seamwise.operators.calibration import reference_weeks
-from seamwise.operators.readings import chunk_cells, reference_of, with_readings
+from seamwise.operators.readings import chunk_cells, current_chunks, reference_of, with_readings
 from seamwise.plans.inputs import read_chunks
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
@@ -32,7 +32,8 @@ def decode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned chunks that are missing or incomplete, and should be downloaded again."""
-    return delivery_checks.refetch_worklist(read_table(spark, data_dir, "datasets"), read_chunks(spark, data_dir))
+    datasets, chunk_rows = read_tables(spark, data_dir, "datasets", "chunk_readings")
+    return delivery_checks.refetch_worklist(datasets, current_chunks(chunk_rows))
 
 
 def redownload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

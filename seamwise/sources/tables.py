@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, all in the `session_for` them."""
+    """Several tables, all in the `session_for` them, since a join runs in the session of its left side."""
     session = session_for(spark, data_dir, *names)
     return [_scan(session, data_dir, name) for name in names]
 

@@ -10,7 +10,7 @@ from seamwise.keys import CHUNK
 from seamwise.operators.readings import pack_downloads
 from seamwise.plans.catalog import named_queries
 from seamwise.sources.tables import read_table
-from tests.builders import chunk, deliver
+from tests.builders import chunk, dataset, day, deliver, moment, weekly
 from tests.comparing import assert_same_rows, sql_result
 from tests.test_physical_plans import executed_plan
 from tests.test_task_sizes import task_counts
@@ -18,7 +18,14 @@ from tests.test_task_sizes import task_counts
 CHUNK_COLUMN = "dataset_id, chunk_idx, fetched_at, term"
 CELLS_PER_FILE = 50
 
-STITCHING_QUERIES = ["sort_series"]
+STITCHING_QUERIES = ["sort_series", "lag_autocorrelation"]
+JOINING_QUERIES = [
+    "series_gaps",
+    "seam_ratio_quantiles",
+    "refetch_worklist",
+    "covariate_lag_correlation",
+    "daily_covariate_uplift",
+]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +39,9 @@ def data_dir(n_files, tmp_path_factory) -> str:
     folder, values = tmp_path_factory.mktemp("packed"), range(CELLS_PER_FILE // 2)
     for i in range(n_files):
         deliver(folder, "chunk_readings", chunk(0, 0, values, dataset_id=i) + chunk(1, 15, values, dataset_id=i))
+    deliver(folder, "weekly_readings", [row for i in range(n_files) for row in weekly(range(1, 7), dataset_id=i)])
+    deliver(folder, "datasets", [dataset(i) for i in range(n_files)])
+    deliver(folder, "daily_targets", [(i, day(n), n + 1, moment()) for i in range(n_files) for n in values])
     return str(folder)
 
 
@@ -64,6 +74,11 @@ def test_cells_are_scanned_and_packed_in_tasks_sized_by_their_number(session, da
     assert tracker.getStageInfo(scan).numTasks == n_files
 
 
+@pytest.mark.parametrize("name", JOINING_QUERIES)
+def test_packing_tasks_keep_their_size_beside_another_table(session, data_dir, n_files, name):
+    assert shuffle_tasks(named_queries()[name](session, data_dir), CHUNK_COLUMN) == {n_files}
+
+
 def test_packing_tasks_are_not_merged_back_into_one_for_each_core(session, data_dir):
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
     packed = pack_downloads(read_table(session, data_dir, "chunk_readings"), CHUNK)
