@@ -21,7 +21,7 @@ from seamwise.plans.catalog import named_queries
 from seamwise.session import build_session
 from seamwise.sinks.tables import write_table
 from seamwise.sources.folders import read_bundle_folder, read_export_folder
-from seamwise.sources.tables import SCHEMAS, read_table, stream_table
+from seamwise.sources.tables import SCHEMAS, read_tables, stream_table
 from seamwise.streaming import downloads, intake, series
 
 OPTIONS = {
@@ -80,7 +80,9 @@ class Call:
         return StitchOptions(self.args.zero_policy, self.args.scale_mode, self.args.week_label)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        return [read_table(self.spark, self.args.data, name) if self.args.data else self._scan(name) for name in names]
+        if self.args.data:
+            return read_tables(self.spark, self.args.data, *names)
+        return [self._scan(name) for name in names]
 
     def streams(self, *names: str) -> list[DataFrame]:
         return [stream_table(self.spark, self.args.data, name, self.args.files_per_batch) for name in names]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seamwise.jobs.refresh import series_table
 from seamwise.scratch import scratch_folder
-from seamwise.sources.tables import read_table, stream_table
+from seamwise.sources.tables import read_table, stream_table, stream_tables
 from seamwise.streaming import downloads, intake, series
 
 
@@ -26,7 +26,7 @@ def stream_bundle_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_calibrated_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated daily series, as a batch run over all rows would give them."""
     folder = scratch_folder(spark, "series")
-    inputs = [stream_table(spark, data_dir, name) for name in ("chunk_readings", "weekly_readings")]
+    inputs = stream_tables(spark, data_dir, "chunk_readings", "weekly_readings")
     series.start_calibrated_series(*inputs, folder).awaitTermination()
     return series_table(spark, folder).read()
 
@@ -34,7 +34,7 @@ def stream_calibrated_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_seam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on short overlaps and wild ratios that no later download has resolved."""
     folder = scratch_folder(spark, "alerts")
-    series.start_seam_alerts(stream_table(spark, data_dir, "chunk_readings"), folder).awaitTermination()
+    series.start_seam_alerts(*stream_tables(spark, data_dir, "chunk_readings"), folder).awaitTermination()
     return series.alerts_table(spark, folder).read()
 
 

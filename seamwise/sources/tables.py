@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamwise.filesystem import subfolder
+from seamwise.filesystem import SharedPath, subfolder
 from seamwise.tasks import packing_session
 
 NOTES_TYPE = "STRUCT<exogeneity: STRING, history: ARRAY<STRING>>"
@@ -76,5 +76,12 @@ def stream_table(
     return reader.parquet(subfolder(data_dir, f"{{{name}.parquet}}"))
 
 
+def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Streams whose first batch is all that has landed so far, in the `session_for` those rows."""
+    landed = [name for name in names if SharedPath(spark, subfolder(data_dir, f"{name}.parquet")).exists()]
+    session = session_for(spark, data_dir, *landed)
+    return [stream_table(session, data_dir, name) for name in names]
+
+
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(subfolder(data_dir, f"{name}.parquet"))

@@ -2,14 +2,17 @@
 
 import re
 import uuid
+from argparse import Namespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from seamwise.cli import Call
 from seamwise.keys import CHUNK
 from seamwise.operators.readings import pack_downloads
 from seamwise.plans.catalog import named_queries
-from seamwise.sources.tables import read_table
+from seamwise.sources.tables import read_table, stream_tables
 from tests.builders import chunk, dataset, day, deliver, moment, weekly
 from tests.comparing import assert_same_rows, sql_result
 from tests.test_physical_plans import executed_plan
@@ -18,7 +21,7 @@ from tests.test_task_sizes import task_counts
 CHUNK_COLUMN = "dataset_id, chunk_idx, fetched_at, term"
 CELLS_PER_FILE = 50
 
-STITCHING_QUERIES = ["sort_series", "lag_autocorrelation"]
+STITCHING_QUERIES = ["sort_series", "lag_autocorrelation", "stitch_chunks"]
 JOINING_QUERIES = [
     "series_gaps",
     "seam_ratio_quantiles",
@@ -79,6 +82,29 @@ def test_packing_tasks_keep_their_size_beside_another_table(session, data_dir, n
     assert shuffle_tasks(named_queries()[name](session, data_dir), CHUNK_COLUMN) == {n_files}
 
 
+def test_a_command_reads_all_its_tables_in_the_sized_session(session, data_dir, n_files):
+    datasets, cells = Call(spark=session, args=Namespace(data=data_dir)).tables("datasets", "chunk_readings")
+    assert shuffle_tasks(datasets.join(pack_downloads(cells, CHUNK), "dataset_id"), CHUNK_COLUMN) == {n_files}
+
+
+@pytest.mark.parametrize("name", ["stream_calibrated_series", "stream_seam_alerts"])
+def test_a_stream_packs_its_backlog_in_sized_tasks(session, data_dir, n_files, monkeypatch, name):
+    n_tasks, open_writer = set(), DataFrameWriter.__init__
+
+    def record(writer, frame):
+        n_tasks.update(shuffle_tasks(frame, CHUNK_COLUMN))
+        open_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    named_queries()[name](session, data_dir)
+    assert n_tasks == {n_files}
+
+
+def test_a_stream_may_start_before_its_table_has_landed(session, tmp_path):
+    (cells,) = stream_tables(session, str(tmp_path), "chunk_readings")
+    assert cells.isStreaming and cells.sparkSession is session
+
+
 def test_packing_tasks_are_not_merged_back_into_one_for_each_core(session, data_dir):
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
     packed = pack_downloads(read_table(session, data_dir, "chunk_readings"), CHUNK)
