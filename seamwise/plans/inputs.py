@@ -6,7 +6,7 @@ from seamwise.operators.calibration import compare_weeks, stitch_and_calibrate
 from seamwise.operators.readings import current_chunks, current_reference
 from seamwise.operators.stitching import scale_chunks, scaled_readings, stitch
 from seamwise.options import DEFAULT_OPTIONS, StitchOptions
-from seamwise.sources.tables import read_table
+from seamwise.sources.tables import read_table, read_tables
 
 
 def read_chunks(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -17,9 +17,13 @@ def read_reference(spark: SparkSession, data_dir: str, wanted: DataFrame | None
     return current_reference(read_table(spark, data_dir, "weekly_readings"), wanted)
 
 
-def read_reference_beside_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    n_chunk_rows = read_table(spark, data_dir, "chunk_readings").count()
-    return current_reference(read_table(spark, data_dir, "weekly_readings"), n_chunk_rows=n_chunk_rows)
+def read_chunks_and_reference(
+    spark: SparkSession, data_dir: str, wanted: DataFrame | None = None, same_partitions: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both in one session, sized for whichever has more cells."""
+    chunk_rows, weekly_rows = read_tables(spark, data_dir, "chunk_readings", "weekly_readings")
+    n_chunk_rows = chunk_rows.count() if same_partitions else 0
+    return current_chunks(chunk_rows, wanted), current_reference(weekly_rows, wanted, n_chunk_rows)
 
 
 def read_stitched(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -31,9 +35,9 @@ def read_scaled(spark: SparkSession, data_dir: str, wanted: DataFrame | None = N
 
 
 def read_compared(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
-    series = scaled_readings(read_scaled(spark, data_dir, wanted))
-    return compare_weeks(series, read_reference(spark, data_dir, wanted))
+    chunks, reference = read_chunks_and_reference(spark, data_dir, wanted)
+    return compare_weeks(scaled_readings(scale_chunks(chunks)), reference)
 
 
 def read_calibrated(spark: SparkSession, data_dir: str, options: StitchOptions = DEFAULT_OPTIONS) -> DataFrame:
-    return stitch_and_calibrate(read_chunks(spark, data_dir), read_reference_beside_chunks(spark, data_dir), options)
+    return stitch_and_calibrate(*read_chunks_and_reference(spark, data_dir, same_partitions=True), options)

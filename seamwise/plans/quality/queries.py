@@ -6,14 +6,7 @@ from seamwise.jobs.datasets import diagnose_datasets
 from seamwise.jobs.modelling import train_seam_model
 from seamwise.operators import calibration, seam_checks, series_checks, stitching, uncertainty, week_labels
 from seamwise.operators.readings import current_chunks
-from seamwise.plans.inputs import (
-    read_chunks,
-    read_compared,
-    read_reference,
-    read_reference_beside_chunks,
-    read_scaled,
-    read_stitched,
-)
+from seamwise.plans.inputs import read_chunks, read_chunks_and_reference, read_compared, read_scaled, read_stitched
 from seamwise.scratch import scratch_folder
 from seamwise.sources.tables import read_table, read_tables
 
@@ -38,7 +31,8 @@ def daily_reference_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' ratio spread and correlations, graded against the usual limits."""
-    return series_checks.quality_gates(read_scaled(spark, data_dir), read_reference(spark, data_dir))
+    chunks, reference = read_chunks_and_reference(spark, data_dir)
+    return series_checks.quality_gates(stitching.scale_chunks(chunks), reference)
 
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +92,9 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' reference dates close or open their weeks."""
-    series = stitching.scaled_readings(read_scaled(spark, data_dir))
-    return week_labels.detect_week_label(series, read_reference_beside_chunks(spark, data_dir))
+    chunks, reference = read_chunks_and_reference(spark, data_dir, same_partitions=True)
+    series = stitching.scaled_readings(stitching.scale_chunks(chunks))
+    return week_labels.detect_week_label(series, reference)
 
 
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from seamwise.options import StitchOptions
 from seamwise.plans.inputs import (
     read_calibrated,
     read_chunks,
+    read_chunks_and_reference,
     read_compared,
     read_reference,
-    read_reference_beside_chunks,
     read_scaled,
     read_stitched,
 )
@@ -86,7 +86,7 @@ def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each term is in its dataset's chunks, its reference or both. Only shared terms are calibrated."""
-    return calibration.match_terms(read_chunks(spark, data_dir), read_reference(spark, data_dir))
+    return calibration.match_terms(*read_chunks_and_reference(spark, data_dir))
 
 
 def weekly_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,9 @@ def calibrate_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_detected_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for a collection that mixes both kinds of reference, each dataset under the label that fits it."""
-    series = stitching.scaled_readings(read_scaled(spark, data_dir))
-    return week_labels.calibrate_by_detected_label(series, read_reference_beside_chunks(spark, data_dir))
+    chunks, reference = read_chunks_and_reference(spark, data_dir, same_partitions=True)
+    series = stitching.scaled_readings(stitching.scale_chunks(chunks))
+    return week_labels.calibrate_by_detected_label(series, reference)
 
 
 def term_share(spark: SparkSession, data_dir: str) -> DataFrame:

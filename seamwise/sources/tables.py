@@ -45,7 +45,7 @@ SCHEMAS = {
 }
 
 # The tables of delivered cells, which hold far more rows than their bytes suggest.
-_CELL_TABLES = {"chunk_readings"}
+_CELL_TABLES = {"chunk_readings", "weekly_readings"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,9 +19,10 @@ from tests.test_physical_plans import executed_plan
 from tests.test_task_sizes import task_counts
 
 CHUNK_COLUMN = "dataset_id, chunk_idx, fetched_at, term"
+REFERENCE_COLUMN = "dataset_id, fetched_at, term"
 CELLS_PER_FILE = 50
 
-STITCHING_QUERIES = ["sort_series", "lag_autocorrelation", "stitch_chunks"]
+STITCHING_QUERIES = ["sort_series", "lag_autocorrelation", "stitch_chunks", "calibrate_week_start"]
 JOINING_QUERIES = [
     "series_gaps",
     "seam_ratio_quantiles",
@@ -29,6 +30,7 @@ JOINING_QUERIES = [
     "covariate_lag_correlation",
     "daily_covariate_uplift",
 ]
+REFERENCE_QUERIES = ["calibrate_week_start", "weekly_alignment", "quality_gates", "shared_terms", "upsample_weekly"]
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +75,10 @@ def test_cells_are_scanned_and_packed_in_tasks_sized_by_their_number(session, da
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     tracker = context.statusTracker()
-    (scan,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds
-    assert tracker.getStageInfo(scan).numTasks == n_files
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Only a scan has no stage before it.
+    scans = [tracker.getStageInfo(job.stageIds[0]) for job in jobs if len(job.stageIds) == 1]
+    assert max(scan.numTasks for scan in scans) == n_files
 
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)
@@ -82,6 +86,15 @@ def test_packing_tasks_keep_their_size_beside_another_table(session, data_dir, n
     assert shuffle_tasks(named_queries()[name](session, data_dir), CHUNK_COLUMN) == {n_files}
 
 
+@pytest.mark.parametrize("name", REFERENCE_QUERIES)
+def test_references_size_their_own_tasks_while_few_chunks_have_landed(session, n_files, tmp_path, name):
+    deliver(tmp_path, "chunk_readings", chunk(0, 0, [1, 2, 3]))
+    for i in range(n_files):
+        deliver(tmp_path, "weekly_readings", weekly(range(CELLS_PER_FILE), dataset_id=i))
+    assert read_table(session, str(tmp_path), "weekly_readings").rdd.getNumPartitions() == n_files
+    assert shuffle_tasks(named_queries()[name](session, str(tmp_path)), REFERENCE_COLUMN) == {n_files}
+
+
 def test_a_command_reads_all_its_tables_in_the_sized_session(session, data_dir, n_files):
     datasets, cells = Call(spark=session, args=Namespace(data=data_dir)).tables("datasets", "chunk_readings")
     assert shuffle_tasks(datasets.join(pack_downloads(cells, CHUNK), "dataset_id"), CHUNK_COLUMN) == {n_files}
