@@ -4,6 +4,7 @@ import re
 import uuid
 from argparse import Namespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from seamwise.keys import CHUNK
 from seamwise.operators.readings import pack_downloads
 from seamwise.plans.catalog import named_queries
 from seamwise.sources.tables import read_table, stream_tables
-from tests.builders import chunk, dataset, day, deliver, moment, weekly
+from tests.builders import arrow_table, chunk, dataset, day, deliver, moment, weekly
 from tests.comparing import assert_same_rows, sql_result
 from tests.test_physical_plans import executed_plan
 from tests.test_task_sizes import task_counts
@@ -22,7 +23,13 @@ CHUNK_COLUMN = "dataset_id, chunk_idx, fetched_at, term"
 REFERENCE_COLUMN = "dataset_id, fetched_at, term"
 CELLS_PER_FILE = 50
 
-STITCHING_QUERIES = ["sort_series", "lag_autocorrelation", "stitch_chunks", "calibrate_week_start"]
+STITCHING_QUERIES = [
+    "sort_series",
+    "lag_autocorrelation",
+    "stitch_chunks",
+    "calibrate_week_start",
+    "stitch_floor_zeros",
+]
 JOINING_QUERIES = [
     "series_gaps",
     "seam_ratio_quantiles",
@@ -118,6 +125,15 @@ def test_a_stream_may_start_before_its_table_has_landed(session, tmp_path):
     assert cells.isStreaming and cells.sparkSession is session
 
 
+def test_one_small_file_of_many_cells_is_scanned_in_several_tasks(session, tmp_path):
+    zeros = [row for i in range(800) for row in chunk(0, 0, [0] * CELLS_PER_FILE, dataset_id=i)]
+    layout = {"row_group_size": 1000, "compression": "none", "use_dictionary": False}
+    pq.write_table(arrow_table("chunk_readings", zeros), tmp_path / "chunk_readings.parquet", **layout)
+    tasks = read_table(session, str(tmp_path), "chunk_readings").groupBy(F.spark_partition_id()).count()
+    n_rows = [task["count"] for task in tasks.collect()]
+    assert sum(n_rows) == len(zeros) and max(n_rows) <= len(zeros) / 4
+
+
 def test_packing_tasks_are_not_merged_back_into_one_for_each_core(session, data_dir):
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
     packed = pack_downloads(read_table(session, data_dir, "chunk_readings"), CHUNK)
