@@ -37,8 +37,8 @@ class DownloadStore:
         older one is ignored.
         """
         touched = self._units_of(delivery)
-        delivered = pack_downloads(as_readings(delivery), self._unit)
         n_cells = delivery.count()
+        delivered = pack_downloads(as_readings(delivery), self._unit, n_cells)
         if not self._table.is_new():
             stored = self._table.read(touched)
             delivered = join_pieces(stored, delivered, self._unit)

@@ -8,6 +8,7 @@ is bounded by one column of one export, however hot its dataset or term is.
 A table is scanned once, and its values are shuffled twice: to be packed, and then by series. Which downloads
 are current, and how chunks follow each other, is worked out on the keys of the packed rows alone. The rows are
 counted beforehand, which Parquet answers without reading values, to give each task a bounded share of the series.
+Only a table with row groups too large for one task is read several times, each time for a share of its cells.
 
     downloads   dataset_id, [chunk_idx,] fetched_at, term, cells, has_dates
     chunks      dataset_id, chunk_idx, term, readings, prev_chunk_idx, chain
@@ -25,7 +26,7 @@ from seamwise.functions.membership import might_be_in
 from seamwise.functions.text import decode_value
 from seamwise.keys import CHUNK, DATASET, SERIES, has_key
 from seamwise.operators.joins import join_splitting_hot_keys
-from seamwise.tasks import spread, spread_keys
+from seamwise.tasks import split_large_tasks, spread, spread_keys
 
 # About the most that a column of an export holds: 90 days for a chunk, five years of weeks for a reference.
 _CHUNK_CELLS = 90
@@ -37,15 +38,17 @@ def as_readings(weekly_rows: DataFrame) -> DataFrame:
     return weekly_rows.withColumnRenamed("ref_date", "obs_date")
 
 
-def pack_downloads(rows: DataFrame, unit: list[str]) -> DataFrame:
+def pack_downloads(rows: DataFrame, unit: list[str], n_cells: int | None = None) -> DataFrame:
     """One row per download and term. `unit` is what one download covers: a chunk or a dataset.
 
-    A download without any dated cell keeps its rows, because it still supersedes older ones.
+    A download without any dated cell keeps its rows, because it still supersedes older ones. Packing sorts all
+    cells of a task, so large tasks are split first. `n_cells`, if known, is the most that `rows` can hold.
     """
     column = [*unit, "fetched_at", "term"]
     dated = F.col("obs_date").isNotNull()
     return (
-        rows.where(has_key(column))
+        split_large_tasks(rows, column, n_cells)
+        .where(has_key(column))
         .withColumn("index_value", decode_value(F.col("raw_value")))
         .groupBy(*column)
         .agg(F.collect_set(F.when(dated, F.struct("obs_date", "index_value"))).alias("cells"))
@@ -140,7 +143,8 @@ def reference_of(downloads: DataFrame, n_cells: int | None = None) -> DataFrame:
 
 def current_chunks(chunk_rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """`chunks` from delivered chunk rows, for all datasets or those that `wanted` names."""
-    return chunks_of(_pack_wanted(chunk_rows, CHUNK, wanted), chunk_rows.count())
+    n_cells = chunk_rows.count()
+    return chunks_of(_pack_wanted(chunk_rows, CHUNK, wanted, n_cells), n_cells)
 
 
 def current_reference(weekly_rows: DataFrame, wanted: DataFrame | None = None, n_chunk_rows: int = 0) -> DataFrame:
@@ -148,8 +152,8 @@ def current_reference(weekly_rows: DataFrame, wanted: DataFrame | None = None, n
 
     Given the number of chunk rows that it will meet, it takes their partitions and needs no shuffle to join them.
     """
-    n_cells = max(weekly_rows.count(), n_chunk_rows)
-    return reference_of(_pack_wanted(as_readings(weekly_rows), DATASET, wanted), n_cells)
+    n_cells = weekly_rows.count()
+    return reference_of(_pack_wanted(as_readings(weekly_rows), DATASET, wanted, n_cells), max(n_cells, n_chunk_rows))
 
 
 def chunk_cells(chunks: DataFrame) -> DataFrame:
@@ -188,10 +192,10 @@ def _by_series(downloads: DataFrame, newest: DataFrame, unit: list[str], n_cells
     return spread(both, SERIES, n_cells).groupBy(*key).agg(*paired).where("is_current").drop("fetched_at", "is_current")
 
 
-def _pack_wanted(rows: DataFrame, unit: list[str], wanted: DataFrame | None) -> DataFrame:
+def _pack_wanted(rows: DataFrame, unit: list[str], wanted: DataFrame | None, n_cells: int) -> DataFrame:
     """Most rows of other datasets go at the scan, and the rest once they are packed."""
     if wanted is None:
-        return pack_downloads(rows, unit)
+        return pack_downloads(rows, unit, n_cells)
     dataset_id = F.col("dataset_id").cast("bigint")
     likely = rows.where(might_be_in(dataset_id, wanted.select(dataset_id), wanted.count()))
-    return join_splitting_hot_keys(pack_downloads(likely, unit), wanted.select(*DATASET), DATASET, "left_semi")
+    return join_splitting_hot_keys(pack_downloads(likely, unit, n_cells), wanted.select(*DATASET), DATASET, "left_semi")

@@ -2,9 +2,11 @@
 
 import sys
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seamwise.session import TUNING
 
@@ -15,8 +17,11 @@ ROWS_PER_TASK_SETTING = "spark.seamwise.rowsPerTask"
 _SHARES_PER_KEY_TASK = 10
 # A task that packs delivered cells takes those of this many tasks that unpack them.
 _SHARES_PER_PACKING_TASK = 2
+# Where its input can't be cut that finely, it takes up to this many before other tasks read the same rows to help.
+_MOST_SHARES_PER_PACKING_TASK = 6
 # About what a packed cell takes in a compressed shuffle.
 _SHUFFLED_CELL_BYTES = 8
+_MOST_PARTITIONS = 2**31 - 1
 
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
@@ -80,6 +85,25 @@ def packing_session(spark: SparkSession, n_rows: int) -> SparkSession:
     return session
 
 
+def split_large_tasks(frame: DataFrame, keys: list[str], n_rows: int | None = None) -> DataFrame:
+    """The same rows, with those that would overfill a packing task shared by `keys` among several, without a shuffle.
+
+    Spark gives a Parquet row group to one task, and one of readings can hold tens of millions. Here several tasks
+    read it, which is cheap beside packing, and each keeps its own keys. A small `n_rows` saves counting by task.
+    """
+    most = _MOST_SHARES_PER_PACKING_TASK * _rows_per_task(frame.sparkSession)
+    if n_rows is not None and n_rows <= most:
+        return frame
+    largest = frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    if largest <= most:
+        return frame
+    n_parts = -(-largest // most)
+    part = F.pmod(F.xxhash64(*keys), F.lit(n_parts))
+    # Merges nothing, but hides a known partitioning, under which a union would put the parts back in one task.
+    rows = frame.coalesce(_MOST_PARTITIONS)
+    return reduce(DataFrame.union, [rows.where(part == number) for number in range(n_parts)])
+
+
 def _n_shares(spark: SparkSession, n_rows: int) -> int:
     return -(-n_rows // _rows_per_task(spark))
 
